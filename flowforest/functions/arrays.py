@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 from flowforest.functions.numbers import is_finite, quoted
 from flowforest.schema import FEATURES
 
-# Before Java 19, some doubles with an exponent of two or more digits print with surplus digits.
-_LONG_EXPONENT = "'E-?[0-9]{2}'"
-_SHORTEST_SCIENTIFIC_FORM = """
-    regexp_replace(
-        filter(
-            transform(sequence(1, 16), decimals -> format_string(concat('%.', decimals, 'E'), number)),
-            text -> CAST(text AS DOUBLE) = number
-        )[0],
-        'E[+]', 'E')
+# Before Java 19, some very small and very large doubles print with surplus digits. For those, ever longer
+# forms are tried until one reads back. A power of two may read back only if its 16th digit is rounded up.
+_MAY_PRINT_LONG = f"number != 0 AND abs(number) NOT BETWEEN 1e-7 AND 1e15 AND {is_finite('number')}"
+_SCIENTIFIC_FORMS = """
+    transform(sequence(1, 15), decimals -> format_string(concat('%.', decimals, 'E'), number))
+    || array(
+        concat(
+            IF(number < 0, '-', ''),
+            ceil(CAST(substring_index(string(abs(number)), 'E', 1) AS DECIMAL(20, 18)), 15),
+            'E', substring_index(string(number), 'E', -1)),
+        format_string('%.16E', number))
 """
+_SHORTEST_SCIENTIFIC_FORM = (
+    f"regexp_replace(filter({_SCIENTIFIC_FORMS}, text -> double(text) = number)[0], 'E[+]?(-?)0*', 'E$1')"
+)
 
 
 def pack(columns: Sequence[str] = FEATURES) -> Column:
@@ -44,16 +49,8 @@ def join_numbers(array: str) -> Column:
     Null elements are skipped, and an array with nothing to join gives null.
     """
     name = quoted(array)
-    plain = f"concat_ws(',', CAST({name} AS ARRAY<STRING>))"
-    shortest = f"""
-        concat_ws(',', transform({name}, number ->
-            IF(string(number) RLIKE {_LONG_EXPONENT}, {_SHORTEST_SCIENTIFIC_FORM}, string(number))))
-    """
-    return F.expr(f"""
-        CASE WHEN array_max({name}) IS NULL THEN NULL
-             WHEN exists({name}, number -> number != 0 AND abs(number) NOT BETWEEN 1e-9 AND 1e15) THEN {shortest}
-             ELSE {plain} END
-    """)
+    text = f"IF({_MAY_PRINT_LONG}, {_SHORTEST_SCIENTIFIC_FORM}, string(number))"
+    return F.expr(f"IF(array_max({name}) IS NULL, NULL, concat_ws(',', transform({name}, number -> {text})))")
 
 
 def as_matrix(batch: pa.RecordBatch, columns: Sequence[str] = FEATURES) -> np.ndarray:

@@ -19,9 +19,6 @@ from pyspark.sql.types import (
 WHOLE_NUMERAL = "[+-]?+[0-9]++"
 DECIMAL_NUMERAL = "[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
-# A decimal numeral of this many digits always survives the trip through a double.
-_EXACT_DIGITS = 15
-
 
 def quoted(column: str) -> str:
     """A column name as a SQL identifier."""
@@ -42,6 +39,8 @@ def as_double(value: str, data_type: DataType) -> str:
     """``value`` as a double, or null. Unlike a cast, this refuses text like ``1d`` or ``NaN``."""
     if isinstance(data_type, StringType):
         return f"IF({spells(value, DECIMAL_NUMERAL)}, CAST({value} AS DOUBLE), NULL)"
+    if isinstance(data_type, DoubleType):
+        return value
     if isinstance(data_type, NumericType | BooleanType):
         return f"CAST({value} AS DOUBLE)"
     return "CAST(NULL AS DOUBLE)"
@@ -54,24 +53,20 @@ def is_present(value: str, data_type: DataType) -> str:
     return f"{value} IS NOT NULL"
 
 
-def is_finite(number: str, data_type: DataType = DoubleType()) -> str:
+def is_finite(number: str) -> str:
     """Whether ``number`` is finite. Spark orders NaN above infinity, so one test excludes both."""
-    if isinstance(data_type, IntegralType):
-        return f"{number} IS NOT NULL"
     return f"abs({number}) < double('Infinity')"
 
 
-def round_half_up(number: str, scale: int) -> str:
-    """Round a double by its decimal form, so that 0.5005 gives 0.501 at scale 3.
-
-    The result equals ``round(number, scale)``, which prints and parses every value. Comparing with
-    the double nearest to the halfway point decides the same way with plain arithmetic, as long as
-    that point has few enough digits; larger values take the slow way.
-    """
-    factor = f"1e{scale}"
-    below = f"floor(abs({number}) * {factor})"
-    units = f"{below} + CAST(abs({number}) >= ({below} + 0.5D) / {factor} AS INT)"
-    return (
-        f"IF(abs({number}) < 1e{_EXACT_DIGITS - 1 - scale}, "
-        f"signum({number}) * ({units}) / {factor} + 0D, round({number}, {scale}))"
-    )
+def is_number(value: str, data_type: DataType) -> str:
+    """Whether :func:`as_double` makes something other than null or NaN of ``value``."""
+    if isinstance(data_type, StringType):
+        return spells(value, DECIMAL_NUMERAL)
+    return is_present(value, data_type) if isinstance(data_type, NumericType | BooleanType) else "false"
+
+
+def is_finite_number(value: str, data_type: DataType) -> str:
+    """Whether :func:`as_double` makes a finite number of ``value``."""
+    if isinstance(data_type, DoubleType | FloatType | StringType):
+        return is_finite(as_double(value, data_type))
+    return is_number(value, data_type)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowforest.operators.captures import accepted_sessions, rejected_lines
-from flowforest.operators.categories import CODE_COLUMNS, encode_categories, extend_codes
-from flowforest.operators.reviews import relabelled, unreviewed
-from flowforest.runtime import run_concurrently
+from flowforest.operators.categories import CODE_COLUMNS, CODE_SCHEMA, encode_categories, extend_codes
+from flowforest.operators.reviews import REVIEW_TRAIL, relabelled, unreviewed
+from flowforest.runtime import run_concurrently, small_table
+from flowforest.sources import files
 from flowforest.sources.batch_tables import KeyedTable
 from flowforest.sources.capture_files import read_capture_lines
 from flowforest.sources.catalog import Field
@@ -39,10 +40,12 @@ def load_captures(
 def merge_category_codes(sessions: DataFrame, codes: Collection) -> DataFrame:
     """Add codes to the stored code table for the names in not yet encoded ``sessions`` that have none.
 
-    The table is only ever appended to, so no stop or rerun can change a code that it holds.
+    The table is created if need be and only ever appended to, so no stop or rerun can change a code that it holds.
     Returns all listed and seen names; see :func:`flowforest.operators.categories.extend_codes`.
     """
-    extended = extend_codes(sessions, codes.read(sessions.sparkSession))
+    spark = sessions.sparkSession
+    is_missing = codes.is_files and not files.exists(spark, str(codes.location))
+    extended = extend_codes(sessions, small_table(spark, [], CODE_SCHEMA) if is_missing else codes.read(spark, CODE_SCHEMA))
     codes.append(extended.where("is_new").select(*CODE_COLUMNS))
     return extended
 
@@ -70,3 +73,7 @@ class ReviewedSessions:
     def read(self, spark: SparkSession) -> DataFrame:
         """All sessions, with the review that decided their label and whether that ``label_changed``."""
         return self._table.read(spark).withColumn("label_changed", ~F.col("label").eqNullSafe(F.col("original_label")))
+
+    def as_collection(self, spark: SparkSession) -> DataFrame:
+        """All sessions with their current labels and only their original columns, as training expects them."""
+        return self._table.read(spark).drop(*REVIEW_TRAIL)

@@ -7,23 +7,23 @@ from pyspark.sql import functions as F
 
 from flowforest.functions.arrays import pack, pick
 from flowforest.models.examples import distinct_examples
-from flowforest.operators.cleaning import clean, deduplicate
+from flowforest.operators.cleaning import as_sessions, clean, deduplicate
 from flowforest.operators.sampling import balance
 from flowforest.runtime import checkpoint
 from flowforest.schema import FEATURES
 from flowforest.sources.collections import Collection
 
 
-def write_training_table(sessions: DataFrame, target: Collection) -> DataFrame:
+def write_training_table(records: DataFrame, target: Collection) -> DataFrame:
     """Store the cleaned, rounded and deduplicated sessions with their ``features`` and balancing ``weight``."""
-    distinct = deduplicate(clean(sessions, rounded=True))
+    distinct = deduplicate(clean(as_sessions(records), rounded=True))
     packed = checkpoint(distinct.select("session_id", "label", pack().alias("features")))
     return target.store(balance(packed).select("session_id", "label", "weight", "features"))
 
 
-def write_reduced_table(sessions: DataFrame, feature_indices: Sequence[int], target: Collection) -> DataFrame:
+def write_reduced_table(records: DataFrame, feature_indices: Sequence[int], target: Collection) -> DataFrame:
     """Store the training sessions with only the given features, as ``top_features`` and ``feature_names``."""
-    packed = distinct_examples(sessions).withColumn("features", pack())
+    packed = distinct_examples(as_sessions(records)).withColumn("features", pack())
     return target.store(
         packed.select(
             "session_id",

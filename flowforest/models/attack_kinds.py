@@ -47,8 +47,8 @@ def cluster(attacks: DataFrame, clusters: int = 8, restarts: int = 3, seed: int
     spark = attacks.sparkSession
     scaled = log_scaled(attacks)
     summary = moments(scaled, FEATURES)
-    if not summary.count:
-        return small_table(spark, [], "session_id bigint, cluster_no int, squared_distance double")
+    if not summary.varies.any():
+        return attacks.selectExpr("session_id", "0 AS cluster_no", "0D AS squared_distance")
     points = checkpoint(scaled.select("session_id", array_to_vector(standardised(summary)).alias("features")))
 
     def fit(start: int):

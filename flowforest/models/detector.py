@@ -4,9 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import GBTClassifier, RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ TOP_FEATURE_COUNT = 20
 # The seed that MLlib's forests take on the JVM. PySpark's own default differs from process to process.
 FOREST_SEED = 207336481
 
+_INDEXED = "__indexed"
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -48,7 +50,12 @@ class Detector:
     @property
     def features(self) -> tuple[str, ...]:
         """The columns that the model reads, in vector order."""
-        return tuple(self.pipeline.stages[0].getInputCols())
+        return tuple(name.removesuffix(_INDEXED) for name in self.pipeline.stages[-2].getInputCols())
+
+    @property
+    def has_text_features(self) -> bool:
+        """Whether the pipeline turns names into categories before it packs them."""
+        return not isinstance(self.pipeline.stages[0], VectorAssembler)
 
     @property
     def model(self):
@@ -90,10 +97,12 @@ def fit_forest(
     settings: ForestSettings = ForestSettings(),
     classes: int = len(CLASSES),
 ) -> Detector:
-    """Train a random forest for ``label``. Rows count by their ``weight`` if they have one."""
-    forest = RandomForestClassifier(
-        numTrees=settings.trees, maxDepth=settings.depth, maxBins=settings.bins, seed=settings.seed
-    )
+    """Train a random forest for ``label``.
+
+    Rows count by their ``weight`` if they have one. Text features are treated as unordered
+    categories, with one more category for names that training never saw.
+    """
+    forest = _Forest(numTrees=settings.trees, maxDepth=settings.depth, maxBins=settings.bins, seed=settings.seed)
     return _fit(forest, examples, features, classes)
 
 
@@ -116,9 +125,32 @@ def fit_boosted_trees(
 
 
 def _fit(classifier: Estimator, examples: DataFrame, features: Sequence[str], classes: int) -> Detector:
+    classifier.setRawPredictionCol("raw_prediction")
     if "weight" in examples.columns:
         classifier.setWeightCol("weight")
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    texts = [name for name, data_type in examples.dtypes if name in features and data_type == "string"]
+    inputs = [name + _INDEXED if name in texts else name for name in features]
+    stages = [VectorAssembler(inputCols=inputs, outputCol="features")]
+    if texts:
+        indexer = StringIndexer(
+            inputCols=texts,
+            outputCols=[name + _INDEXED for name in texts],
+            stringOrderType="alphabetAsc",
+            handleInvalid="keep",
+        ).fit(examples)
+        classifier.setMaxBins(max(classifier.getMaxBins(), *(len(names) + 1 for names in indexer.labelsArray)))
+        stages.insert(0, indexer)
     # Declaring the classes saves MLlib a pass, and fixes the length of the probability vector.
     declared = examples.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
-    return Detector(Pipeline(stages=[assembler, classifier.setRawPredictionCol("raw_prediction")]).fit(declared))
+    return Detector(PipelineModel([*stages, classifier.fit(PipelineModel(stages).transform(declared))]))
+
+
+class _ForestModel(RandomForestClassificationModel):
+    """PySpark wraps every tree while it looks for a new model's parameters; as a plain property, it waits."""
+
+    trees = property(RandomForestClassificationModel.trees.func)
+
+
+class _Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)

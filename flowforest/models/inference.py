@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowforest.functions.columns import feature_name, ratio, uniform_draw
 from flowforest.models.batches import summed_counts, with_computed_columns
-from flowforest.models.saved_forest import LEAF, SavedForest, Splitter, splitter
+from flowforest.models.saved_forest import LEAF, SavedForest, splitter
 from flowforest.operators.metrics import CELLS
 from flowforest.operators.sampling import SPLIT_SEED
 from flowforest.runtime import small_table
@@ -100,25 +100,22 @@ def permutation_importance(labelled: DataFrame, forest: SavedForest, seed: int =
     """The accuracy that the forest loses when each feature alone is shuffled across all sessions.
 
     One shuffle puts the sessions in a random order, in which each takes the feature from its
-    neighbour. That serves all features, and only the trees that test a feature are walked again.
+    neighbour. That serves all features, and only the branches that test a feature are walked again.
     """
 
     def count(values: np.ndarray, is_attack: np.ndarray) -> list[tuple[int, int, int]]:
         def correct(votes: np.ndarray) -> int:
             return np.count_nonzero((votes / len(forest.trees) > ALERT_THRESHOLD) == is_attack)
 
-        own, borrowed = splitter(values), splitter(np.roll(values, 1, axis=1))
-        shares = [tree.attack_share(own) for tree in forest.trees]
-        before = correct(sum(shares))
-        counts = []
-        for feature in range(len(FEATURES)):
-            mixed = _with_feature_from(borrowed, feature, own)
-            votes = sum(
-                tree.attack_share(mixed) if feature in tree.features else share
-                for tree, share in zip(forest.trees, shares, strict=True)
-            )
-            counts.append((len(is_attack), before, correct(votes)))
-        return counts
+        own, neighbour = splitter(values), splitter(np.roll(values, 1, axis=1))
+        votes, changes = np.zeros(len(is_attack)), np.zeros(values.shape)
+        for tree in forest.trees:
+            share = tree.attack_share(own)
+            votes += share
+            for feature, leaves in tree.leaves_with_one_feature_from(neighbour, own).items():
+                changes[feature] += tree.attack_shares.take(leaves) - share
+        before = correct(votes)
+        return [(len(is_attack), before, correct(votes + change)) for change in changes]
 
     drawn = labelled.select(uniform_draw("session_id", seed).alias("draw"), "label", *FEATURES)
     names = ["row_count", "correct_before", "correct_after"]
@@ -129,10 +126,6 @@ def permutation_importance(labelled: DataFrame, forest: SavedForest, seed: int =
     )
 
 
-def _with_feature_from(donor: Splitter, feature: int, others: Splitter) -> Splitter:
-    return lambda tested, threshold: (donor if tested == feature else others)(tested, threshold)
-
-
 def _cells(scores: np.ndarray, is_attack: np.ndarray) -> list[int]:
     """A batch's confusion cells, in the order of ``CELLS``."""
     alerts = scores > ALERT_THRESHOLD

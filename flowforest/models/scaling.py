@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowforest.functions.arrays import pack
 from flowforest.operators.moments import Moments
 from flowforest.schema import FEATURES
 
 
 def log_scaled(sessions: DataFrame) -> DataFrame:
     """Replace each feature x by sign(x) * ln(1 + |x|), which tames the heavy tails of sizes and rates."""
-    return sessions.withColumns({name: F.expr(f"signum({name}) * log1p(abs({name}))") for name in FEATURES})
+    scaled = sessions.withColumn("_scaled", F.transform(pack(), lambda x: F.signum(x) * F.log1p(F.abs(x))))
+    return scaled.withColumns({name: F.expr(f"get(_scaled, {at})") for at, name in enumerate(FEATURES)}).drop("_scaled")
 
 
 def standardised(summary: Moments) -> Column:

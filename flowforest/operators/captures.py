@@ -17,12 +17,14 @@ LINE_KEY = ("file_name", "line_no")
 _LAST_SECOND_OF_9999 = 253_402_300_799
 _FIELD_TEXTS = r"""
     split(
-        IF(startswith(line_text, '﻿') OR endswith(line_text, '\r'),
-           regexp_replace(line_text, r'\A﻿|\r\z', ''),
+        IF(startswith(line_text, '\uFEFF') OR endswith(line_text, '\r'),
+           regexp_replace(line_text, r'\A\uFEFF|\r\z', ''),
            line_text),
         ',', -1)
 """
 
+_SQL_TYPES = {"nominal": "string", "integer": "bigint", "binary": "bigint", "timestamp": "bigint", "float": "double"}
+
 # Spellings that are sure to fit their type, because they are too short to overflow it.
 _PLAIN_SPELLING = {
     "nominal": "[^,]*+",
@@ -39,11 +41,24 @@ def accepted_sessions(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     The id is a hash of the line's place, so it is the same whenever and however the line is loaded.
     Empty nominal fields stay empty; other empty fields become null.
     """
-    values = [f"{_typed(f'trim(texts[{at}])', field)} AS {quoted(field.column)}" for at, field in enumerate(fields)]
+    # Fields of one type are converted together, which keeps the generated code small.
+    texts_by_type: dict[str, list[str]] = {}
+    columns = []
+    for position, field in enumerate(fields):
+        texts = texts_by_type.setdefault(_SQL_TYPES[field.type], [])
+        value = f"get({_SQL_TYPES[field.type]}s, {len(texts)})"
+        texts.append(f"texts[{position}]")
+        columns.append(f"{f'timestamp_seconds({value})' if field.type == 'timestamp' else value} {quoted(field.column)}")
+    arrays = ", ".join(
+        f"transform(array({', '.join(texts)}), text -> {_converted('trim(text)', sql_type)}) AS {sql_type}s"
+        for sql_type, texts in texts_by_type.items()
+    )
+    # Converting in a generator keeps later filters from being pushed below it and converting again.
     return (
         lines.where(_is_accepted(fields))
         .selectExpr(*LINE_KEY, f"{_FIELD_TEXTS} AS texts")
-        .selectExpr("xxhash64(file_name, line_no) AS session_id", *LINE_KEY, *values)
+        .selectExpr(*LINE_KEY, f"inline(array(struct({arrays})))")
+        .selectExpr("xxhash64(file_name, line_no) AS session_id", *LINE_KEY, *columns)
     )
 
 
@@ -67,7 +82,7 @@ def rejected_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
 def _is_accepted(fields: Sequence[Field]) -> str:
     """One match settles an ordinary line; only the others are split and checked field by field."""
     plain_line = ",".join(_PLAIN_SPELLING[field.type] for field in fields)
-    is_plain = rf"contains(line_text, ',') AND line_text RLIKE r'\A{plain_line}\r?\z'"
+    is_plain = rf"contains(line_text, ',') IS TRUE AND line_text RLIKE r'\A{plain_line}\r?\z'"
     return f"({is_plain} OR {_reason(_FIELD_TEXTS, fields)} IS NULL)"
 
 
@@ -92,11 +107,8 @@ def _first_misfit(texts: str, fields: Sequence[Field]) -> str:
     return f"int(array_position(zip_with({texts}, array({types}), (text, type) -> ({fits}) IS TRUE), false))"
 
 
-def _typed(text: str, field: Field) -> str:
-    if field.type == "nominal":
-        return text
-    number = f"try_cast(IF({text} = '', NULL, {text}) AS {'DOUBLE' if field.type == 'float' else 'BIGINT'})"
-    return f"timestamp_seconds({number})" if field.type == "timestamp" else number
+def _converted(text: str, sql_type: str) -> str:
+    return text if sql_type == "string" else f"try_cast(IF({text} = '', NULL, {text}) AS {sql_type})"
 
 
 def _literal(text: str) -> str:

@@ -10,6 +10,7 @@ from flowforest.operators.ordering import running_totals
 from flowforest.schema import CODED_FIELDS
 
 CODE_COLUMNS = ("field_name", "category", "code")
+CODE_SCHEMA = "field_name string, category string, code int"
 
 
 def encode_categories(sessions: DataFrame, codes: DataFrame, fields: Sequence[str] = CODED_FIELDS) -> DataFrame:

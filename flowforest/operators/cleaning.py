@@ -1,6 +1,11 @@
-"""Turning stored sessions into numeric, complete and distinct ones."""
+"""Turning stored sessions into numeric, complete and distinct ones.
 
-from collections.abc import Callable, Iterable, Sequence
+Every column gets only the checks that its type needs. Besides saving work, that keeps the code that
+Spark generates for a row of fifty columns small enough for the JVM to compile.
+"""
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +13,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, Str
 
 from flowforest.errors import MissingColumnError
 from flowforest.functions.columns import is_class
-from flowforest.functions.numbers import all_of, as_double, is_finite, is_present, quoted, round_half_up
+from flowforest.functions.numbers import all_of, as_double, is_finite_number, is_number, is_present, quoted
 from flowforest.runtime import small_table
 from flowforest.schema import ATTACK, FEATURES, STORAGE_FIELDS, column_name
 
@@ -33,13 +38,17 @@ def as_sessions(records: DataFrame) -> DataFrame:
     Records without a ``session_id`` get a hash of their content as one.
     """
     spellings: dict[str, list[str]] = {}
-    for position, name in enumerate(records.columns):
+    distinct = len({name.lower() for name in records.columns}) == len(records.columns)
+    # Names that differ only in case can be told apart only by their position.
+    source = records if distinct else records.toDF(*(f"_{position}" for position in range(len(records.columns))))
+    for name, source_name in zip(records.columns, source.columns, strict=True):
         if name not in STORAGE_FIELDS:
-            spellings.setdefault(column_name(name), []).append(f"_{position}")
-    sessions = records.toDF(*(f"_{position}" for position in range(len(records.columns)))).selectExpr(
-        *(f"{_first_value(sources)} AS {quoted(name)}" for name, sources in spellings.items())
-    )
-    return sessions if "session_id" in spellings else sessions.selectExpr("xxhash64(*) AS session_id", "*")
+            spellings.setdefault(column_name(name), []).append(quoted(source_name))
+    sessions = _project(source, {name: _first_value(sources) for name, sources in spellings.items()})
+    if "session_id" in spellings:
+        return sessions
+    # As a generator's output, the hash gives the optimizer no constraint over all columns; see _project.
+    return sessions.selectExpr("explode(array(xxhash64(*))) AS session_id", "*")
 
 
 def cast_numeric(sessions: DataFrame, columns: Sequence[str] = (*FEATURES, "label")) -> DataFrame:
@@ -50,8 +59,7 @@ def cast_numeric(sessions: DataFrame, columns: Sequence[str] = (*FEATURES, "labe
 def drop_incomplete(sessions: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with null or NaN in any column, or in any of ``subset``.
 
-    One predicate per column, unlike ``dropna``, reaches the Parquet scan, and keeps the optimizer
-    from deriving a constraint for every combination of the columns that are rewritten later.
+    One predicate per column, unlike ``dropna``, reaches the Parquet scan.
     """
     return sessions.where(all_of(_apply(sessions, subset or sessions.columns, is_present).values()))
 
@@ -59,13 +67,8 @@ def drop_incomplete(sessions: DataFrame, subset: Sequence[str] | None = None) ->
 def round_features(
     sessions: DataFrame, features: Sequence[str] = FEATURES, scale: int = FEATURE_DECIMALS
 ) -> DataFrame:
-    """Round numeric ``features`` half-up, giving doubles."""
-
-    def rule(value: str, data_type: DataType) -> str:
-        number = as_double(value, data_type)
-        return number if isinstance(data_type, IntegralType) else round_half_up(number, scale)
-
-    return _rewrite(sessions, features, rule)
+    """Round numeric ``features`` half-up by their decimal form, so that 0.5005 gives 0.501."""
+    return _rewrite(sessions, features, partial(_checked_double, scale=scale))
 
 
 def deduplicate(sessions: DataFrame) -> DataFrame:
@@ -81,43 +84,33 @@ def deduplicate(sessions: DataFrame) -> DataFrame:
 
 def clean(sessions: DataFrame, features: Sequence[str] = FEATURES, *, rounded: bool = False) -> DataFrame:
     """The sessions without null or NaN in any column, with features and label as doubles."""
-    complete = drop_incomplete(_parse(sessions, (*features, "label")))
-    return cast_numeric(_as_doubles(complete, features, rounded), ["label"])
+    return _numeric_rows(sessions, features, is_number, rounded, complete=True)
+
+
+def trainable(sessions: DataFrame, features: Sequence[str] = FEATURES, *, rounded: bool = True) -> DataFrame:
+    """The clean sessions that a model can learn from: those labelled 0 or 1, with finite features."""
+    return _numeric_rows(sessions, features, is_finite_number, rounded, complete=True).where(is_class("label"))
 
 
 def scorable(sessions: DataFrame, features: Sequence[str] = FEATURES, *, rounded: bool = True) -> DataFrame:
-    """The sessions whose ``features`` are all finite numbers, with those as doubles."""
-    parsed = _parse(sessions, features)
-    return _as_doubles(parsed.where(all_of(_apply(parsed, features, is_finite).values())), features, rounded)
+    """The sessions whose ``features`` are all finite numbers, with those as doubles. Other columns don't matter."""
+    return _numeric_rows(sessions, features, is_finite_number, rounded, complete=False)
 
 
 def unscorable(sessions: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The sessions that :func:`scorable` leaves out, unchanged, with the first cause as ``bad_feature``."""
-    checks = _apply(sessions, features, lambda value, data_type: is_finite(as_double(value, data_type)))
+    checks = _apply(sessions, features, is_finite_number)
     first_bad = " ".join(f"WHEN ({check}) IS NOT TRUE THEN '{name}'" for name, check in checks.items())
-    return sessions.selectExpr("*", f"CASE {first_bad} END AS bad_feature").where("bad_feature IS NOT NULL")
-
-
-def trainable(sessions: DataFrame, features: Sequence[str] = FEATURES, *, rounded: bool = True) -> DataFrame:
-    """The sessions that a model can learn from: complete, labelled 0 or 1, with finite features."""
-    complete = drop_incomplete(_parse(sessions, (*features, "label"))).where(is_class("label"))
-    return cast_numeric(scorable(complete, features, rounded=rounded), ["label"])
-
-
-def finite_values(sessions: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """All sessions, with each feature as a double if it is a finite number and null otherwise."""
-
-    def rule(value: str, data_type: DataType) -> str:
-        number = as_double(value, data_type)
-        return number if isinstance(data_type, IntegralType) else f"IF({is_finite(value)}, {number}, NULL)"
-
-    return _rewrite(_parse(sessions, features), features, rule)
+    return sessions.where(f"({all_of(checks.values())}) IS NOT TRUE").selectExpr(
+        "*", f"CASE {first_bad} END AS bad_feature"
+    )
 
 
 def cleaning_counts(sessions: DataFrame) -> DataFrame:
     """One row: the sessions there are, and those left after dropping, merging, and rounding then merging."""
     distinct = deduplicate(clean(sessions)).drop("session_id")
-    rounded = round_features(distinct, _not_whole(sessions, FEATURES))
+    fractional = [name for name in FEATURES if not isinstance(sessions.schema[name].dataType, IntegralType)]
+    rounded = round_features(distinct, fractional)
     merged = rounded.groupBy(*(quoted(name) for name in distinct.columns if name != "copies")).agg(
         F.sum("copies").alias("copies"), F.count("*").alias("variants")
     )
@@ -139,7 +132,7 @@ def column_losses(sessions: DataFrame) -> DataFrame:
         if isinstance(data_type, DoubleType | FloatType):
             cases.append(f"WHEN isnan({value}) THEN {nan}")
         if isinstance(data_type, StringType) and value in numeric:
-            cases.append(f"WHEN {as_double(value, data_type)} IS NULL THEN {unparsable}")
+            cases.append(f"WHEN NOT {is_number(value, data_type)} THEN {unparsable}")
         return f"CASE {' '.join(cases)} ELSE 0 END"
 
     faults = sessions.selectExpr("label", f"array({', '.join(_apply(sessions, columns, fault).values())}) AS faults")
@@ -175,22 +168,33 @@ def _apply(table: DataFrame, columns: Sequence[str], rule: _Rule) -> dict[str, s
 
 def _rewrite(table: DataFrame, columns: Sequence[str], rule: _Rule) -> DataFrame:
     """Replace ``columns`` by ``rule`` in one projection."""
-    rewritten = _apply(table, columns, rule)
-    return table.selectExpr(
-        *(f"{rewritten[name]} AS {quoted(name)}" if name in rewritten else quoted(name) for name in table.columns)
-    )
+    return _project(table, {name: quoted(name) for name in table.columns} | _apply(table, columns, rule))
 
 
-def _not_whole(table: DataFrame, columns: Sequence[str]) -> list[str]:
-    require_columns(table, columns)
-    whole = {field.name for field in table.schema if isinstance(field.dataType, IntegralType)}
-    return [name for name in columns if name not in whole]
+def _project(table: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """Select ``values`` under their names, without an alias for columns that stay as they are.
 
+    The optimizer copies each known constraint for every alias of a column in it. After a filter
+    such as ``dropna``, which is one constraint over all columns, forty aliases would make 2^40.
+    """
+    return table.selectExpr(
+        *(value if value == quoted(name) else f"{value} AS {quoted(name)}" for name, value in values.items())
+    )
 
-def _parse(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Make ``columns`` numeric. Whole numbers keep their type, which spares them NaN checks and rounding."""
-    return cast_numeric(table, _not_whole(table, columns))
 
+def _checked_double(value: str, data_type: DataType, scale: int | None = None) -> str:
+    """A value that is known to be a number as a double, rounded if there is a ``scale``."""
+    number = f"try_cast({value} AS DOUBLE)" if isinstance(data_type, StringType) else as_double(value, data_type)
+    return number if scale is None or isinstance(data_type, IntegralType) else f"round({number}, {scale})"
 
-def _as_doubles(table: DataFrame, features: Sequence[str], rounded: bool) -> DataFrame:
-    return round_features(table, features) if rounded else cast_numeric(table, features)
+
+def _numeric_rows(
+    sessions: DataFrame, features: Sequence[str], is_usable: _Rule, rounded: bool, complete: bool
+) -> DataFrame:
+    """The rows with usable features, as doubles; if ``complete``, also with a numeric label and no other gap."""
+    checks = _apply(sessions, features, is_usable)
+    if complete:
+        checks = _apply(sessions, sessions.columns, is_present) | _apply(sessions, ["label"], is_number) | checks
+    kept = sessions.where(all_of(checks.values()))
+    numeric = round_features(kept, features) if rounded else _rewrite(kept, features, _checked_double)
+    return cast_numeric(numeric, ["label"]) if complete else numeric

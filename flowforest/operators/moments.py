@@ -5,11 +5,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowforest.functions.arrays import as_matrix
 
+_PARTIAL = {"a": "bigint", "b": "bigint", "n": "bigint", "mean_a": "double", "mean_b": "double", "scatter": "double"}
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -39,25 +41,39 @@ class Moments:
 def moments(table: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of ``columns``, which must be finite doubles.
 
-    Each task sums the products of its rows, and Spark adds up the tasks' matrices cell by cell.
-    Values are measured from one of the rows, so large offsets don't cancel small spreads and a
-    constant column comes out as exactly 0.
+    Each task reduces its rows to their own moments, and Spark combines these cell by cell. At both
+    levels, values are measured from one among them, so large offsets don't cancel small spreads
+    and a constant column comes out as exactly 0.
     """
-    rows = table.select(*columns)
-    size = len(columns) + 1
-    first = rows.first()
-    if first is None:
-        return Moments(0, np.zeros(len(columns)), np.zeros((len(columns), len(columns))))
-    origin = np.array(first)
-
-    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
+    size = len(columns)
+
+    def task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count, origin, sums, products = 0, None, np.zeros(size), np.zeros((size, size))
         for batch in batches:
-            shifted = np.vstack([np.ones(batch.num_rows), as_matrix(batch, columns) - origin[:, None]])
-            total += shifted @ shifted.T
-        yield pa.record_batch({"cell": np.arange(total.size), "product": total.ravel()})
-
-    cells = rows.mapInArrow(sum_products, "cell bigint, product double").groupBy("cell").agg(F.sum("product"))
-    products = np.reshape([product for _, product in sorted(cells.collect())], (size, size))
-    count, sums = products[0, 0], products[0, 1:]
-    return Moments(int(count), origin + sums / count, products[1:, 1:] - np.outer(sums, sums) / count)
+            values = as_matrix(batch, columns)
+            origin = origin if count else values[:, 0]
+            shifted = values - origin[:, None]
+            count, sums, products = count + batch.num_rows, sums + shifted.sum(axis=1), products + shifted @ shifted.T
+        if count:
+            mean, (a, b) = origin + sums / count, np.triu_indices(size)
+            scatter = products[a, b] - sums[a] * sums[b] / count
+            yield pa.record_batch([a, b, np.full(len(a), count), mean[a], mean[b], scatter], list(_PARTIAL))
+
+    cell = Window.partitionBy("a", "b")
+    cells = (
+        table.select(*columns)
+        .mapInArrow(task_moments, ", ".join(map(" ".join, _PARTIAL.items())))
+        .withColumns({"origin_a": F.min("mean_a").over(cell), "origin_b": F.min("mean_b").over(cell)})
+        .selectExpr("*", "mean_a - origin_a AS x", "mean_b - origin_b AS y")
+        .groupBy("a", "b")
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("min(origin_a) + sum(n * x) / sum(n) AS mean_a"),
+            F.expr("sum(scatter) + sum(n * x * y) - sum(n * x) * sum(n * y) / sum(n) AS scatter"),
+        )
+    )
+    count, mean, scatter = 0, np.zeros(size), np.zeros((size, size))
+    for row in cells.collect():
+        count, mean[row.a] = row.n, row.mean_a
+        scatter[row.a, row.b] = scatter[row.b, row.a] = row.scatter
+    return Moments(count, mean, scatter)

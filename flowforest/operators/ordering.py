@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowforest.runtime import checkpoint
+from flowforest.runtime import broadcast_if_small, checkpoint
 
 RANGE = "range_no"
 
@@ -49,7 +49,7 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: str, amounts: Sequ
     return (
         ranged.join(offsets, [*by, RANGE])
         .withColumns({f"{name}_upto": F.col(f"{name}_before") + F.sum(name).over(so_far) for name in amounts})
-        .drop(RANGE, *(f"{name}_before" for name in amounts))
+        .select(*rows.columns, *(f"{name}_{part}" for name in amounts for part in ("upto", "total")))
     )
 
 
@@ -68,7 +68,7 @@ def running_counts_near(
     bucket_key = [*by, "bucket"]
     bucketed = values.withColumn("bucket", _magnitude_bucket(F.col("value")))
     histogram = _with_offsets(bucketed.groupBy(*bucket_key).agg(*aggregates), by, "bucket", names)
-    buckets = checkpoint(matters(histogram).select(*histogram.columns).drop(*names))
+    buckets = broadcast_if_small(matters(histogram).select(*histogram.columns).drop(*names))
     distinct = bucketed.join(buckets, bucket_key, "left_semi").groupBy(*bucket_key, "value").agg(*aggregates)
     return (
         running_totals(distinct, bucket_key, "value", names)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from flowforest.functions.arrays import pack
 from flowforest.functions.columns import DAY, exact, feature_name, is_class, period, utc_date
-from flowforest.operators.cleaning import cast_numeric, finite_values, scorable
+from flowforest.functions.numbers import is_finite
+from flowforest.operators.cleaning import cast_numeric, scorable
 from flowforest.operators.moments import moments
 from flowforest.operators.ordering import exact_quantiles, running_counts_near
 from flowforest.runtime import checkpoint, small_table
@@ -20,8 +21,8 @@ _SMALLEST_BIN_SHARE = 0.0001
 
 def feature_values(sessions: DataFrame, *keep: str) -> DataFrame:
     """One row per finite feature value: the columns ``keep``, ``feature_index`` and ``value``."""
-    packed = finite_values(sessions).select(*keep, pack().alias("features"))
-    return packed.selectExpr(*keep, "posexplode(features) AS (feature_index, value)").where("value IS NOT NULL")
+    values = F.posexplode(pack()).alias("feature_index", "value")
+    return cast_numeric(sessions, FEATURES).select(*keep, values).where(is_finite("value"))
 
 
 def feature_statistics(sessions: DataFrame) -> DataFrame:

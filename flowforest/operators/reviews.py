@@ -8,6 +8,7 @@ from flowforest.operators.lookup import look_up
 from flowforest.schema import ATTACK, NORMAL
 
 REVIEW_DEADLINE = DAY
+REVIEW_TRAIL = ("original_label", "review_id", "reviewed_at")
 
 _SLICE = 10 * MINUTE
 
@@ -24,7 +25,7 @@ def winning_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def unreviewed(sessions: DataFrame) -> DataFrame:
-    """Add the columns in which sessions remember their original label and the review that replaced it."""
+    """Add the :data:`REVIEW_TRAIL`, in which sessions remember their label and the review that replaced it."""
     return sessions.selectExpr(
         "*", "label AS original_label", "bigint(NULL) AS review_id", "timestamp(NULL) AS reviewed_at"
     )

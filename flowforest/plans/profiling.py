@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowforest.models.examples import training_examples
+from flowforest.models.examples import distinct_examples
 from flowforest.operators import profiling
 from flowforest.sources.tables import read_sessions, read_table
 
@@ -34,4 +34,4 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 directions that carry most of the variance of the training sessions' features."""
-    return profiling.principal_components(training_examples(read_sessions(spark, data_dir)))
+    return profiling.principal_components(distinct_examples(read_sessions(spark, data_dir)))

@@ -55,12 +55,14 @@ def _loaded_field(position: int, name: str) -> str:
 
 FEATURES_AS_DOUBLES = ", ".join(map(_as_double, FEATURES))
 FEATURES_ROUNDED = ", ".join(f"{half_up(name, 3)} AS {name}" for name in FEATURES)
-FEATURES_ARE_FINITE = f"isfinite(COLUMNS({FEATURE_NAMES}))"
+# The features are tested as one list. Tested one by one, a NaN can slip through DuckDB's Parquet scan.
+FEATURES_ARE_FINITE = f"list_bool_and(list_transform([{FEATURE_COLUMNS}], lambda x: isfinite(x) IS TRUE))"
 
 SESSIONS = f"""
 numeric_sessions AS (SELECT * REPLACE ({FEATURES_AS_DOUBLES}, label::DOUBLE AS label) FROM network_sessions),
 complete AS (
-    SELECT * FROM numeric_sessions WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(COLUMNS({FEATURE_NAMES}))
+    SELECT * FROM numeric_sessions
+    WHERE COLUMNS(*) IS NOT NULL AND NOT list_bool_or(list_transform([{FEATURE_COLUMNS}], lambda x: isnan(x)))
 ),
 deduplicated AS (
     SELECT min(session_id) AS session_id, * EXCLUDE (session_id), count(*) AS copies

@@ -1,4 +1,6 @@
-"""The streaming jobs, run over the files of a data folder until they have caught up."""
+"""The streaming jobs, run over the files of a data folder: by default once, until they have caught up."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,53 +13,66 @@ from flowforest.streaming.monitoring import HourlyConfusion, LatestVerdicts
 from flowforest.streaming.sessions import DistinctSessions
 
 
-def stream_capture_load(spark: SparkSession, data_dir: str) -> DataFrame:
+@dataclass(frozen=True)
+class Run:
+    """How to run a job. It resumes from its ``folder`` if given one, and keeps running if given an interval."""
+
+    folder: str | None = None
+    every: str | None = None
+
+    def location(self, spark: SparkSession) -> str:
+        """The job's folder, or a new scratch folder."""
+        return self.folder or scratch_folder(spark, "stream")
+
+
+def stream_capture_load(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The tally per file after loading each arriving capture line exactly once."""
     codes = read_table(spark, data_dir, "category_codes")
-    job = CaptureLoad(scratch_folder(spark, "capture-load"), read_fields(spark, data_dir), codes)
-    job.catch_up(stream_table(spark, data_dir, "capture_lines"))
+    job = CaptureLoad(run.location(spark), read_fields(spark, data_dir), codes)
+    job.run(stream_table(spark, data_dir, "capture_lines"), every=run.every)
     return job.tally(spark)
 
 
-def stream_detect_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_detect_attacks(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The alerts that the saved forest raises on arriving capture lines, each once."""
     codes = read_table(spark, data_dir, "category_codes")
     forest = load_forest(read_table(spark, data_dir, "forest_nodes"))
-    job = AttackDetection(scratch_folder(spark, "attack-detection"), read_fields(spark, data_dir), codes, forest)
-    job.catch_up(stream_table(spark, data_dir, "capture_lines"))
+    job = AttackDetection(run.location(spark), read_fields(spark, data_dir), codes, forest)
+    job.run(stream_table(spark, data_dir, "capture_lines"), every=run.every)
     return job.alerts.read(spark)
 
 
-def stream_deduplicate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deduplicate_sessions(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The daily class counts of the cleaned and deduplicated table that arriving sessions build."""
-    job = DistinctSessions(scratch_folder(spark, "distinct-sessions"))
-    job.catch_up(stream_table(spark, data_dir, "network_sessions"))
+    job = DistinctSessions(run.location(spark))
+    job.run(stream_table(spark, data_dir, "network_sessions"), every=run.every)
     return job.class_counts(spark)
 
 
-def stream_hourly_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_confusion(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Each run's alerts and confusion counts per hour, kept current as predictions arrive."""
-    job = HourlyConfusion(scratch_folder(spark, "hourly-confusion"))
-    job.catch_up(stream_table(spark, data_dir, "model_outputs"))
+    job = HourlyConfusion(run.location(spark))
+    job.run(stream_table(spark, data_dir, "model_outputs"), every=run.every)
     return job.hours.read(spark)
 
 
-def stream_latest_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_verdicts(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Each session's current verdict, upserted as predictions arrive."""
-    job = LatestVerdicts(scratch_folder(spark, "latest-verdicts"))
-    job.catch_up(stream_table(spark, data_dir, "model_outputs"))
+    job = LatestVerdicts(run.location(spark))
+    job.run(stream_table(spark, data_dir, "model_outputs"), every=run.every)
     return job.verdicts.read(spark)
 
 
-def stream_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_incidents(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Each source host's alerts, bundled into one incident per burst as they arrive."""
-    job = AlertIncidents(scratch_folder(spark, "alert-incidents"), read_table(spark, data_dir, "network_sessions"))
-    job.catch_up(stream_table(spark, data_dir, "model_outputs"))
+    job = AlertIncidents(run.location(spark), read_table(spark, data_dir, "network_sessions"))
+    job.run(stream_table(spark, data_dir, "model_outputs"), every=run.every)
     return job.incidents.read(spark)
 
 
-def stream_alert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_reviews(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Each arriving alert with the analyst's verdict that followed within a day, if any."""
-    job = AlertReviews(scratch_folder(spark, "alert-reviews"))
-    job.catch_up(stream_table(spark, data_dir, "model_outputs"), stream_table(spark, data_dir, "label_reviews"))
+    job = AlertReviews(run.location(spark))
+    outputs, reviews = stream_table(spark, data_dir, "model_outputs"), stream_table(spark, data_dir, "label_reviews")
+    job.run(outputs, reviews, every=run.every)
     return job.outcomes.read(spark)

@@ -11,7 +11,7 @@ from flowforest.models.examples import distinct_examples, frozen, training_examp
 from flowforest.models.node_tables import node_table
 from flowforest.operators.sampling import balance, split
 from flowforest.runtime import scratch_folder
-from flowforest.schema import ATTACK
+from flowforest.schema import ATTACK, CODED_FIELDS
 from flowforest.sources.collections import Collection
 from flowforest.sources.tables import read_sessions
 
@@ -28,6 +28,13 @@ def baseline_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_baseline_forest(read_sessions(spark, data_dir), outputs).predictions
 
 
+def categorical_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job with protocol and state as categories, which keeps the sessions whose names have no code."""
+    outputs = training.Outputs.under(scratch_folder(spark, "categorical-forest"))
+    options = training.TrainingOptions(categorical=CODED_FIELDS)
+    return training.train_selected_forest(read_sessions(spark, data_dir), outputs, options).predictions
+
+
 def classify_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts on the unlabelled sessions from a saved two-stage forest trained on all labelled ones."""
     verdicts = Collection(scratch_folder(spark, "verdicts"))

@@ -48,6 +48,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(narrow_rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Checkpoint a join side and count it. It is broadcast up to ``max_rows``, and shuffled beyond."""
+    stored = checkpoint(narrow_rows)
+    return stored.hint("broadcast" if stored.count() <= max_rows else "merge")
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All of ``rows``, or an error if there are more than ``limit``; never just a part."""
     found = rows.take(limit + 1)

@@ -10,6 +10,12 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # HotSpot never compiles larger methods, so Spark should run such stages operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every column expression costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Forest training shuffles its histograms as JVM objects.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
 }
 
 

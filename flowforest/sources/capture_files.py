@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowforest.runtime import checkpoint
+from flowforest.runtime import broadcast_if_small
 from flowforest.sources import files
 
 
@@ -30,7 +30,7 @@ def read_capture_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     lines_so_far = F.sum("line_count").over(Window.partitionBy("file_name").orderBy("path", "block"))
     shifts = blocks.select("path", "block", "file_name", (lines_so_far - F.col("last_read")).alias("shift"))
-    return lines.join(checkpoint(shifts), ["path", "block"]).select(
+    return lines.join(broadcast_if_small(shifts), ["path", "block"]).select(
         "file_name", (F.col("read_order") + F.col("shift")).alias("line_no"), "line_text"
     )
 

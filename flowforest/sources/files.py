@@ -38,6 +38,14 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def row_group_count(spark: SparkSession, uri: str) -> int:
+    """The number of row groups in the Parquet file at ``uri``."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    footer = jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), path)
+    return footer.getBlocks().size()
+
+
 def depth(spark: SparkSession, location: str) -> int:
     """The number of names in the absolute path of ``location``."""
     file_system, path = _resolve(spark, location)

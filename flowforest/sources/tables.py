@@ -1,12 +1,14 @@
 """A data folder: one Parquet file or folder ``<name>.parquet`` per table."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flowforest.sources import files
 from flowforest.sources.catalog import Field, catalog_fields
 
-_SPLIT_BYTES = 128 * 1024 * 1024
+_USUAL_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -22,14 +24,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, name: str, *key: str) -> DataFrame:
     """A table for work that costs much more per row than reading it.
 
-    A table too small to give every core a split of its own is dealt out by ``key``. Larger tables
-    are read as they lie, without a shuffle.
+    A Parquet row group is read by one task. A table with too few of them to keep the cores busy is
+    small, and is dealt out by ``key``; any other is read as it lies, without a shuffle.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if files.size_in_bytes(spark, table_location(data_dir, name)) >= cores * _SPLIT_BYTES // 2:
-        return table
-    return table.repartition(cores, *key)
+    if files.size_in_bytes(spark, table_location(data_dir, name)) < cores * _USUAL_ROW_GROUP_BYTES:
+        row_groups = accumulate(files.row_group_count(spark, file) for file in table.inputFiles())
+        if all(2 * found <= cores for found in row_groups):
+            return table.repartition(cores, *key)
+    return table
 
 
 def read_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

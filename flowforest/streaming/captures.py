@@ -11,10 +11,10 @@ from flowforest.operators.captures import LINE_KEY, accepted_sessions, rejected_
 from flowforest.operators.categories import encode_categories
 from flowforest.operators.cleaning import scorable, unscorable
 from flowforest.runtime import checkpoint, run_concurrently
-from flowforest.schema import ATTACK
+from flowforest.schema import ATTACK, FEATURES
 from flowforest.sources.batch_tables import AppendTable
 from flowforest.sources.catalog import Field
-from flowforest.streaming.job import StreamingJob
+from flowforest.streaming.job import StreamingJob, first_arrivals
 
 
 class _CaptureJob(StreamingJob):
@@ -26,7 +26,7 @@ class _CaptureJob(StreamingJob):
         self._codes = codes
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return lines.dropDuplicates(list(LINE_KEY))
+        return first_arrivals(lines, LINE_KEY)
 
     def _parse(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The encoded sessions and the rejected lines of a batch."""
@@ -73,6 +73,7 @@ class AttackDetection(_CaptureJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         sessions, rejected = self._parse(rows)
         context = [*LINE_KEY, "srcip", "dstip", "stime"]
+        sessions = checkpoint(sessions.select(*context, *FEATURES))
         alerts = (
             score(scorable(sessions), self._forest, context)
             .select(*context, F.col("attack_probability").alias("score"))

@@ -1,9 +1,10 @@
 """What all streaming jobs share: a folder with their tables and their progress, and how they start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,7 +45,7 @@ class StreamingJob(ABC):
         """Process what has arrived and stop, or with ``every``, such as ``"1 minute"``, keep running."""
         stream = self.transform(*streams)
         writer = (
-            stream.writeStream.foreachBatch(self._store_adaptively)
+            stream.writeStream.foreachBatch(self.store)
             .outputMode(self.output_mode)
             .option("checkpointLocation", self.location("progress"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
@@ -52,16 +53,27 @@ class StreamingJob(ABC):
         with _defaults(stream.sparkSession, _STATE_ON_DISK):
             return writer.start()
 
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Process what has arrived, and wait for it."""
-        self.start(*streams).awaitTermination()
+    def run(self, *streams: DataFrame, every: str | None = None) -> None:
+        """:meth:`start`, and wait until the job has caught up or, with ``every``, is stopped."""
+        self.start(*streams, every=every).awaitTermination()
 
     def location(self, name: str) -> str:
         """Where the job keeps its table ``name``."""
         return files.child(self.folder, name)
 
-    def _store_adaptively(self, rows: DataFrame, batch: int) -> None:
-        self.store(rows, batch)
+
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of each ``key``, however much later the others come.
+
+    Streaming deduplication has no partial step of its own. Dropping the copies within each Arrow
+    batch first keeps a flood of equal rows from all being shuffled to one task.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(list(key))
 
 
 @contextmanager

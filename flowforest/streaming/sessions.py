@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowforest.functions.arrays import pack
 from flowforest.functions.columns import utc_date
 from flowforest.functions.numbers import quoted
 from flowforest.operators.cleaning import clean
+from flowforest.schema import FEATURES
 from flowforest.sources.batch_tables import AppendTable
-from flowforest.streaming.job import StreamingJob
+from flowforest.streaming.job import StreamingJob, first_arrivals
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
@@ -24,9 +26,9 @@ class DistinctSessions(StreamingJob):
         self._counts = AppendTable(self.location("class_counts"))
 
     def transform(self, sessions: DataFrame) -> DataFrame:
-        content = F.struct(*(quoted(name) for name in sessions.columns if name != "session_id"))
-        digest = F.unhex(F.sha2(F.to_json(content, _EXACT_TIMES), 256))
-        return clean(sessions, rounded=True).withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+        others = (quoted(name) for name in sessions.columns if name not in ("session_id", *FEATURES))
+        digest = F.unhex(F.sha2(F.to_json(F.struct(pack(), *others), _EXACT_TIMES), 256))
+        return first_arrivals(clean(sessions, rounded=True).withColumn("_digest", digest), ["_digest"]).drop("_digest")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         added = self.sessions.append(rows, batch)
