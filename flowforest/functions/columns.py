@@ -35,7 +35,7 @@ def tidy_or_unknown(column: str) -> Column:
     return F.coalesce(tidy(column), F.lit("unknown"))
 
 
-def period(timestamp: str, seconds: int) -> Column:
+def period(timestamp: Column | str, seconds: int) -> Column:
     """The number of whole periods of ``seconds`` between the epoch and ``timestamp``."""
     return F.floor(F.unix_seconds(timestamp) / seconds)
 

@@ -6,15 +6,7 @@ in one call instead of one call per operator.
 
 from collections.abc import Iterable
 
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    DoubleType,
-    FloatType,
-    IntegralType,
-    NumericType,
-    StringType,
-)
+from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, NumericType, StringType
 
 WHOLE_NUMERAL = "[+-]?+[0-9]++"
 DECIMAL_NUMERAL = "[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+"

@@ -44,8 +44,9 @@ def merge_category_codes(sessions: DataFrame, codes: Collection) -> DataFrame:
     Returns all listed and seen names; see :func:`flowforest.operators.categories.extend_codes`.
     """
     spark = sessions.sparkSession
-    is_missing = codes.is_files and not files.exists(spark, str(codes.location))
-    extended = extend_codes(sessions, small_table(spark, [], CODE_SCHEMA) if is_missing else codes.read(spark, CODE_SCHEMA))
+    is_missing = codes.is_files and not files.exists(spark, codes.location)
+    listed = small_table(spark, [], CODE_SCHEMA) if is_missing else codes.read(spark, CODE_SCHEMA)
+    extended = extend_codes(sessions, listed)
     codes.append(extended.where("is_new").select(*CODE_COLUMNS))
     return extended
 

@@ -1,18 +1,16 @@
 """Telling attacks apart: by the categories that analysts gave them, and by their behaviour alone."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowforest.errors import MissingClassError
 from flowforest.models.detector import ForestSettings, fit_forest
-from flowforest.models.scaling import log_scaled, standardised
-from flowforest.operators.moments import moments
+from flowforest.models.scaling import signed_log, standardised
 from flowforest.operators.sampling import SPLIT_SEED, split
-from flowforest.runtime import checkpoint, collect_bounded, run_concurrently, small_table
-from flowforest.schema import FEATURES
+from flowforest.runtime import collect_bounded, run_concurrently, small_table
 
 MAX_CATEGORIES = 10_000
 
@@ -45,11 +43,9 @@ def cluster(attacks: DataFrame, clusters: int = 8, restarts: int = 3, seed: int
     the last centre when k-means stops early.
     """
     spark = attacks.sparkSession
-    scaled = log_scaled(attacks)
-    summary = moments(scaled, FEATURES)
+    points, summary = standardised(attacks, ["session_id"], signed_log)
     if not summary.varies.any():
         return attacks.selectExpr("session_id", "0 AS cluster_no", "0D AS squared_distance")
-    points = checkpoint(scaled.select("session_id", array_to_vector(standardised(summary)).alias("features")))
 
     def fit(start: int):
         return KMeans(k=clusters, seed=seed + start, predictionCol="cluster_no").fit(points)

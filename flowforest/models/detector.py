@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flowforest.runtime import small_table
 from flowforest.schema import ATTACK, CLASSES, FEATURES
+from flowforest.sources import files
 
 TOP_FEATURE_COUNT = 20
 
@@ -45,6 +46,7 @@ class Detector:
 
     def save(self, location: str) -> None:
         """Store the model and its ordered feature list, replacing an earlier one."""
+        files.require_replaceable(SparkSession.active(), location, "metadata,stages")
         self.pipeline.write().overwrite().save(str(location))
 
     @property

@@ -1,11 +1,9 @@
 """A linear detector with readable coefficients."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from flowforest.models.scaling import standardised
-from flowforest.operators.moments import moments
 from flowforest.operators.sampling import balance
 from flowforest.runtime import small_table
 from flowforest.schema import FEATURES
@@ -17,13 +15,12 @@ def logistic_coefficients(examples: DataFrame, penalty: float = 0.005) -> DataFr
     The ``objective`` is the weighted mean log loss plus ``penalty`` times the sum of the squared
     coefficients, the intercept aside.
     """
-    weighted = balance(examples)
-    summary = moments(examples, FEATURES)
+    points, summary = standardised(balance(examples), ["label", "weight"])
     # MLlib halves its regularisation term, and its own standardisation would use the row weights.
     regression = LogisticRegression(
         regParam=2 * penalty, standardization=False, weightCol="weight", maxIter=500, tol=1e-9
     )
-    model = regression.fit(weighted.select("label", "weight", array_to_vector(standardised(summary)).alias("features")))
+    model = regression.fit(points)
     objective = model.summary.objectiveHistory[-1]
     terms = [
         *zip(FEATURES, summary.mean, summary.stddev, model.coefficients.toArray(), strict=True),

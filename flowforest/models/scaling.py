@@ -1,23 +1,31 @@
 """Rescaling features for the models that, unlike trees, are sensitive to scale."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Callable, Sequence
+
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 
 from flowforest.functions.arrays import pack
-from flowforest.operators.moments import Moments
+from flowforest.models.batches import with_computed_columns
+from flowforest.operators.moments import Moments, moments
+from flowforest.runtime import checkpoint
 from flowforest.schema import FEATURES
 
 
-def log_scaled(sessions: DataFrame) -> DataFrame:
-    """Replace each feature x by sign(x) * ln(1 + |x|), which tames the heavy tails of sizes and rates."""
-    scaled = sessions.withColumn("_scaled", F.transform(pack(), lambda x: F.signum(x) * F.log1p(F.abs(x))))
-    return scaled.withColumns({name: F.expr(f"get(_scaled, {at})") for at, name in enumerate(FEATURES)}).drop("_scaled")
+def signed_log(values: np.ndarray) -> np.ndarray:
+    """sign(x) * ln(1 + |x|), which tames the heavy tails of sizes and rates."""
+    return np.sign(values) * np.log1p(np.abs(values))
+
 
+def standardised(
+    examples: DataFrame, keep: Sequence[str], rescale: Callable[[np.ndarray], np.ndarray] = np.asarray
+) -> tuple[DataFrame, Moments]:
+    """The columns ``keep`` with a vector ``features``, checkpointed for an iterative fit, and the moments used.
 
-def standardised(summary: Moments) -> Column:
-    """The features as an array with mean 0 and standard deviation 1 by ``summary``; constant ones are 0."""
-    terms = [
-        f"({name} - {mean!r}D) / {stddev!r}D" if stddev > 0 else "0D"
-        for name, mean, stddev in zip(FEATURES, summary.mean.tolist(), summary.stddev.tolist(), strict=True)
-    ]
-    return F.expr(f"array({', '.join(terms)})")
+    Each feature is rescaled, and then brought to mean 0 and standard deviation 1; a constant one becomes 0.
+    """
+    summary = moments(examples, FEATURES, rescale)
+    centre, spread = summary.mean[:, None], np.where(summary.varies, summary.stddev, np.inf)[:, None]
+    scaled = with_computed_columns(examples, keep, lambda values: (rescale(values) - centre) / spread, FEATURES)
+    return checkpoint(scaled.select(*keep, array_to_vector(pack()).alias("features"))), summary

@@ -48,7 +48,8 @@ def accepted_sessions(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
         texts = texts_by_type.setdefault(_SQL_TYPES[field.type], [])
         value = f"get({_SQL_TYPES[field.type]}s, {len(texts)})"
         texts.append(f"texts[{position}]")
-        columns.append(f"{f'timestamp_seconds({value})' if field.type == 'timestamp' else value} {quoted(field.column)}")
+        typed = f"timestamp_seconds({value})" if field.type == "timestamp" else value
+        columns.append(f"{typed} AS {quoted(field.column)}")
     arrays = ", ".join(
         f"transform(array({', '.join(texts)}), text -> {_converted('trim(text)', sql_type)}) AS {sql_type}s"
         for sql_type, texts in texts_by_type.items()

@@ -23,7 +23,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
     links = links.where(F.col("node") != F.col("root"))
     while True:
-        links = checkpoint(_contract_partitions(links.distinct()))
+        links = checkpoint(_collapse_partitions(links.distinct()))
         if _is_stars(links):
             return links
         links = _small_star(checkpoint(_large_star(links)))
@@ -52,10 +52,10 @@ def _is_stars(links: DataFrame) -> bool:
     return ends.groupBy("node").agg(F.expr("max(has_root) AND count(*) > 1 AS loose")).where("loose").isEmpty()
 
 
-def _contract_partitions(links: DataFrame) -> DataFrame:
+def _collapse_partitions(links: DataFrame) -> DataFrame:
     """Replace the links of each partition by the stars that connect the same nodes."""
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parent = {}
 
         def find(node):
@@ -72,4 +72,4 @@ def _contract_partitions(links: DataFrame) -> DataFrame:
         if parent:
             yield pd.DataFrame({"node": list(parent), "root": [find(node) for node in parent]})
 
-    return links.mapInPandas(contract, links.schema)
+    return links.mapInPandas(collapse, links.schema)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowforest.functions.columns import MINUTE, period, seconds_later
 from flowforest.operators.lookup import look_up
+from flowforest.runtime import broadcast_if_small
 from flowforest.schema import ATTACK
 
 LONGEST_PAUSE = 30 * MINUTE
@@ -17,12 +18,15 @@ SOURCE = ("run_id", "srcip")
 
 def alert_slots(outputs: DataFrame, sessions: DataFrame) -> DataFrame:
     """The count and the time span of the alerts per run, source, ``slot`` and target."""
-    hosts = sessions.select("session_id", "srcip", "dstip").where(F.col("srcip").isNotNull())
-    return (
+    per_session = (
         outputs.where(F.col("prediction") == ATTACK)
         .groupBy("session_id", "run_id", period("scored_at", LONGEST_PAUSE).alias("slot"))
         .agg(F.min("scored_at").alias("first"), F.max("scored_at").alias("last"), F.count("*").alias("alerts"))
-        .join(hosts, "session_id")
+    )
+    return (
+        sessions.where(F.col("srcip").isNotNull())
+        .select("session_id", "srcip", "dstip")
+        .join(broadcast_if_small(per_session), "session_id")
         .groupBy(*SOURCE, "slot", "dstip")
         .agg(
             F.min("first").alias("first_alert"), F.max("last").alias("last_alert"), F.sum("alerts").alias("alert_count")

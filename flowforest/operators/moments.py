@@ -1,6 +1,6 @@
 """Means and covariances of many columns in one pass."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,8 +38,10 @@ class Moments:
         return np.clip(self.scatter / np.outer(norms, norms), -1, 1)
 
 
-def moments(table: DataFrame, columns: Sequence[str]) -> Moments:
-    """The moments of ``columns``, which must be finite doubles.
+def moments(
+    table: DataFrame, columns: Sequence[str], rescale: Callable[[np.ndarray], np.ndarray] = np.asarray
+) -> Moments:
+    """The moments of ``columns``, which must be finite doubles, after applying ``rescale`` to each value.
 
     Each task reduces its rows to their own moments, and Spark combines these cell by cell. At both
     levels, values are measured from one among them, so large offsets don't cancel small spreads
@@ -50,7 +52,7 @@ def moments(table: DataFrame, columns: Sequence[str]) -> Moments:
     def task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count, origin, sums, products = 0, None, np.zeros(size), np.zeros((size, size))
         for batch in batches:
-            values = as_matrix(batch, columns)
+            values = rescale(as_matrix(batch, columns))
             origin = origin if count else values[:, 0]
             shifted = values - origin[:, None]
             count, sums, products = count + batch.num_rows, sums + shifted.sum(axis=1), products + shifted @ shifted.T

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flowforest.functions.columns import DAY, MINUTE, is_class, period, seconds_later
 from flowforest.operators.lookup import look_up
+from flowforest.runtime import broadcast_if_small
 from flowforest.schema import ATTACK, NORMAL
 
 REVIEW_DEADLINE = DAY
@@ -36,7 +37,7 @@ def relabelled(sessions: DataFrame, reviews: DataFrame) -> DataFrame:
     verdict = ("reviewed_at", "review_id", "label", "attack_cat")
     winners = winning_reviews(reviews).select("session_id", F.struct(*verdict).alias("new"))
     return (
-        sessions.join(winners, "session_id")
+        sessions.join(broadcast_if_small(winners), "session_id")
         .where("review_id IS NULL OR (new.reviewed_at, new.review_id) > (reviewed_at, review_id)")
         .withColumns({name: F.col("new")[name].cast(sessions.schema[name].dataType) for name in verdict})
         .select(*sessions.columns)

@@ -57,7 +57,8 @@ WHERE label IN (0, 1)
 FOREST_SIZE_CURVE = f"""
 WITH RECURSIVE {SESSIONS}, {REACHED_LEAVES},
 verdicts AS (
-    SELECT label, (row_number() OVER so_far)::INT AS tree_count, (avg(attack_share) OVER so_far > 0.5)::INT AS prediction
+    SELECT label, (row_number() OVER so_far)::INT AS tree_count,
+           (avg(attack_share) OVER so_far > 0.5)::INT AS prediction
     FROM reached JOIN scorable USING (id)
     WINDOW so_far AS (PARTITION BY id ORDER BY tree_no)
 )

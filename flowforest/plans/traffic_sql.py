@@ -6,7 +6,8 @@ ATTACK_SHARE_BY_SERVICE = """
 WITH named AS (
     SELECT coalesce(nullif(lower(trim(service, ' ')), ''), 'unknown') AS service_name,
            coalesce(nullif(coalesce(
-               (SELECT min(category) FROM category_codes WHERE field_name = 'proto' AND code::VARCHAR = trim(proto, ' ')),
+               (SELECT min(category) FROM category_codes
+                WHERE field_name = 'proto' AND code::VARCHAR = trim(proto, ' ')),
                lower(trim(proto, ' '))), ''), 'unknown') AS protocol_name,
            label, coalesce(sbytes, 0) + coalesce(dbytes, 0) AS bytes
     FROM network_sessions

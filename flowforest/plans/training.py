@@ -9,11 +9,12 @@ from flowforest.models import anomaly, attack_kinds, experiments, logistic
 from flowforest.models.detector import TOP_FEATURE_COUNT, fit_forest, fit_two_stage_forest
 from flowforest.models.examples import distinct_examples, frozen, training_examples
 from flowforest.models.node_tables import node_table
+from flowforest.operators.documents import documents_as_sessions
 from flowforest.operators.sampling import balance, split
 from flowforest.runtime import scratch_folder
 from flowforest.schema import ATTACK, CODED_FIELDS
 from flowforest.sources.collections import Collection
-from flowforest.sources.tables import read_sessions
+from flowforest.sources.tables import read_fields, read_sessions, read_spread
 
 
 def selected_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,14 @@ def categorical_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_selected_forest(read_sessions(spark, data_dir), outputs, options).predictions
 
 
+def documents_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job straight from the schemaless session documents; ``session_id`` is a document's id."""
+    documents = read_spread(spark, data_dir, "session_documents", "document_id")
+    sessions = documents_as_sessions(documents, read_fields(spark, data_dir))
+    outputs = training.Outputs.under(scratch_folder(spark, "documents-forest"))
+    return training.train_selected_forest(sessions, outputs).predictions
+
+
 def classify_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts on the unlabelled sessions from a saved two-stage forest trained on all labelled ones."""
     verdicts = Collection(scratch_folder(spark, "verdicts"))

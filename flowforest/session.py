@@ -9,6 +9,7 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # HotSpot never compiles larger methods, so Spark should run such stages operator by operator.
     "spark.sql.codegen.hugeMethodLimit": "8000",

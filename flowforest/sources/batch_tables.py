@@ -19,16 +19,19 @@ _REMOVED = "_removed"
 
 
 class _NumberedFolders:
-    """The complete Parquet folders ``<location>/<kind>=<number>``."""
+    """The Parquet folders ``<location>/<kind>=<number>``. Numbers rise, so only the last can be unfinished."""
 
     def __init__(self, location: str, kind: str):
         self._location = str(location)
         self._prefix = f"{kind}="
 
     def numbers(self, spark: SparkSession, before: int | None) -> list[int]:
-        names = files.finished_folders(spark, self._location)
-        numbers = sorted(int(name.removeprefix(self._prefix)) for name in names if name.startswith(self._prefix))
-        return [number for number in numbers if before is None or number < before]
+        names = [name for name in files.names_in(spark, self._location) if name.startswith(self._prefix)]
+        found = sorted(int(name.removeprefix(self._prefix)) for name in names)
+        numbers = [number for number in found if before is None or number < before]
+        while numbers and not files.exists(spark, files.child(self.path(numbers[-1]), "_SUCCESS")):
+            numbers.pop()
+        return numbers
 
     def write(self, rows: DataFrame, number: int) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

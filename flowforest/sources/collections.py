@@ -52,6 +52,8 @@ class Collection:
 
     def replace(self, records: DataFrame) -> None:
         """Make ``records`` the whole content, whatever earlier or stopped runs left."""
+        if self.is_files:
+            files.require_replaceable(records.sparkSession, self.location)
         self._write(records, "overwrite")
 
     def append(self, records: DataFrame) -> None:

@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+from flowforest.errors import InputError
+
 
 def child(folder: str, *names: str) -> str:
     """The location of ``names`` below ``folder``."""
@@ -11,13 +13,13 @@ def child(folder: str, *names: str) -> str:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def escape_glob(location: str) -> str:
     """A glob pattern that matches only ``location``."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(location))
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -52,7 +54,24 @@ def depth(spark: SparkSession, location: str) -> int:
     return file_system.makeQualified(path).depth()
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in ``parent`` that a Spark job has written to the end."""
-    file_system, pattern = _resolve(spark, child(escape_glob(parent), "*", "_SUCCESS"))
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ()]
+def require_replaceable(spark: SparkSession, location: str, own_names: str = "part-*") -> None:
+    """Stop unless ``location`` is free or holds only what an earlier Spark job wrote there.
+
+    That is the entries matching the glob ``own_names``, and markers. A mistyped output path can
+    therefore not wipe out capture files or a folder of other tables.
+    """
+    file_system, path = _resolve(spark, location)
+    if file_system.exists(path):
+        _, own = _resolve(spark, child(escape_glob(location), "{" + own_names + ",_SUCCESS,_temporary,.*.crc}"))
+        if len(file_system.globStatus(own) or ()) < len(file_system.listStatus(path)):
+            raise InputError(f"{location} holds something other than an earlier output, so it won't be replaced")
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the entries of ``folder``, fetched in one piece; none if it doesn't exist."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(entries, "\n")
+    return [entry.rpartition("/")[2] for entry in listing.splitlines()]

@@ -2,7 +2,8 @@
 
 A row of any age can change these results, which rules out session windows and outer stream joins:
 both need a watermark. The jobs log what arrives instead, and work out anew only the part of the
-result that a batch can touch, going by its keys and its span of time.
+result that a batch can touch. They go by the batch's keys, and by its span of time as literal
+bounds, with which Parquet scans skip the rest of the log.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +19,15 @@ from flowforest.sources.batch_tables import AppendTable, KeyedTable
 from flowforest.streaming.job import StreamingJob
 
 _INCIDENT_KEY = [*SOURCE, "first_alert"]
+_ALERT_COLUMNS = ("output_id", "run_id", "session_id", "scored_at")
+_REVIEW_COLUMNS = ("review_id", "session_id", "reviewed_at", "label")
 
 
 class AlertIncidents(StreamingJob):
-    """Keeps each source host's bursts of alerts in ``incidents``. A late alert can extend or unite them."""
+    """Keeps each source host's bursts of alerts in ``incidents``. A late alert can extend or unite them.
+
+    It reads a stream of model outputs, and finds their hosts in the fixed table ``sessions``.
+    """
 
     def __init__(self, folder: str, sessions: DataFrame):
         super().__init__(folder)
@@ -40,12 +46,36 @@ class AlertIncidents(StreamingJob):
             return
         touched = checkpoint(_within_reach(self.incidents.read(spark, before=batch), _spans(arrived)))
         spans = checkpoint(_spans(arrived.unionByName(touched, allowMissingColumns=True)))
-        logged = self._slots.read(spark).where(_covers(spans, "slot", "span_start", "span_end", LONGEST_PAUSE))
-        in_span = look_up(logged, spans, SOURCE, spread_by="dstip").where("first_alert BETWEEN span_start AND span_end")
-        rebuilt = checkpoint(incidents(checkpoint(in_span.select(*arrived.columns))))
+        rebuilt = checkpoint(incidents(checkpoint(_inside(self._slots.read(spark), spans))))
         self.incidents.upsert(rebuilt, batch, remove=touched.join(rebuilt, _INCIDENT_KEY, "left_anti"))
 
 
+def _spans(alerts: DataFrame) -> DataFrame:
+    """Per source, the time from its first to its last alert."""
+    return alerts.groupBy(*SOURCE).agg(F.min("first_alert").alias("span_start"), F.max("last_alert").alias("span_end"))
+
+
+def _overlaps_any(spans: DataFrame, margin: int) -> Column:
+    """Whether a row's alerts come within ``margin`` seconds of the time that all ``spans`` together cover."""
+    widened = seconds_later(F.min("span_start"), -margin), seconds_later(F.max("span_end"), margin)
+    start, end = (F.timestamp_micros(F.lit(bound)) for bound in spans.agg(*map(F.unix_micros, widened)).first())
+    return (F.col("last_alert") >= start) & (F.col("first_alert") <= end)
+
+
+def _within_reach(stored: DataFrame, spans: DataFrame) -> DataFrame:
+    """The stored incidents that an alert inside their source's span could join."""
+    starts_in_time = F.col("first_alert") <= seconds_later(F.col("span_end"), LONGEST_PAUSE)
+    ends_in_time = F.col("span_start") <= seconds_later(F.col("last_alert"), LONGEST_PAUSE)
+    nearby = stored.where(_overlaps_any(spans, LONGEST_PAUSE))
+    return nearby.join(spans, list(SOURCE)).where(starts_in_time & ends_in_time).select(*_INCIDENT_KEY, "last_alert")
+
+
+def _inside(slots: DataFrame, spans: DataFrame) -> DataFrame:
+    """The logged slots that lie inside their source's span."""
+    nearby = look_up(slots.where(_overlaps_any(spans, 0)), spans, SOURCE, spread_by="first_alert")
+    return nearby.where("first_alert BETWEEN span_start AND span_end").select(*slots.columns)
+
+
 class AlertReviews(StreamingJob):
     """Keeps in ``outcomes`` whether each alert was confirmed or dismissed within a day, or is unreviewed.
 
@@ -58,36 +88,37 @@ class AlertReviews(StreamingJob):
         self.outcomes = KeyedTable(self.location("outcomes"), ["output_id"])
 
     def transform(self, outputs: DataFrame, reviews: DataFrame) -> DataFrame:
-        alerts = outputs.where(F.col("prediction") == ATTACK).select(*_ALERT_COLUMNS, _day("scored_at"))
-        verdicts = decided(reviews).select(*_REVIEW_COLUMNS, _day("reviewed_at"))
-        return alerts.unionByName(verdicts, allowMissingColumns=True)
+        alerts = outputs.where(F.col("prediction") == ATTACK).select(*_ALERT_COLUMNS)
+        events = alerts.unionByName(decided(reviews).select(*_REVIEW_COLUMNS), allowMissingColumns=True)
+        return events.withColumn("day", period(F.coalesce("scored_at", "reviewed_at"), REVIEW_DEADLINE))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        spark = rows.sparkSession
         arrived = self._events.append(rows, batch)
-        alerts, reviews = _alerts(arrived), _reviews(arrived)
-        if self._events.batches(spark, before=batch):
-            first_day, last_day = arrived.agg(F.min("day"), F.max("day")).first()
-            if first_day is None:
-                return
-            # A review answers alerts of its own day and the day before, whose reviews may be a day later still.
-            nearby = self._events.read(spark).where(F.col("day").between(first_day - 1, last_day + 1))
-            touched = arrived.select("session_id").distinct().withColumn("touched", F.lit(True))
-            related = checkpoint(
-                look_up(nearby.withColumn("id", F.coalesce("output_id", "review_id")), touched, ["session_id"], "id")
-                .where("touched")
-            )
-            alerts = _alerts(related.where(F.col("day") <= last_day)).union(alerts.where("session_id IS NULL"))
-            reviews = _reviews(related)
+        if not self._events.batches(rows.sparkSession, before=batch):
+            alerts, reviews = _alerts(arrived), _reviews(arrived)
+        elif arrived.isEmpty():
+            return
+        else:
+            alerts, reviews = self._touched_by(arrived)
         self.outcomes.upsert(alert_outcomes(alerts, reviews).drop("scored_at"), batch)
 
-
-_ALERT_COLUMNS = ("output_id", "run_id", "session_id", "scored_at")
-_REVIEW_COLUMNS = ("review_id", "session_id", "reviewed_at", "label")
-
-
-def _day(timestamp: str) -> Column:
-    return period(timestamp, REVIEW_DEADLINE).alias("day")
+    def _touched_by(self, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The logged alerts whose outcome a batch can decide, and all reviews that could answer those.
+
+        A review answers alerts of its own day and the day before, and an alert's reviews come at
+        most a day after it.
+        """
+        first_day, last_day = arrived.agg(F.min("day"), F.max("day")).first()
+        sessions = arrived.select("session_id").distinct().withColumn("touched", F.lit(True))
+        related = checkpoint(
+            self._events.read(arrived.sparkSession)
+            .where(F.col("day").between(first_day - 1, last_day + 1))
+            .withColumn("event_id", F.coalesce("output_id", "review_id"))
+            .transform(look_up, sessions, ["session_id"], spread_by="event_id")
+            .where("touched")
+        )
+        without_session = _alerts(arrived).where("session_id IS NULL")
+        return _alerts(related.where(F.col("day") <= last_day)).union(without_session), _reviews(related)
 
 
 def _alerts(events: DataFrame) -> DataFrame:
@@ -96,21 +127,3 @@ def _alerts(events: DataFrame) -> DataFrame:
 
 def _reviews(events: DataFrame) -> DataFrame:
     return events.where(F.col("review_id").isNotNull()).select(*_REVIEW_COLUMNS)
-
-
-def _spans(alerts: DataFrame) -> DataFrame:
-    """Per source, the time from its first to its last alert."""
-    return alerts.groupBy(*SOURCE).agg(F.min("first_alert").alias("span_start"), F.max("last_alert").alias("span_end"))
-
-
-def _within_reach(stored: DataFrame, spans: DataFrame) -> DataFrame:
-    """The stored incidents that an alert inside their source's span could join."""
-    starts_in_time = F.col("first_alert") <= seconds_later(F.col("span_end"), LONGEST_PAUSE)
-    ends_in_time = F.col("span_start") <= seconds_later(F.col("last_alert"), LONGEST_PAUSE)
-    return stored.join(spans, list(SOURCE)).where(starts_in_time & ends_in_time).select(*_INCIDENT_KEY, "last_alert")
-
-
-def _covers(spans: DataFrame, column: str, start: str, end: str, seconds: int) -> Column:
-    """A range of literal bounds around all spans, by which the scan skips the log's other files."""
-    first, last = spans.agg(F.min(period(start, seconds)), F.max(period(end, seconds))).first()
-    return F.col(column).between(first, last)

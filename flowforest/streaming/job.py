@@ -10,13 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowforest.sources import files
 
-# Without watermarks, state grows with the stream. RocksDB keeps it on disk instead of in the heap,
-# and checkpoints only what a batch changed.
-_STATE_ON_DISK = {
+_STREAM_SETTINGS = {
+    # Without watermarks, state grows with the stream. RocksDB keeps it on disk instead of in the
+    # heap, and checkpoints only what a batch changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Scans can skip files by time only if timestamps are stored in this form.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
@@ -50,7 +52,7 @@ class StreamingJob(ABC):
             .option("checkpointLocation", self.location("progress"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _defaults(stream.sparkSession, _STATE_ON_DISK):
+        with _defaults(stream.sparkSession, _STREAM_SETTINGS):
             return writer.start()
 
     def run(self, *streams: DataFrame, every: str | None = None) -> None:

@@ -123,7 +123,8 @@ class AdaptiveDetector(StreamingJob):
         if self._policy.training_batches is not None:
             sessions = sessions.where(F.col(BATCH) > batch - self._policy.training_batches)
         truths = winning_reviews(self._reviews.read(spark)).selectExpr("session_id", "label AS reviewed_label")
-        labelled = sessions.join(truths, "session_id", "left").withColumn("label", F.coalesce("reviewed_label", "label"))
+        label = F.coalesce("reviewed_label", "label")
+        labelled = sessions.join(truths, "session_id", "left").withColumn("label", label)
         try:
             examples = balance(frozen(labelled.where(is_class("label")).repartition("session_id")))
         except MissingClassError:

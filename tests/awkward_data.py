@@ -88,7 +88,7 @@ def _capture_lines(names: list[str]) -> list[dict]:
         capture_line(names, service="a\rb", attack_cat='"', label=""),
         capture_line(names, dur="x", sbytes="y"),
     ]
-    lines = [{"file_name": "odd one+1%.csv", "line_no": at, "line_text": text} for at, text in enumerate(texts, start=1)]
+    lines = [{"file_name": "odd one+1%.csv", "line_no": at + 1, "line_text": text} for at, text in enumerate(texts)]
     return [*lines, *lines[:20], {"file_name": "junk.csv", "line_no": 1, "line_text": "junk"}]
 
 

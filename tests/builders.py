@@ -20,7 +20,8 @@ def feature_table(spark: SparkSession, values: np.ndarray, labels=None, **column
     """Sessions numbered from 0 whose features are the rows of ``values``."""
     label = pa.array([0] * len(values) if labels is None else list(labels), pa.int32())
     features = dict(zip(FEATURES, np.asarray(values, float).T, strict=True))
-    return spark.createDataFrame(pa.table({"session_id": np.arange(len(values)), **features, "label": label, **columns}))
+    table = pa.table({"session_id": np.arange(len(values)), **features, "label": label, **columns})
+    return spark.createDataFrame(table)
 
 
 def planted_sessions(spark: SparkSession, rows: int = 1500) -> DataFrame:
@@ -33,7 +34,8 @@ def planted_sessions(spark: SparkSession, rows: int = 1500) -> DataFrame:
             values[row, FEATURES.index(TELLTALES[kind])] += 8
             values[row, FEATURES.index("sttl")] += 0 if kind == "stealth" else 8
     times = [NOON + timedelta(days=21) * row / rows for row in range(rows)]
-    return feature_table(spark, values, [int(bool(kind)) for kind in kinds], attack_cat=kinds, stime=times).repartition(2)
+    labels = [int(bool(kind)) for kind in kinds]
+    return feature_table(spark, values, labels, attack_cat=kinds, stime=times).repartition(2)
 
 
 def node_rows(spark: SparkSession, rows) -> DataFrame:

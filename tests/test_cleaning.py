@@ -90,7 +90,8 @@ def test_cleaning_a_clean_table_changes_nothing(spark, small_dir):
 
 
 def test_records_get_plain_names_and_an_id_from_their_content(spark):
-    records = small_table(spark, [("a", 1.5, 1, None), ("b", 1.5, None, 1), ("c", 2.5, 0, 1)], "i string, x double, y int, z int")
+    rows = [("a", 1.5, 1, None), ("b", 1.5, None, 1), ("c", 2.5, 0, 1)]
+    records = small_table(spark, rows, "i string, x double, y int, z int")
     sessions = cleaning.as_sessions(records.toDF("_id", "ct_src_ ltm", "Label", "label"))
     assert sessions.columns == ["session_id", "ct_src_ltm", "label"]
     distinct = cleaning.deduplicate(cleaning.clean(sessions, ["ct_src_ltm"]))

@@ -38,7 +38,7 @@ def test_running_totals_cross_range_boundaries(spark, random):
     assert_rows(
         totals,
         [
-            (group, at, n, sum(m for g, a, m in rows if g == group and a <= at), sum(m for g, _, m in rows if g == group))
+            (group, at, n, *(sum(m for g, a, m in rows if g == group and a <= last) for last in (at, len(rows))))
             for group, at, n in rows
         ],
     )
@@ -53,7 +53,9 @@ def test_exact_quantiles_hold_for_any_distribution(spark, random):
     }
     values = small_table(spark, [(name, x) for name, xs in groups.items() for x in xs], "g string, value double")
     expected = {
-        (name, np.sort(xs)[math.ceil(Fraction(cut * len(xs), 10)) - 1]) for name, xs in groups.items() for cut in range(1, 10)
+        (name, np.sort(xs)[math.ceil(Fraction(cut * len(xs), 10)) - 1])
+        for name, xs in groups.items()
+        for cut in range(1, 10)
     }
     assert sorted(map(tuple, ordering.exact_quantiles(values, ["g"], range(1, 10), 10).collect())) == sorted(expected)
 
@@ -112,7 +114,7 @@ def test_recent_counters_see_across_blocks(spark, random, block_rows):
         return options[random.integers(len(options))]
 
     rows = [
-        (at, NOON + timedelta(seconds=int(random.integers(40))), pick("a", "a", "b"), pick("x", "y"), pick("dns", None), pick("53", None))
+        (at, NOON + timedelta(seconds=pick(*range(40))), pick(*"aab"), pick(*"xy"), pick("dns", None), pick("53", None))
         for at in range(300)
     ]
     schema = "session_id bigint, ltime timestamp, srcip string, dstip string, service string, dsport string"
@@ -121,12 +123,15 @@ def test_recent_counters_see_across_blocks(spark, random, block_rows):
     def similar(at, columns):
         return sum(all(other[c] == ordered[at][c] for c in columns) for other in ordered[max(at - 9, 0) : at + 1])
 
-    expected = [(row[0], *(similar(at, c) for c in ([2], [3], [2, 3], [2, 4], [2, 5]))) for at, row in enumerate(ordered)]
+    compared = [2], [3], [2, 3], [2, 4], [2, 5]
+    expected = [(row[0], *(similar(at, columns) for columns in compared)) for at, row in enumerate(ordered)]
     assert_rows(traffic.recent_connection_counters(small_table(spark, rows, schema), 10, block_rows), expected)
 
 
 def test_fanout_estimates_a_scanner_closely_and_ignores_repeats(spark):
-    scan = spark.range(60_000).selectExpr("'s' AS srcip", "timestamp_seconds(0) AS stime", "string(id) AS dstip", "'' AS dsport")
+    scan = spark.range(60_000).selectExpr(
+        "'s' AS srcip", "timestamp_seconds(0) AS stime", "string(id) AS dstip", "'' AS dsport"
+    )
     once = traffic.source_fanout(scan).first()
     twice = traffic.source_fanout(scan.union(scan).repartition(5)).first()
     assert once.distinct_hosts == twice.distinct_hosts == pytest.approx(60_000, rel=0.05)

@@ -43,7 +43,8 @@ def test_variants_are_tested_on_the_same_sessions(examples):
 def test_tuning_tests_only_the_simplest_of_the_best_candidates(examples):
     found = experiments.tune(examples, depths=(1, 6), tree_counts=(1, 15)).toPandas()
     found = found.sort_values(["max_depth", "tree_count"], ignore_index=True)
-    assert found.chosen.tolist() == found.test_f1.notna().tolist() == (found.index == found.validation_f1.idxmax()).tolist()
+    is_first_best = (found.index == found.validation_f1.idxmax()).tolist()
+    assert found.chosen.tolist() == found.test_f1.notna().tolist() == is_first_best
     assert found.validation_f1[0] < found.validation_f1[3] and found.test_f1.max() >= 0.95
 
 
@@ -119,7 +120,8 @@ def test_logistic_coefficients_are_those_that_newtons_method_finds(examples):
 
 def test_clusters_find_separate_families_and_measure_to_their_means(spark):
     random = np.random.default_rng(9)
-    values = np.repeat(random.normal(size=(8, len(FEATURES))) * 500, 30, axis=0) + random.normal(size=(240, len(FEATURES)))
+    families = random.normal(size=(8, len(FEATURES))) * 500
+    values = np.repeat(families, 30, axis=0) + random.normal(size=(240, len(FEATURES)))
     values[:, 0] = 3
     found = cluster(feature_table(spark, values)).toPandas().sort_values("session_id")
     points, numbers = standardised(np.sign(values) * np.log1p(np.abs(values))), found.cluster_no.to_numpy()

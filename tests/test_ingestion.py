@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import math
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -21,7 +22,8 @@ FIELDS = [Field("proto", "nominal"), Field("S bytes", "integer"), Field("dur", "
 
 def test_the_features_file_gives_names_and_types_in_line_order(spark, tmp_path):
     file = tmp_path / "features.csv"
-    file.write_text('No.,Name,Type ,Description\n4,Stime,Timestamp,\n2,S bytes,Integer,"a, b"\n1,proto,nominal,\n3,dur,Float ,\n')
+    rows = ["4,Stime,Timestamp,", '2,S bytes,Integer,"a, b"', "1,proto,nominal,", "3,dur,Float ,"]
+    file.write_text("\n".join(["No.,Name,Type ,Description", *rows]))
     assert catalog_fields(read_features_file(spark, file)) == FIELDS
 
 
@@ -35,7 +37,8 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path,
     configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "100"})
     folder = tmp_path / "in coming"
     long = [f"line {number} " * (number % 5) for number in range(600)]
-    contents = {"a b+%.csv": long, "day 2/a.csv": ["x\ry", "", "z"], "file_name=big%3A1/0": ["1"], "file_name=big%3A1/1": ["2"]}
+    parts = {"file_name=big%3A1/0": ["1"], "file_name=big%3A1/1": ["2"]}
+    contents = {"a b+%.csv": long, "day 2/a.csv": ["x\ry", "", "z"], **parts}
     for name, lines in contents.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes("\n".join(lines).encode())
@@ -49,7 +52,7 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path,
 
 def test_loading_types_and_encodes_lines_and_replaces_an_interrupted_load(spark, tmp_path, codes):
     (tmp_path / "in").mkdir()
-    lines = [f"{BYTE_ORDER_MARK}TCP, 5 ,1e1,0\r", 'qu"ic,,,', "proto,bytes,dur,time", "", "udp,1", "udp,1,2,3", "udp,1,2,3"]
+    lines = [f"{BYTE_ORDER_MARK}TCP, 5 ,1e1,0\r", 'qu"ic,,,', "proto,bytes,dur,time", "", "udp,1", *["udp,1,2,3"] * 2]
     (tmp_path / "in" / "one.csv").write_bytes("\n".join(lines).encode())
     sessions, quarantine = collection_in(tmp_path, "sessions"), collection_in(tmp_path, "quarantine")
     sessions.replace(spark.range(3))
@@ -88,10 +91,10 @@ def test_codes_once_given_never_change(spark, tmp_path):
 
 
 def test_a_document_is_readable_only_if_it_is_one_strict_json_object(spark):
-    readable = ['{"dur": 1}', '{"d\\u0075r": "\\u0031"}', '{"x": "\\"dur\\": 5", "dur": true}', '{"dur": 1, "error": 2}']
+    readable = ['{"dur": 1}', r'{"d\u0075r": "\u0031"}', r'{"x": "\"dur\": 5", "dur": true}', '{"dur": 1, "error": 2}']
     readable.append(json.dumps({"note": 'a\\"' * 200_000, "dur": 1}))
     unreadable = [
-        *("{'dur': 1}", "{dur: 1}", '{"dur": NaN}', '{"dur": 01}', '{"dur": 1,}', '{"dur": 1 /* one */}', '{"dur": +1}'),
+        *("{'dur': 1}", "{dur: 1}", '{"dur": NaN}', '{"dur": 01}', '{"dur": 1,}', '{"dur": 1 /* a */}', '{"dur": +1}'),
         *('{"x": "\t", "dur": 1}', '{"x": "\\q", "dur": 1}', '{"x": [1,, 2], "dur": 1}', '{"x": {"y": tru}, "dur": 1}'),
         *('{"dur": 1},{"dur": 1}', '{"dur": 1}]', '{"dur": 1}]}', '{"dur": 1}],"closed":true}', '{"dur": 1}"', " "),
         '{"dur": 1}],"x":[2',
@@ -104,13 +107,31 @@ def test_a_document_is_readable_only_if_it_is_one_strict_json_object(spark):
     assert_rows(described, [("dur", len(readable), 0, 0, "bigint,boolean,string", "string")])
 
 
+def test_numbers_beyond_a_double_read_as_infinite_or_zero(spark):
+    table = small_table(spark, [(1, '{"a": -1e999, "b": 1e-999, "Label": "1e999"}')], "document_id bigint, body string")
+    fields = [Field("a", "float"), Field("b", "float"), Field("Label", "binary")]
+    assert_rows(documents.read_features(table, fields), [(1, "complete", math.inf, [-math.inf, 0.0])])
+
+
+def test_loosely_typed_copies_of_a_document_become_equal_sessions(spark):
+    bodies = ['{"sport": 80, "Sload": 1, "Label": 0}', '{"Label": false, "Sload": " 1e0", "sport": "80"}', "{}", "["]
+    fields = [Field("sport", "nominal"), Field("Sload", "float"), Field("Label", "binary")]
+    table = small_table(spark, enumerate(bodies), "document_id bigint, body string")
+    sessions = documents.documents_as_sessions(table, fields)
+    assert sessions.columns == ["session_id", "sport", "sload", "label"]
+    assert_rows(sessions, [(0, "80", 1.0, 0.0), (1, "80", 1.0, 0.0), (2, None, None, None)])
+
+
 def test_reviews_merge_alike_in_any_order_and_when_repeated(spark, tmp_path):
     sessions = small_table(
-        spark, [(1, "a", "", 0), (2, "b", None, None), (3, "c", "Worm", 1)], "session_id bigint, srcip string, attack_cat string, label int"
+        spark,
+        [(1, "a", "", 0), (2, "b", None, None), (3, "c", "Worm", 1)],
+        "session_id bigint, srcip string, attack_cat string, label int",
     )
     schema = "review_id bigint, session_id bigint, reviewed_at timestamp, label int, attack_cat string"
     newer = small_table(spark, [(5, 1, NOON, 1, None), (6, 2, NOON, None, "?"), (7, 99, NOON, 1, "Flood")], schema)
-    late = small_table(spark, [(9, 1, NOON - timedelta(1), 0, ""), (4, 1, NOON, 0, ""), (8, 3, NOON, 1, "Probe")], schema)
+    yesterday = NOON - timedelta(days=1)
+    late = small_table(spark, [(9, 1, yesterday, 0, ""), (4, 1, NOON, 0, ""), (8, 3, NOON, 1, "Probe")], schema)
 
     for batch in (newer, late, late):
         collection = ReviewedSessions(tmp_path)

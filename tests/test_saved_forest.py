@@ -139,9 +139,11 @@ def test_explanations_are_the_shapley_values_by_their_definition(spark, trees, d
             for size in range(features):
                 for known in map(frozenset, combinations(range(features), size)):
                     for added in set(range(features)) - known:
-                        shapley[added] += (worth(known | {added}) - worth(known)) / features / math.comb(features - 1, size)
+                        gain = worth(known | {added}) - worth(known)
+                        shapley[added] += gain / features / math.comb(features - 1, size)
             strongest = sorted(range(len(FEATURES)), key=lambda index: -shapley[index])[:3]
-            expected += [(session_id, at + 1, FEATURES[index], shapley[index], score) for at, index in enumerate(strongest)]
+            for rank, index in enumerate(strongest, start=1):
+                expected.append((session_id, rank, FEATURES[index], shapley[index], score))
     assert expected
     assert_rows(explain_alerts(feature_table(spark, values), load_forest(node_rows(spark, rows))), expected)
 

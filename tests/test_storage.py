@@ -27,6 +27,14 @@ def test_a_collection_returns_exactly_what_last_replaced_it(spark, tmp_path, fil
     assert_rows(collection.store(small_table(spark, rows, "id int, xs array<double>, at timestamp, text string")), rows)
 
 
+def test_only_earlier_outputs_are_replaced(spark, tmp_path):
+    (tmp_path / "capture.csv").write_text("keep me")
+    for location in (tmp_path, tmp_path / "capture.csv"):
+        with pytest.raises(InputError, match="won't be replaced"):
+            Collection(location).replace(spark.range(1))
+    assert (tmp_path / "capture.csv").read_text() == "keep me"
+
+
 def test_a_half_written_collection_is_refused(spark, tmp_path):
     (tmp_path / "_temporary").mkdir()
     with pytest.raises(IncompleteTableError):
@@ -45,7 +53,8 @@ def test_the_csv_export_has_a_header_quotes_arrays_and_can_be_one_file(spark, tm
 
 
 def test_exported_numbers_read_back_exactly_with_the_fewest_digits(spark, tmp_path):
-    numbers = [*(10 ** np.random.default_rng(1).uniform(-30, 30, 3000)).tolist(), *(2.0**-n for n in range(20, 90)), 2e23]
+    magnitudes = 10 ** np.random.default_rng(1).uniform(-30, 30, 3000)
+    numbers = [*magnitudes.tolist(), *(sign * 2.0**-n for n in range(20, 90) for sign in (1, -1)), 2e23]
     exported = export_csv(small_table(spark, [(x, [x]) for x in numbers], "x double, xs array<double>"), tmp_path)
 
     def digits(text: str) -> int:

@@ -115,7 +115,8 @@ def test_a_late_alert_unites_two_incidents_and_leaves_a_third_alone(spark, tmp_p
 
     for batch, alerts in enumerate([[(1, 0), (1, 25), (2, 85), (1, 110), (2, 141)], [], [(1, 55)]]):
         rows = [(7, session_id, at(minute), 1.0) for session_id, minute in alerts]
-        job.store(small_table(spark, rows, "run_id bigint, session_id bigint, scored_at timestamp, prediction double"), batch)
+        schema = "run_id bigint, session_id bigint, scored_at timestamp, prediction double"
+        job.store(small_table(spark, rows, schema), batch)
 
     assert_rows(job.incidents.read(spark), [(7, "s", at(0), at(110), 5, 2), (7, "s", at(141), at(141), 1, 1)])
 
@@ -128,8 +129,11 @@ def test_a_running_detector_replaces_its_forest_when_attacks_change(spark, tmp_p
         values[:, telltales] += 10 * labels[:, None]
         ids = (F.col("session_id") + 1000 * batch).alias("session_id")
         truth = feature_table(spark, values, labels).withColumn("session_id", ids)
-        reviews = truth.selectExpr("session_id AS review_id", "session_id", "now() AS reviewed_at", "label", "'' AS attack_cat")
-        truth.withColumn("label", F.lit(None).cast("int")).coalesce(1).write.mode("append").parquet(str(tmp_path / "sessions"))
+        reviews = truth.selectExpr(
+            "session_id AS review_id", "session_id", "now() AS reviewed_at", "label", "'' AS attack_cat"
+        )
+        unlabelled = truth.withColumn("label", F.lit(None).cast("int"))
+        unlabelled.coalesce(1).write.mode("append").parquet(str(tmp_path / "sessions"))
         reviews.coalesce(1).write.mode("append").parquet(str(tmp_path / "reviews"))
         return [stream_parquet(spark, str(tmp_path / name)) for name in ("sessions", "reviews")]
 
