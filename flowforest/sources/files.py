@@ -68,10 +68,6 @@ def require_replaceable(spark: SparkSession, location: str, own_names: str = "pa
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the entries of ``folder``, fetched in one piece; none if it doesn't exist."""
+    """The names of the entries of ``folder``; none if it doesn't exist."""
     file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
-    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(entries, "\n")
-    return [entry.rpartition("/")[2] for entry in listing.splitlines()]
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
