@@ -13,6 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from types import ModuleType
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from flowforest.errors import InputError
@@ -71,6 +72,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except InputError as error:
         print(f"flowforest: {error}", file=sys.stderr)
         return 1
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        print(f"flowforest: there is nothing at {error.getMessageParameters()['path']}", file=sys.stderr)
+        return 1
     return 0
 
 
@@ -177,6 +183,7 @@ def _forest_settings(args: Namespace) -> ForestSettings:
 def _training_options(args: Namespace) -> TrainingOptions:
     return TrainingOptions(
         categorical=args.categorical,
+        ignored=args.ignore,
         forest=_forest_settings(args),
         top_features=args.top_features,
         test_share=args.test_share,
@@ -236,6 +243,7 @@ _FLAGS = {
     "test-share": _number_flag(TrainingOptions.test_share, "share of the sessions held out"),
     "seed": _number_flag(TrainingOptions.split_seed, "seed of the split"),
     "categorical": {"nargs": "+", "default": (), "metavar": "FEATURE", "help": "features that may hold names"},
+    "ignore": {"nargs": "+", "default": (), "metavar": "COLUMN", "help": "columns to drop before cleaning"},
     "single-file": {"action": "store_true", "help": "write the CSV export as one file"},
     "with-ids": {"action": "store_true", "help": "export each prediction's session_id too"},
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch every e.g. '1 minute'"},
@@ -244,7 +252,7 @@ _FLAGS = {
     "option": _settings_flag("a connector option"),
 }
 
-_TRAINING_FLAGS = "trees depth top-features test-share seed categorical"
+_TRAINING_FLAGS = "trees depth top-features test-share seed categorical ignore"
 
 # Each command with its required and its optional flags.
 _COMMANDS = {

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowforest.functions.columns import is_class
@@ -31,7 +31,6 @@ def captures_to_report(
     reports = train_selected_forest(sessions, outputs, options).reports
 
     loaded = sessions.where(is_class("label")).groupBy("label").agg(F.count("*").alias("loaded_rows"))
-    prepared = F.col("deduplicated_rows")
     classes = (
         reports["class_metrics"]
         .join(loaded, "label")
@@ -39,8 +38,8 @@ def captures_to_report(
         .select(
             "label",
             "loaded_rows",
-            prepared.alias("prepared_rows"),
-            (F.sum(prepared).over(Window.partitionBy()) / (2 * prepared)).alias("weight"),
+            F.col("deduplicated_rows").alias("prepared_rows"),
+            "weight",
             F.col("support").alias("test_rows"),
             "correct_rows",
             "class_precision",

@@ -36,8 +36,8 @@ def anomaly_scores(sessions: DataFrame, normal_percent: int = 99) -> DataFrame:
         return [np.sqrt(sum(squares))]
 
     scores = checkpoint(with_computed_columns(usable, ["session_id", "label"], distance, ["anomaly_score"]))
-    usual = scores.where(is_normal).select(F.col("anomaly_score").alias("value"))
-    limit = exact_quantiles(usual, [], [normal_percent], 100).scalar()
+    usual = scores.where(is_normal).select("label", F.col("anomaly_score").alias("value"))
+    limit = exact_quantiles(usual, ["label"], [normal_percent], 100).select("value").scalar()
     return scores.withColumn("is_anomaly", F.col("anomaly_score") > limit)
 
 

@@ -11,12 +11,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowforest.runtime import small_table
+from flowforest.models.ranking import TOP_FEATURE_COUNT, by_importance
 from flowforest.schema import ATTACK, CLASSES, FEATURES
 from flowforest.sources import files
 
-TOP_FEATURE_COUNT = 20
-
 # The seed that MLlib's forests take on the JVM. PySpark's own default differs from process to process.
 FOREST_SEED = 207336481
 
@@ -69,19 +67,6 @@ class Detector:
         """Each feature's mean share of the trees' impurity decrease, in vector order."""
         return dict(zip(self.features, self.model.featureImportances.toArray().tolist(), strict=True))
 
-    def top_features(self, count: int | None = TOP_FEATURE_COUNT) -> list[str]:
-        """At most ``count`` features by falling importance; of equal ones, the earlier comes first."""
-        return sorted(self.features, key=lambda name: -self.importances[name])[:count]
-
-    def ranking(self, spark: SparkSession) -> DataFrame:
-        """Every ``feature`` with its ``feature_index``, ``importance`` and ``feature_rank``."""
-        features = self.features
-        rows = [
-            (name, features.index(name), self.importances[name], rank)
-            for rank, name in enumerate(self.top_features(None), start=1)
-        ]
-        return small_table(spark, rows, "feature string, feature_index int, importance double, feature_rank int")
-
     def score(self, sessions: DataFrame) -> DataFrame:
         """Add ``prediction`` and the vectors ``features``, ``raw_prediction`` and ``probability``."""
         return self.pipeline.transform(sessions)
@@ -116,7 +101,7 @@ def fit_two_stage_forest(
 ) -> tuple[Detector, Detector]:
     """A forest on all ``features``, and a second one on the ``keep`` that matter most to the first."""
     wide = fit_forest(examples, features, settings)
-    return wide, fit_forest(examples, wide.top_features(keep), settings)
+    return wide, fit_forest(examples, by_importance(wide.importances)[:keep], settings)
 
 
 def fit_boosted_trees(

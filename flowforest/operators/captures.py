@@ -83,6 +83,7 @@ def rejected_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
 def _is_accepted(fields: Sequence[Field]) -> str:
     """One match settles an ordinary line; only the others are split and checked field by field."""
     plain_line = ",".join(_PLAIN_SPELLING[field.type] for field in fields)
+    # Asking for a comma leaves null and blank lines to the full check.
     is_plain = rf"contains(line_text, ',') IS TRUE AND line_text RLIKE r'\A{plain_line}\r?\z'"
     return f"({is_plain} OR {_reason(_FIELD_TEXTS, fields)} IS NULL)"
 

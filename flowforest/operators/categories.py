@@ -14,7 +14,10 @@ CODE_SCHEMA = "field_name string, category string, code int"
 
 
 def encode_categories(sessions: DataFrame, codes: DataFrame, fields: Sequence[str] = CODED_FIELDS) -> DataFrame:
-    """Replace the names in ``fields`` by their code, as text. Names without a code stay as they are."""
+    """Replace the names in ``fields`` by their code, as text. Names without a code stay as they are.
+
+    Spark broadcasts ``codes`` as long as its files are small, and shuffles it otherwise.
+    """
     encoded = sessions
     for field in fields:
         if field in sessions.columns:

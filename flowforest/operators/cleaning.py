@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StringType
 
 from flowforest.errors import MissingColumnError
-from flowforest.functions.columns import is_class
 from flowforest.functions.numbers import all_of, as_double, is_finite_number, is_number, is_present, quoted
 from flowforest.runtime import small_table
-from flowforest.schema import ATTACK, FEATURES, STORAGE_FIELDS, column_name
+from flowforest.schema import ATTACK, CLASSES, FEATURES, STORAGE_FIELDS, column_name
 
 FEATURE_DECIMALS = 3
 
@@ -84,17 +83,20 @@ def deduplicate(sessions: DataFrame) -> DataFrame:
 
 def clean(sessions: DataFrame, features: Sequence[str] = FEATURES, *, rounded: bool = False) -> DataFrame:
     """The sessions without null or NaN in any column, with features and label as doubles."""
-    return _numeric_rows(sessions, features, is_number, rounded, complete=True)
+    checks = _apply(sessions, sessions.columns, is_present) | _apply(sessions, [*features, "label"], is_number)
+    return cast_numeric(_passing(sessions, checks, features, rounded), ["label"])
 
 
 def trainable(sessions: DataFrame, features: Sequence[str] = FEATURES, *, rounded: bool = True) -> DataFrame:
     """The clean sessions that a model can learn from: those labelled 0 or 1, with finite features."""
-    return _numeric_rows(sessions, features, is_finite_number, rounded, complete=True).where(is_class("label"))
+    checks = _apply(sessions, sessions.columns, is_present) | _apply(sessions, [*features, "label"], is_finite_number)
+    checks["label"] = f"{as_double('label', sessions.schema['label'].dataType)} IN {CLASSES}"
+    return cast_numeric(_passing(sessions, checks, features, rounded), ["label"])
 
 
 def scorable(sessions: DataFrame, features: Sequence[str] = FEATURES, *, rounded: bool = True) -> DataFrame:
     """The sessions whose ``features`` are all finite numbers, with those as doubles. Other columns don't matter."""
-    return _numeric_rows(sessions, features, is_finite_number, rounded, complete=False)
+    return _passing(sessions, _apply(sessions, features, is_finite_number), features, rounded)
 
 
 def unscorable(sessions: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -188,13 +190,7 @@ def _checked_double(value: str, data_type: DataType, scale: int | None = None) -
     return number if scale is None or isinstance(data_type, IntegralType) else f"round({number}, {scale})"
 
 
-def _numeric_rows(
-    sessions: DataFrame, features: Sequence[str], is_usable: _Rule, rounded: bool, complete: bool
-) -> DataFrame:
-    """The rows with usable features, as doubles; if ``complete``, also with a numeric label and no other gap."""
-    checks = _apply(sessions, features, is_usable)
-    if complete:
-        checks = _apply(sessions, sessions.columns, is_present) | _apply(sessions, ["label"], is_number) | checks
+def _passing(sessions: DataFrame, checks: Mapping[str, str], features: Sequence[str], rounded: bool) -> DataFrame:
+    """The rows that pass every column's check, in one filter, with ``features`` as doubles."""
     kept = sessions.where(all_of(checks.values()))
-    numeric = round_features(kept, features) if rounded else _rewrite(kept, features, _checked_double)
-    return cast_numeric(numeric, ["label"]) if complete else numeric
+    return round_features(kept, features) if rounded else _rewrite(kept, features, _checked_double)

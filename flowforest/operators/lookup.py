@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SALT = "_salt"
+_SALTS_PER_PARTITION = 32
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, salts: int = 4096) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
     """Add to ``rows`` the other columns of ``table``, which has one row per ``key``; null where it has none.
 
     The rows of one key, null included, are salted by ``spread_by``, a column that tells them apart.
@@ -16,6 +17,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: st
     copy and hot keys need not be known in advance. Unlike adaptive skew handling, this also works
     when ``table`` is an aggregate on the same key.
     """
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     answers = salted.select(*key, _SALT).distinct().join(table, list(key))
     added = [name for name in table.columns if name not in key]

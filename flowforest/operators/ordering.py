@@ -5,11 +5,12 @@ into ranges that are summed separately, and only each range's total passes throu
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowforest.runtime import broadcast_if_small, checkpoint
+from flowforest.runtime import broadcast_if_small, checkpoint, small_table
 
 RANGE = "range_no"
 
@@ -30,10 +31,11 @@ def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def with_positions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add each row's ``position``, from 1, in the order of all rows."""
     ranged = checkpoint(in_ranges(rows, order).withColumn("position", F.monotonically_increasing_id()))
-    ranges = ranged.groupBy(RANGE).agg(F.count("*").alias("size"), F.max("position").alias("last"))
-    shifts = ranges.select(RANGE, (F.sum("size").over(Window.orderBy(RANGE)) - F.col("last")).alias("shift"))
-    # There is one shift per partition, which bounds the broadcast.
-    shifted = ranged.join(F.broadcast(shifts), RANGE)
+    # There is one row per partition, which bounds both this list and its broadcast.
+    ranges = sorted(ranged.groupBy(RANGE).agg(F.count("*"), F.max("position")).collect())
+    ends = accumulate(size for _, size, _ in ranges)
+    shifts = [(number, end - last) for (number, _, last), end in zip(ranges, ends, strict=True)]
+    shifted = ranged.join(F.broadcast(small_table(rows.sparkSession, shifts, f"{RANGE} int, shift bigint")), RANGE)
     return shifted.withColumn("position", F.col("position") + F.col("shift")).drop(RANGE, "shift")
 
 

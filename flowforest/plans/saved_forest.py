@@ -6,7 +6,8 @@ from flowforest.functions.columns import is_class
 from flowforest.jobs.preparation import write_reduced_table
 from flowforest.jobs.scoring import score_with_saved_forest
 from flowforest.models import explanation, inference
-from flowforest.models.node_tables import feature_ranking, top_feature_report
+from flowforest.models.node_tables import feature_ranking
+from flowforest.models.ranking import top_feature_report
 from flowforest.models.saved_forest import SavedForest, load_forest
 from flowforest.operators.cleaning import scorable
 from flowforest.runtime import scratch_folder

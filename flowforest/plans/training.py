@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from flowforest.functions.columns import tidy_or_unknown, utc_week
 from flowforest.jobs import scoring, training
 from flowforest.models import anomaly, attack_kinds, experiments, logistic
-from flowforest.models.detector import TOP_FEATURE_COUNT, fit_forest, fit_two_stage_forest
+from flowforest.models.detector import fit_forest, fit_two_stage_forest
 from flowforest.models.examples import distinct_examples, frozen, training_examples
 from flowforest.models.node_tables import node_table
+from flowforest.models.ranking import TOP_FEATURE_COUNT, ranking_table
 from flowforest.operators.documents import documents_as_sessions
 from flowforest.operators.sampling import balance, split
 from flowforest.runtime import scratch_folder
@@ -59,7 +60,8 @@ def trained_forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features by their importance to the weighted forest, marking those that the main job keeps."""
     train, _ = split(balance(_examples(spark, data_dir)))
-    return fit_forest(train).ranking(spark).withColumn("selected", F.col("feature_rank") <= TOP_FEATURE_COUNT)
+    ranking = ranking_table(spark, fit_forest(train).importances)
+    return ranking.withColumn("selected", F.col("feature_rank") <= TOP_FEATURE_COUNT)
 
 
 def compare_forest_variants(spark: SparkSession, data_dir: str) -> DataFrame:

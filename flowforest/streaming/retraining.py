@@ -15,7 +15,7 @@ from flowforest.models.saved_forest import SavedForest, load_forest
 from flowforest.operators.cleaning import cast_numeric, scorable
 from flowforest.operators.reviews import decided, winning_reviews
 from flowforest.operators.sampling import balance
-from flowforest.runtime import checkpoint, small_table
+from flowforest.runtime import broadcast_if_small, checkpoint, small_table
 from flowforest.schema import ATTACK, FEATURES
 from flowforest.sources.batch_tables import BATCH, AppendTable
 from flowforest.streaming.job import StreamingJob
@@ -31,8 +31,8 @@ _HISTORY_SCHEMA = """
 class RetrainingPolicy:
     """When a forest counts as worse, and how its successor is trained.
 
-    A forest's error rate is measured on its own verdicts for which the review, or the verdict
-    itself, arrived in the last ``window_batches`` batches, once there are ``min_reviews`` of them.
+    A forest's error rate is measured on those of its own verdicts that were reviewed in the last
+    ``window_batches`` batches, once there are ``min_reviews`` of them.
     It is replaced when that rate exceeds its best so far by ``tolerance``, or exceeds
     ``max_error_rate``. The successor learns from the sessions of the last ``training_batches``
     batches, or of all if that is None.
@@ -103,16 +103,12 @@ class AdaptiveDetector(StreamingJob):
 
     def _recent_errors(self, spark: SparkSession, version: int, batch: int) -> Row:
         """How many of this version's verdicts were recently reviewed, and how many of those were wrong."""
-        is_recent = F.col(BATCH) > batch - self._policy.window_batches
-        reviews = self._reviews.read_numbered(spark)
-        freshness = reviews.groupBy("session_id").agg(F.max(is_recent).alias("recently_reviewed"))
-        truths = winning_reviews(reviews).join(freshness, "session_id")
+        recent = self._reviews.read_numbered(spark).where(F.col(BATCH) > batch - self._policy.window_batches)
         return (
-            self.verdicts.read_numbered(spark)
+            self.verdicts.read(spark)
             .where(F.col("model_version") == version)
-            .select("session_id", "prediction", BATCH)
-            .join(truths, "session_id")
-            .where(is_recent | F.col("recently_reviewed"))
+            .select("session_id", "prediction")
+            .join(broadcast_if_small(winning_reviews(recent).select("session_id", "label")), "session_id")
             .agg(F.count("*"), F.count_if(F.col("prediction") != F.col("label")))
             .first()
         )

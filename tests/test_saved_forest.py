@@ -14,7 +14,8 @@ from flowforest.models import inference
 from flowforest.models.detector import ForestSettings, fit_forest
 from flowforest.models.examples import training_examples
 from flowforest.models.explanation import explain_alerts
-from flowforest.models.node_tables import feature_ranking, node_table, top_feature_report
+from flowforest.models.node_tables import feature_ranking, node_table
+from flowforest.models.ranking import top_feature_report
 from flowforest.models.saved_forest import load_forest
 from flowforest.operators.sampling import balance
 from flowforest.schema import FEATURES
