@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowforest.operators.captures import accepted_sessions, rejected_lines
 from flowforest.operators.categories import CODE_COLUMNS, CODE_SCHEMA, encode_categories, extend_codes
 from flowforest.operators.reviews import REVIEW_TRAIL, relabelled, unreviewed
-from flowforest.runtime import run_concurrently, small_table
+from flowforest.runtime import run_together, small_table
 from flowforest.sources import files
 from flowforest.sources.batch_tables import KeyedTable
 from flowforest.sources.capture_files import read_capture_lines
@@ -29,11 +29,11 @@ def load_captures(
     Returns the sessions as read back from their collection.
     """
     lines = read_capture_lines(spark, capture_folder)
-    outputs = [
-        (sessions, encode_categories(accepted_sessions(lines, fields), codes)),
-        (quarantine, rejected_lines(lines, fields)),
-    ]
-    loaded, _ = run_concurrently(spark, lambda output: Collection.store(*output), outputs)
+    loaded, _ = run_together(
+        spark,
+        lambda: sessions.store(encode_categories(accepted_sessions(lines, fields), codes)),
+        lambda: quarantine.replace(rejected_lines(lines, fields)),
+    )
     return loaded
 
 

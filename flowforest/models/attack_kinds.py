@@ -19,6 +19,8 @@ def predict_categories(attacks: DataFrame, settings: ForestSettings = ForestSett
     """Train a class-weighted forest for ``category`` and give its likeliest one for each held-out attack."""
     train, test = split(attacks.drop("label"))
     sizes = dict(sorted(collect_bounded(train.groupBy("category").count(), MAX_CATEGORIES, "attack categories")))
+    if not sizes and test.isEmpty():
+        return test.selectExpr("session_id", "category", "category AS predicted_category", "1D AS confidence")
     if not sizes:
         raise MissingClassError("there are no attacks with a category to train on")
     rows_per_class = sum(sizes.values()) / len(sizes)
@@ -27,6 +29,7 @@ def predict_categories(attacks: DataFrame, settings: ForestSettings = ForestSett
         [(name, float(label), rows_per_class / size) for label, (name, size) in enumerate(sizes.items())],
         "category string, label double, weight double",
     )
+    # The classes were counted against their bound above, so they can be broadcast.
     detector = fit_forest(train.join(F.broadcast(classes), "category"), settings=settings, classes=max(len(sizes), 2))
     return detector.score(test).select(
         "session_id",

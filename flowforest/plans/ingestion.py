@@ -7,7 +7,7 @@ from flowforest.operators import captures, documents
 from flowforest.runtime import scratch_folder
 from flowforest.schema import CODED_FIELDS
 from flowforest.sources.collections import Collection
-from flowforest.sources.tables import read_fields, read_spread, read_table
+from flowforest.sources.tables import read_fields, read_sessions, read_spread, read_table
 
 
 def rejected_capture_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +39,6 @@ def read_session_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_label_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's current label, after merging the reviews into a copy of the collection."""
     collection = ReviewedSessions(scratch_folder(spark, "reviewed-sessions"))
-    collection.create_if_missing(read_table(spark, data_dir, "network_sessions"))
+    collection.create_if_missing(read_sessions(spark, data_dir))
     collection.apply(read_table(spark, data_dir, "label_reviews"))
     return collection.read(spark).select("session_id", "label", "attack_cat", "review_id", "label_changed")

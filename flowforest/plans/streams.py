@@ -45,7 +45,7 @@ def stream_detect_attacks(spark: SparkSession, data_dir: str, run: Run = Run())
 def stream_deduplicate_sessions(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The daily class counts of the cleaned and deduplicated table that arriving sessions build."""
     job = DistinctSessions(run.location(spark))
-    job.run(stream_table(spark, data_dir, "network_sessions"), every=run.every)
+    job.run(stream_table(spark, data_dir, "network_sessions", "session_id"), every=run.every)
     return job.class_counts(spark)
 
 

@@ -1,5 +1,6 @@
 """Shared scratch space, checkpoints, and the bounded ways in and out of the cluster."""
 
+import operator
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -76,3 +77,8 @@ def run_concurrently(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run a few independent Spark actions at the same time."""
+    return run_concurrently(spark, operator.call, actions)

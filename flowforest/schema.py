@@ -50,8 +50,8 @@ DESCRIPTIVE_FIELDS = ("srcip", "sport", "dstip", "dsport", "service", "stime", "
 # Features that sensors report as names and that loading replaces with numeric codes.
 CODED_FIELDS = ("proto", "state")
 
-# Fields that say where a record is stored or came from, not what happened on the network.
-STORAGE_FIELDS = ("_id", "file_name", "line_no")
+# Fields that say how a record was stored or read, not what happened on the network.
+STORAGE_FIELDS = ("_id", "_corrupt_record", "file_name", "line_no")
 
 # The values of ``label`` and ``prediction``.
 NORMAL = 0

@@ -10,7 +10,7 @@ from flowforest.models.saved_forest import SavedForest
 from flowforest.operators.captures import LINE_KEY, accepted_sessions, rejected_lines
 from flowforest.operators.categories import encode_categories
 from flowforest.operators.cleaning import scorable, unscorable
-from flowforest.runtime import checkpoint, run_concurrently
+from flowforest.runtime import checkpoint, run_together
 from flowforest.schema import ATTACK, FEATURES
 from flowforest.sources.batch_tables import AppendTable
 from flowforest.sources.catalog import Field
@@ -45,8 +45,12 @@ class CaptureLoad(_CaptureJob):
         self._tallies = AppendTable(self.location("tallies"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        outputs = zip((self.sessions, self.quarantine), self._parse(rows), strict=True)
-        accepted, rejected = run_concurrently(rows.sparkSession, lambda out: out[0].append(out[1], batch), outputs)
+        sessions, bad_lines = self._parse(rows)
+        accepted, rejected = run_together(
+            rows.sparkSession,
+            lambda: self.sessions.append(sessions, batch),
+            lambda: self.quarantine.append(bad_lines, batch),
+        )
         lines = accepted.selectExpr(
             "file_name",
             "1 AS accepted_lines",
@@ -81,8 +85,9 @@ class AttackDetection(_CaptureJob):
         )
         incomplete = unscorable(sessions).selectExpr(*LINE_KEY, "'no_number' AS reason", "bad_feature AS bad_field")
         unscored = rejected.unionByName(incomplete, allowMissingColumns=True)
-        outputs = [(self.alerts, alerts), (self.unscored, unscored)]
-        run_concurrently(rows.sparkSession, lambda out: out[0].append(out[1], batch), outputs)
+        run_together(
+            rows.sparkSession, lambda: self.alerts.append(alerts, batch), lambda: self.unscored.append(unscored, batch)
+        )
 
 
 def _per_file(tallies: DataFrame) -> DataFrame:

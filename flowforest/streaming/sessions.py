@@ -28,7 +28,9 @@ class DistinctSessions(StreamingJob):
     def transform(self, sessions: DataFrame) -> DataFrame:
         others = (quoted(name) for name in sessions.columns if name not in ("session_id", *FEATURES))
         digest = F.unhex(F.sha2(F.to_json(F.struct(pack(), *others), _EXACT_TIMES), 256))
-        return first_arrivals(clean(sessions, rounded=True).withColumn("_digest", digest), ["_digest"]).drop("_digest")
+        # A generator gets a method of its own; together with cleaning, the digest is too large for the JVM to compile.
+        digested = clean(sessions, rounded=True).withColumn("_digest", F.explode(F.array(digest)))
+        return first_arrivals(digested, ["_digest"]).drop("_digest")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         added = self.sessions.append(rows, batch)

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from flowforest.errors import IncompleteTableError, InputError, TooLargeError
 from flowforest.jobs.analysis import evaluate_predictions
@@ -27,6 +28,27 @@ def test_a_collection_returns_exactly_what_last_replaced_it(spark, tmp_path, fil
     assert_rows(collection.store(small_table(spark, rows, "id int, xs array<double>, at timestamp, text string")), rows)
 
 
+def test_a_connector_gets_the_collection_name_and_the_options(spark):
+    class EchoReader(DataSourceReader):
+        def __init__(self, options):
+            self.row = options["database"], options["collection"]
+
+        def read(self, partition):
+            yield self.row
+
+    class Echo(DataSource):
+        """A made-up connector whose one record repeats its options."""
+
+        def schema(self):
+            return "database string, collection string"
+
+        def reader(self, schema):
+            return EchoReader(self.options)
+
+    spark.dataSource.register(Echo)
+    assert_rows(Collection("sessions", "Echo", {"database": "traffic"}).read(spark), [("traffic", "sessions")])
+
+
 def test_only_earlier_outputs_are_replaced(spark, tmp_path):
     (tmp_path / "capture.csv").write_text("keep me")
     for location in (tmp_path, tmp_path / "capture.csv"):
