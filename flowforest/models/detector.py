@@ -6,18 +6,21 @@ from functools import cached_property
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowforest.models.ranking import TOP_FEATURE_COUNT, by_importance
+from flowforest.runtime import collect_bounded
 from flowforest.schema import ATTACK, CLASSES, FEATURES
 from flowforest.sources import files
 
 # The seed that MLlib's forests take on the JVM. PySpark's own default differs from process to process.
 FOREST_SEED = 207336481
 
+MAX_NAMES = 10_000
+
 _INDEXED = "__indexed"
 
 
@@ -119,12 +122,7 @@ def _fit(classifier: Estimator, examples: DataFrame, features: Sequence[str], cl
     inputs = [name + _INDEXED if name in texts else name for name in features]
     stages = [VectorAssembler(inputCols=inputs, outputCol="features")]
     if texts:
-        indexer = StringIndexer(
-            inputCols=texts,
-            outputCols=[name + _INDEXED for name in texts],
-            stringOrderType="alphabetAsc",
-            handleInvalid="keep",
-        ).fit(examples)
+        indexer = _fit_indexer(examples, texts)
         classifier.setMaxBins(max(classifier.getMaxBins(), *(len(names) + 1 for names in indexer.labelsArray)))
         stages.insert(0, indexer)
     # Declaring the classes saves MLlib a pass, and fixes the length of the probability vector.
@@ -132,8 +130,19 @@ def _fit(classifier: Estimator, examples: DataFrame, features: Sequence[str], cl
     return Detector(PipelineModel([*stages, classifier.fit(PipelineModel(stages).transform(declared))]))
 
 
+def _fit_indexer(examples: DataFrame, texts: list[str]) -> StringIndexerModel:
+    """Number the names of text features. The model will hold all of them, so they are counted first."""
+    collect_bounded(examples.unpivot([], texts, "feature", "name").distinct(), MAX_NAMES, "names in text features")
+    indexed = [name + _INDEXED for name in texts]
+    indexer = StringIndexer(inputCols=texts, outputCols=indexed, stringOrderType="alphabetAsc", handleInvalid="keep")
+    return indexer.fit(examples)
+
+
 class _ForestModel(RandomForestClassificationModel):
-    """PySpark wraps every tree while it looks for a new model's parameters; as a plain property, it waits."""
+    """A forest that wraps its trees for Python only on request, which saves about a second per fit.
+
+    PySpark reads every attribute of a new model, properties excepted, in search of its parameters.
+    """
 
     trees = property(RandomForestClassificationModel.trees.func)
 

@@ -17,9 +17,7 @@ def logistic_coefficients(examples: DataFrame, penalty: float = 0.005) -> DataFr
     """
     points, summary = standardised(balance(examples), ["label", "weight"])
     # MLlib halves its regularisation term, and its own standardisation would use the row weights.
-    regression = LogisticRegression(
-        regParam=2 * penalty, standardization=False, weightCol="weight", maxIter=500, tol=1e-9
-    )
+    regression = LogisticRegression(regParam=2 * penalty, standardization=False, weightCol="weight", maxIter=500)
     model = regression.fit(points)
     objective = model.summary.objectiveHistory[-1]
     terms = [

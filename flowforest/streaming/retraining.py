@@ -32,10 +32,9 @@ class RetrainingPolicy:
     """When a forest counts as worse, and how its successor is trained.
 
     A forest's error rate is measured on those of its own verdicts that were reviewed in the last
-    ``window_batches`` batches, once there are ``min_reviews`` of them.
-    It is replaced when that rate exceeds its best so far by ``tolerance``, or exceeds
-    ``max_error_rate``. The successor learns from the sessions of the last ``training_batches``
-    batches, or of all if that is None.
+    ``window_batches`` batches, once there are ``min_reviews`` of them. It is replaced when that
+    rate exceeds its best so far by ``tolerance``, or exceeds ``max_error_rate``. The successor
+    learns from the sessions of the last ``training_batches`` batches, or of all if that is None.
     """
 
     min_reviews: int = 50
