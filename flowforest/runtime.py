@@ -9,15 +9,18 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from flowforest.errors import InputError, TooLargeError
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+BROADCAST_BYTES_SETTING = "spark.flowforest.broadcastBytes"
+_BROADCAST_BYTES = 32 * 1024 * 1024
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -49,10 +52,34 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(narrow_rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Checkpoint a join side and count it. It is broadcast up to ``max_rows``, and shuffled beyond."""
-    stored = checkpoint(narrow_rows)
-    return stored.hint("broadcast" if stored.count() <= max_rows else "merge")
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's joins and aggregates start from."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Checkpoint a join side and measure it. It is broadcast up to ``spark.flowforest.broadcastBytes``.
+
+    A larger side is shuffled. Being stored, it brings no partitioning of its own to the join, which
+    leaves adaptive execution free to split the partitions of hot keys.
+    """
+    stored = checkpoint(rows)
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+    size = stored.select(F.sum(_bytes_in_memory(F.struct("*"), stored.schema))).first()[0] or 0
+    return stored.hint("broadcast" if size <= limit else "merge")
+
+
+def _bytes_in_memory(value: Column, data_type: DataType) -> Column:
+    slot = F.lit(8).cast("bigint")
+    if isinstance(data_type, StructType):
+        content = sum(_bytes_in_memory(value[field.name], field.dataType) for field in data_type)
+    elif isinstance(data_type, ArrayType):
+        content = F.aggregate(value, slot, lambda total, item: total + _bytes_in_memory(item, data_type.elementType))
+    elif isinstance(data_type, StringType | BinaryType):
+        content = F.octet_length(value)
+    else:
+        return slot
+    return slot + F.coalesce(content, F.lit(0))
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -48,6 +48,12 @@ def row_group_count(spark: SparkSession, uri: str) -> int:
     return footer.getBlocks().size()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` in full, with the scheme of its file system."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def depth(spark: SparkSession, location: str) -> int:
     """The number of names in the absolute path of ``location``."""
     file_system, path = _resolve(spark, location)

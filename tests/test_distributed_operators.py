@@ -15,7 +15,7 @@ from flowforest.operators.isotonic import isotonic_fit
 from flowforest.operators.lookup import look_up
 from flowforest.operators.moments import moments
 from flowforest.operators.reviews import alert_outcomes
-from flowforest.runtime import broadcast_if_small, small_table
+from flowforest.runtime import BROADCAST_BYTES_SETTING, broadcast_if_small, small_table
 from tests.awkward_data import NOON
 from tests.compare import assert_rows
 
@@ -68,9 +68,11 @@ def test_a_lookup_spreads_a_hot_key_and_keeps_every_row(spark):
     assert largest_partition_share(found) < 0.2
 
 
-@pytest.mark.parametrize(("max_rows", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
-def test_a_side_is_broadcast_only_within_its_bound(spark, capsys, max_rows, join):
-    spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id").explain()
+@pytest.mark.parametrize(("width", "join"), [(10, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
+def test_a_side_is_broadcast_only_while_its_bytes_are_within_the_bound(spark, configure, capsys, width, join):
+    configure({BROADCAST_BYTES_SETTING: "5000"})
+    side = spark.range(10).selectExpr("id", f"array(named_struct('path', repeat('x', {width}))) AS paths")
+    spark.range(100).join(broadcast_if_small(side), "id").explain()
     assert join in capsys.readouterr().out
 
 
