@@ -1,18 +1,14 @@
 """Connected components of a graph too large for one task.
 
-This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-MapReduce and Beyond" (SoCC 2014), which need few passes even on long chains. Both steps are a
-partial aggregate and a join, so the neighbours of a hub are never gathered in one place.
+Every round moves the ends of all links on to their lowest neighbours, as in Liu and Tarjan, "Simple
+Concurrent Labeling Algorithms for Connected Components" (SOSA 2019), so even long chains need few
+rounds. A round is a partial aggregate and two joins: the neighbours of a hub never meet in one task.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowforest.operators.lookup import look_up
-from flowforest.runtime import checkpoint
+from flowforest.runtime import broadcast_if_small, checkpoint
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -20,56 +16,27 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two non-null columns, the ends of undirected edges.
     """
-    links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
-    links = links.where(F.col("node") != F.col("root"))
+    ends = edges.toDF("one", "other").withColumn("moved", F.lit(True))
     while True:
-        links = checkpoint(_collapse_partitions(links.distinct()))
-        if _is_stars(links):
-            return links
-        links = _small_star(checkpoint(_large_star(links)))
-
-
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the larger neighbours of every node on to its lowest neighbour."""
-    onward = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return look_up(links, onward, ["root"], spread_by="node").selectExpr("node", "coalesce(lowest, root) AS root")
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link every node and its smaller neighbours to the lowest of those."""
-    return look_up(links, _lowest_neighbours(links), ["node"], spread_by="root").selectExpr(
-        "IF(root = lowest, node, root) AS node", "lowest AS root"
+        links = checkpoint(
+            ends.where("one != other")
+            .groupBy(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
+            .agg(F.max("moved").alias("moved"))
+        )
+        if not links.select(F.max("moved")).first()[0]:
+            return links.drop("moved")
+        ends = _move_down(links)
+
+
+def _move_down(links: DataFrame) -> DataFrame:
+    """Let every node skip its lowest neighbour, which takes over the node's other links."""
+    lowest = broadcast_if_small(links.groupBy("node").agg(F.min("root").alias("lowest")))
+    return (
+        links.join(lowest, "node")
+        .join(lowest.toDF("root", "onward"), "root", "left")
+        .selectExpr(
+            "IF(root = lowest, node, lowest) AS one",
+            "coalesce(onward, root) AS other",
+            "root != lowest OR onward IS NOT NULL AS moved",
+        )
     )
-
-
-def _is_stars(links: DataFrame) -> bool:
-    """Whether every node that has a root takes part in no other link."""
-    ends = links.selectExpr("stack(2, node, true, root, false) AS (node, has_root)")
-    return ends.groupBy("node").agg(F.expr("max(has_root) AND count(*) > 1 AS loose")).where("loose").isEmpty()
-
-
-def _collapse_partitions(links: DataFrame) -> DataFrame:
-    """Replace the links of each partition by the stars that connect the same nodes."""
-
-    def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent = {}
-
-        def find(node):
-            while node in parent:
-                parent[node] = parent.get(parent[node], parent[node])
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for ends in batch.itertuples(index=False, name=None):
-                low, high = sorted(map(find, ends))
-                if low != high:
-                    parent[high] = low
-        if parent:
-            yield pd.DataFrame({"node": list(parent), "root": [find(node) for node in parent]})
-
-    return links.mapInPandas(collapse, links.schema)
