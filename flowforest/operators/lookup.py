@@ -2,23 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowforest.runtime import shuffle_partitions
+
 _SALT = "_salt"
-_SALTS_PER_PARTITION = 32
+_SALTS_PER_PARTITION = 8
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
     """Add to ``rows`` the other columns of ``table``, which has one row per ``key``; null where it has none.
 
-    The rows of one key, null included, are salted by ``spread_by``, a column that tells them apart.
-    A row of ``table`` is copied only to the salts that occur with its key, so rare keys cost one
-    copy and hot keys need not be known in advance. Unlike adaptive skew handling, this also works
-    when ``table`` is an aggregate on the same key.
+    A first pass over the keys alone finds the hot ones, null included. Only their rows are salted,
+    by ``spread_by``, a column that tells them apart, and only their rows of ``table`` are copied.
+    Unlike adaptive skew handling, this also works when ``table`` is an aggregate on the same key.
     """
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    answers = salted.select(*key, _SALT).distinct().join(table, list(key))
+    partitions = shuffle_partitions(rows.sparkSession)
+    salts = _SALTS_PER_PARTITION * partitions
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
+    is_hot = key_hash.isin(_hot_values(rows, key_hash, 2 * partitions))
+    salted = rows.withColumn(_SALT, F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     added = [name for name in table.columns if name not in key]
-    return salted.join(answers, [*key, _SALT], "left").select(*rows.columns, *added)
+    return salted.join(copied, [*key, _SALT], "left").select(*rows.columns, *added)
+
+
+def _hot_values(rows: DataFrame, value: Column, parts: int) -> list[int]:
+    """The values that more than one in ``parts`` rows share, of which there are fewer than ``parts``."""
+    counts = rows.select(value.alias("value")).rollup("value").count().where("count > 1")
+    largest = dict(counts.orderBy(F.desc("count")).take(parts))
+    total = largest.pop(None, 0)
+    return [found for found, count in largest.items() if count * parts > total]
