@@ -188,6 +188,7 @@ def _training_options(args: Namespace) -> TrainingOptions:
         top_features=args.top_features,
         test_share=args.test_share,
         split_seed=args.seed,
+        partitions=args.partitions,
     )
 
 
@@ -242,6 +243,7 @@ _FLAGS = {
     "top-features": _number_flag(TrainingOptions.top_features, "features that the second forest keeps"),
     "test-share": _number_flag(TrainingOptions.test_share, "share of the sessions held out"),
     "seed": _number_flag(TrainingOptions.split_seed, "seed of the split"),
+    "partitions": {"type": int, "metavar": "N", "help": "partitions to train on (default: as for shuffles)"},
     "categorical": {"nargs": "+", "default": (), "metavar": "FEATURE", "help": "features that may hold names"},
     "ignore": {"nargs": "+", "default": (), "metavar": "COLUMN", "help": "columns to drop before cleaning"},
     "single-file": {"action": "store_true", "help": "write the CSV export as one file"},
@@ -252,7 +254,7 @@ _FLAGS = {
     "option": _settings_flag("a connector option"),
 }
 
-_TRAINING_FLAGS = "trees depth top-features test-share seed categorical ignore"
+_TRAINING_FLAGS = "trees depth top-features test-share seed partitions categorical ignore"
 
 # Each command with its required and its optional flags.
 _COMMANDS = {

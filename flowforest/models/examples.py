@@ -14,14 +14,20 @@ def distinct_examples(sessions: DataFrame, features: Sequence[str] = FEATURES) -
     return deduplicate(trainable(sessions, features))
 
 
-def frozen(examples: DataFrame, *extra: str | Column, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Checkpoint the id, label, ``features`` and ``extra`` columns of ``examples`` in a fixed order.
-
-    Training passes over its rows many times and draws its bootstrap samples by position. From a
-    sorted checkpoint, a task that is repeated after the loss of an executor sees the same rows in
-    the same places, and cleaning runs only once.
+def frozen(
+    examples: DataFrame, *extra: str | Column, features: Sequence[str] = FEATURES, partitions: int | None = None
+) -> DataFrame:
+    """Checkpoint the id, label, ``features`` and ``extra`` columns of ``examples``, dealt out and sorted by id.
+
+    Training passes over its rows many times and draws its bootstrap samples by position. Here positions
+    depend only on the ids and the number of ``partitions``, so a forest is the same however its input was
+    stored and whichever tasks had to be repeated. By default there are as many partitions as the session
+    sets for shuffles, or else one per core.
     """
-    return checkpoint(examples.select("session_id", "label", *features, *extra).sortWithinPartitions("session_id"))
+    spark = examples.sparkSession
+    count = partitions or spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    columns = examples.select("session_id", "label", *features, *extra)
+    return checkpoint(columns.repartition(int(count), "session_id").sortWithinPartitions("session_id"))
 
 
 def training_examples(sessions: DataFrame, *extra: str | Column) -> DataFrame:

@@ -6,13 +6,13 @@ from flowforest.jobs import publishing
 from flowforest.operators import exports
 from flowforest.runtime import scratch_folder
 from flowforest.sources.collections import Collection
-from flowforest.sources.tables import read_spread, read_table
+from flowforest.sources.tables import read_table
 
 
 def publish_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest run's predictions, as read back from a collection of JSON documents."""
     return publishing.publish_latest_run(
-        read_spread(spark, data_dir, "model_outputs", "output_id"),
+        read_table(spark, data_dir, "model_outputs"),
         read_table(spark, data_dir, "model_runs"),
         Collection(scratch_folder(spark, "published-predictions"), "json"),
     )
@@ -20,7 +20,7 @@ def publish_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All predictions, as read back from a CSV export with each array in one comma-joined field."""
-    outputs = read_spread(spark, data_dir, "model_outputs", "output_id").select(*publishing.OUTPUT_FIELDS)
+    outputs = read_table(spark, data_dir, "model_outputs").select(*publishing.OUTPUT_FIELDS)
     return publishing.export_csv(outputs, scratch_folder(spark, "predictions-csv"))
 
 

@@ -7,18 +7,18 @@ from flowforest.operators import captures, documents
 from flowforest.runtime import scratch_folder
 from flowforest.schema import CODED_FIELDS
 from flowforest.sources.collections import Collection
-from flowforest.sources.tables import read_fields, read_sessions, read_spread, read_table
+from flowforest.sources.tables import read_fields, read_sessions, read_table
 
 
 def rejected_capture_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every capture line that can't be loaded, with its place and the reason."""
-    lines = read_spread(spark, data_dir, "capture_lines", *captures.LINE_KEY)
+    lines = read_table(spark, data_dir, "capture_lines")
     return captures.rejected_lines(lines, read_fields(spark, data_dir)).drop("line_text").distinct()
 
 
 def extend_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes for the protocol and state names in the captures, merged into a copy of the code table."""
-    lines = read_spread(spark, data_dir, "capture_lines", *captures.LINE_KEY)
+    lines = read_table(spark, data_dir, "capture_lines")
     sessions = captures.accepted_sessions(lines, read_fields(spark, data_dir))
     codes = Collection(scratch_folder(spark, "category-codes"))
     codes.replace(read_table(spark, data_dir, "category_codes"))
@@ -27,12 +27,12 @@ def extend_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of the schemaless session documents: how often they are missing or null, and their types."""
-    return documents.infer_schema(read_spread(spark, data_dir, "session_documents", "document_id"))
+    return documents.infer_schema(read_table(spark, data_dir, "session_documents"))
 
 
 def read_session_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features and the label of every session document, forced to numbers."""
-    bodies = read_spread(spark, data_dir, "session_documents", "document_id")
+    bodies = read_table(spark, data_dir, "session_documents")
     return documents.read_features(bodies, read_fields(spark, data_dir))
 
 

@@ -7,17 +7,17 @@ from flowforest.jobs.preparation import write_training_table
 from flowforest.operators import cleaning, sampling
 from flowforest.runtime import scratch_folder
 from flowforest.sources.collections import Collection
-from flowforest.sources.tables import read_sessions, read_table
+from flowforest.sources.tables import read_sessions
 
 
 def numeric_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sessions with features and label forced to doubles, and null where a value isn't a number."""
-    return cleaning.cast_numeric(read_table(spark, data_dir, "network_sessions"))
+    return cleaning.cast_numeric(read_sessions(spark, data_dir))
 
 
 def clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric sessions without null or NaN in any column: what every training job starts from."""
-    return cleaning.clean(read_table(spark, data_dir, "network_sessions"))
+    return cleaning.clean(read_sessions(spark, data_dir))
 
 
 def deduplicated_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns make cleaning drop sessions, and how many attacks each costs."""
-    return cleaning.column_losses(read_table(spark, data_dir, "network_sessions"))
+    return cleaning.column_losses(read_sessions(spark, data_dir))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

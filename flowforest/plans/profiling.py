@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowforest.models.examples import distinct_examples
 from flowforest.operators import profiling
-from flowforest.sources.tables import read_sessions, read_table
+from flowforest.sources.tables import read_sessions
 
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the features correlate with each other and with the label."""
-    return profiling.feature_correlations(read_table(spark, data_dir, "network_sessions"))
+    return profiling.feature_correlations(read_sessions(spark, data_dir))
 
 
 def best_single_splits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from flowforest.operators.sampling import balance, split
 from flowforest.runtime import scratch_folder
 from flowforest.schema import ATTACK, CODED_FIELDS
 from flowforest.sources.collections import Collection
-from flowforest.sources.tables import read_fields, read_sessions, read_spread
+from flowforest.sources.tables import read_fields, read_sessions, read_table
 
 
 def selected_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def categorical_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job straight from the schemaless session documents; ``session_id`` is a document's id."""
-    documents = read_spread(spark, data_dir, "session_documents", "document_id")
+    documents = read_table(spark, data_dir, "session_documents")
     sessions = documents_as_sessions(documents, read_fields(spark, data_dir))
     outputs = training.Outputs.under(scratch_folder(spark, "documents-forest"))
     return training.train_selected_forest(sessions, outputs).predictions

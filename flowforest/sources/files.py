@@ -34,20 +34,6 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    file_system, path = _resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
-
-
-def row_group_count(spark: SparkSession, uri: str) -> int:
-    """The number of row groups in the Parquet file at ``uri``."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
-    footer = jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), path)
-    return footer.getBlocks().size()
-
-
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` in full, with the scheme of its file system."""
     file_system, path = _resolve(spark, location)

@@ -1,16 +1,11 @@
 """A data folder: one Parquet file or folder ``<name>.parquet`` per table."""
 
-from collections.abc import Sequence
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flowforest.sources import files
 from flowforest.sources.catalog import Field, catalog_fields
 
-_USUAL_ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 
 def table_location(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
@@ -22,15 +17,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(data_dir, name))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str, *key: str) -> DataFrame:
-    """A table for work that costs much more per row than reading it; if small, it is dealt out by ``key``."""
-    table = read_table(spark, data_dir, name)
-    return _spread(table, key) if _leaves_cores_idle(table, table_location(data_dir, name)) else table
-
-
 def read_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``network_sessions``, for work on all of its features; see :func:`read_spread`."""
-    return read_spread(spark, data_dir, "network_sessions", "session_id")
+    """The table ``network_sessions``."""
+    return read_table(spark, data_dir, "network_sessions")
 
 
 def read_fields(spark: SparkSession, data_dir: str) -> list[Field]:
@@ -52,22 +41,6 @@ def stream_parquet(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(location)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, *key: str) -> DataFrame:
-    """The table ``name`` of a data folder as a stream; with a ``key``, spread as by :func:`read_spread`."""
-    table, location = read_table(spark, data_dir, name), table_location(data_dir, name)
-    stream = stream_parquet(spark, location, table.schema)
-    return _spread(stream, key) if key and _leaves_cores_idle(table, location) else stream
-
-
-def _leaves_cores_idle(table: DataFrame, location: str) -> bool:
-    """Whether a table is small and has too few row groups, each read by one task, to keep the cores busy."""
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if files.size_in_bytes(spark, location) >= cores * _USUAL_ROW_GROUP_BYTES:
-        return False
-    row_groups = accumulate(files.row_group_count(spark, file) for file in table.inputFiles())
-    return all(2 * found <= cores for found in row_groups)
-
-
-def _spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of a data folder as a stream."""
+    return stream_parquet(spark, table_location(data_dir, name))
