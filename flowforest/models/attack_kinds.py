@@ -12,13 +12,13 @@ from flowforest.models.scaling import signed_log, standardised
 from flowforest.operators.sampling import SPLIT_SEED, split
 from flowforest.runtime import collect_bounded, run_concurrently, small_table
 
-MAX_CATEGORIES = 10_000
 
-
-def predict_categories(attacks: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+def predict_categories(
+    attacks: DataFrame, settings: ForestSettings = ForestSettings(), max_categories: int = 10_000
+) -> DataFrame:
     """Train a class-weighted forest for ``category`` and give its likeliest one for each held-out attack."""
     train, test = split(attacks.drop("label"))
-    sizes = dict(sorted(collect_bounded(train.groupBy("category").count(), MAX_CATEGORIES, "attack categories")))
+    sizes = dict(sorted(collect_bounded(train.groupBy("category").count(), max_categories, "attack categories")))
     if not sizes and test.isEmpty():
         return test.selectExpr("session_id", "category", "category AS predicted_category", "1D AS confidence")
     if not sizes:

@@ -36,17 +36,6 @@ def score(sessions: DataFrame, forest: SavedForest, keep: Sequence[str] = ("sess
     )
 
 
-def compare_forests(labelled: DataFrame, forests: Sequence[SavedForest]) -> DataFrame:
-    """The confusion cells of several forests, numbered from 0 in ``forest_no``."""
-
-    def count(values: np.ndarray, is_attack: np.ndarray) -> list[list[int]]:
-        goes_right = splitter(values)
-        scores = (forest.attack_votes(goes_right, len(is_attack)) / len(forest.trees) for forest in forests)
-        return [_cells(score, is_attack) for score in scores]
-
-    return summed_counts(labelled, count, len(forests), list(CELLS)).withColumnRenamed("position", "forest_no")
-
-
 def size_curve(labelled: DataFrame, forest: SavedForest) -> DataFrame:
     """The confusion cells of the first ``tree_count`` trees, for every count."""
 

@@ -5,16 +5,19 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from flowforest.errors import MissingClassError
 from flowforest.functions.columns import utc_week
+from flowforest.jobs import training
 from flowforest.models import experiments
 from flowforest.models.anomaly import anomaly_scores
 from flowforest.models.attack_kinds import cluster
-from flowforest.models.detector import ForestSettings
+from flowforest.models.detector import ForestSettings, fit_forest
 from flowforest.models.examples import training_examples
 from flowforest.models.logistic import logistic_coefficients
+from flowforest.operators.sampling import balance, fold_number
 from flowforest.schema import FEATURES
 from tests.builders import TELLTALES, feature_table, planted_sessions, recalls
 from tests.compare import assert_rows
@@ -48,6 +51,29 @@ def test_tuning_tests_only_the_simplest_of_the_best_candidates(examples):
     assert found.validation_f1[0] < found.validation_f1[3] and found.test_f1.max() >= 0.95
 
 
+def test_every_candidate_scores_as_a_forest_fitted_directly_with_its_settings(examples):
+    train, validation = balance(examples.where(fold_number(5) > 1)), examples.where(fold_number(5) == 1)
+    for row in experiments.tune(examples, depths=(1, 4), tree_counts=(2, 9)).collect():
+        direct = fit_forest(train, settings=ForestSettings(trees=row.tree_count, depth=row.max_depth))
+        f1 = MulticlassClassificationEvaluator(metricName="f1").evaluate(direct.verdicts(validation))
+        assert row.validation_f1 == pytest.approx(f1, abs=1e-9)
+
+
+def test_deep_trees_on_random_labels_do_no_better_than_chance_on_rows_they_never_saw(spark, tmp_path):
+    random, deep = np.random.default_rng(4), ForestSettings(trees=10, depth=12)
+    noise = feature_table(spark, random.normal(size=(1000, len(FEATURES))), random.integers(0, 2, 1000))
+    examples = training_examples(noise)
+
+    def accuracy(verdicts) -> float:
+        return verdicts.selectExpr("avg(int(label = prediction))").first()[0]
+
+    assert accuracy(fit_forest(examples, settings=deep).verdicts(examples)) > 0.9
+    assert accuracy(experiments.cross_validate(examples, settings=deep)) == pytest.approx(0.5, abs=0.07)
+    for job in (training.train_selected_forest, training.train_baseline_forest):
+        result = job(noise, training.Outputs.under(tmp_path), training.TrainingOptions(forest=deep))
+        assert accuracy(result.predictions) == pytest.approx(0.5, abs=0.14)
+
+
 def test_elimination_keeps_the_best_features_of_the_step_before(examples):
     found = experiments.eliminate_features(examples, (40, 10, 4), QUICK).toPandas()
     steps = {count: rows.sort_values("importance", ascending=False) for count, rows in found.groupby("feature_count")}

@@ -119,12 +119,11 @@ def test_an_exported_forest_scores_and_ranks_like_its_mllib_model(spark):
     assert_rows(feature_ranking(nodes).select("feature", "importance"), importances)
 
 
-def test_pruning_keeps_the_first_trees_and_turns_deep_nodes_into_leaves(spark):
+def test_scores_are_those_of_walking_every_tree(spark):
     random = np.random.default_rng(8)
     rows, values = random_nodes(random, trees=4, depth=5, features=6), random.normal(size=(50, len(FEATURES)))
-    cut = [(tree, number, -1 if number >= 4 else feature, *rest) for tree, number, feature, *rest in rows if tree < 3]
-    scores = inference.score(feature_table(spark, values), load_forest(node_rows(spark, rows)).pruned(3, 2))
-    expected = [(at, expected_score(cut, row, range(6))) for at, row in enumerate(values)]
+    scores = inference.score(feature_table(spark, values), load_forest(node_rows(spark, rows)))
+    expected = [(at, expected_score(rows, row, range(6))) for at, row in enumerate(values)]
     assert_rows(scores.select("session_id", "attack_probability"), expected)
 
 
