@@ -2,13 +2,14 @@
 
 Every round moves the ends of all links on to their lowest neighbours, as in Liu and Tarjan, "Simple
 Concurrent Labeling Algorithms for Connected Components" (SOSA 2019), so even long chains need few
-rounds. A round is a partial aggregate and two joins: the neighbours of a hub never meet in one task.
+rounds. A round is a partial aggregate and two joins of stored tables, whose partitions adaptive
+execution may split, so the neighbours of a hub never meet in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowforest.runtime import broadcast_if_small, checkpoint
+from flowforest.runtime import checkpoint
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 def _move_down(links: DataFrame) -> DataFrame:
     """Let every node skip its lowest neighbour, which takes over the node's other links."""
-    lowest = broadcast_if_small(links.groupBy("node").agg(F.min("root").alias("lowest")))
+    lowest = checkpoint(links.groupBy("node").agg(F.min("root").alias("lowest")))
     return (
         links.join(lowest, "node")
         .join(lowest.toDF("root", "onward"), "root", "left")
