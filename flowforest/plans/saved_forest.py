@@ -23,9 +23,7 @@ def score_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_forest_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's 20 most important features by impurity decrease."""
-    nodes = read_table(spark, data_dir, "forest_nodes")
-    load_forest(nodes)
-    return top_feature_report(feature_ranking(nodes))
+    return top_feature_report(feature_ranking(read_table(spark, data_dir, "forest_nodes")))
 
 
 def slice_top_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 import operator
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from flowforest.errors import InputError, TooLargeError
+from flowforest.sources import files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -44,6 +46,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared folder, removed again when the block ends."""
+    location = scratch_folder(spark, purpose)
+    file_system, path = files.resolve(spark, location)
+    file_system.mkdirs(path)
+    try:
+        yield location
+    finally:
+        file_system.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where their layout outlives any executor."""
     context = rows.sparkSession.sparkContext

@@ -12,7 +12,8 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop file system and path of ``location``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
@@ -24,25 +25,25 @@ def escape_glob(location: str) -> str:
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a single file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.isFile(path)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` in full, with the scheme of its file system."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def depth(spark: SparkSession, location: str) -> int:
     """The number of names in the absolute path of ``location``."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).depth()
 
 
@@ -52,14 +53,14 @@ def require_replaceable(spark: SparkSession, location: str, own_names: str = "pa
     That is the entries matching the glob ``own_names``, and markers. A mistyped output path can
     therefore not wipe out capture files or a folder of other tables.
     """
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     if file_system.exists(path):
-        _, own = _resolve(spark, child(escape_glob(location), "{" + own_names + ",_SUCCESS,_temporary,.*.crc}"))
+        _, own = resolve(spark, child(escape_glob(location), "{" + own_names + ",_SUCCESS,_temporary,.*.crc}"))
         if len(file_system.globStatus(own) or ()) < len(file_system.listStatus(path)):
             raise InputError(f"{location} holds something other than an earlier output, so it won't be replaced")
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of ``folder``; none if it doesn't exist."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []

@@ -6,8 +6,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from flowforest.errors import MalformedForestError
+from flowforest.errors import MalformedForestError, TooLargeError
 from flowforest.jobs.preparation import write_reduced_table
 from flowforest.jobs.scoring import score_with_saved_forest
 from flowforest.models import inference
@@ -73,8 +74,16 @@ def expected_score(rows: list[tuple], values, known) -> float:
     ],
 )
 def test_a_malformed_forest_is_refused(spark, rows, fault):
-    with pytest.raises(MalformedForestError, match=fault):
-        load_forest(node_rows(spark, rows))
+    for use in (load_forest, feature_ranking):
+        with pytest.raises(MalformedForestError, match=fault):
+            use(node_rows(spark, rows))
+
+
+def test_a_forest_too_large_to_load_can_still_be_ranked(spark):
+    stumps = node_rows(spark, [SPLIT, LOW, HIGH]).withColumn("tree_no", F.explode(F.expr("sequence(0, 340000)")))
+    assert_rows(top_feature_report(feature_ranking(stumps), 1), [(1, 5, "sttl", 1.0)])
+    with pytest.raises(TooLargeError):
+        load_forest(node_rows(spark, [SPLIT, LOW, HIGH]), max_nodes=2)
 
 
 def test_scoring_rounds_first_and_reports_what_it_could_not_score(spark, tmp_path):

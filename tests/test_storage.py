@@ -1,6 +1,7 @@
 """Collections, exports, batch tables and the shared folder."""
 
 import math
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -11,7 +12,7 @@ from flowforest.errors import IncompleteTableError, InputError, TooLargeError
 from flowforest.jobs.analysis import evaluate_predictions
 from flowforest.jobs.publishing import export_csv, publish_latest_run
 from flowforest.plans.evaluation_sql import EVALUATE_EXPORTED_PREDICTIONS
-from flowforest.runtime import collect_bounded, scratch_folder, shared_folder, small_table
+from flowforest.runtime import collect_bounded, scratch_folder, shared_folder, small_table, temporary_folder
 from flowforest.sources.batch_tables import AppendTable, KeyedTable
 from flowforest.sources.collections import Collection
 from flowforest.sources.tables import read_table
@@ -129,6 +130,13 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_temporary_folder_goes_with_its_block_even_after_an_error(spark):
+    with pytest.raises(ZeroDivisionError), temporary_folder(spark, "job") as folder:
+        spark.range(1).write.parquet(f"{folder}/table")
+        raise ZeroDivisionError
+    assert Path(folder).parent.exists() and not Path(folder).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
