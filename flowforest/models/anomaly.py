@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from flowforest.errors import MissingClassError
 from flowforest.models.batches import with_computed_columns
-from flowforest.models.scaling import signed_log
+from flowforest.models.scaling import log_scaled
 from flowforest.operators.cleaning import scorable
 from flowforest.operators.moments import Moments, moments
 from flowforest.operators.ordering import exact_quantiles
@@ -23,15 +23,15 @@ def anomaly_scores(sessions: DataFrame, normal_percent: int = 99) -> DataFrame:
     The score is the Mahalanobis distance of the log-scaled features from those of the sessions
     with label 0, so it also notices usual values in an unusual combination.
     """
-    usable, is_normal = scorable(sessions), F.col("label") == NORMAL
-    normal = moments(usable.where(is_normal), FEATURES, signed_log)
+    usable, is_normal = log_scaled(scorable(sessions)), F.col("label") == NORMAL
+    normal = moments(usable.where(is_normal), FEATURES)
     if not normal.count:
         raise MissingClassError("there is no normal session (label 0) to learn from")
     centre, whitening = normal.mean, _whitening(normal)
 
     def distance(values: np.ndarray) -> list[np.ndarray]:
         # A matrix product may round a row differently by its place in the batch; these sums never do.
-        deviations = signed_log(values) - centre[:, None]
+        deviations = values - centre[:, None]
         squares = (sum(map(np.multiply, row[: at + 1], deviations)) ** 2 for at, row in enumerate(whitening))
         return [np.sqrt(sum(squares))]
 

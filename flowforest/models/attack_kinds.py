@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowforest.errors import MissingClassError
 from flowforest.models.detector import ForestSettings, fit_forest
-from flowforest.models.scaling import signed_log, standardised
+from flowforest.models.scaling import log_scaled, standardised
 from flowforest.operators.sampling import SPLIT_SEED, split
 from flowforest.runtime import collect_bounded, run_concurrently, small_table
 
@@ -46,7 +46,7 @@ def cluster(attacks: DataFrame, clusters: int = 8, restarts: int = 3, seed: int
     the last centre when k-means stops early.
     """
     spark = attacks.sparkSession
-    points, summary = standardised(attacks, ["session_id"], signed_log)
+    points, summary = standardised(log_scaled(attacks), ["session_id"])
     if not summary.varies.any():
         return attacks.selectExpr("session_id", "0 AS cluster_no", "0D AS squared_distance")
 

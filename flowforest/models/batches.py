@@ -32,17 +32,22 @@ def with_computed_columns(
 
 
 def summed_counts(
-    sessions: DataFrame, count: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int, names: Sequence[str]
+    sessions: DataFrame,
+    count: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    size: int,
+    names: Sequence[str],
+    regroup: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
 ) -> DataFrame:
     """Add up the tables of counts that ``count(values, is_attack)`` gives for each batch.
 
     Such a table has ``size`` rows, numbered in ``position``, and the columns ``names``. Every task
-    ships one table, so the shuffle doesn't grow with the sessions in it.
+    ships one table, so the shuffle doesn't grow with the sessions in it. ``regroup`` may first
+    rearrange a task's batches.
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, len(names)), np.int64)
-        for batch in batches:
+        for batch in regroup(batches):
             total += count(as_matrix(batch), batch.column("is_attack").to_numpy(zero_copy_only=False))
         yield pa.record_batch([np.arange(size), *total.T], ["position", *names])
 
@@ -51,3 +56,13 @@ def summed_counts(
     )
     partial = sessions.select((F.col("label") == ATTACK).alias("is_attack"), *FEATURES).mapInArrow(add_up, zeros.schema)
     return partial.union(zeros).groupBy("position").agg(*(F.sum(name).alias(name) for name in names))
+
+
+def in_a_ring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows in batches that each begin with one more row: the one before, which for the first is the last."""
+    first = last = None
+    for batch in batches:
+        yield batch if last is None else pa.concat_batches([last, batch])
+        first, last = batch[:1] if first is None else first, batch[-1:]
+    if first is not None:
+        yield pa.concat_batches([last, first])

@@ -92,11 +92,13 @@ def permutation_importance(labelled: DataFrame, forest: SavedForest, seed: int =
     neighbour. That serves all features, and only the branches that test a feature are walked again.
     """
 
-    def count(values: np.ndarray, is_attack: np.ndarray) -> list[tuple[int, int, int]]:
+    def count(ring: np.ndarray, labels: np.ndarray) -> list[tuple[int, int, int]]:
+        values, is_attack = ring[:, 1:], labels[1:]
+
         def correct(votes: np.ndarray) -> int:
             return np.count_nonzero((votes / len(forest.trees) > ALERT_THRESHOLD) == is_attack)
 
-        own, neighbour = splitter(values), splitter(np.roll(values, 1, axis=1))
+        own, neighbour = splitter(values), splitter(ring[:, :-1])
         votes, changes = np.zeros(len(is_attack)), np.zeros(values.shape)
         for tree in forest.trees:
             share = tree.attack_share(own)
@@ -108,7 +110,8 @@ def permutation_importance(labelled: DataFrame, forest: SavedForest, seed: int =
 
     drawn = labelled.select(uniform_draw("session_id", seed).alias("draw"), "label", *FEATURES)
     names = ["row_count", "correct_before", "correct_after"]
-    return summed_counts(drawn.repartition("draw").sortWithinPartitions("draw"), count, len(FEATURES), names).select(
+    shuffled = drawn.repartition("draw").sortWithinPartitions("draw")
+    return summed_counts(shuffled, count, len(FEATURES), names, in_a_ring).select(
         feature_name(F.col("position").cast("int")).alias("feature"),
         *names,
         F.expr("try_divide(correct_before - correct_after, row_count) AS importance"),

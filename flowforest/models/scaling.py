@@ -1,31 +1,29 @@
 """Rescaling features for the models that, unlike trees, are sensitive to scale."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flowforest.functions.arrays import pack
-from flowforest.models.batches import with_computed_columns
 from flowforest.operators.moments import Moments, moments
 from flowforest.runtime import checkpoint
 from flowforest.schema import FEATURES
 
 
-def signed_log(values: np.ndarray) -> np.ndarray:
-    """sign(x) * ln(1 + |x|), which tames the heavy tails of sizes and rates."""
-    return np.sign(values) * np.log1p(np.abs(values))
+def log_scaled(examples: DataFrame) -> DataFrame:
+    """Replace each feature x by sign(x) * ln(1 + |x|), which tames the heavy tails of sizes and rates."""
+    return examples.withColumns({name: F.expr(f"signum({name}) * log1p(abs({name}))") for name in FEATURES})
 
 
-def standardised(
-    examples: DataFrame, keep: Sequence[str], rescale: Callable[[np.ndarray], np.ndarray] = np.asarray
-) -> tuple[DataFrame, Moments]:
+def standardised(examples: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, Moments]:
     """The columns ``keep`` with a vector ``features``, checkpointed for an iterative fit, and the moments used.
 
-    Each feature is rescaled, and then brought to mean 0 and standard deviation 1; a constant one becomes 0.
+    Each feature is brought to mean 0 and standard deviation 1; a constant one becomes 0.
     """
-    summary = moments(examples, FEATURES, rescale)
-    centre, spread = summary.mean[:, None], np.where(summary.varies, summary.stddev, np.inf)[:, None]
-    scaled = with_computed_columns(examples, keep, lambda values: (rescale(values) - centre) / spread, FEATURES)
-    return checkpoint(scaled.select(*keep, array_to_vector(pack()).alias("features"))), summary
+    summary = moments(examples, FEATURES)
+    scaled = [
+        (F.col(name) - mean) / spread if spread else F.lit(0.0)
+        for name, mean, spread in zip(FEATURES, summary.mean.tolist(), summary.stddev.tolist(), strict=True)
+    ]
+    return checkpoint(examples.select(*keep, array_to_vector(F.array(*scaled)).alias("features"))), summary

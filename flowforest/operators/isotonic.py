@@ -7,6 +7,7 @@ Blocks have strictly rising rates, which leaves at most about n^(2/3) of them fo
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,17 +48,21 @@ def _pool(blocks: DataFrame) -> DataFrame:
     """Merge sorted neighbours of the same series and span until their rates rise strictly."""
 
     def pool(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        stack: list[tuple] = []
+        pooled = None
         for batch in batches:
-            for series, span, x, first_range, last_range, weight, hits in batch.itertuples(index=False, name=None):
-                while stack and stack[-1][:2] == (series, span):
-                    *_, earlier_weight, earlier_hits = stack[-1]
-                    if earlier_hits * weight < hits * earlier_weight:
-                        break
-                    x, first_range = stack.pop()[2:4]
-                    weight, hits = weight + earlier_weight, hits + earlier_hits
-                stack.append((series, span, x, first_range, last_range, weight, hits))
-        if stack:
-            yield pd.DataFrame(stack, columns=_BLOCK_COLUMNS)
+            pooled = _pool_violators(pd.concat([pooled, batch]))
+        if pooled is not None:
+            yield pooled
 
     return blocks.mapInPandas(pool, blocks.schema)
+
+
+def _pool_violators(blocks: pd.DataFrame) -> pd.DataFrame:
+    """Each pass pools, all at once, every run of blocks whose rates don't rise."""
+    group = blocks.groupby(["series", "span"], sort=False).ngroup().to_numpy()
+    firsts, weight, hits = np.arange(len(blocks)), blocks.weight.to_numpy(), blocks.hits.to_numpy()
+    while not (opens := np.append(True, (np.diff(group[firsts]) != 0) | (np.diff(hits / weight) > 0))).all():
+        runs = np.flatnonzero(opens)
+        firsts, weight, hits = firsts[runs], np.add.reduceat(weight, runs), np.add.reduceat(hits, runs)
+    last_range = np.maximum.reduceat(blocks.last_range.to_numpy(), firsts)
+    return blocks.iloc[firsts].assign(last_range=last_range, weight=weight, hits=hits)

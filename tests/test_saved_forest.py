@@ -157,7 +157,11 @@ def test_explanations_are_the_shapley_values_by_their_definition(spark, trees, d
     assert_rows(explain_alerts(feature_table(spark, values), load_forest(node_rows(spark, rows))), expected)
 
 
-def test_features_are_shuffled_across_all_sessions_even_if_stored_by_class(spark, like_a_cluster):
+@pytest.mark.parametrize("batch_rows", ["1", "50"])
+def test_features_are_shuffled_across_all_sessions_even_if_stored_by_class(
+    spark, like_a_cluster, configure, batch_rows
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
     random = np.random.default_rng(6)
     rows, values = random_nodes(random, trees=3, depth=3, features=3), random.normal(size=(1500, len(FEATURES)))
 
