@@ -29,25 +29,29 @@ def require_columns(table: DataFrame, columns: Iterable[str]) -> None:
         raise MissingColumnError(f"the input is missing the columns: {', '.join(missing)}")
 
 
-def as_sessions(records: DataFrame) -> DataFrame:
+def as_sessions(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Give the records of any collection the column names and the id that the operators expect.
 
     Names are lower-cased and lose their spaces; where two spellings meet, the first that has a
-    value counts. Storage fields are dropped, since they would make every record look distinct.
-    Records without a ``session_id`` get a hash of their content as one.
+    value counts. Storage fields other than ``keep`` are dropped, since they would make every record
+    look distinct. Records without a ``session_id`` get a hash of their ``_id`` as one, or failing
+    that of their content. An id that is stored as text becomes the number it spells, or else a hash.
     """
     spellings: dict[str, list[str]] = {}
     distinct = len({name.lower() for name in records.columns}) == len(records.columns)
     # Names that differ only in case can be told apart only by their position.
     source = records if distinct else records.toDF(*(f"_{position}" for position in range(len(records.columns))))
     for name, source_name in zip(records.columns, source.columns, strict=True):
-        if name not in STORAGE_FIELDS:
-            spellings.setdefault(column_name(name), []).append(quoted(source_name))
+        spellings.setdefault(column_name(name), []).append(quoted(source_name))
     sessions = _project(source, {name: _first_value(sources) for name, sources in spellings.items()})
-    if "session_id" in spellings:
-        return sessions
-    # As a generator's output, the hash gives the optimizer no constraint over all columns; see _project.
-    return sessions.selectExpr("explode(array(xxhash64(*))) AS session_id", "*")
+    if "session_id" not in spellings:
+        content = f"to_json(struct({', '.join(quoted(name) for name in spellings if name not in STORAGE_FIELDS)}))"
+        identity = f"IF(_id IS NULL, {content}, to_json(struct(_id)))" if "_id" in spellings else content
+        # As a generator's output, the hash gives the optimizer no constraint over all columns; see _project.
+        sessions = sessions.selectExpr(f"explode(array(xxhash64({identity}))) AS session_id", "*")
+    elif isinstance(sessions.schema["session_id"].dataType, StringType):
+        sessions = _rewrite(sessions, ["session_id"], _text_as_id)
+    return sessions.drop(*(name for name in STORAGE_FIELDS if name not in keep))
 
 
 def cast_numeric(sessions: DataFrame, columns: Sequence[str] = (*FEATURES, "label")) -> DataFrame:
@@ -63,6 +67,11 @@ def drop_incomplete(sessions: DataFrame, subset: Sequence[str] | None = None) ->
     return sessions.where(all_of(_apply(sessions, subset or sessions.columns, is_present).values()))
 
 
+def as_categories(sessions: DataFrame, features: Iterable[str]) -> DataFrame:
+    """Turn ``features`` into names: their text without outer spaces and in lower case, even if that is empty."""
+    return _rewrite(sessions, list(features), lambda value, _: f"lower(trim(string({value})))")
+
+
 def round_features(
     sessions: DataFrame, features: Sequence[str] = FEATURES, scale: int = FEATURE_DECIMALS
 ) -> DataFrame:
@@ -83,8 +92,8 @@ def deduplicate(sessions: DataFrame) -> DataFrame:
 
 def clean(sessions: DataFrame, features: Sequence[str] = FEATURES, *, rounded: bool = False) -> DataFrame:
     """The sessions without null or NaN in any column, with features and label as doubles."""
-    checks = _apply(sessions, sessions.columns, is_present) | _apply(sessions, [*features, "label"], is_number)
-    return cast_numeric(_passing(sessions, checks, features, rounded), ["label"])
+    checks = _apply(sessions, [*features, "label"], is_number)
+    return cast_numeric(_passing(drop_incomplete(sessions), checks, features, rounded), ["label"])
 
 
 def trainable(sessions: DataFrame, features: Sequence[str] = FEATURES, *, rounded: bool = True) -> DataFrame:
@@ -155,6 +164,10 @@ def column_losses(sessions: DataFrame) -> DataFrame:
     return names.join(losses, "position", "left").drop("position").fillna(0)
 
 
+def _text_as_id(text: str, _: DataType) -> str:
+    return f"IF({text} IS NULL, NULL, coalesce(try_cast({text} AS BIGINT), xxhash64({text})))"
+
+
 def _first_value(sources: Sequence[str]) -> str:
     if len(sources) == 1:
         return sources[0]

@@ -11,12 +11,15 @@ from flowforest.runtime import run_concurrently
 from flowforest.sources import files
 
 _MICROSECOND_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"}
+_EXACT_CSV_TEXT = {"multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _FILE_FORMAT_OPTIONS = {
     "parquet": {},
     "orc": {},
     "json": {"ignoreNullFields": "false", **_MICROSECOND_TIMES},
-    "csv": {"header": "true", "escape": '"', **_MICROSECOND_TIMES},
+    "csv": {"header": "true", "escape": '"', **_EXACT_CSV_TEXT, **_MICROSECOND_TIMES},
 }
+# Spark reads a quoted empty field as null too, unless null has some other spelling.
+_READ_OPTIONS = {"csv": {"nullValue": "\x00null\x00"}}
 
 
 @dataclass(frozen=True)
@@ -26,6 +29,9 @@ class Collection:
     For the file formats ``parquet``, ``orc``, ``json`` (one document per line) and ``csv`` (with a
     header), ``location`` is a path. Any other format names a connector on the class path, such as
     ``mongodb``; ``location`` is then the collection's name and ``options`` say how to connect.
+
+    In CSV, an empty field is null and ``""`` is empty text. A quoted field may span lines, so each
+    CSV file is read by one task; set the option ``multiLine`` to false for large files that need no such thing.
     """
 
     location: str
@@ -47,7 +53,7 @@ class Collection:
         """All records. Without a ``schema``, the format infers one."""
         if self.is_files and self._was_interrupted(spark):
             raise IncompleteTableError(f"{self.location} is half written; run the job that writes it again")
-        reader = spark.read.format(self.format).options(**self._spark_options)
+        reader = spark.read.format(self.format).options(**_READ_OPTIONS.get(self.format, {}) | self._spark_options)
         return (reader.schema(schema) if schema else reader).load()
 
     def replace(self, records: DataFrame) -> None:

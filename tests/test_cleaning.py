@@ -89,7 +89,7 @@ def test_cleaning_a_clean_table_changes_nothing(spark, small_dir):
     assert cleaning.clean(cleaning.as_sessions(once.dropna())).collect() == once.collect()
 
 
-def test_records_get_plain_names_and_an_id_from_their_content(spark):
+def test_records_get_plain_names_and_merge_whatever_their_document_ids(spark):
     rows = [("a", 1.5, 1, None), ("b", 1.5, None, 1), ("c", 2.5, 0, 1)]
     records = small_table(spark, rows, "i string, x double, y int, z int")
     sessions = cleaning.as_sessions(records.toDF("_id", "ct_src_ ltm", "Label", "label"))
@@ -98,6 +98,14 @@ def test_records_get_plain_names_and_an_id_from_their_content(spark):
     assert_rows(distinct.drop("session_id"), [(1.5, 1.0, 2), (2.5, 0.0, 1)])
 
 
+def test_an_id_comes_from_the_document_id_or_else_from_content_that_tells_nulls_apart(spark):
+    records = small_table(spark, [("a", 1, None), ("b", 1, None), (None, None, 1)], "_id string, x int, y int")
+    assert len(set(ids(cleaning.as_sessions(records)))) == 3
+    assert len(set(ids(cleaning.as_sessions(records.drop("_id"))))) == 2
+    named = records.where("_id IS NOT NULL")
+    assert ids(cleaning.as_sessions(named)) == ids(cleaning.as_sessions(named.withColumn("x", F.lit(5))))
+
+
 def test_the_keyed_split_is_even_and_ignores_the_layout(spark):
     sessions = spark.range(0, 320_000, 16).toDF("session_id")
     train, test = sampling.split(sessions)

@@ -29,6 +29,15 @@ def test_a_collection_returns_exactly_what_last_replaced_it(spark, tmp_path, fil
     assert_rows(collection.store(small_table(spark, rows, "id int, xs array<double>, at timestamp, text string")), rows)
 
 
+def test_a_csv_collection_keeps_empty_text_null_spaces_and_line_breaks_apart(spark, tmp_path):
+    texts = ["", None, " ", " a ", 'a"\nb', "a\rb", "\\N", "null", '""', "a,b", "é\\"]
+    rows = [(number, text, None if number % 2 else 0.1 + 0.2, NOON) for number, text in enumerate(texts)]
+    table = small_table(spark, rows, "id int, text string, x double, at timestamp")
+    collection = Collection(tmp_path, "csv")
+    assert_rows(collection.store(table), rows)
+    assert_rows(collection.read(spark).select("text"), zip(texts))
+
+
 def test_a_connector_gets_the_collection_name_and_the_options(spark):
     class EchoReader(DataSourceReader):
         def __init__(self, options):
