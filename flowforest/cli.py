@@ -22,8 +22,19 @@ from flowforest.jobs.end_to_end import captures_to_report
 from flowforest.jobs.loading import ReviewedSessions, load_captures, merge_category_codes
 from flowforest.jobs.preparation import write_training_table
 from flowforest.jobs.publishing import export_csv, publish_latest_run
-from flowforest.jobs.scoring import classify_unlabelled, score_with_saved_forest
-from flowforest.jobs.training import Outputs, TrainingOptions, train_baseline_forest, train_selected_forest
+from flowforest.jobs.scoring import (
+    classify_captures,
+    classify_unlabelled,
+    classify_with_saved_model,
+    score_with_saved_forest,
+)
+from flowforest.jobs.training import (
+    Outputs,
+    TrainingOptions,
+    train_baseline_forest,
+    train_detector,
+    train_selected_forest,
+)
 from flowforest.models.detector import ForestSettings
 from flowforest.models.node_tables import node_table
 from flowforest.operators.captures import accepted_sessions
@@ -110,13 +121,22 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train the weighted forest, retrain it on its best features, test it and export its predictions."""
+    if args.save_forest and args.categorical:
+        raise InputError("a node table can't hold categories; save the model with --model instead")
     outputs = replace(_outputs(args), single_csv_file=args.single_file)
     result = train_selected_forest(args.sessions.read(spark), outputs, _training_options(args))
     if args.save_forest:
         args.save_forest.replace(node_table(spark, result.detector))
+    if args.model:
+        result.detector.save(args.model)
     _show(result.reports)
 
 
+def _train_model(spark: SparkSession, args: Namespace) -> None:
+    """Train the two-stage forest on all labelled sessions and save it for service."""
+    print("features:", *train_detector(args.sessions.read(spark), args.model, _training_options(args)).features)
+
+
 def _baseline(spark: SparkSession, args: Namespace) -> None:
     """Train an unweighted forest on all features, test it and store its predictions."""
     _show(train_baseline_forest(args.sessions.read(spark), _outputs(args), _training_options(args)).reports)
@@ -141,10 +161,23 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _classify(spark: SparkSession, args: Namespace) -> None:
     """Train on all labelled sessions, save the model, and classify the unlabelled ones."""
-    verdicts = classify_unlabelled(args.sessions.read(spark), args.model, args.target, _forest_settings(args))
+    verdicts = classify_unlabelled(args.sessions.read(spark), args.model, args.target, _training_options(args))
     _show({"verdicts": verdicts.groupBy("prediction").count()})
 
 
+def _apply_model(spark: SparkSession, args: Namespace) -> None:
+    """Classify sessions with a saved model, without training."""
+    verdicts = classify_with_saved_model(args.sessions.read(spark), args.model, args.target)
+    _show({"verdicts": verdicts.groupBy("prediction").count()})
+
+
+def _classify_captures(spark: SparkSession, args: Namespace) -> None:
+    """Classify the lines of capture files with a saved model, without training."""
+    lines, codes = read_capture_lines(spark, args.captures), args.codes.read(spark, CODE_SCHEMA)
+    verdicts = classify_captures(lines, _fields(spark, args), codes, args.model, args.target)
+    _show({"verdicts": verdicts.groupBy("prediction", "unseen_category").count()})
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Replace a collection with the predictions of the newest run."""
     published = publish_latest_run(args.predictions.read(spark), args.runs.read(spark), args.target)
@@ -176,20 +209,15 @@ def _outputs(args: Namespace) -> Outputs:
     return replace(outputs, predictions=args.target or outputs.predictions, with_ids=args.with_ids)
 
 
-def _forest_settings(args: Namespace) -> ForestSettings:
-    return ForestSettings(trees=args.trees, depth=args.depth)
-
-
 def _training_options(args: Namespace) -> TrainingOptions:
-    return TrainingOptions(
+    options = TrainingOptions(
         categorical=args.categorical,
         ignored=args.ignore,
-        forest=_forest_settings(args),
+        forest=ForestSettings(trees=args.trees, depth=args.depth),
         top_features=args.top_features,
-        test_share=args.test_share,
-        split_seed=args.seed,
         partitions=args.partitions,
     )
+    return replace(options, test_share=args.test_share, split_seed=args.seed) if "test_share" in args else options
 
 
 def _show(tables: Mapping[str, DataFrame]) -> None:
@@ -227,7 +255,7 @@ _FLAGS = {
     "features": {"metavar": "FILE", "help": "the features file, as CSV or Parquet"},
     "data": {"metavar": "FOLDER", "help": "one Parquet file or folder TABLE.parquet per table"},
     "output": {"metavar": "FOLDER", "help": "where the job keeps its tables"},
-    "model": {"metavar": "FOLDER", "help": "where to save the model"},
+    "model": {"metavar": "FOLDER", "help": "where the model is saved"},
     "codes": _collection_flag("the codes of protocol and state names"),
     "sessions": _collection_flag("the sessions"),
     "quarantine": _collection_flag("replaced by the rejected lines"),
@@ -254,7 +282,8 @@ _FLAGS = {
     "option": _settings_flag("a connector option"),
 }
 
-_TRAINING_FLAGS = "trees depth top-features test-share seed partitions categorical ignore"
+_MODEL_FLAGS = "trees depth top-features partitions categorical ignore"
+_TRAINING_FLAGS = f"{_MODEL_FLAGS} test-share seed"
 
 # Each command with its required and its optional flags.
 _COMMANDS = {
@@ -262,12 +291,15 @@ _COMMANDS = {
     "load": (_load, "captures features codes sessions quarantine", ""),
     "apply-reviews": (_apply_reviews, "sessions reviews output", "export"),
     "prepare": (_prepare, "sessions target", ""),
-    "train": (_train, "sessions output", f"target save-forest single-file with-ids {_TRAINING_FLAGS}"),
+    "train": (_train, "sessions output", f"target model save-forest single-file with-ids {_TRAINING_FLAGS}"),
     "baseline": (_baseline, "sessions output", f"target with-ids {_TRAINING_FLAGS}"),
     "run": (_run, "captures features codes output", _TRAINING_FLAGS),
     "evaluate": (_evaluate, "predictions output", ""),
     "score": (_score, "sessions forest target output", ""),
-    "classify": (_classify, "sessions model target", "trees depth"),
+    "classify": (_classify, "sessions model target", _MODEL_FLAGS),
+    "train-model": (_train_model, "sessions model", _MODEL_FLAGS),
+    "apply-model": (_apply_model, "sessions model target", ""),
+    "classify-captures": (_classify_captures, "captures features codes model target", ""),
     "publish": (_publish, "predictions runs target", ""),
     "export-csv": (_export_csv, "predictions output", "single-file"),
     "query": (_query, "data", "target"),

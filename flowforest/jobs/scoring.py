@@ -1,17 +1,23 @@
-"""Jobs that put a detector to work."""
+"""Jobs that put a detector to work. A verdict names its ``session_id``, and its document's ``_id`` if it has one."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowforest.models.detector import Detector, ForestSettings, fit_two_stage_forest
-from flowforest.models.examples import training_examples
+from flowforest.jobs.training import TrainingOptions, train_detector
+from flowforest.models.detector import Detector
 from flowforest.models.inference import score
 from flowforest.models.saved_forest import load_forest
-from flowforest.operators.cleaning import as_sessions, scorable
-from flowforest.operators.sampling import balance
+from flowforest.operators.captures import LINE_KEY, accepted_sessions
+from flowforest.operators.categories import encode_categories
+from flowforest.operators.cleaning import as_categories, as_sessions, scorable
 from flowforest.schema import FEATURES
+from flowforest.sources.catalog import Field
 from flowforest.sources.collections import Collection, store_reports
 
+_IDS = ("session_id", "_id")
+
 
 def score_with_saved_forest(
     records: DataFrame, nodes: DataFrame, verdicts: Collection, report_folder: str
@@ -20,8 +26,8 @@ def score_with_saved_forest(
 
     The report ``coverage`` says how many sessions were scored and how many could not be.
     """
-    forest = load_forest(nodes)
-    stored = verdicts.store(score(scorable(as_sessions(records)), forest))
+    forest, sessions = load_forest(nodes), as_sessions(records, keep=_IDS)
+    stored = verdicts.store(score(scorable(sessions), forest, _ids_in(sessions)))
     unscored = records.agg(F.count("*")).scalar() - F.col("scored_rows")
     coverage = stored.agg(F.count("*").alias("scored_rows")).withColumn("unscored_rows", unscored)
     store_reports(report_folder, {"coverage": coverage})
@@ -29,16 +35,45 @@ def score_with_saved_forest(
 
 
 def classify_unlabelled(
-    records: DataFrame, model_folder: str, verdicts: Collection, settings: ForestSettings = ForestSettings()
+    records: DataFrame, model_folder: str, verdicts: Collection, options: TrainingOptions = TrainingOptions()
 ) -> DataFrame:
     """Train the two-stage forest on all labelled sessions, save it, and let the saved model classify the rest."""
-    sessions = as_sessions(records)
-    _, detector = fit_two_stage_forest(balance(training_examples(sessions)), settings=settings)
-    detector.save(model_folder)
+    sessions = as_sessions(records, keep=_IDS)
+    train_detector(sessions, model_folder, options)
     return classify_with_saved_model(sessions.where(F.col("label").isNull()), model_folder, verdicts)
 
 
 def classify_with_saved_model(records: DataFrame, model_folder: str, verdicts: Collection) -> DataFrame:
-    """Replace ``verdicts`` with the verdict of a saved :class:`Detector` on every scorable session."""
-    scored = Detector.load(model_folder).verdicts(scorable(as_sessions(records)).select("session_id", *FEATURES))
-    return verdicts.store(scored.select("session_id", "attack_probability", "prediction"))
+    """Replace ``verdicts`` with the verdict of a saved :class:`Detector` on every session that it can score.
+
+    Features that the model learnt as categories may hold any name; all others must be finite numbers.
+    """
+    sessions = as_sessions(records, keep=_IDS)
+    scored = _judge(sessions, Detector.load(model_folder), _ids_in(sessions))
+    return verdicts.store(scored.drop(*FEATURES))
+
+
+def classify_captures(
+    lines: DataFrame, fields: Sequence[Field], codes: DataFrame, model_folder: str, verdicts: Collection
+) -> DataFrame:
+    """Replace ``verdicts`` with a saved :class:`Detector`'s verdict on every capture line that it can score.
+
+    A verdict has the line's place, categories and own ``label``. ``unseen_category`` warns that one of the
+    categories never occurred in training, so the model had nothing to learn about it.
+    """
+    detector = Detector.load(model_folder)
+    scored = _judge(encode_categories(accepted_sessions(lines, fields), codes), detector, [*LINE_KEY, "label"])
+    seen = F.array(F.lit(True), *(F.col(feature).isin(names) for feature, names in detector.categories.items()))
+    unseen = F.array_contains(seen, False).alias("unseen_category")
+    return verdicts.store(
+        scored.select(*LINE_KEY, *detector.categories, unseen, "label", "attack_probability", "prediction")
+    )
+
+
+def _judge(sessions: DataFrame, detector: Detector, keep: Sequence[str]) -> DataFrame:
+    numeric = [name for name in FEATURES if name not in detector.categories]
+    return detector.verdicts(as_categories(scorable(sessions, numeric), detector.categories).select(*keep, *FEATURES))
+
+
+def _ids_in(sessions: DataFrame) -> list[str]:
+    return [name for name in _IDS if name in sessions.columns]

@@ -19,19 +19,21 @@ from flowforest.sources import files
 # The seed that MLlib's forests take on the JVM. PySpark's own default differs from process to process.
 FOREST_SEED = 207336481
 
-MAX_NAMES = 10_000
-
 _INDEXED = "__indexed"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of a random forest. Splits minimise Gini impurity; all else is MLlib's default."""
+    """The shape of a random forest. Splits minimise Gini impurity; all else is MLlib's default.
+
+    A model holds all names of its text features, so training refuses more than ``max_names`` of them.
+    """
 
     trees: int = 100
     depth: int = 5
     bins: int = 32
     seed: int = FOREST_SEED
+    max_names: int = 10_000
 
 
 class Detector:
@@ -55,10 +57,13 @@ class Detector:
         """The columns that the model reads, in vector order."""
         return tuple(name.removesuffix(_INDEXED) for name in self.pipeline.stages[-2].getInputCols())
 
-    @property
-    def has_text_features(self) -> bool:
-        """Whether the pipeline turns names into categories before it packs them."""
-        return not isinstance(self.pipeline.stages[0], VectorAssembler)
+    @cached_property
+    def categories(self) -> dict[str, list[str]]:
+        """The names that training saw in each text feature, also in those that were not selected."""
+        indexer = self.pipeline.stages[0]
+        if not isinstance(indexer, StringIndexerModel):
+            return {}
+        return dict(zip(indexer.getInputCols(), map(list, indexer.labelsArray), strict=True))
 
     @property
     def model(self):
@@ -93,7 +98,7 @@ def fit_forest(
     categories, with one more category for names that training never saw.
     """
     forest = _Forest(numTrees=settings.trees, maxDepth=settings.depth, maxBins=settings.bins, seed=settings.seed)
-    return _fit(forest, examples, features, classes)
+    return _fit(forest, examples, features, classes, settings.max_names)
 
 
 def fit_two_stage_forest(
@@ -111,18 +116,19 @@ def fit_boosted_trees(
     examples: DataFrame, features: Sequence[str] = FEATURES, trees: int = 20, depth: int = 5
 ) -> Detector:
     """Train gradient-boosted trees for ``label``. Rows count by their ``weight`` if they have one."""
-    return _fit(GBTClassifier(maxIter=trees, maxDepth=depth, seed=FOREST_SEED), examples, features, len(CLASSES))
+    boosted = GBTClassifier(maxIter=trees, maxDepth=depth, seed=FOREST_SEED)
+    return _fit(boosted, examples, features, len(CLASSES), ForestSettings.max_names)
 
 
-def _fit(classifier: Estimator, examples: DataFrame, features: Sequence[str], classes: int) -> Detector:
+def _fit(classifier: Estimator, examples: DataFrame, features: Sequence[str], classes: int, max_names: int) -> Detector:
     classifier.setRawPredictionCol("raw_prediction")
     if "weight" in examples.columns:
         classifier.setWeightCol("weight")
-    texts = [name for name, data_type in examples.dtypes if name in features and data_type == "string"]
+    texts = [name for name, data_type in examples.dtypes if name in {*features, *FEATURES} and data_type == "string"]
     inputs = [name + _INDEXED if name in texts else name for name in features]
     stages = [VectorAssembler(inputCols=inputs, outputCol="features")]
     if texts:
-        indexer = _fit_indexer(examples, texts)
+        indexer = _fit_indexer(examples, texts, max_names)
         classifier.setMaxBins(max(classifier.getMaxBins(), *(len(names) + 1 for names in indexer.labelsArray)))
         stages.insert(0, indexer)
     # Declaring the classes saves MLlib a pass, and fixes the length of the probability vector.
@@ -130,9 +136,9 @@ def _fit(classifier: Estimator, examples: DataFrame, features: Sequence[str], cl
     return Detector(PipelineModel([*stages, classifier.fit(PipelineModel(stages).transform(declared))]))
 
 
-def _fit_indexer(examples: DataFrame, texts: list[str]) -> StringIndexerModel:
+def _fit_indexer(examples: DataFrame, texts: list[str], max_names: int) -> StringIndexerModel:
     """Number the names of text features. The model will hold all of them, so they are counted first."""
-    collect_bounded(examples.unpivot([], texts, "feature", "name").distinct(), MAX_NAMES, "names in text features")
+    collect_bounded(examples.unpivot([], texts, "feature", "name").distinct(), max_names, "names in text features")
     indexed = [name + _INDEXED for name in texts]
     indexer = StringIndexer(inputCols=texts, outputCols=indexed, stringOrderType="alphabetAsc", handleInvalid="keep")
     return indexer.fit(examples)

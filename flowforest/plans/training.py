@@ -51,6 +51,19 @@ def classify_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.classify_unlabelled(read_sessions(spark, data_dir), scratch_folder(spark, "detector"), verdicts)
 
 
+def apply_saved_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on raw capture lines from a saved detector that takes protocol and state as categories."""
+    model = scratch_folder(spark, "detector")
+    training.train_detector(read_sessions(spark, data_dir), model, training.TrainingOptions(categorical=CODED_FIELDS))
+    return scoring.classify_captures(
+        read_table(spark, data_dir, "capture_lines").distinct(),
+        read_fields(spark, data_dir),
+        read_table(spark, data_dir, "category_codes"),
+        model,
+        Collection(scratch_folder(spark, "verdicts")),
+    )
+
+
 def trained_forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-stage forest of all labelled sessions as a node table, ready for scoring, explaining and streaming."""
     _, detector = fit_two_stage_forest(balance(_examples(spark, data_dir)))
