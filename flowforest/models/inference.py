@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowforest.functions.columns import feature_name, ratio, uniform_draw
-from flowforest.models.batches import summed_counts, with_computed_columns
+from flowforest.models.batches import in_a_ring, summed_counts, with_computed_columns
 from flowforest.models.saved_forest import LEAF, SavedForest, splitter
 from flowforest.operators.metrics import CELLS
 from flowforest.operators.sampling import SPLIT_SEED
