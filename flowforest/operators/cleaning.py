@@ -59,14 +59,6 @@ def cast_numeric(sessions: DataFrame, columns: Sequence[str] = (*FEATURES, "labe
     return _rewrite(sessions, columns, as_double)
 
 
-def drop_incomplete(sessions: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with null or NaN in any column, or in any of ``subset``.
-
-    One predicate per column, unlike ``dropna``, reaches the Parquet scan.
-    """
-    return sessions.where(all_of(_apply(sessions, subset or sessions.columns, is_present).values()))
-
-
 def as_categories(sessions: DataFrame, features: Iterable[str]) -> DataFrame:
     """Turn ``features`` into names: their text without outer spaces and in lower case, even if that is empty."""
     return _rewrite(sessions, list(features), lambda value, _: f"lower(trim(string({value})))")
@@ -90,10 +82,17 @@ def deduplicate(sessions: DataFrame) -> DataFrame:
     return merged.selectExpr(*map(quoted, sessions.columns), "copies")
 
 
-def clean(sessions: DataFrame, features: Sequence[str] = FEATURES, *, rounded: bool = False) -> DataFrame:
-    """The sessions without null or NaN in any column, with features and label as doubles."""
-    checks = _apply(sessions, [*features, "label"], is_number)
-    return cast_numeric(_passing(drop_incomplete(sessions), checks, features, rounded), ["label"])
+def clean(
+    sessions: DataFrame, features: Sequence[str] = FEATURES, *, rounded: bool = False, subset: Sequence[str] | None = None
+) -> DataFrame:
+    """The sessions without null or NaN in any column, with features and label as doubles.
+
+    Given a ``subset``, other columns than those, the features and the label may be null. One predicate
+    per column, unlike ``dropna``, reaches the Parquet scan.
+    """
+    required = sessions.columns if subset is None else subset
+    checks = _apply(sessions, required, is_present) | _apply(sessions, [*features, "label"], is_number)
+    return cast_numeric(_passing(sessions, checks, features, rounded), ["label"])
 
 
 def trainable(sessions: DataFrame, features: Sequence[str] = FEATURES, *, rounded: bool = True) -> DataFrame:

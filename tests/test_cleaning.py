@@ -46,9 +46,8 @@ def test_booleans_are_numbers_and_nested_values_are_not(spark):
 
 
 def test_dropping_covers_every_column_unless_given_a_subset(dirty):
-    numeric = cleaning.cast_numeric(dirty, ["a", "b", "label"])
-    assert ids(cleaning.drop_incomplete(numeric)) == ids(cleaning.clean(dirty, ["a", "b"])) == [1, 2, 7, 8]
-    assert ids(cleaning.drop_incomplete(numeric, ["a", "b", "label"])) == [1, 2, 6, 7, 8]
+    assert ids(cleaning.clean(dirty, ["a", "b"])) == [1, 2, 7, 8]
+    assert ids(cleaning.clean(dirty, ["a", "b"], subset=["a", "b", "label"])) == [1, 2, 6, 7, 8]
 
 
 def test_training_and_scoring_also_need_finite_features(dirty):
