@@ -54,6 +54,7 @@ from flowforest.session import build_session
 from flowforest.sources.capture_files import read_capture_lines
 from flowforest.sources.catalog import Field, catalog_fields, read_features_file
 from flowforest.sources.collections import Collection, collection_in
+from flowforest.streaming.captures import CaptureFolderLoad
 
 _SHOWN_ROWS = 40
 
@@ -104,6 +105,13 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     print(f"{loaded.count()} lines loaded, {args.quarantine.read(spark, 'reason string').count()} rejected")
 
 
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Load each capture file that arrives in a folder exactly once; resumes where it stopped."""
+    job = CaptureFolderLoad(args.output, args.captures, _fields(spark, args), args.codes.read(spark, CODE_SCHEMA))
+    job.run(job.arrivals(spark), every=args.every)
+    _show({"lines": job.outcomes(spark).groupBy("outcome").count()})
+
+
 def _apply_reviews(spark: SparkSession, args: Namespace) -> None:
     """Merge analysts' reviews into a stored copy of the session collection."""
     reviewed = ReviewedSessions(args.output)
@@ -289,6 +297,7 @@ _TRAINING_FLAGS = f"{_MODEL_FLAGS} test-share seed"
 _COMMANDS = {
     "extend-codes": (_extend_codes, "captures features codes", ""),
     "load": (_load, "captures features codes sessions quarantine", ""),
+    "watch": (_watch, "captures features codes output", "every"),
     "apply-reviews": (_apply_reviews, "sessions reviews output", "export"),
     "prepare": (_prepare, "sessions target", ""),
     "train": (_train, "sessions output", f"target model save-forest single-file with-ids {_TRAINING_FLAGS}"),

@@ -1,19 +1,20 @@
 """Jobs that fill and maintain the session collection."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowforest.operators.captures import accepted_sessions, rejected_lines
+from flowforest.operators.captures import is_accepted, rejection_reasons, typed_sessions
 from flowforest.operators.categories import CODE_COLUMNS, CODE_SCHEMA, encode_categories, extend_codes
 from flowforest.operators.reviews import REVIEW_TRAIL, relabelled, unreviewed
-from flowforest.runtime import run_together, small_table
+from flowforest.runtime import run_together, small_table, temporary_folder
 from flowforest.sources import files
 from flowforest.sources.batch_tables import KeyedTable
-from flowforest.sources.capture_files import read_capture_lines
+from flowforest.sources.capture_files import CaptureScan
 from flowforest.sources.catalog import Field
-from flowforest.sources.collections import Collection
+from flowforest.sources.collections import Collection, collection_in
 
 
 def load_captures(
@@ -28,15 +29,33 @@ def load_captures(
 
     Returns the sessions as read back from their collection.
     """
-    lines = read_capture_lines(spark, capture_folder)
-    loaded, _ = run_together(
-        spark,
-        lambda: sessions.store(encode_categories(accepted_sessions(lines, fields), codes)),
-        lambda: quarantine.replace(rejected_lines(lines, fields)),
-    )
+    with parsed_captures(spark, capture_folder, fields, codes) as (accepted, rejected):
+        loaded, _ = run_together(spark, lambda: sessions.store(accepted), lambda: quarantine.replace(rejected))
     return loaded
 
 
+@contextmanager
+def parsed_captures(
+    spark: SparkSession, folder: str, fields: Sequence[Field], codes: DataFrame, names: Sequence[str] | None = None
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For the length of the block, the encoded sessions and the rejected lines of all captures or of those ``names``.
+
+    The files are read and judged once, into a staged table that keeps accepted and rejected text in
+    different columns. Numbering the lines reads neither, and each of the two results only its own.
+    """
+    with temporary_folder(spark, "captures") as staging:
+        scan = CaptureScan(spark, folder, staging, names)
+        judged = scan.lines.withColumn("ok", is_accepted(fields)).selectExpr(
+            "* EXCEPT (ok, line_text)", "IF(ok, line_text, NULL) AS accepted", "IF(ok, NULL, line_text) AS rejected"
+        )
+        lines = scan.numbered(collection_in(staging, "lines").store(judged))
+        accepted, rejected = (
+            lines.where(F.col(side).isNotNull()).withColumnRenamed(side, "line_text")
+            for side in ("accepted", "rejected")
+        )
+        yield encode_categories(typed_sessions(accepted, fields), codes), rejection_reasons(rejected, fields)
+
+
 def merge_category_codes(sessions: DataFrame, codes: Collection) -> DataFrame:
     """Add codes to the stored code table for the names in not yet encoded ``sessions`` that have none.
 

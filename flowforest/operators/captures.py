@@ -7,7 +7,8 @@ file and every non-empty field fits its type.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from flowforest.functions.numbers import DECIMAL_NUMERAL, WHOLE_NUMERAL, is_finite, quoted, spells
 from flowforest.sources.catalog import Field
@@ -36,7 +37,17 @@ _PLAIN_SPELLING = {
 
 
 def accepted_sessions(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """The accepted lines as ``session_id``, ``file_name``, ``line_no`` and one typed column per field.
+    """The :func:`typed_sessions` of the accepted lines."""
+    return typed_sessions(lines.where(is_accepted(fields)), fields)
+
+
+def rejected_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The :func:`rejection_reasons` of the other lines."""
+    return rejection_reasons(lines.where(~is_accepted(fields)), fields)
+
+
+def typed_sessions(accepted: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Accepted lines as ``session_id``, ``file_name``, ``line_no`` and one typed column per field.
 
     The id is a hash of the line's place, so it is the same whenever and however the line is loaded.
     Empty nominal fields stay empty; other empty fields become null.
@@ -56,19 +67,17 @@ def accepted_sessions(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
     # Converting in a generator keeps later filters from being pushed below it and converting again.
     return (
-        lines.where(_is_accepted(fields))
-        .selectExpr(*LINE_KEY, f"{_FIELD_TEXTS} AS texts")
+        accepted.selectExpr(*LINE_KEY, f"{_FIELD_TEXTS} AS texts")
         .selectExpr(*LINE_KEY, f"inline(array(struct({arrays})))")
         .selectExpr("xxhash64(file_name, line_no) AS session_id", *LINE_KEY, *columns)
     )
 
 
-def rejected_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """The other lines, with the ``reason``, their ``field_count`` and the first ``bad_field``."""
+def rejection_reasons(rejected: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Rejected lines with the ``reason``, their ``field_count`` and the first ``bad_field``."""
     names = ", ".join(_literal(field.column) for field in fields)
     return (
-        lines.where(f"NOT {_is_accepted(fields)}")
-        .selectExpr(*LINE_KEY, "line_text", f"{_FIELD_TEXTS} AS texts")
+        rejected.selectExpr(*LINE_KEY, "line_text", f"{_FIELD_TEXTS} AS texts")
         .selectExpr("*", f"{_reason('texts', fields)} AS reason")
         .selectExpr(
             *LINE_KEY,
@@ -80,12 +89,12 @@ def rejected_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
-def _is_accepted(fields: Sequence[Field]) -> str:
-    """One match settles an ordinary line; only the others are split and checked field by field."""
+def is_accepted(fields: Sequence[Field]) -> Column:
+    """Whether ``line_text`` is accepted. One match settles an ordinary line; others are checked field by field."""
     plain_line = ",".join(_PLAIN_SPELLING[field.type] for field in fields)
     # Asking for a comma leaves null and blank lines to the full check.
     is_plain = rf"contains(line_text, ',') IS TRUE AND line_text RLIKE r'\A{plain_line}\r?\z'"
-    return f"({is_plain} OR {_reason(_FIELD_TEXTS, fields)} IS NULL)"
+    return F.expr(f"{is_plain} OR {_reason(_FIELD_TEXTS, fields)} IS NULL")
 
 
 def _reason(texts: str, fields: Sequence[Field]) -> str:

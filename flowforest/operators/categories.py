@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowforest.functions.columns import tidy
 from flowforest.operators.ordering import running_totals
+from flowforest.runtime import broadcast_if_small
 from flowforest.schema import CODED_FIELDS
 
 CODE_COLUMNS = ("field_name", "category", "code")
@@ -14,11 +15,8 @@ CODE_SCHEMA = "field_name string, category string, code int"
 
 
 def encode_categories(sessions: DataFrame, codes: DataFrame, fields: Sequence[str] = CODED_FIELDS) -> DataFrame:
-    """Replace the names in ``fields`` by their code, as text. Names without a code stay as they are.
-
-    Spark broadcasts ``codes`` as long as its files are small, and shuffles it otherwise.
-    """
-    encoded = sessions
+    """Replace the names in ``fields`` by their code, as text. Names without a code stay as they are."""
+    encoded, codes = sessions, broadcast_if_small(codes.select(*CODE_COLUMNS))
     for field in fields:
         if field in sessions.columns:
             lookup = codes.where(F.col("field_name") == field).selectExpr("category AS _name", "string(code) AS _code")

@@ -1,46 +1,131 @@
-"""Capture files: the headerless CSV files that sensors deliver."""
+"""Capture files: the headerless CSV files that sensors deliver.
 
+Every file below a capture folder is a capture, whatever its name, except for the markers, checksums and
+unfinished parts that copying tools leave. Its ``file_name`` is its path below the folder. A large capture may
+also arrive as a folder ``file_name=<name>`` of parts, which count as one file in the order of their names.
+"""
+
+import itertools
+import re
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowforest.runtime import broadcast_if_small
+from flowforest.errors import InputError
+from flowforest.runtime import broadcast_if_small, checkpoint, shuffle_partitions, small_table, temporary_folder
 from flowforest.sources import files
 
+_NO_CAPTURE = re.compile(
+    r"_SUCCESS|_(started|committed)_.*|_(common_|spark_)?metadata|_temporary|\.spark-staging.*|\.DS_Store"
+    r"|.*\.(crc|md5|sha1|sha256|sha512|_COPYING_)|.*_\$folder\$"
+)
+# Spark's readers pass over every name that starts with _ or a dot. Copies of those get this in front of each name.
+_COPY_PREFIX = "copy-"
+
+
+def is_capture(name: str) -> bool:
+    """Whether the file at that path below a capture folder is a capture."""
+    return not any(map(_NO_CAPTURE.fullmatch, name.split("/")))
+
 
-def read_capture_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line below ``folder`` as ``file_name``, ``line_no`` (from 1) and ``line_text``.
+def capture_names(spark: SparkSession, folder: str) -> list[str]:
+    """The paths below ``folder`` of all its captures."""
+    if not files.exists(spark, folder):
+        raise InputError(f"there is nothing at {folder}")
+    root, names = files.child(files.qualified(spark, folder), ""), []
+    for level in itertools.count():
+        found = files.matching(spark, files.escape_glob(root) + "*/" * level + "*")
+        if not found:
+            break
+        names += [location.removeprefix(root) for location in found]
+    folders = {name.rpartition("/")[0] for name in names}
+    return [name for name in names if name not in folders and is_capture(name)]
 
-    ``file_name`` is the path below ``folder``. A large capture may also arrive as a folder
-    ``file_name=<name>`` of parts, which count as one file in the order of their names.
 
-    Lines are read as text, because a CSV parser would interpret quotes and skip blank lines. Big
-    files are read in parallel blocks: a first pass counts each block's lines, which tells the
-    second where its numbering starts.
+def read_capture_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every line of a capture folder, or of one file, as ``file_name``, ``line_no`` (from 1) and ``line_text``."""
+    with temporary_folder(spark, "captures") as staging:
+        scan = CaptureScan(spark, location, staging)
+        return scan.numbered(checkpoint(scan.lines))
+
+
+class CaptureScan:
+    """One pass over the captures at ``location``, or over those with the given ``names``.
+
+    ``lines`` has ``line_text`` and its place in its block. Lines are read as text, because a CSV parser
+    would interpret quotes and skip blank lines, and big files are read in parallel blocks. Their numbers
+    depend on the blocks before, so store ``lines`` and then have them :meth:`numbered`. ``staging`` is a
+    shared folder for copies of the files whose names Spark won't read.
     """
-    lines = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True).select(
+
+    def __init__(self, spark: SparkSession, location: str, staging: str, names: Sequence[str] | None = None):
+        self._folder = files.qualified(spark, location)
+        self._copies = files.qualified(spark, files.child(staging, "copies"))
+        if files.is_file(spark, location):
+            self._folder, *names = self._folder.rsplit("/", 1)
+        elif names is None:
+            names = capture_names(spark, location)
+        hidden = {name for name in names if re.search(r"(^|/)[_.]", name)}
+        self.lines = _text(spark, self._folder, [name for name in names if name not in hidden], copied=False)
+        if hidden:
+            self.lines = self.lines.union(_text(spark, self._copies, self._copy(spark, sorted(hidden)), copied=True))
+
+    def numbered(self, stored: DataFrame) -> DataFrame:
+        """Replace the places in a stored copy of ``lines`` by ``file_name`` and ``line_no``."""
+        spark, block_id = stored.sparkSession, F.xxhash64("path", "block").alias("block_id")
+        copy_name = F.regexp_replace(_path_below(spark, self._copies), f"(^|/){_COPY_PREFIX}", "$1")
+        parts_folder = F.regexp_extract("name", "^file_name=([^/]+)/", 1)
+        lines_so_far = F.sum("line_count").over(Window.partitionBy("file_name").orderBy("name", "block"))
+        shifts = (
+            stored.groupBy("copied", "path", "block")
+            .agg(F.count("*").alias("line_count"), F.max("read_order").alias("last_read"))
+            .withColumn("name", F.when(F.col("copied"), copy_name).otherwise(_path_below(spark, self._folder)))
+            .withColumn("file_name", F.when(parts_folder != "", _unescape(parts_folder)).otherwise(F.col("name")))
+            .select(block_id, "file_name", (lines_so_far - F.col("last_read")).alias("shift"))
+        )
+        content = stored.drop("copied", "path", "block", "read_order").columns
+        return (
+            stored.select(block_id, "read_order", *content)
+            .join(broadcast_if_small(shifts), "block_id")
+            .select("file_name", (F.col("read_order") + F.col("shift")).alias("line_no"), *content)
+        )
+
+    def _copy(self, spark: SparkSession, names: Sequence[str]) -> list[str]:
+        """Have tasks copy the files, and return the names of the copies."""
+        copies = [re.sub("(^|/)", rf"\1{_COPY_PREFIX}", name) for name in names]
+        folders = self._folder, self._copies
+
+        def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (source_system, source), (target_system, target) = map(files.for_python, folders)
+            for batch in batches:
+                for row in batch.to_pylist():
+                    destination = files.child(target, row["copy"])
+                    target_system.create_dir(destination.rpartition("/")[0])
+                    fs.copy_files(files.child(source, row["name"]), destination, source_system, target_system)
+                yield batch
+
+        pairs = small_table(spark, zip(names, copies, strict=True), "name string, copy string")
+        pairs.repartition(min(len(names), shuffle_partitions(spark))).mapInArrow(copy, pairs.schema).count()
+        return copies
+
+
+def _text(spark: SparkSession, folder: str, names: Sequence[str], copied: bool) -> DataFrame:
+    locations = [files.escape_glob(files.child(folder, name)) for name in names]
+    return spark.read.text(locations, lineSep="\n", recursiveFileLookup=True).select(
+        F.lit(copied).alias("copied"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
-    blocks = (
-        lines.groupBy("path", "block")
-        .agg(F.count("*").alias("line_count"), F.max("read_order").alias("last_read"))
-        .withColumn("file_name", _capture_name(spark, str(folder)))
-    )
-    lines_so_far = F.sum("line_count").over(Window.partitionBy("file_name").orderBy("path", "block"))
-    shifts = blocks.select("path", "block", "file_name", (lines_so_far - F.col("last_read")).alias("shift"))
-    return lines.join(broadcast_if_small(shifts), ["path", "block"]).select(
-        "file_name", (F.col("read_order") + F.col("shift")).alias("line_no"), "line_text"
-    )
 
 
-def _capture_name(spark: SparkSession, folder: str) -> Column:
-    folder_depth = files.depth(spark, folder) - files.is_file(spark, folder)
-    scheme_and_folder = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{folder_depth}}}/"
-    relative_path = _unescape(F.regexp_replace("path", scheme_and_folder, ""))
-    parts_folder = F.regexp_extract(relative_path, "^file_name=([^/]+)/", 1)
-    return F.when(parts_folder != "", _unescape(parts_folder)).otherwise(relative_path)
+def _path_below(spark: SparkSession, folder: str) -> Column:
+    scheme_and_folder = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{files.depth(spark, folder)}}}/"
+    return _unescape(F.regexp_replace("path", scheme_and_folder, ""))
 
 
 def _unescape(path: Column) -> Column:

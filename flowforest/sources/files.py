@@ -1,7 +1,8 @@
-"""Read-only questions about paths, on any file system that Spark can reach."""
+"""Paths and read-only questions about them, on any file system that Spark can reach."""
 
 import re
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from flowforest.errors import InputError
@@ -41,6 +42,20 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def for_python(qualified_location: str) -> tuple[fs.FileSystem, str]:
+    """The pyarrow file system and path of a :func:`qualified` location, for code that runs outside the JVM."""
+    if qualified_location.startswith("file:"):
+        return fs.LocalFileSystem(), qualified_location.removeprefix("file:")
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", qualified_location))
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The qualified locations that match a glob ``pattern``, fetched from the JVM in one piece."""
+    file_system, path = resolve(spark, pattern)
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
+    return spark._jvm.scala.Predef.genericWrapArray(found).mkString("\0").split("\0") if found else []
+
+
 def depth(spark: SparkSession, location: str) -> int:
     """The number of names in the absolute path of ``location``."""
     file_system, path = resolve(spark, location)

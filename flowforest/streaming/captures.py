@@ -1,10 +1,11 @@
-"""Streams of capture lines, with the columns ``file_name``, ``line_no`` and ``line_text``."""
+"""Streams of capture files, and of capture lines with the columns ``file_name``, ``line_no`` and ``line_text``."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowforest.jobs.loading import parsed_captures
 from flowforest.models.inference import ALERT_THRESHOLD, score
 from flowforest.models.saved_forest import SavedForest
 from flowforest.operators.captures import LINE_KEY, accepted_sessions, rejected_lines
@@ -13,10 +14,47 @@ from flowforest.operators.cleaning import scorable, unscorable
 from flowforest.runtime import checkpoint, run_together
 from flowforest.schema import ATTACK, FEATURES
 from flowforest.sources.batch_tables import AppendTable
+from flowforest.sources.capture_watch import arriving_captures
 from flowforest.sources.catalog import Field
 from flowforest.streaming.job import StreamingJob, first_arrivals
 
 
+class CaptureFolderLoad(StreamingJob):
+    """Loads each file that appears in ``watched_folder`` exactly once, into ``sessions`` and ``quarantine``.
+
+    Start it on its :meth:`arrivals`. As in Spark's own file source, the names of a batch's files pass
+    through the application, and tasks read their content in blocks.
+    """
+
+    def __init__(self, folder: str, watched_folder: str, fields: Sequence[Field], codes: DataFrame):
+        super().__init__(folder)
+        self._watched = str(watched_folder)
+        self._fields = fields
+        self._codes = codes
+        self.sessions = AppendTable(self.location("sessions"))
+        self.quarantine = AppendTable(self.location("quarantine"))
+
+    def arrivals(self, spark: SparkSession) -> DataFrame:
+        """The stream of the watched folder's file names."""
+        return arriving_captures(spark, self._watched)
+
+    def transform(self, names: DataFrame) -> DataFrame:
+        return names
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        spark, names = rows.sparkSession, [row.name for row in rows.collect()]
+        with parsed_captures(spark, self._watched, self._fields, self._codes, names) as (accepted, rejected):
+            run_together(
+                spark, lambda: self.sessions.append(accepted, batch), lambda: self.quarantine.append(rejected, batch)
+            )
+
+    def outcomes(self, spark: SparkSession) -> DataFrame:
+        """Every line so far with its ``outcome``, which is ``accepted`` or the reason why not, and its fields."""
+        accepted = self.sessions.read(spark).withColumn("outcome", F.lit("accepted"))
+        rejected = self.quarantine.read(spark).select(*LINE_KEY, F.col("reason").alias("outcome"))
+        return accepted.unionByName(rejected, allowMissingColumns=True)
+
+
 class _CaptureJob(StreamingJob):
     """A job that sees each line once, however much later it is delivered again."""
 

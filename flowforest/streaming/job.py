@@ -64,6 +64,13 @@ class StreamingJob(ABC):
         return files.child(self.folder, name)
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running job has processed all that had arrived by now."""
+    # The first wait can be ended by a look at the source that began just before the latest arrival.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first row of each ``key``, however much later the others come.
 

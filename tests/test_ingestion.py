@@ -8,7 +8,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from flowforest.errors import InputError
-from flowforest.jobs.loading import ReviewedSessions, load_captures, merge_category_codes
+from flowforest.jobs.loading import ReviewedSessions, load_captures, merge_category_codes, parsed_captures
 from flowforest.operators import documents
 from flowforest.runtime import small_table
 from flowforest.sources.capture_files import read_capture_lines
@@ -50,6 +50,25 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path,
     assert_rows(read_capture_lines(spark, folder / "packed.csv.gz"), expected[-2:])
 
 
+def test_files_with_hidden_names_are_captures_but_markers_and_checksums_are_not(spark, tmp_path):
+    captures = ["a.csv", "_b.csv", ".c.csv", "_day/copy-d [1].csv", "day/.e f.csv", "x{1,2}.csv"]
+    for name in [*captures, "_SUCCESS", "day/_SUCCESS", "a.csv.md5", ".gone.csv.crc", "_temporary/0/part-0"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f"{name}\n")
+    (tmp_path / "empty").mkdir()
+    assert_rows(read_capture_lines(spark, tmp_path), [(name, 1, name) for name in captures])
+    assert_rows(read_capture_lines(spark, tmp_path / "_b.csv"), [("_b.csv", 1, "_b.csv")])
+    assert read_capture_lines(spark, tmp_path / "empty").isEmpty()
+
+
+def test_capture_files_are_not_needed_after_their_one_scan(spark, tmp_path, codes):
+    (tmp_path / "one.csv").write_text("udp,1,2,3\nbroken\n")
+    with parsed_captures(spark, tmp_path, FIELDS, codes) as (accepted, rejected):
+        (tmp_path / "one.csv").unlink()
+        assert_rows(accepted.select("line_no", "sbytes"), [(1, 1)])
+        assert_rows(rejected.select("line_no", "line_text"), [(2, "broken")])
+
+
 def test_loading_types_and_encodes_lines_and_replaces_an_interrupted_load(spark, tmp_path, codes):
     (tmp_path / "in").mkdir()
     lines = [f"{BYTE_ORDER_MARK}TCP, 5 ,1e1,0\r", 'qu"ic,,,', "proto,bytes,dur,time", "", "udp,1", *["udp,1,2,3"] * 2]

@@ -1,5 +1,6 @@
 """Streaming jobs reach the batch result when rows arrive shuffled, in several batches, and across a crash."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -14,10 +15,11 @@ from flowforest.models.saved_forest import load_forest
 from flowforest.plans import ingestion_sql, preparation_sql, streams_sql
 from flowforest.runtime import small_table
 from flowforest.schema import FEATURES
+from flowforest.sources.catalog import Field
 from flowforest.sources.tables import read_table, stream_parquet
 from flowforest.streaming.alerts import AlertIncidents, AlertReviews
-from flowforest.streaming.captures import AttackDetection, CaptureLoad
-from flowforest.streaming.job import StreamingJob
+from flowforest.streaming.captures import AttackDetection, CaptureFolderLoad, CaptureLoad
+from flowforest.streaming.job import StreamingJob, catch_up
 from flowforest.streaming.monitoring import HourlyConfusion, LatestVerdicts
 from flowforest.streaming.retraining import AdaptiveDetector, RetrainingPolicy
 from flowforest.streaming.sessions import DistinctSessions
@@ -68,6 +70,38 @@ def test_capture_load(spark, awkward_dir, replay, fields, codes):
     assert job.sessions.read(spark).count() == job.tally(spark).agg(F.sum("accepted_lines")).first()[0]
 
 
+def test_each_file_of_a_watched_folder_is_loaded_once_whatever_its_name_or_age(spark, codes, tmp_path):
+    def arrive(name: str) -> None:
+        # The lines are made up for the test.
+        (tmp_path / "next").write_bytes(b"udp,1\n\nudp,x\r\nudp,1\n")
+        os.utime(tmp_path / "next", (0, 0))
+        (tmp_path / "next").rename(tmp_path / "in" / name)
+
+    def new_job() -> CaptureFolderLoad:
+        fields = [Field("proto", "nominal"), Field("sbytes", "integer")]
+        return CaptureFolderLoad(tmp_path / "job", tmp_path / "in", fields, codes)
+
+    (tmp_path / "in").mkdir()
+    job = new_job()
+    job.run(job.arrivals(spark))
+    assert job.outcomes(spark).isEmpty()
+    arrive("a.csv")
+    run_until_crash(job, job.arrivals(spark))
+    arrive("_b.csv")
+    job = new_job()
+    query = job.start(job.arrivals(spark), every="100 milliseconds")
+    try:
+        for name in ("_SUCCESS", ".c.csv"):
+            arrive(name)
+            catch_up(query)
+    finally:
+        query.stop()
+
+    lines = [(1, "accepted", 1), (2, "blank", None), (3, "bad_value", None), (4, "accepted", 1)]
+    expected = [(name, *line) for name in ("a.csv", "_b.csv", ".c.csv") for line in lines]
+    assert_rows(job.outcomes(spark).select("file_name", "line_no", "outcome", "sbytes"), expected)
+
+
 def test_attack_detection(spark, awkward_dir, replay, fields, codes):
     forest = load_forest(read_table(spark, awkward_dir, "forest_nodes"))
     job = replay(lambda folder: AttackDetection(folder, fields, codes, forest), "capture_lines")
