@@ -6,7 +6,6 @@ commits the index, and only what the index lists belongs to the archive.
 """
 
 import hashlib
-import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -15,7 +14,6 @@ from operator import itemgetter
 from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +90,7 @@ def read_bundles(spark: SparkSession, folder: str, wanted: DataFrame | None = No
         index = index.join(broadcast_if_small(wanted.select("record_id").distinct()), "record_id", "left_semi")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = _open_folder(source)
+        file_system, path = files.for_python(source)
         entries = (entry for batch in batches for entry in batch.to_pylist())
         for name, in_bundle in groupby(entries, itemgetter("bundle")):
             with file_system.open_input_file(f"{path}/{name}") as file:
@@ -130,7 +128,7 @@ def _filled(items: Iterable[Item], size: Callable[[Item], int], limit: int) -> I
 def _store(frames: list[bytes], folder: str, suffix: str) -> str:
     content = b"".join([*frames, seek_table(frames)])
     name = f"{TaskContext.get().partitionId():06d}-{hashlib.sha256(content).hexdigest()[:32]}{suffix}"
-    file_system, path = _open_folder(folder)
+    file_system, path = files.for_python(folder)
     file_system.create_dir(path)
     unfinished = f"{path}/.{uuid.uuid4().hex}.tmp"
     with file_system.open_output_stream(unfinished, compression=None) as file:
@@ -145,10 +143,3 @@ def _index_rows(bundle: str, number: int, frame: _Frame) -> pa.RecordBatch:
         rows.append((record_id, bundle, number, offset, length))
         offset += length
     return pa.record_batch(list(zip(*rows, strict=True)), schema=_INDEX)
-
-
-def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a location as Hadoop writes it."""
-    if location.startswith("file:"):
-        return fs.LocalFileSystem(), location.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
