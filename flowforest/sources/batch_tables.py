@@ -2,18 +2,25 @@
 
 Each batch has a folder of its own, which readers see only once it is complete. Writing a batch
 again replaces that folder, so a job that repeats a batch after a stop loses and doubles nothing.
-A batch costs what it changes, not what the table holds.
+A batch costs what it changes, not what the table holds: it finds its way by looking just behind its
+own number, and only a reader of the whole table lists all folders.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowforest.errors import IncompleteTableError
+from flowforest.runtime import small_table
 from flowforest.sources import files
 
 BATCH = "batch"
+COMPACT_EVERY = 16
+
+_MANIFEST_SCHEMA = "day bigint, written_by bigint"
 _SNAPSHOT = "snapshot"
 _REMOVED = "_removed"
 
@@ -25,17 +32,19 @@ class _NumberedFolders:
         self._location = str(location)
         self._prefix = f"{kind}="
 
-    def numbers(self, spark: SparkSession, before: int | None) -> list[int]:
+    def numbers(self, spark: SparkSession) -> list[int]:
         names = [name for name in files.names_in(spark, self._location) if name.startswith(self._prefix)]
-        found = sorted(int(name.removeprefix(self._prefix)) for name in names)
-        numbers = [number for number in found if before is None or number < before]
-        while numbers and not files.exists(spark, files.child(self.path(numbers[-1]), "_SUCCESS")):
+        numbers = sorted(int(name.removeprefix(self._prefix)) for name in names)
+        while numbers and not self.has(spark, numbers[-1]):
             numbers.pop()
         return numbers
 
-    def write(self, rows: DataFrame, number: int) -> None:
+    def has(self, spark: SparkSession, number: int) -> bool:
+        return files.exists(spark, files.child(self.path(number), "_SUCCESS"))
+
+    def write(self, rows: DataFrame, number: int, *partition_by: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self.path(number))
+        writer.option("partitionOverwriteMode", "static").parquet(self.path(number), "overwrite", list(partition_by))
 
     def read(self, spark: SparkSession, numbers: Sequence[int]) -> DataFrame:
         if not numbers:
@@ -52,18 +61,22 @@ class AppendTable:
     def __init__(self, location: str):
         self._batches = _NumberedFolders(location, BATCH)
 
-    def batches(self, spark: SparkSession, before: int | None = None) -> list[int]:
-        """The numbers of the complete batches, rising; only those ``before`` a number if given."""
-        return self._batches.numbers(spark, before)
+    def batches(self, spark: SparkSession) -> list[int]:
+        """The numbers of the complete batches, rising."""
+        return self._batches.numbers(spark)
+
+    def has_batch(self, spark: SparkSession, batch: int) -> bool:
+        """Whether that batch is complete."""
+        return self._batches.has(spark, batch)
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as batch number ``batch`` and return them as read back."""
         self._batches.write(rows, batch)
         return rows.sparkSession.read.schema(rows.schema).parquet(self._batches.path(batch))
 
-    def read_batch(self, spark: SparkSession, batch: int) -> DataFrame:
-        """The rows that one batch added."""
-        return self._batches.read(spark, [batch]).drop(BATCH)
+    def read_batches(self, spark: SparkSession, *batches: int) -> DataFrame:
+        """The rows that the given batches added."""
+        return self._batches.read(spark, batches).drop(BATCH)
 
     def read_numbered(self, spark: SparkSession) -> DataFrame:
         """All rows, with the number of the batch that added them in the column ``batch``."""
@@ -74,29 +87,71 @@ class AppendTable:
         return self.read_numbered(spark).drop(BATCH)
 
 
+class DailyLog:
+    """A log that is read by the whole number in its rows' column ``day``, at a cost that doesn't grow with its age.
+
+    A batch adds one part to each day for which it has rows. When that would be the day's ``compact_every``-th,
+    it takes in the earlier ones. The batch's manifest, written last, lists the parts that count from then on.
+    Batches are numbered from 0 without gaps.
+    """
+
+    def __init__(self, location: str, compact_every: int = COMPACT_EVERY):
+        self._batches = _NumberedFolders(location, BATCH)
+        self._manifests = _NumberedFolders(location, "manifest")
+        self._compact_every = compact_every
+
+    def append(self, rows: DataFrame, batch: int) -> set[int]:
+        """Add ``rows``, which are computed twice, and return their days."""
+        spark = rows.sparkSession
+        days = {day for (day,) in rows.select("day").distinct().collect()}
+        parts = self._parts(spark, batch - 1) if batch else set()
+        counts = Counter(day for day, _ in parts)
+        merged = {(day, number) for day, number in parts if day in days and counts[day] + 1 >= self._compact_every}
+        content = rows.union(self._read(spark, merged, rows.schema)) if merged else rows
+        self._batches.write(content.withColumn("of_day", F.col("day")).hint("rebalance", "day"), batch, "of_day")
+        manifest = sorted(parts - merged | {(day, batch) for day in days})
+        self._manifests.write(small_table(spark, manifest, _MANIFEST_SCHEMA).coalesce(1), batch)
+        return days
+
+    def read(self, spark: SparkSession, days: Collection[int], batch: int, schema: StructType) -> DataFrame:
+        """The rows of ``days`` as they were after ``batch``."""
+        return self._read(spark, [part for part in self._parts(spark, batch) if part[0] in days], schema)
+
+    def _parts(self, spark: SparkSession, batch: int) -> set[tuple[int, int]]:
+        """There are fewer than ``compact_every`` for each day of the calendar that the log covers."""
+        return set(map(tuple, spark.read.schema(_MANIFEST_SCHEMA).parquet(self._manifests.path(batch)).collect()))
+
+    def _read(self, spark: SparkSession, parts: Collection[tuple[int, int]], schema: StructType) -> DataFrame:
+        folders = [files.child(self._batches.path(number), f"of_day={day}") for day, number in parts]
+        return spark.read.schema(schema).parquet(*folders)
+
+
 class KeyedTable:
     """A table with one row per non-null ``key``, which batches insert, update and remove.
 
     Readers combine the latest snapshot with the batches after it. The first batch is a snapshot,
     and a new one is written every ``snapshot_every`` batches, which bounds the cost of reading.
+    Snapshots are sorted by ``cluster_by``, if given, so that a filter on it skips most of them.
     """
 
-    def __init__(self, location: str, key: Sequence[str], snapshot_every: int = 50):
+    def __init__(self, location: str, key: Sequence[str], snapshot_every: int = 50, cluster_by: str | None = None):
         self._batches = _NumberedFolders(location, BATCH)
         self._snapshots = _NumberedFolders(location, _SNAPSHOT)
         self._key = list(key)
         self._snapshot_every = snapshot_every
+        self._cluster_by = cluster_by
 
     def last_batch(self, spark: SparkSession, before: int | None = None) -> int | None:
         """The number of the latest complete batch, or None if the table doesn't exist yet."""
-        return max(self._snapshots.numbers(spark, before) + self._batches.numbers(spark, before), default=None)
+        snapshot, pending = self._parts(spark, before)
+        return max(snapshot + pending, default=None)
 
     def upsert(self, rows: DataFrame, batch: int, remove: DataFrame | None = None) -> None:
         """Insert or update ``rows``, one per key, and take out the other keys given in ``remove``."""
         spark = rows.sparkSession
         snapshot, pending = self._parts(spark, before=batch)
         if not snapshot:
-            self._snapshots.write(rows, batch)
+            self._write_snapshot(rows, batch)
             return
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if remove is not None:
@@ -104,16 +159,23 @@ class KeyedTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._batches.write(changes, batch)
         if len(pending) + 1 >= self._snapshot_every:
-            self._snapshots.write(self._combine(spark, snapshot, [*pending, batch]), batch)
+            self._write_snapshot(self._combine(spark, snapshot, [*pending, batch]), batch)
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a batch."""
         return self._combine(spark, *self._parts(spark, before))
 
+    def _write_snapshot(self, rows: DataFrame, batch: int) -> None:
+        self._snapshots.write(rows.sortWithinPartitions(self._cluster_by) if self._cluster_by else rows, batch)
+
     def _parts(self, spark: SparkSession, before: int | None) -> tuple[list[int], list[int]]:
         """The number of the latest snapshot, if any, and those of the batches after it."""
-        snapshot = self._snapshots.numbers(spark, before)[-1:]
-        return snapshot, [number for number in self._batches.numbers(spark, before) if [number] > snapshot]
+        if before is None:
+            before = 1 + max(self._snapshots.numbers(spark) + self._batches.numbers(spark), default=-1)
+        snapshot = next((number for number in reversed(range(before)) if self._snapshots.has(spark, number)), None)
+        if snapshot is None:
+            return [], []
+        return [snapshot], [number for number in range(snapshot + 1, before) if self._batches.has(spark, number)]
 
     def _combine(self, spark: SparkSession, snapshot: list[int], batches: list[int]) -> DataFrame:
         base = self._snapshots.read(spark, snapshot).drop(_SNAPSHOT)

@@ -1,24 +1,25 @@
 """What becomes of alerts: the incidents they form and the reviews they get.
 
 A row of any age can change these results, which rules out session windows and outer stream joins:
-both need a watermark. The jobs log what arrives instead, and work out anew only the part of the
-result that a batch can touch. They go by the batch's keys, and by its span of time as literal
-bounds, with which Parquet scans skip the rest of the log.
+both need a watermark. The jobs log what arrives by day instead, and work out anew only the part of the
+result that a batch can touch: that of its own keys, on and next to its own days.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowforest.functions.columns import period, seconds_later
+from flowforest.functions.columns import DAY, period, seconds_later
 from flowforest.operators.incidents import LONGEST_PAUSE, SOURCE, alert_slots, incidents
 from flowforest.operators.lookup import look_up
 from flowforest.operators.reviews import REVIEW_DEADLINE, alert_outcomes, decided
-from flowforest.runtime import checkpoint
+from flowforest.runtime import broadcast_if_small, checkpoint
 from flowforest.schema import ATTACK
-from flowforest.sources.batch_tables import AppendTable, KeyedTable
+from flowforest.sources.batch_tables import COMPACT_EVERY, DailyLog, KeyedTable
+from flowforest.sources.host_table import HostTable
 from flowforest.streaming.job import StreamingJob
 
 _INCIDENT_KEY = [*SOURCE, "first_alert"]
+_SOURCE_DAY = [*SOURCE, "day"]
 _ALERT_COLUMNS = ("output_id", "run_id", "session_id", "scored_at")
 _REVIEW_COLUMNS = ("review_id", "session_id", "reviewed_at", "label")
 
@@ -29,50 +30,61 @@ class AlertIncidents(StreamingJob):
     It reads a stream of model outputs, and finds their hosts in the fixed table ``sessions``.
     """
 
-    def __init__(self, folder: str, sessions: DataFrame):
+    def __init__(self, folder: str, sessions: DataFrame, compact_every: int = COMPACT_EVERY):
         super().__init__(folder)
-        self._sessions = sessions
-        self._slots = AppendTable(self.location("alert_slots"))
-        self.incidents = KeyedTable(self.location("incidents"), _INCIDENT_KEY)
+        self._hosts = HostTable(self.location("hosts"), sessions)
+        self._slots = DailyLog(self.location("alert_slots"), compact_every)
+        self.incidents = KeyedTable(self.location("incidents"), _INCIDENT_KEY, compact_every, cluster_by="last_alert")
 
     def transform(self, outputs: DataFrame) -> DataFrame:
         return outputs.select("run_id", "session_id", "scored_at", "prediction").where(F.col("prediction") == ATTACK)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        spark = rows.sparkSession
-        arrived = self._slots.append(alert_slots(rows, self._sessions), batch)
+        spark, alerts = rows.sparkSession, checkpoint(rows)
+        slots = alert_slots(alerts, self._hosts.around(alerts))
+        arrived = checkpoint(slots.withColumn("day", period("first_alert", DAY)))
+        days = self._slots.append(arrived, batch)
         if self.incidents.last_batch(spark, before=batch) is None:
             self.incidents.upsert(incidents(arrived), batch)
-            return
-        touched = checkpoint(_within_reach(self.incidents.read(spark, before=batch), _spans(arrived)))
-        spans = checkpoint(_spans(arrived.unionByName(touched, allowMissingColumns=True)))
-        rebuilt = checkpoint(incidents(checkpoint(_inside(self._slots.read(spark), spans))))
-        self.incidents.upsert(rebuilt, batch, remove=touched.join(rebuilt, _INCIDENT_KEY, "left_anti"))
+        elif days:
+            recent = self.incidents.read(spark, before=batch).where(_near(min(days), max(days)))
+            touched = checkpoint(_within_reach(recent, _spans(arrived)))
+            spans = checkpoint(_spans(arrived.unionByName(_by_day(touched, 0), allowMissingColumns=True)))
+            days = {day for (day,) in spans.select("day").distinct().collect()}
+            logged = self._slots.read(spark, days, batch, arrived.schema)
+            rebuilt = checkpoint(incidents(checkpoint(_inside(logged, spans))))
+            self.incidents.upsert(rebuilt, batch, remove=touched.join(rebuilt, _INCIDENT_KEY, "left_anti"))
 
 
-def _spans(alerts: DataFrame) -> DataFrame:
-    """Per source, the time from its first to its last alert."""
-    return alerts.groupBy(*SOURCE).agg(F.min("first_alert").alias("span_start"), F.max("last_alert").alias("span_end"))
+def _near(first_day: int, last_day: int) -> Column:
+    """Whether an incident comes within a pause of those days, as literal bounds that reach the Parquet scan."""
+    start, end = first_day * DAY - LONGEST_PAUSE, (last_day + 1) * DAY + LONGEST_PAUSE
+    return F.expr(f"last_alert >= timestamp_seconds({start}) AND first_alert <= timestamp_seconds({end})")
+
 
+def _by_day(stored: DataFrame, margin: int) -> DataFrame:
+    """Each incident once for every ``day`` that it comes within ``margin`` seconds of."""
+    start, end = seconds_later(F.col("first_alert"), -margin), seconds_later(F.col("last_alert"), margin)
+    return stored.withColumn("day", F.explode(F.sequence(period(start, DAY), period(end, DAY))))
 
-def _overlaps_any(spans: DataFrame, margin: int) -> Column:
-    """Whether a row's alerts come within ``margin`` seconds of the time that all ``spans`` together cover."""
-    widened = seconds_later(F.min("span_start"), -margin), seconds_later(F.max("span_end"), margin)
-    start, end = (F.timestamp_micros(F.lit(bound)) for bound in spans.agg(*map(F.unix_micros, widened)).first())
-    return (F.col("last_alert") >= start) & (F.col("first_alert") <= end)
+
+def _spans(alerts: DataFrame) -> DataFrame:
+    """Per source and day, the time from its first to its last alert."""
+    bounds = F.min("first_alert").alias("span_start"), F.max("last_alert").alias("span_end")
+    return alerts.groupBy(*_SOURCE_DAY).agg(*bounds)
 
 
 def _within_reach(stored: DataFrame, spans: DataFrame) -> DataFrame:
-    """The stored incidents that an alert inside their source's span could join."""
+    """The stored incidents that an alert inside one of their source's spans could join."""
     starts_in_time = F.col("first_alert") <= seconds_later(F.col("span_end"), LONGEST_PAUSE)
     ends_in_time = F.col("span_start") <= seconds_later(F.col("last_alert"), LONGEST_PAUSE)
-    nearby = stored.where(_overlaps_any(spans, LONGEST_PAUSE))
-    return nearby.join(spans, list(SOURCE)).where(starts_in_time & ends_in_time).select(*_INCIDENT_KEY, "last_alert")
+    reached = _by_day(stored, LONGEST_PAUSE).join(spans, _SOURCE_DAY).where(starts_in_time & ends_in_time)
+    return reached.select(*_INCIDENT_KEY, "last_alert").distinct()
 
 
 def _inside(slots: DataFrame, spans: DataFrame) -> DataFrame:
-    """The logged slots that lie inside their source's span."""
-    nearby = look_up(slots.where(_overlaps_any(spans, 0)), spans, SOURCE, spread_by="first_alert")
+    """The logged slots that lie inside their source's span of that day."""
+    nearby = look_up(slots, spans, _SOURCE_DAY, spread_by="first_alert")
     return nearby.where("first_alert BETWEEN span_start AND span_end").select(*slots.columns)
 
 
@@ -82,9 +94,9 @@ class AlertReviews(StreamingJob):
     It reads a stream of model outputs and one of reviews; a review may come before its alert.
     """
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, compact_every: int = COMPACT_EVERY):
         super().__init__(folder)
-        self._events = AppendTable(self.location("events"))
+        self._events = DailyLog(self.location("events"), compact_every)
         self.outcomes = KeyedTable(self.location("outcomes"), ["output_id"])
 
     def transform(self, outputs: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -93,32 +105,23 @@ class AlertReviews(StreamingJob):
         return events.withColumn("day", period(F.coalesce("scored_at", "reviewed_at"), REVIEW_DEADLINE))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        arrived = self._events.append(rows, batch)
-        if not self._events.batches(rows.sparkSession, before=batch):
-            alerts, reviews = _alerts(arrived), _reviews(arrived)
-        elif arrived.isEmpty():
-            return
-        else:
-            alerts, reviews = self._touched_by(arrived)
+        arrived = checkpoint(rows)
+        days = self._events.append(arrived, batch)
+        alerts, reviews = self._touched_by(arrived, days, batch) if batch else (_alerts(arrived), _reviews(arrived))
         self.outcomes.upsert(alert_outcomes(alerts, reviews).drop("scored_at"), batch)
 
-    def _touched_by(self, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _touched_by(self, arrived: DataFrame, days: set[int], batch: int) -> tuple[DataFrame, DataFrame]:
         """The logged alerts whose outcome a batch can decide, and all reviews that could answer those.
 
         A review answers alerts of its own day and the day before, and an alert's reviews come at
         most a day after it.
         """
-        first_day, last_day = arrived.agg(F.min("day"), F.max("day")).first()
-        sessions = arrived.select("session_id").distinct().withColumn("touched", F.lit(True))
-        related = checkpoint(
-            self._events.read(arrived.sparkSession)
-            .where(F.col("day").between(first_day - 1, last_day + 1))
-            .withColumn("event_id", F.coalesce("output_id", "review_id"))
-            .transform(look_up, sessions, ["session_id"], spread_by="event_id")
-            .where("touched")
-        )
+        alert_days = days | {day - 1 for day in days}
+        logged = self._events.read(arrived.sparkSession, alert_days | {day + 1 for day in days}, batch, arrived.schema)
+        sessions = broadcast_if_small(arrived.select("session_id").distinct())
+        related = checkpoint(logged.join(sessions, "session_id", "left_semi"))
         without_session = _alerts(arrived).where("session_id IS NULL")
-        return _alerts(related.where(F.col("day") <= last_day)).union(without_session), _reviews(related)
+        return _alerts(related.where(F.col("day").isin(alert_days))).union(without_session), _reviews(related)
 
 
 def _alerts(events: DataFrame) -> DataFrame:
