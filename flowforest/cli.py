@@ -37,6 +37,7 @@ from flowforest.jobs.training import (
 )
 from flowforest.models.detector import ForestSettings
 from flowforest.models.node_tables import node_table
+from flowforest.models.saved_forest import load_forest
 from flowforest.operators.captures import accepted_sessions
 from flowforest.operators.categories import CODE_SCHEMA
 from flowforest.plans import (
@@ -54,7 +55,9 @@ from flowforest.session import build_session
 from flowforest.sources.capture_files import read_capture_lines
 from flowforest.sources.catalog import Field, catalog_fields, read_features_file
 from flowforest.sources.collections import Collection, collection_in
+from flowforest.sources.tables import stream_parquet
 from flowforest.streaming.captures import CaptureFolderLoad
+from flowforest.streaming.retraining import AdaptiveDetector
 
 _SHOWN_ROWS = 40
 
@@ -186,6 +189,13 @@ def _classify_captures(spark: SparkSession, args: Namespace) -> None:
     _show({"verdicts": verdicts.groupBy("prediction", "unseen_category").count()})
 
 
+def _detect(spark: SparkSession, args: Namespace) -> None:
+    """Score the sessions that arrive in a Parquet folder, and retrain when arriving reviews show more errors."""
+    job = AdaptiveDetector(args.output, load_forest(args.forest.read(spark)))
+    job.run(*(stream_parquet(spark, feed.location) for feed in (args.sessions, args.reviews)), every=args.every)
+    _show({"history": job.history.read(spark).drop("standing").orderBy("batch_no", ascending=False)})
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Replace a collection with the predictions of the newest run."""
     published = publish_latest_run(args.predictions.read(spark), args.runs.read(spark), args.target)
@@ -309,6 +319,7 @@ _COMMANDS = {
     "train-model": (_train_model, "sessions model", _MODEL_FLAGS),
     "apply-model": (_apply_model, "sessions model target", ""),
     "classify-captures": (_classify_captures, "captures features codes model target", ""),
+    "detect": (_detect, "sessions reviews forest output", "every"),
     "publish": (_publish, "predictions runs target", ""),
     "export-csv": (_export_csv, "predictions output", "single-file"),
     "query": (_query, "data", "target"),

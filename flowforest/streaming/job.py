@@ -85,6 +85,17 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(list(key))
 
 
+def last_in_each_batch(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Of the rows of a ``key`` in one Arrow batch, only the last by ``order``, which thins out a hot key."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.sort_by([(name, "descending") for name in order])
+            yield ordered.filter(~ordered[key].to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the ``settings`` that the user hasn't chosen, just long enough for a starting query to copy them."""

@@ -1,128 +1,141 @@
 """A detector that notices when it gets worse and replaces its own forest."""
 
-from dataclasses import dataclass
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import asdict, fields
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowforest.errors import MissingClassError
-from flowforest.functions.columns import is_class
-from flowforest.models.detector import ForestSettings, fit_forest
+from flowforest.models.detector import fit_forest
 from flowforest.models.examples import frozen
 from flowforest.models.inference import score
 from flowforest.models.node_tables import node_table
 from flowforest.models.saved_forest import SavedForest, load_forest
-from flowforest.operators.cleaning import cast_numeric, scorable
-from flowforest.operators.reviews import decided, winning_reviews
-from flowforest.operators.sampling import balance
-from flowforest.runtime import broadcast_if_small, checkpoint, small_table
+from flowforest.operators.cleaning import scorable
+from flowforest.operators.reviews import decided
+from flowforest.operators.sampling import balance, class_sizes
+from flowforest.runtime import checkpoint, run_together, small_table
 from flowforest.schema import ATTACK, FEATURES
-from flowforest.sources.batch_tables import BATCH, AppendTable
-from flowforest.streaming.job import StreamingJob
+from flowforest.sources.batch_tables import AppendTable
+from flowforest.streaming.job import StreamingJob, first_arrivals, last_in_each_batch
+from flowforest.streaming.succession import RetrainingPolicy, Standing
 
-_REVIEW_COLUMNS = ("review_id", "session_id", "reviewed_at", "label", "attack_cat")
-_HISTORY_SCHEMA = """
+_REVIEW = ("reviewed_at", "review_id", "label")
+_HISTORY_SCHEMA = f"""
     batch_no bigint, model_version int, scored_rows bigint, alert_rows bigint, reviewed_rows bigint,
-    error_rows bigint, error_rate double, best_error_rate double, retrained boolean
+    error_rows bigint, error_rate double, candidate_error_rows bigint, event string,
+    standing struct<{", ".join(f"{field.name}: bigint" for field in fields(Standing))}>
 """
 
 
-@dataclass(frozen=True)
-class RetrainingPolicy:
-    """When a forest counts as worse, and how its successor is trained.
-
-    A forest's error rate is measured on those of its own verdicts that were reviewed in the last
-    ``window_batches`` batches, once there are ``min_reviews`` of them. It is replaced when that
-    rate exceeds its best so far by ``tolerance``, or exceeds ``max_error_rate``. The successor
-    learns from the sessions of the last ``training_batches`` batches, or of all if that is None.
-    """
-
-    min_reviews: int = 50
-    window_batches: int = 10
-    tolerance: float = 0.05
-    max_error_rate: float = 0.25
-    training_batches: int | None = None
-    forest: ForestSettings = ForestSettings()
-
-    def is_worse(self, error_rate: float, best_error_rate: float) -> bool:
-        """Whether a forest with these error rates should be replaced."""
-        return error_rate > min(best_error_rate + self.tolerance, self.max_error_rate)
-
-
 class AdaptiveDetector(StreamingJob):
-    """Scores a stream of sessions, checks its verdicts against a stream of reviews, and retrains itself.
+    """Scores a stream of sessions, checks its forest against a stream of reviews, and retrains itself.
+
+    Spark's stream join pairs each review with its session, whichever comes first and however late, so a batch
+    reads no history. A candidate trains beside the stream, which goes on scoring, and is then tried on newly
+    reviewed sessions that it didn't learn from; ``policy`` decides on both steps.
 
-    ``verdicts`` holds every scored session with the ``model_version`` that judged it, ``forests``
-    the node table of each version from 1, and ``history`` one row per batch. That row is written
-    last and names the forest of the next batch, so a swap happens entirely or not at all.
+    ``verdicts`` holds every scored session with the ``model_version`` that judged it, ``forests`` each candidate
+    under the batch that called for it, and ``history`` one row per batch. That row is written last and names
+    the forest of the next batch, so a swap happens entirely or not at all.
     """
 
     def __init__(self, folder: str, first_forest: SavedForest, policy: RetrainingPolicy = RetrainingPolicy()):
         super().__init__(folder)
         self._policy = policy
-        self._loaded = {0: first_forest}
-        self._reviews = AppendTable(self.location("reviews"))
+        self._loaded: dict[int | None, SavedForest] = {None: first_forest}
+        self._trainer = ThreadPoolExecutor(1)
+        self._training: Future | None = None
+        self._examples = AppendTable(self.location("examples"))
         self.verdicts = AppendTable(self.location("verdicts"))
         self.forests = AppendTable(self.location("forests"))
         self.history = AppendTable(self.location("history"))
 
     def transform(self, sessions: DataFrame, reviews: DataFrame) -> DataFrame:
-        ready = cast_numeric(scorable(sessions), ["label"]).select("session_id", "label", *FEATURES)
-        return ready.unionByName(decided(reviews).select(*_REVIEW_COLUMNS), allowMissingColumns=True)
+        ready = scorable(sessions).select("session_id", *FEATURES)
+        latest = last_in_each_batch(decided(reviews).select("session_id", *_REVIEW), "session_id", _REVIEW)
+        reviewed = ready.join(first_arrivals(latest, ["review_id"]), "session_id")
+        return ready.unionByName(reviewed, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         spark = rows.sparkSession
-        version, best_rate = self._standing(spark, batch)
-        arrived, is_review = checkpoint(rows), F.col("review_id").isNotNull()
-        scored = score(arrived.where(~is_review), self._forest(spark, version), ["session_id", "label", *FEATURES])
-        verdicts = self.verdicts.append(scored.withColumn("model_version", F.lit(version)), batch)
-        self._reviews.append(arrived.where(is_review).select(*_REVIEW_COLUMNS), batch)
-
-        reviewed, errors = self._recent_errors(spark, version, batch)
-        rate, retrained = errors / reviewed if reviewed else None, False
-        if reviewed >= max(self._policy.min_reviews, 1):
-            best_rate = rate if best_rate is None else min(rate, best_rate)
-            retrained = self._policy.is_worse(rate, best_rate) and self._retrain(spark, version + 1, batch)
+        before = Standing(*self.history.read_batches(spark, batch - 1).first().standing) if batch else Standing()
+        arrived, is_reviewed = checkpoint(rows), F.col("review_id").isNotNull()
+        forest = self._forest(spark, before.forest_batch)
+        scored = score(arrived.where(~is_reviewed), forest).withColumn("model_version", F.lit(before.version))
+        verdicts, examples = run_together(
+            spark,
+            lambda: self.verdicts.append(scored, batch),
+            lambda: self._examples.append(_latest(arrived.where(is_reviewed)), batch),
+        )
         counts = verdicts.agg(F.count("*"), F.count_if(F.col("prediction") == ATTACK)).first()
-        entry = (batch, version, *counts, reviewed, errors, rate, best_rate, retrained)
+        (reviewed, errors, candidate_errors), (event, after) = self._review(examples, before, batch)
+        rate = errors / reviewed if reviewed else None
+        entry = (batch, before.version, *counts, reviewed, errors, rate, candidate_errors, event, asdict(after))
         self.history.append(small_table(spark, [entry], _HISTORY_SCHEMA), batch)
+        needed = (None, after.forest_batch, after.candidate_batch)
+        self._loaded = {number: kept for number, kept in self._loaded.items() if number in needed}
+        if after.candidate_batch is not None:
+            self._ensure_training(spark, after.candidate_batch)
 
-    def _standing(self, spark: SparkSession, batch: int) -> tuple[int, float | None]:
-        """The version that scores ``batch``, and its best error rate so far."""
-        earlier = self.history.batches(spark, before=batch)
-        if not earlier:
-            return 0, None
-        last = self.history.read_batch(spark, earlier[-1]).first()
-        return (last.model_version + 1, None) if last.retrained else (last.model_version, last.best_error_rate)
-
-    def _forest(self, spark: SparkSession, version: int) -> SavedForest:
-        if version not in self._loaded:
-            self._loaded = {version: load_forest(self.forests.read_batch(spark, version))}
-        return self._loaded[version]
-
-    def _recent_errors(self, spark: SparkSession, version: int, batch: int) -> Row:
-        """How many of this version's verdicts were recently reviewed, and how many of those were wrong."""
-        recent = self._reviews.read_numbered(spark).where(F.col(BATCH) > batch - self._policy.window_batches)
-        return (
-            self.verdicts.read(spark)
-            .where(F.col("model_version") == version)
-            .select("session_id", "prediction")
-            .join(broadcast_if_small(winning_reviews(recent).select("session_id", "label")), "session_id")
-            .agg(F.count("*"), F.count_if(F.col("prediction") != F.col("label")))
-            .first()
-        )
-
-    def _retrain(self, spark: SparkSession, version: int, batch: int) -> bool:
-        """Store a forest trained on the stored sessions, reviews overruling labels; False if a class is missing."""
-        sessions = self.verdicts.read_numbered(spark)
-        if self._policy.training_batches is not None:
-            sessions = sessions.where(F.col(BATCH) > batch - self._policy.training_batches)
-        truths = winning_reviews(self._reviews.read(spark)).selectExpr("session_id", "label AS reviewed_label")
-        label = F.coalesce("reviewed_label", "label")
-        labelled = sessions.join(truths, "session_id", "left").withColumn("label", label)
+    def run(self, *streams: DataFrame, every: str | None = None) -> None:
+        """Like any job, but also wait for a candidate that is still training when the stream ends."""
         try:
-            examples = balance(frozen(labelled.where(is_class("label")).repartition("session_id")))
-        except MissingClassError:
-            return False
-        self.forests.append(node_table(spark, fit_forest(examples, settings=self._policy.forest)), version)
-        return True
+            super().run(*streams, every=every)
+        finally:
+            self.await_training()
+
+    def await_training(self) -> None:
+        """Wait until no candidate is training, and raise the error of one that failed."""
+        if self._training:
+            self._training.result()
+
+    def _review(self, examples: DataFrame, before: Standing, batch: int) -> tuple[tuple, tuple[str, Standing]]:
+        """A batch's reviews, the errors of the forest and of a candidate on trial, and the policy's decision."""
+        spark = examples.sparkSession
+        forest = self._forest(spark, before.forest_batch)
+        if before.candidate_batch is None:
+            tally = _errors(examples, forest)
+            event, after = self._policy.decide(before.counting(*tally), batch)
+            if event == "worse" and not all(class_sizes(_latest(self._lessons(spark, batch))).values()):
+                after = after.reopened(candidate_batch=None)
+            return (*tally, None), (event, after)
+        if not self.forests.has_batch(spark, before.candidate_batch):
+            return (*_errors(examples, forest), None), ("training", before)
+        unseen = checkpoint(examples.join(self._lessons(spark, before.candidate_batch), "session_id", "left_anti"))
+        tally = *_errors(unseen, forest), _errors(unseen, self._forest(spark, before.candidate_batch))[1]
+        return tally, self._policy.decide(before.counting(*tally), batch)
+
+    def _forest(self, spark: SparkSession, batch: int | None) -> SavedForest:
+        if batch not in self._loaded:
+            self._loaded[batch] = load_forest(self.forests.read_batches(spark, batch))
+        return self._loaded[batch]
+
+    def _lessons(self, spark: SparkSession, batch: int) -> DataFrame:
+        """The reviewed sessions that the candidate of ``batch`` learns from."""
+        return self._examples.read_batches(spark, *range(batch + 1)[-self._policy.training_batches :])
+
+    def _ensure_training(self, spark: SparkSession, batch: int) -> None:
+        """Start on the candidate of ``batch`` unless it exists or is under way; after a restart, start again."""
+
+        def train() -> None:
+            spark.sparkContext.setLocalProperty("spark.scheduler.pool", "retraining")
+            examples = balance(frozen(_latest(self._lessons(spark, batch))))
+            self.forests.append(node_table(spark, fit_forest(examples, settings=self._policy.forest)), batch)
+
+        if self._training is None or self._training.done():
+            self.await_training()
+            if not self.forests.has_batch(spark, batch):
+                self._training = self._trainer.submit(train)
+
+
+def _latest(reviewed: DataFrame) -> DataFrame:
+    """Each session once, with the label of its latest review."""
+    latest = F.max(F.struct(*_REVIEW, *FEATURES)).alias("latest")
+    return reviewed.groupBy("session_id").agg(latest).select("session_id", "latest.*")
+
+
+def _errors(examples: DataFrame, forest: SavedForest) -> tuple[int, int]:
+    """How many ``examples`` there are, and how many of them ``forest`` gets wrong."""
+    verdicts = score(examples, forest, ["label"])
+    return tuple(verdicts.agg(F.count("*"), F.count_if(F.col("prediction") != F.col("label"))).first())

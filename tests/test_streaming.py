@@ -1,6 +1,7 @@
 """Streaming jobs reach the batch result when rows arrive shuffled, in several batches, and across a crash."""
 
 import os
+import threading
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,25 +9,34 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from flowforest.models.detector import ForestSettings
+from flowforest.models.node_tables import node_table
 from flowforest.models.saved_forest import load_forest
+from flowforest.operators.incidents import alert_slots, incidents
 from flowforest.plans import ingestion_sql, preparation_sql, streams_sql
 from flowforest.runtime import small_table
 from flowforest.schema import FEATURES
 from flowforest.sources.catalog import Field
+from flowforest.sources.host_table import HostTable
 from flowforest.sources.tables import read_table, stream_parquet
+from flowforest.streaming import retraining
 from flowforest.streaming.alerts import AlertIncidents, AlertReviews
 from flowforest.streaming.captures import AttackDetection, CaptureFolderLoad, CaptureLoad
 from flowforest.streaming.job import StreamingJob, catch_up
 from flowforest.streaming.monitoring import HourlyConfusion, LatestVerdicts
-from flowforest.streaming.retraining import AdaptiveDetector, RetrainingPolicy
+from flowforest.streaming.retraining import AdaptiveDetector
 from flowforest.streaming.sessions import DistinctSessions
+from flowforest.streaming.succession import RetrainingPolicy, Standing
 from tests.awkward_data import NOON
 from tests.builders import feature_table, node_rows
 from tests.compare import assert_matches_sql, assert_rows
 
+ALERT_SCHEMA = "run_id bigint, session_id bigint, scored_at timestamp, prediction double"
+OLD_ATTACKS, NEW_ATTACKS = slice(0, 10), slice(30, 40)
+
 
 def run_until_crash(job: StreamingJob, *streams) -> None:
     """Let the job write its next batch, and fail before Spark can record that."""
@@ -149,46 +159,121 @@ def test_a_late_alert_unites_two_incidents_and_leaves_a_third_alone(spark, tmp_p
 
     for batch, alerts in enumerate([[(1, 0), (1, 25), (2, 85), (1, 110), (2, 141)], [], [(1, 55)]]):
         rows = [(7, session_id, at(minute), 1.0) for session_id, minute in alerts]
-        schema = "run_id bigint, session_id bigint, scored_at timestamp, prediction double"
-        job.store(small_table(spark, rows, schema), batch)
+        job.store(small_table(spark, rows, ALERT_SCHEMA), batch)
 
     assert_rows(job.incidents.read(spark), [(7, "s", at(0), at(110), 5, 2), (7, "s", at(141), at(141), 1, 1)])
 
 
-def test_a_running_detector_replaces_its_forest_when_attacks_change(spark, tmp_path):
-    random, labels = np.random.default_rng(2), np.arange(200) % 2
-
-    def deliver(batch: int, telltales: slice) -> list:
-        values = random.normal(size=(200, len(FEATURES)))
-        values[:, telltales] += 10 * labels[:, None]
-        ids = (F.col("session_id") + 1000 * batch).alias("session_id")
-        truth = feature_table(spark, values, labels).withColumn("session_id", ids)
-        reviews = truth.selectExpr(
-            "session_id AS review_id", "session_id", "now() AS reviewed_at", "label", "'' AS attack_cat"
-        )
-        unlabelled = truth.withColumn("label", F.lit(None).cast("int"))
-        unlabelled.coalesce(1).write.mode("append").parquet(str(tmp_path / "sessions"))
-        reviews.coalesce(1).write.mode("append").parquet(str(tmp_path / "reviews"))
-        return [stream_parquet(spark, str(tmp_path / name)) for name in ("sessions", "reviews")]
-
-    def detector() -> AdaptiveDetector:
-        nodes = node_rows(spark, [(0, 1, 0, 5.0, 5.0, 5.0), (0, 2, -1, 0.0, 5.0, 0.0), (0, 3, -1, 0.0, 0.0, 5.0)])
-        return AdaptiveDetector(tmp_path / "job", load_forest(nodes), RetrainingPolicy(forest=ForestSettings(trees=10)))
-
-    old_attacks, new_attacks = slice(0, 10), slice(30, 40)
-    detector().run(*deliver(0, old_attacks))
-    streams = deliver(1, new_attacks)
-    run_until_crash(detector(), *streams)
-    job = detector()
+def test_incidents_across_midnight_come_out_as_in_one_batch(spark, tmp_path):
+    random = np.random.default_rng(3)
+    sessions = spark.range(20).selectExpr("id AS session_id", "string(id % 2) AS srcip", "string(id % 7) AS dstip")
+    times = [NOON + timedelta(minutes=int(minute)) for minute in random.integers(0, 3 * 24 * 60, 900)]
+    rows = [(1, int(random.integers(20)), time, 1.0) for time in times]
+    job = AlertIncidents(tmp_path, sessions, compact_every=2)
+    for batch, part in enumerate([rows[:800], rows[800:896], rows[896:898], rows[898:]]):
+        job.store(small_table(spark, part, ALERT_SCHEMA), batch)
+    at_once = incidents(alert_slots(small_table(spark, rows, ALERT_SCHEMA), sessions))
+    assert_rows(job.incidents.read(spark), map(dict.values, at_once.toArrow().to_pylist()))
+
+
+@pytest.mark.parametrize("kind", ["incidents", "reviews", "detector"])
+def test_the_files_that_a_batch_reads_stay_flat_as_history_grows(spark, tmp_path, monkeypatch, kind):
+    hosts = small_table(spark, [(1, "s", "x")], "session_id bigint, srcip string, dstip string")
+    job = {
+        "incidents": AlertIncidents(tmp_path, hosts, compact_every=2),
+        "reviews": AlertReviews(tmp_path, compact_every=2),
+        "detector": new_detector(spark, tmp_path),
+    }[kind]
+    read_parquet, files_read = DataFrameReader.parquet, []
+
+    def counted(reader, *paths):
+        table = read_parquet(reader, *paths)
+        files_read[-1] += len({file.rpartition("/")[0] for file in table.inputFiles()})
+        return table
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counted)
+    for batch in range(8):
+        # Every batch has a row for a new day, and a late one for the very first.
+        times = [NOON + timedelta(days=3 * batch), NOON + timedelta(seconds=batch)]
+        alerts = small_table(spark, [(1, 1, time, 1.0) for time in times], ALERT_SCHEMA)
+        sessions, reviews = traffic(spark, batch, OLD_ATTACKS)
+        outputs = alerts.withColumn("output_id", F.monotonically_increasing_id() + batch)
+        feeds = {"incidents": [outputs], "reviews": [outputs, reviews], "detector": [sessions, reviews]}[kind]
+        files_read.append(0)
+        job.store(job.transform(*feeds), batch)
+    assert 0 < max(files_read[5:]) <= max(files_read[:3])
+
+
+@pytest.mark.parametrize(("max_pushed_ids", "pushed", "rows"), [(1000, "In(session_id", 1000), (9, "LessThanOr", 2998)])
+def test_host_lookups_reach_the_scan(spark, tmp_path, capsys, configure, max_pushed_ids, pushed, rows):
+    configure({"spark.sql.maxMetadataStringLength": "300"})
+    sessions = spark.range(5000).selectExpr("id AS session_id", "'s' AS srcip", "'x' AS dstip")
+    found = HostTable(tmp_path, sessions, max_pushed_ids).around(spark.range(0, 3000, 3).toDF("session_id"))
+    found.explain()
+    assert pushed in capsys.readouterr().out.partition("PushedFilters")[2] and found.count() == rows
+
+
+def traffic(spark, number: int, telltales: slice) -> tuple:
+    """200 sessions and their reviews. Every second one is an attack, which shows in the features ``telltales``."""
+    values, labels = np.random.default_rng(number).normal(size=(200, len(FEATURES))), np.arange(200) % 2
+    values[:, telltales] += 10 * labels[:, None]
+    truth = feature_table(spark, values, labels).withColumn("session_id", F.col("session_id") + 1000 * number)
+    reviews = truth.select(F.col("session_id").alias("review_id"), "session_id", F.lit(NOON).alias("reviewed_at"), "label")
+    return truth.drop("label"), reviews
+
+
+def new_detector(spark, folder, **policy) -> AdaptiveDetector:
+    """A detector whose first forest knows only the old attacks."""
+    nodes = node_rows(spark, [(0, 1, 0, 5.0, 5.0, 5.0), (0, 2, -1, 0.0, 5.0, 0.0), (0, 3, -1, 0.0, 0.0, 5.0)])
+    return AdaptiveDetector(folder, load_forest(nodes), RetrainingPolicy(forest=ForestSettings(trees=10), **policy))
+
+
+def events(spark, job: AdaptiveDetector) -> list[tuple]:
+    return [(row.model_version, row.error_rate, row.event) for row in sorted(job.history.read(spark).collect())]
+
+
+@pytest.mark.parametrize("error_rate", [0.02, 0.11, 0.4])
+def test_a_steady_error_rate_however_high_calls_for_no_successor(error_rate):
+    standing, policy = Standing(), RetrainingPolicy()
+    for batch, errors in enumerate(np.random.default_rng(0).binomial(300, error_rate, 100).tolist()):
+        event, standing = policy.decide(standing.counting(300, errors), batch)
+        assert event == "steady"
+    assert policy.decide(standing.counting(300, int(300 * (error_rate + 0.15))), 100)[0] == "worse"
+
+
+def test_a_running_detector_scores_on_while_it_trains_and_then_swaps_its_forest(spark, tmp_path, monkeypatch):
+    def deliver(number: int, telltales: slice) -> list:
+        sessions, reviews = traffic(spark, number, telltales)
+        pq.write_table(sessions.unionByName(reviews, allowMissingColumns=True).toArrow(), tmp_path / "next")
+        (tmp_path / "next").rename(tmp_path / "feed" / f"{number}.parquet")
+        feed = stream_parquet(spark, str(tmp_path / "feed"))
+        return [feed.where("review_id IS NULL"), feed.where("review_id IS NOT NULL")]
+
+    (tmp_path / "feed").mkdir()
+    streams, may_finish = deliver(0, OLD_ATTACKS), threading.Event()
+    run_until_crash(new_detector(spark, tmp_path / "job"), *streams)
+    monkeypatch.setattr(retraining, "node_table", lambda *arguments: may_finish.wait(120) and node_table(*arguments))
+    job = new_detector(spark, tmp_path / "job")
     query = job.start(*streams, every="100 milliseconds")
     try:
-        query.processAllAvailable()
-        deliver(2, new_attacks)
-        query.processAllAvailable()
+        for number in range(1, 5):
+            if number == 3:
+                may_finish.set()
+                job.await_training()
+            deliver(number, NEW_ATTACKS)
+            catch_up(query)
     finally:
+        may_finish.set()
         query.stop()
 
-    history = job.history.read(spark).orderBy("batch_no").select("model_version", "error_rate", "retrained").collect()
-    assert [tuple(row) for row in (*history[:2], history[-1])] == [(0, 0.0, False), (0, 0.25, True), (1, 0.0, False)]
-    assert job.forests.batches(spark) == [1]
-    assert_rows(job.verdicts.read(spark).groupBy("model_version").count(), [(0, 400), (1, 200)])
+    before_swap = [(0, 0.0, "steady"), (0, 0.5, "worse"), (0, 0.5, "training"), (0, 0.5, "promoted")]
+    assert events(spark, job) == [*before_swap, (1, 0.0, "steady")] and job.forests.batches(spark) == [1]
+    assert_rows(job.verdicts.read(spark).groupBy("model_version").count(), [(0, 800), (1, 200)])
+
+
+def test_a_successor_is_tried_only_on_sessions_it_never_saw_and_refused_if_worse(spark, tmp_path):
+    for batch, arriving in enumerate([(0, OLD_ATTACKS), (1, NEW_ATTACKS), (1, NEW_ATTACKS), (2, OLD_ATTACKS)]):
+        job = new_detector(spark, tmp_path, training_batches=1)
+        job.store(job.transform(*traffic(spark, *arriving)), batch)
+        job.await_training()
+    assert events(spark, job) == [(0, 0.0, "steady"), (0, 0.5, "worse"), (0, None, "watching"), (0, 0.0, "refused")]
