@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowforest.jobs.preparation import write_training_table
+from flowforest.models.examples import distinct_examples
 from flowforest.operators import cleaning, sampling
+from flowforest.operators.twins import feature_twins
 from flowforest.runtime import scratch_folder
 from flowforest.sources.collections import Collection
 from flowforest.sources.tables import read_sessions
@@ -35,6 +37,11 @@ def column_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.column_losses(read_sessions(spark, data_dir))
 
 
+def audit_feature_twins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions that survive deduplication with the same features as another, and whether their labels agree."""
+    return feature_twins(distinct_examples(read_sessions(spark, data_dir)))
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class imbalance of the deduplicated sessions and the weights that balance it."""
     return sampling.class_weights(deduplicated_sessions(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the preparation plans return, stated for DuckDB."""
 
-from flowforest.plans.shared_sql import FEATURE_COLUMNS, FEATURE_NAMES, SESSIONS, TEXT_FEATURES, number
+from flowforest.plans.shared_sql import FEATURE_COLUMNS, FEATURE_NAMES, FEATURES_ARE_FINITE, SESSIONS, TEXT_FEATURES, number
 
 NUMERIC_SESSIONS = f"WITH {SESSIONS} SELECT * FROM numeric_sessions"
 
@@ -34,6 +34,21 @@ FROM (SELECT *, count(fault) OVER (PARTITION BY session_id) AS row_faults FROM f
 GROUP BY column_name
 """
 
+AUDIT_FEATURE_TWINS = f"""
+WITH {SESSIONS},
+counted AS (
+    SELECT session_id, label, min(session_id) OVER twins AS group_id,
+           count(*) FILTER (label = 0) OVER twins AS normal_rows, count(*) FILTER (label = 1) OVER twins AS attack_rows
+    FROM (SELECT * FROM deduplicated WHERE {FEATURES_ARE_FINITE}) WHERE label IN (0, 1)
+    WINDOW twins AS (PARTITION BY {FEATURE_COLUMNS})
+)
+SELECT * EXCLUDE (own, other),
+       CASE WHEN other = 0 THEN 'unanimous' WHEN own > other THEN 'majority' WHEN own < other THEN 'minority'
+            ELSE 'tied' END AS standing
+FROM (SELECT *, IF(label = 0, normal_rows, attack_rows) AS own, normal_rows + attack_rows - own AS other FROM counted)
+WHERE own + other > 1
+"""
+
 _WEIGHT = """
 (SELECT count(*) FROM deduplicated WHERE label IN (0, 1)) / (2 * IF(label = 0,
     (SELECT count(*) FROM deduplicated WHERE label = 0), (SELECT count(*) FROM deduplicated WHERE label = 1)))"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowforest.functions.columns import is_class
 from flowforest.jobs.preparation import write_reduced_table
 from flowforest.jobs.scoring import score_with_saved_forest
-from flowforest.models import explanation, inference
+from flowforest.models import dependence, explanation, inference
 from flowforest.models.node_tables import feature_ranking
 from flowforest.models.ranking import top_feature_report
 from flowforest.models.saved_forest import SavedForest, load_forest
@@ -54,6 +54,11 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.permutation_importance(_labelled(spark, data_dir), _forest(spark, data_dir))
 
 
+def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the mean attack score rises or falls over the whole range of each feature that the forest tests."""
+    return dependence.partial_dependence(scorable(read_sessions(spark, data_dir)), _forest(spark, data_dir))
+
+
 def _forest(spark: SparkSession, data_dir: str) -> SavedForest:
     return load_forest(read_table(spark, data_dir, "forest_nodes"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowforest.functions.columns import tidy_or_unknown, utc_week
 from flowforest.jobs import scoring, training
-from flowforest.models import anomaly, attack_kinds, experiments, logistic
+from flowforest.models import anomaly, attack_kinds, experiments, logistic, neighbours
 from flowforest.models.detector import fit_forest, fit_two_stage_forest
 from flowforest.models.examples import distinct_examples, frozen, training_examples
 from flowforest.models.node_tables import node_table
@@ -137,5 +137,10 @@ def cluster_attack_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return attack_kinds.cluster(frozen(attacks))
 
 
+def similar_labelled_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five labelled sessions most like each unlabelled one, as precedents for checking a verdict."""
+    return neighbours.similar_labelled(read_sessions(spark, data_dir))
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_examples(read_sessions(spark, data_dir))

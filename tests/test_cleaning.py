@@ -2,15 +2,19 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from flowforest.errors import MissingClassError, MissingColumnError
 from flowforest.operators import cleaning, sampling
+from flowforest.operators.twins import feature_twins
 from flowforest.plans import preparation
 from flowforest.runtime import small_table
+from flowforest.schema import FEATURES
 from flowforest.sources.tables import read_table
 from tests.awkward_data import NOT_NUMERALS, NUMERALS
+from tests.builders import feature_table
 from tests.compare import assert_rows
 
 
@@ -65,6 +69,15 @@ def test_rows_that_round_alike_merge_into_the_smallest_id(dirty):
     )
 
 
+def test_twins_get_their_standing_among_sessions_with_equal_features(spark):
+    values = np.zeros((8, len(FEATURES)))
+    values[:, 3] = 0.0, -0.0, 0.0, 1, 1, 2, 2, 3
+    found = feature_twins(feature_table(spark, values, [0, 1, 1, 0, 1, 0, 0, 1]))
+    mixed = [(0, 0, 0, 1, 2, "minority"), (1, 1, 0, 1, 2, "majority"), (2, 1, 0, 1, 2, "majority")]
+    tied = [(3, 0, 3, 1, 1, "tied"), (4, 1, 3, 1, 1, "tied")]
+    assert_rows(found, [*mixed, *tied, (5, 0, 5, 2, 0, "unanimous"), (6, 0, 5, 2, 0, "unanimous")])
+
+
 def test_missing_columns_are_named(dirty):
     with pytest.raises(MissingColumnError, match="sttl"):
         cleaning.clean(dirty, ["a", "sttl"])

@@ -33,6 +33,7 @@ STATEMENTS = {
     preparation.deduplicated_sessions: preparation_sql.DEDUPLICATED_SESSIONS,
     preparation.cleaning_counts: preparation_sql.CLEANING_COUNTS,
     preparation.column_loss_report: preparation_sql.COLUMN_LOSS_REPORT,
+    preparation.audit_feature_twins: preparation_sql.AUDIT_FEATURE_TWINS,
     preparation.class_weights: preparation_sql.CLASS_WEIGHTS,
     preparation.prepare_training_table: preparation_sql.PREPARE_TRAINING_TABLE,
     saved_forest.score_sessions: saved_forest_sql.SCORE_SESSIONS,

@@ -2,7 +2,7 @@
 
 import math
 from functools import cache
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -12,6 +12,7 @@ from flowforest.errors import MalformedForestError, TooLargeError
 from flowforest.jobs.preparation import write_reduced_table
 from flowforest.jobs.scoring import score_with_saved_forest
 from flowforest.models import inference
+from flowforest.models.dependence import partial_dependence
 from flowforest.models.detector import ForestSettings, fit_forest
 from flowforest.models.examples import training_examples
 from flowforest.models.explanation import explain_alerts
@@ -136,6 +137,22 @@ def test_scores_are_those_of_walking_every_tree(spark):
     assert_rows(scores.select("session_id", "attack_probability"), expected)
 
 
+@pytest.mark.parametrize("sessions", [0, 120])
+def test_partial_dependence_is_the_mean_score_with_the_feature_set(spark, like_a_cluster, sessions):
+    random = np.random.default_rng(2)
+    rows = [(*node[:3], round(node[3], 1), *node[4:]) for node in random_nodes(random, trees=4, depth=4, features=3)]
+    rows.append((9, 1, -1, 0.0, 1.0, 3.0))
+    values, expected = random.normal(size=(sessions, len(FEATURES))).round(1), []
+    for feature in range(3):
+        bounds = [-math.inf, *sorted({node[3] for node in rows if node[2] == feature}), math.inf]
+        for number, (lower, upper) in enumerate(pairwise(bounds)):
+            scores = [expected_score(rows, np.where(np.arange(40) == feature, upper, row), range(3)) for row in values]
+            inside = int(((values[:, feature] > lower) & (values[:, feature] <= upper)).sum())
+            shown = [bound if math.isfinite(bound) else None for bound in (lower, upper)]
+            expected.append((FEATURES[feature], number, *shown, inside, sum(scores) / sessions if sessions else None))
+    assert_rows(partial_dependence(feature_table(spark, values), load_forest(node_rows(spark, rows))), expected)
+
+
 @pytest.mark.parametrize(("trees", "depth", "features"), [(5, 4, 5), (1, 10, 8)])
 def test_explanations_are_the_shapley_values_by_their_definition(spark, trees, depth, features):
     random = np.random.default_rng(5)
