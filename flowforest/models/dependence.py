@@ -98,6 +98,6 @@ def _votes(routes: list[_Route], passing: np.ndarray, cuts: dict[int, np.ndarray
             arriving, actual = sessions, actual + route.share * sessions
         else:
             upper_bounds = np.append(cuts[route.waived], np.inf)
-            is_open = np.all([(upper_bounds > test.threshold) == test.goes_right for test in route.waived_tests], axis=0)
-            changes[route.waived] += route.share * (is_open * sessions - arriving)
+            passed = [(upper_bounds > test.threshold) == test.goes_right for test in route.waived_tests]
+            changes[route.waived] += route.share * (np.all(passed, axis=0) * sessions - arriving)
     return actual, changes

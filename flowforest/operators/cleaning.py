@@ -83,7 +83,11 @@ def deduplicate(sessions: DataFrame) -> DataFrame:
 
 
 def clean(
-    sessions: DataFrame, features: Sequence[str] = FEATURES, *, rounded: bool = False, subset: Sequence[str] | None = None
+    sessions: DataFrame,
+    features: Sequence[str] = FEATURES,
+    *,
+    rounded: bool = False,
+    subset: Sequence[str] | None = None,
 ) -> DataFrame:
     """The sessions without null or NaN in any column, with features and label as doubles.
 

@@ -1,6 +1,13 @@
 """What the preparation plans return, stated for DuckDB."""
 
-from flowforest.plans.shared_sql import FEATURE_COLUMNS, FEATURE_NAMES, FEATURES_ARE_FINITE, SESSIONS, TEXT_FEATURES, number
+from flowforest.plans.shared_sql import (
+    FEATURE_COLUMNS,
+    FEATURE_NAMES,
+    FEATURES_ARE_FINITE,
+    SESSIONS,
+    TEXT_FEATURES,
+    number,
+)
 
 NUMERIC_SESSIONS = f"WITH {SESSIONS} SELECT * FROM numeric_sessions"
 

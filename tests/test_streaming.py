@@ -218,7 +218,7 @@ def traffic(spark, number: int, telltales: slice) -> tuple:
     values, labels = np.random.default_rng(number).normal(size=(200, len(FEATURES))), np.arange(200) % 2
     values[:, telltales] += 10 * labels[:, None]
     truth = feature_table(spark, values, labels).withColumn("session_id", F.col("session_id") + 1000 * number)
-    reviews = truth.select(F.col("session_id").alias("review_id"), "session_id", F.lit(NOON).alias("reviewed_at"), "label")
+    reviews = truth.selectExpr("session_id AS review_id", "session_id", "label").withColumn("reviewed_at", F.lit(NOON))
     return truth.drop("label"), reviews
 
 
