@@ -102,9 +102,11 @@ def test_the_backtest_waits_for_both_classes(examples):
 
 
 def test_only_attacks_that_resemble_known_ones_are_caught_unseen(examples):
-    found = experiments.leave_out_categories(examples, ForestSettings(trees=30)).toPandas().set_index("category")
+    # With only one sign in common, an unseen kind scores about 0.5 and the bootstrap decides.
+    alike = examples.withColumns(dict.fromkeys(["dttl", "sloss", "dloss"], F.col("sttl")))
+    found = experiments.leave_out_categories(alike, ForestSettings(trees=30)).toPandas().set_index("category")
     assert set(found.attack_rows) == {100} and found.normal_rows.nunique() == 1
-    assert found.detected_rows["stealth"] < 10 < min(found.detected_rows[["flood", "probe"]])
+    assert found.detected_rows["stealth"] < 10 and min(found.detected_rows[["flood", "probe"]]) > 90
     assert experiments.leave_out_categories(examples.where("category IN ('', 'flood')"), QUICK).isEmpty()
 
 
