@@ -143,7 +143,7 @@ def _pieces(batch: pa.RecordBatch, stored_type: np.dtype, schedule: DeficitRound
             starts,
             lengths,
             *np.divmod(places, window),
-            as_binary(ids, np.append(0, np.cumsum(lengths))),
+            as_binary(ids, lengths),
         ],
         [*_DOCUMENT_FIELDS, *_PIECE_FIELDS, "ids"],
     )

@@ -16,7 +16,7 @@ from flowforest.llm.packing import pack_documents
 from flowforest.llm.pseudonyms import pseudonymise
 from flowforest.llm.simhash import near_duplicate_groups
 from flowforest.llm.token_counts import with_token_counts
-from flowforest.llm.tokenizing import DocumentEncoder
+from flowforest.llm.tokenizing import DocumentEncoder, WordwiseEncoder
 from flowforest.llm.vocabulary import read_scored_pieces, tokenizer_file
 from flowforest.llm.word_model import count_tokens, word_model_scores
 from flowforest.runtime import scratch_folder
@@ -32,7 +32,7 @@ END_OF_DOCUMENT_ID = 1
 
 def training_encoder() -> DocumentEncoder:
     """The encoder whose ids the packed sequences hold."""
-    return DocumentEncoder(tokenizer_file(TRAINING_TOKENIZER), END_OF_DOCUMENT_ID, word_by_word=True)
+    return WordwiseEncoder(tokenizer_file(TRAINING_TOKENIZER), END_OF_DOCUMENT_ID)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,31 +1,39 @@
 """Token ids of whole texts from a ``tokenizers`` file, stored compactly."""
 
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flowforest.llm.words import AS_WRITTEN, DistinctWords, slices, split_words
+from flowforest.errors import InputError
+from flowforest.llm.words import AS_WRITTEN, DistinctWords, offsets_and_bytes, slices, split_words
 
-_SLICE_BYTES = 32 * 1024 * 1024
-_WORDS_PER_CALL = 512
+_SHARED_WORDS_BYTES = 32 * 1024 * 1024
+_OUTPUT_BYTES = 1024 * 1024
+_WORDS_PER_CALL = 256
+
+# Letters, of which the last is still a letter after any normalisation.
+_STEM = r"^\pL*[A-Za-zÀ-ÖØ-öø-ÿ]$"
+
+# The ids of several strings in a row, and how many each string has.
+_Encoded = tuple[np.ndarray, np.ndarray]
 
 
 class DocumentEncoder:
     """Turns a text into its ids, without the tokenizer's own framing, followed by ``end_id``.
 
-    The file is read once and travels with the job. Set ``word_by_word`` for a tokenizer that drops white
-    space and never merges across it: each distinct word of a batch is then encoded only once.
+    It works with any tokenizer. The file is read once and travels with the job.
     """
 
-    def __init__(self, tokenizer_path: str, end_id: int, word_by_word: bool = False):
+    def __init__(self, tokenizer_path: str, end_id: int):
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
         self._end_id = end_id
-        self._word_by_word = word_by_word
         largest_id = max(end_id, *self._load().get_vocab().values())
         self.id_type = np.dtype("<u2" if largest_id < 2**16 else "<u4")
 
@@ -34,11 +42,9 @@ class DocumentEncoder:
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = self._load()
-            encode_texts = self._by_word if self._word_by_word else self._whole
             for texts in batches:
-                for part in slices(texts, _SLICE_BYTES):
-                    ids, bounds = encode_texts(tokenizer, texts[part])
-                    yield as_binary(np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds)))
+                for ids, counts in self._encode(tokenizer, texts):
+                    yield as_binary(np.insert(ids, np.cumsum(counts), self._end_id), counts + 1)
 
         return F.arrow_udf(encode, "binary")(text)
 
@@ -48,28 +54,94 @@ class DocumentEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _whole(self, tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encodings = (tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
-        encoded = [np.array(encoding.ids, self.id_type) for encoding in encodings]
-        return np.concatenate(encoded), _bounds([len(ids) for ids in encoded])
+    def _encode(self, tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Encoded]:
+        for part in slices(texts, _OUTPUT_BYTES):
+            encoded = [self._ids_of(tokenizer, text or "") for text in texts[part].to_pylist()]
+            yield np.concatenate(encoded), np.array([len(ids) for ids in encoded])
 
-    def _by_word(self, tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        distinct = DistinctWords(split_words(texts, AS_WRITTEN))
-        ids, lengths = [np.empty(0, self.id_type)], np.zeros(len(distinct.words), np.int32)
-        for start in range(0, len(distinct.words), _WORDS_PER_CALL):
-            words = distinct.words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, self.id_type))
-            lengths[start : start + len(words)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
-        by_word = pa.LargeListArray.from_arrays(_bounds(lengths), np.concatenate(ids))
-        return by_word.take(distinct.occurrences).values.to_numpy(), _bounds(distinct.sum_per_text(lengths))
+    def _ids_of(self, tokenizer: Tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.id_type)
 
 
-def as_binary(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of ``ids`` between each two neighbouring ``bounds``."""
-    offsets = (bounds * ids.itemsize).astype(np.int32)
-    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+class WordwiseEncoder(DocumentEncoder):
+    """Gives the same ids several times faster, by encoding each distinct word of a batch only once.
 
+    The tokenizer must drop white space, mark the ends of words, and keep letters and punctuation apart.
+    """
 
-def _bounds(lengths: np.ndarray | list[int]) -> np.ndarray:
-    return np.append(0, np.cumsum(lengths, dtype=np.int64))
+    def __init__(self, tokenizer_path: str, end_id: int):
+        super().__init__(tokenizer_path, end_id)
+        tokenizer = self._load()
+        suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+        if not suffix:
+            raise InputError(f"{tokenizer_path} doesn't mark the ends of words")
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _encode(self, tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Encoded]:
+        for sharing in (texts[part] for part in slices(texts, _SHARED_WORDS_BYTES)):
+            parts = list(slices(sharing, _OUTPUT_BYTES))
+            distinct = DistinctWords(pa.concat_arrays([split_words(sharing[part], AS_WRITTEN) for part in parts]))
+            ids_by_word = self._encode_words(tokenizer, distinct.words)
+            for part in parts:
+                yield _spell_out(distinct, ids_by_word, part)
+
+    def _encode_words(self, tokenizer: Tokenizer, words: pa.StringArray) -> pa.ListArray:
+        units = DistinctWords(_stems_and_punctuation(words))
+        is_stem = pc.match_substring_regex(units.words, _STEM).to_numpy(zero_copy_only=False)
+        encoded = [
+            (np.empty(0, self.id_type), np.empty(0, int)),
+            *_in_calls(self._encode_stems, tokenizer, units.words.filter(is_stem)),
+            *_in_calls(self._encode_each, tokenizer, units.words.filter(~is_stem)),
+        ]
+        places = np.argsort(np.argsort(~is_stem, kind="stable"))
+        ids_by_unit = _as_lists(*map(np.concatenate, zip(*encoded, strict=True))).take(places)
+        return _as_lists(*_spell_out(units, ids_by_unit, slice(0, len(words))))
+
+    def _encode_stems(self, tokenizer: Tokenizer, stems: list[str]) -> _Encoded:
+        """Encode them as one text, which is twice as fast. If it has as many word ends as stems, each has one."""
+        ids = self._ids_of(tokenizer, " ".join(stems))
+        ends = np.flatnonzero(self._ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(stems) else self._encode_each(tokenizer, stems)
+
+    def _encode_each(self, tokenizer: Tokenizer, words: list[str]) -> _Encoded:
+        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, self.id_type), np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+
+
+def as_binary(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The bytes of ``ids``, cut into values of ``counts`` ids."""
+    offsets = pa.py_buffer(_offsets(counts * ids.itemsize))
+    return pa.BinaryArray.from_buffers(pa.binary(), len(counts), [None, offsets, pa.py_buffer(ids)])
+
+
+def _stems_and_punctuation(words: pa.StringArray) -> pa.ListArray:
+    """Two strings per word: a stem and the punctuation after it if that is all it holds, else itself and nothing."""
+    offsets, data = offsets_and_bytes(words)
+    stems = pc.ascii_rtrim(words, string.punctuation)
+    heads = pc.if_else(pc.match_substring_regex(stems, _STEM), pc.binary_length(stems), pc.binary_length(words))
+    cuts = np.repeat(offsets, 2)[:-1]
+    cuts[1::2] += heads.to_numpy()
+    halves = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), pa.py_buffer(data))
+    return _as_lists(halves, np.full(len(words), 2))
+
+
+def _in_calls(
+    encode: Callable[[Tokenizer, list[str]], _Encoded], tokenizer: Tokenizer, words: pa.StringArray
+) -> Iterator[_Encoded]:
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        yield encode(tokenizer, words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist())
+
+
+def _spell_out(distinct: DistinctWords, ids_by_word: pa.ListArray, texts: slice) -> _Encoded:
+    bounds = distinct.text_bounds[texts.start : texts.stop + 1]
+    spelt = ids_by_word.take(distinct.occurrences[bounds[0] : bounds[-1]])
+    return spelt.values.to_numpy(), np.diff(spelt.offsets.to_numpy()[bounds - bounds[0]])
+
+
+def _as_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(_offsets(counts), values)
+
+
+def _offsets(counts: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(counts)).astype(np.int32)
