@@ -49,13 +49,10 @@ def refill(text: Column, pattern: str, replacements: Column) -> Column:
 
 
 def shingles(words: Column, width: int) -> Column:
-    """Every run of ``width`` words, joined by spaces."""
-    return let(
-        words,
-        lambda bound: F.transform(
-            indices(F.size(bound) - width + 1),
-            lambda start: F.concat_ws(" ", *(F.get(bound, start + offset) for offset in range(width))),
-        ),
+    """Every run of ``width`` words, joined by spaces. ``words`` must be a plain column or bound by :func:`let`."""
+    return F.transform(
+        indices(F.size(words) - width + 1),
+        lambda start: F.concat_ws(" ", *(F.get(words, start + offset) for offset in range(width))),
     )
 
 

@@ -3,7 +3,8 @@
 A window of a benchmark item is the set of its word shingles, each with its offset. A stretch of a document
 that holds k of a window's n shingles must hold one of any n - k + 1 of them. So only that prefix is joined,
 rarest in the corpus first (Chaudhuri et al., "A Primitive Operator for Similarity Joins", ICDE 2006). A
-hit fixes where the window would lie, and what fits inside the document is verified on the words themselves.
+hit fixes where the window would lie, and where that fits inside the document, all of the window's shingles
+are looked up, word for word. Texts are scanned once; only the shingles that the benchmark has go further.
 """
 
 from dataclasses import dataclass
@@ -12,17 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowforest.errors import InputError
-from flowforest.llm.columns import (
-    document_key,
-    indices,
-    let,
-    record,
-    shingle_hashes,
-    size_of,
-    stretch,
-    unused_name,
-    with_findings,
-)
+from flowforest.llm.columns import document_key, indices, let, record, shingles, size_of, stretch, without_documents
 from flowforest.llm.words import LETTERS_AND_DIGITS, from_words
 from flowforest.runtime import broadcast_if_small, checkpoint
 
@@ -47,44 +38,54 @@ class Overlap:
             raise InputError("windows and shingles need at least one word")
 
 
-def with_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """Add where the items of ``benchmark`` (``item_id``, ``text``) occur.
+def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """One row per input row that says where the items of ``benchmark`` (``item_id``, ``text``) occur in it.
 
-    The new columns are ``n_words``, ``hit_spans`` (``first_word`` from 0 and exclusive ``end_word`` of each
-    occurrence), ``n_hit`` (words inside any), the sorted ``item_ids``, and ``contaminated``. A to Z are
+    The columns are ``doc_id``, ``n_words``, ``hit_spans`` (``first_word`` from 0 and exclusive ``end_word`` of
+    each occurrence), ``n_hit`` (words inside any), the sorted ``item_ids``, and ``contaminated``. A to Z are
     lower-cased, and every other ASCII character but letters and digits separates words. Null has no words,
     an item without words never occurs, and one with a null id is found but not listed.
     """
-
-    def summarise(words: Column, found: Column) -> Column:
-        spans = F.sort_array(F.array_distinct(F.flatten(found["spans"])))
-        hit_words = F.flatten(F.transform(spans, lambda span: F.sequence(span.first_word, span.end_word - 1)))
-        return record(
-            n_words=size_of(words),
-            hit_spans=spans,
-            n_hit=size_of(F.array_distinct(hit_words)),
-            item_ids=F.sort_array(F.array_distinct(F.flatten(found["item_ids"]))),
-            contaminated=F.size(found) > 0,
-        )
-
-    def conclude(candidates: Column) -> Column:
-        return let(
-            _words(F.col("text")),
-            lambda words: let(_verified(candidates, words), lambda found: summarise(words, found)),
-        )
-
-    return with_findings(documents, _candidates(documents, benchmark, overlap), conclude)
+    lengths, occurrences = _search(documents, benchmark, overlap)
+    found = occurrences.groupBy("document").agg(
+        *(F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in ("spans", "item_ids"))
+    )
+    spans = F.coalesce("spans", F.array())
+    hit_words = F.flatten(F.transform(spans, lambda span: F.sequence(span.first_word, span.end_word - 1)))
+    return lengths.join(found, "document", "left").select(
+        "document.doc_id",
+        F.col("n_words").cast("bigint"),
+        spans.alias("hit_spans"),
+        size_of(F.array_distinct(hit_words)).alias("n_hit"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        (F.size(spans) > 0).alias("contaminated"),
+    )
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """The rows that :func:`with_contamination` finds clean, with their own columns only."""
-    clean = unused_name()
+    """The rows that :func:`find_contamination` finds clean, with all their columns."""
+    _, occurrences = _search(documents, benchmark, overlap)
+    return without_documents(documents, occurrences.select("document").distinct())
 
-    def conclude(candidates: Column) -> Column:
-        suspect_words = _words(F.when(F.size(candidates) > 0, F.col("text")))
-        return F.struct(let(suspect_words, lambda words: F.size(_verified(candidates, words)) == 0).alias(clean))
 
-    return with_findings(documents, _candidates(documents, benchmark, overlap), conclude).where(clean).drop(clean)
+def _search(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``document`` and ``n_words``, and per document and occurring window its ``spans`` and ``item_ids``."""
+    windows = checkpoint(_windows(benchmark, overlap))
+    members = windows.select("window_no", "length", "spare", F.posexplode("shingles").alias("offset", "shingle"))
+    widths = [width for (width,) in windows.select("width").distinct().collect()] or [overlap.shingle_words]
+    numbers = broadcast_if_small(
+        members.select("shingle").distinct().withColumn("shingle_no", F.monotonically_increasing_id())
+    )
+    scanned = checkpoint(_scan(documents, numbers, widths))
+    hits, numbered = scanned.where("shingle_no IS NOT NULL"), members.join(numbers, "shingle").drop("shingle")
+    span = record(first_word=F.col("start"), end_word=F.col("start") + F.col("length"))
+    occurrences = (
+        _verified(_candidates(hits, _prefixes(numbered, hits)), numbered, hits)
+        .groupBy("document", "window_no")
+        .agg(F.collect_list(span).alias("spans"))
+        .join(broadcast_if_small(windows.select("window_no", "item_ids")), "window_no")
+    )
+    return scanned.where("shingle_no IS NULL").select("document", "n_words"), occurrences
 
 
 def _words(text: Column) -> Column:
@@ -92,86 +93,77 @@ def _words(text: Column) -> Column:
 
 
 def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """The distinct windows: ``words``, ``item_ids``, the ``width`` of their shingles and how many are ``needed``."""
+    """The distinct windows: ``item_ids``, ``length``, ``shingles``, their ``width``, and how many are ``spare``."""
 
     def windows_of(words: Column) -> Column:
         length = F.least(F.size(words), F.lit(overlap.window_words))
         return F.transform(indices(F.size(words) - length + 1), lambda start: stretch(words, start, start + length))
 
-    width = F.least(F.size("words"), F.lit(overlap.shingle_words))
-    needed = F.ceil((F.size("words") - width + 1) * F.lit(overlap.min_containment).cast("decimal(10, 9)"))
+    words, count = F.col("words"), F.size("shingles")
+    whole = F.when(F.size(words) < overlap.shingle_words, F.array(F.array_join(words, " ")))
     return (
         benchmark.select("item_id", F.explode(let(_words(F.col("text")), windows_of)).alias("words"))
-        .where(F.size("words") > 0)
-        .groupBy("words")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        .withColumns({"window_no": F.monotonically_increasing_id(), "width": width, "needed": needed})
-    )
-
-
-def _candidates(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Per ``document`` and window, the ``starts`` at which the window may lie."""
-    windows = checkpoint(_windows(benchmark, overlap))
-    widths = [row.width for row in windows.select("width").distinct().collect()] or [overlap.shingle_words]
-    own_hashes = F.coalesce(*(F.when(F.col("width") == n, shingle_hashes(F.col("words"), n)) for n in widths))
-    members = windows.select(
-        "window_no",
-        F.size("words").alias("length"),
-        (F.size("words") - F.col("width") + 2 - F.col("needed")).alias("prefix_length"),
-        F.posexplode(own_hashes).alias("offset", "shingle"),
-    )
-    hits = checkpoint(_shingle_hits(documents, members.select("shingle").distinct(), widths))
-    start = F.col("position") - F.col("offset")
-    return (
-        hits.join(broadcast_if_small(_prefixes(members, hits)), "shingle")
-        .where((F.col("length") <= F.col("n_words")) & start.between(0, F.col("n_words") - F.col("length")))
-        .groupBy("document", "window_no")
-        .agg(F.collect_set(start).alias("starts"))
-        .join(broadcast_if_small(windows), "window_no")
+        .where(F.size(words) > 0)
+        .groupBy(words)
+        .agg(F.collect_set("item_id").alias("item_ids"))
+        .select(
+            F.monotonically_increasing_id().alias("window_no"),
+            "item_ids",
+            F.size(words).alias("length"),
+            F.least(F.size(words), F.lit(overlap.shingle_words)).alias("width"),
+            whole.otherwise(shingles(words, overlap.shingle_words)).alias("shingles"),
+        )
+        .withColumn("spare", count - F.ceil(count * F.lit(overlap.min_containment).cast("decimal(10, 9)")))
     )
 
 
-def _shingle_hits(documents: DataFrame, wanted: DataFrame, widths: list[int]) -> DataFrame:
-    """Where the ``wanted`` shingles stand. This one scan serves both their rarity and the join."""
+def _scan(documents: DataFrame, numbers: DataFrame, widths: list[int]) -> DataFrame:
+    """The ``position`` and ``shingle_no`` of each numbered shingle, and one row without a number per input row."""
 
-    def hashed(words: Column) -> Column:
-        return F.array(*(record(n_words=F.size(words), hashes=shingle_hashes(words, width)) for width in widths))
+    def by_width(words: Column) -> Column:
+        lists = [F.array(F.lit(None).cast("string")), *(shingles(words, width) for width in widths)]
+        return F.array(*(record(n_words=F.size(words), shingles=found) for found in lists))
 
     return (
-        documents.select(document_key(), F.inline(let(_words(F.col("text")), hashed)))
-        .select("document", "n_words", F.posexplode("hashes").alias("position", "shingle"))
-        .join(broadcast_if_small(wanted), "shingle", "left_semi")
+        documents.select(document_key(), _words(F.col("text")).alias("words"))
+        .select("document", F.inline(by_width(F.col("words"))))
+        .select("document", "n_words", F.posexplode("shingles").alias("position", "shingle"))
+        .join(numbers, "shingle", "left")
+        .where("shingle IS NULL OR shingle_no IS NOT NULL")
+        .drop("shingle")
     )
 
 
 def _prefixes(members: DataFrame, hits: DataFrame) -> DataFrame:
-    """The rarest shingles of each window, so many that an occurrence can't lack them all."""
+    """The shingles of each window that are rarest in the corpus, one more than an occurrence may lack."""
     rarest_first = Window.partitionBy("window_no").orderBy(F.asc_nulls_first("count"), "offset")
     return (
-        members.join(broadcast_if_small(hits.groupBy("shingle").count()), "shingle", "left")
+        members.join(broadcast_if_small(hits.groupBy("shingle_no").count()), "shingle_no", "left")
         .withColumn("rank", F.row_number().over(rarest_first))
-        .where("rank <= prefix_length AND count > 0")
-        .select("shingle", "window_no", "offset", "length")
+        .where("rank <= spare + 1")
+        .select("shingle_no", "window_no", "offset", "length")
     )
 
 
-def _verified(candidates: Column, words: Column) -> Column:
-    """For each window that does occur in ``words``, its ``item_ids`` and ``spans``."""
-
-    def check(window: Column) -> Column:
-        starts = F.filter(window.starts, lambda start: _shingles_in_place(window, words, start) >= window.needed)
-        spans = F.transform(starts, lambda start: record(first_word=start, end_word=start + F.size(window.words)))
-        return record(item_ids=window.item_ids, spans=spans)
-
-    return F.filter(F.transform(candidates, check), lambda window: F.size(window.spans) > 0)
-
-
-def _shingles_in_place(window: Column, words: Column, start: Column) -> Column:
-    """A shingle is in place where a run of equal words reaches its width."""
+def _candidates(hits: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Each ``start`` in a ``document`` at which a window has a prefix shingle in place and room to lie."""
+    start = F.col("position") - F.col("offset")
+    return (
+        hits.join(broadcast_if_small(prefixes), "shingle_no")
+        .where((F.col("length") <= F.col("n_words")) & start.between(0, F.col("n_words") - F.col("length")))
+        .select("document", "window_no", start.alias("start"))
+        .distinct()
+    )
 
-    def step(so_far: Column, equal: Column) -> Column:
-        run = F.when(equal, so_far.run + 1).otherwise(0)
-        return record(run=run, shingles=so_far.shingles + (run >= window.width).cast("int"))
 
-    equal_words = F.transform(window.words, lambda word, offset: word == F.get(words, start + offset))
-    return F.aggregate(equal_words, record(run=F.lit(0), shingles=F.lit(0)), step)["shingles"]
+def _verified(candidates: DataFrame, members: DataFrame, hits: DataFrame) -> DataFrame:
+    """The candidates that lack no more of their window's shingles than it can spare."""
+    present = hits.select("document", "position", "shingle_no", F.lit(True).alias("present")).distinct()
+    return (
+        candidates.join(broadcast_if_small(members), "window_no")
+        .withColumn("position", F.col("start") + F.col("offset"))
+        .join(present, ["document", "position", "shingle_no"], "left")
+        .groupBy("document", "window_no", "start", "length", "spare")
+        .agg(F.count_if(F.col("present").isNull()).alias("lacking"))
+        .where("lacking <= spare")
+    )

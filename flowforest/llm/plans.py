@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowforest.llm import quality, warc
-from flowforest.llm.decontamination import with_contamination
+from flowforest.llm.decontamination import find_contamination
 from flowforest.llm.licenses import with_licenses
 from flowforest.llm.line_dedup import remove_repeated_chunks
 from flowforest.llm.lm_scoring import SubwordModel, with_likelihood
@@ -100,7 +100,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, with a digest of those items' ids."""
     ids_as_text = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return with_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(
+    return find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",

@@ -6,10 +6,10 @@ import pytest
 
 from flowforest.errors import InputError
 from flowforest.llm import decontamination
-from flowforest.llm.decontamination import Overlap, drop_contaminated, with_contamination
+from flowforest.llm.decontamination import Overlap, drop_contaminated, find_contamination
 from flowforest.runtime import small_table
 from tests.compare import assert_rows
-from tests.llm.corpus import documents, lower, odd_rows, prose, runs_of
+from tests.llm.corpus import documents, lower, odd_rows, prose, runs_of, with_clashing_columns
 
 
 def plain_words(text: str | None) -> list[str]:
@@ -45,7 +45,7 @@ def test_every_occurrence_is_found_and_nothing_else(spark, never_broadcast, gene
         words[generator.randrange(len(words))] = generator.choice(["ka", "other"])
         texts.append(f"{prose(generator, generator.randrange(3))} {'; '.join(words).upper()}")
     rows = [*enumerate(texts), *odd_rows()]
-    found = with_contamination(documents(spark, rows), benchmark(spark, items), overlap).drop("text", "source")
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), overlap)
     assert_rows(found, [(doc_id, *contamination(text, items, overlap)) for doc_id, text in rows])
 
 
@@ -57,16 +57,17 @@ def test_only_documents_with_a_whole_window_are_dropped(spark, generator):
     assert_rows(kept, [(*row, "web") for row in rows[1:4]])
 
 
-def test_a_common_opening_makes_no_candidates(spark, generator):
-    opening = "which of the following statements is true"
-    rows = [(n, f"{opening} {prose(generator, 5)}") for n in range(50)]
-    candidates = decontamination._candidates(documents(spark, rows), benchmark(spark, [rows[7]]), Overlap())
-    assert {row.document.doc_id for row in candidates.collect()} == {7}
+def test_a_common_opening_makes_no_candidates(spark, generator, monkeypatch):
+    rows = [(n, f"which of the following statements is true {prose(generator, 5)}") for n in range(50)]
+    verify, offered = decontamination._verified, []
+    monkeypatch.setattr(decontamination, "_verified", lambda *tables: offered.append(tables[0]) or verify(*tables))
+    find_contamination(with_clashing_columns(documents(spark, rows)), benchmark(spark, [rows[7]]))
+    assert {row.document.doc_id for row in offered[0].collect()} == {7}
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
-    found = with_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
-    assert_rows(found, [(1, "a b", "web", 2, [], 0, [], False)])
+    found = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
+    assert_rows(found, [(1, 2, [], 0, [], False)])
 
 
 def test_a_containment_of_zero_is_refused():

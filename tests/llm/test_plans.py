@@ -8,7 +8,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from flowforest.llm import plans, plans_sql, quality
-from flowforest.llm.decontamination import with_contamination
 from flowforest.llm.licenses import with_licenses
 from flowforest.llm.line_dedup import remove_repeated_chunks
 from flowforest.llm.lm_scoring import SubwordModel, with_likelihood
@@ -46,7 +45,6 @@ ADDING_OPERATORS = {
     "likelihood": (lambda table: with_likelihood(table, SubwordModel.from_scores({b"a": -1.0})), {"score"}),
     "word model": (lambda table: word_model_scores(table, count_tokens(table), frequent_words=2), set()),
     "quality": (lambda table: quality.with_text_measures(quality.with_quality_verdict(table)), {"kept", "n_words"}),
-    "contamination": (lambda table: with_contamination(table, table.withColumnRenamed("doc_id", "item_id")), {"n_words"}),
 }
 
 
