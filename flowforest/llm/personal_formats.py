@@ -118,10 +118,17 @@ def _iban(value: Column, permute: Permutation) -> Column:
 
 
 def _north_american_phone(value: Column, permute: Permutation) -> Column:
-    """Area code and exchange begin with 2 to 9."""
-    lows = [2, 0, 0, 2, 0, 0, 0, 0, 0, 0]
+    """Assigned area codes and exchanges begin with 2 to 9; a number keeps whether they do."""
     digits = _numbers(value, r"\d")
-    national = _permute_within(F.slice(digits, -10, 10), F.lit(lows), F.lit([10 - low for low in lows]), permute)
+    last_ten = F.slice(digits, -10, 10)
+
+    def by_place(other: int, unassigned: int, assigned: int) -> Column:
+        def choose(digit: Column, place: Column) -> Column:
+            return F.when(~place.isin(0, 3), other).when(digit < 2, unassigned).otherwise(assigned)
+
+        return F.transform(last_ten, choose)
+
+    national = _permute_within(last_ten, by_place(0, 0, 2), by_place(10, 2, 8), permute)
     return refill(value, r"\d", F.concat(F.slice(digits, 1, F.size(digits) - 10), national))
 
 
@@ -173,11 +180,14 @@ def _date_format(order: str, separator: str) -> Format:
 
 
 _LOCAL_PART = r"[\p{L}\d._%+-]"
+_DOMAIN = r"(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,63}"
+_PHONE_WITH_COUNTRY = r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+_NATIONAL_PHONE = r"(?:1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 _IBANS = "|".join(rf"(?:{codes})\d\d(?: ?[0-9A-Z]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
 
 STANDARD_FORMATS = (
-    Format("email", rf"(?<!{_LOCAL_PART}){_LOCAL_PART}{{1,64}}+@(?:[\p{{L}}\d-]{{1,63}}\.){{1,8}}\p{{L}}{{2,63}}", _email),
+    Format("email", rf"(?<!{_LOCAL_PART}){_LOCAL_PART}{{1,64}}+@{_DOMAIN}", _email),
     Format(
         "iban",
         _alone(_IBANS),
@@ -191,11 +201,7 @@ STANDARD_FORMATS = (
         lambda value: _luhn_remainder(value) == 0,
     ),
     Format("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _social_security_number, lambda v: ~v.rlike("^(000|666|9)|-00-|-0000")),
-    Format(
-        "phone",
-        _alone(r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}|\+1[2-9]\d\d[2-9]\d{6}"),
-        _north_american_phone,
-    ),
+    Format("phone", _alone(f"{_PHONE_WITH_COUNTRY}|{_NATIONAL_PHONE}"), _north_american_phone),
     Format("phone", _alone(r"\+[2-9](?:[ -]?\d){7,14}"), _international_phone),
     Format(
         "ip",

@@ -36,7 +36,10 @@ VALID = {
     "iban": (["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"], passes_mod_97),
     "card": (["4111111111111111", "5500-0000-0000-0004", "3782 822463 10005"], passes_luhn),
     "ssn": (["123-45-6789", "667-01-0001"], re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)").match),
-    "phone": (["+1 (613) 555-0142", "212.555.0199", "+12125550123", "+44 20 7946 0958"], re.compile(r"\+|[2-9]").match),
+    "phone": (
+        ["+1 (613) 555-0142", "+1 (017) 555-0113", "212.555.0199", "+12125550123", "+44 20 7946 0958"],
+        re.compile(r"\+|[2-9]\d\d.[2-9]").match,
+    ),
     "ip": (["192.0.2.44", "10.255.100.9"], ipaddress.ip_address),
     "date": (["2024-02-29", "12/31/2099", "01.01.1900"], lambda value: 1900 <= as_day(value).year <= 2099),
 }
@@ -73,7 +76,8 @@ def test_the_network_permutes_its_whole_domain_and_runs_backwards(spark, radices
     domain = [list(digits) for digits in product(*map(range, radices))]
     images = [feistel(digits.copy(), radices) for digits in domain]
     image = permute(F.col("digits"), F.lit(radices), KEY)
-    found = small_table(spark, zip(domain), "digits array<int>").select(image, permute(image, F.lit(radices), KEY, True))
+    back = permute(image, F.lit(radices), KEY, backwards=True)
+    found = small_table(spark, zip(domain), "digits array<int>").select(image, back)
     assert sorted(images) == domain != images
     assert_rows(found.toDF("image", "back"), zip(images, domain, strict=True))
 
