@@ -48,11 +48,10 @@ class _Frame(NamedTuple):
 
 
 def write_bundles(records: DataFrame, folder: str, suffix: str, layout: BundleLayout = BundleLayout()) -> None:
-    """Store ``records`` (``record_id``, binary ``record``) under ``folder``, which must not hold a finished archive."""
-    spark, index = records.sparkSession, files.child(folder, "index")
-    if files.exists(spark, files.child(index, "_SUCCESS")):
-        raise InputError(f"{folder} already holds an archive")
-    files.require_replaceable(spark, index)
+    """Store ``records`` (``record_id``, binary ``record``) under ``folder``, which must be new or empty."""
+    spark = records.sparkSession
+    if files.names_in(spark, folder):
+        raise InputError(f"{folder} is not empty, and an archive never replaces anything")
     target = files.qualified(spark, files.child(folder, "bundles"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +69,7 @@ def write_bundles(records: DataFrame, folder: str, suffix: str, layout: BundleLa
                 yield _index_rows(name, number, frame)
 
     entries = records.select("record_id", "record").mapInArrow(write, from_arrow_schema(_INDEX))
-    entries.write.mode("overwrite").parquet(index)
+    entries.write.parquet(files.child(folder, "index"))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:

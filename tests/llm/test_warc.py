@@ -92,15 +92,18 @@ def test_equal_payloads_from_100_bytes_revisit_the_smallest_id(spark, never_broa
     )
 
 
-def test_an_unfinished_archive_is_refused_and_can_be_written_again(spark, rows, archive):
-    bundles = sorted((archive / "bundles").iterdir())
-    with pytest.raises(InputError, match="already holds"):
+def test_an_archive_is_never_replaced_and_an_unfinished_one_is_not_read(spark, rows, archive):
+    with pytest.raises(InputError, match="not empty"):
         write_archive(pages(spark, rows), archive)
     (archive / "index" / "_SUCCESS").unlink()
     with pytest.raises(IncompleteTableError):
         read_archive(spark, archive)
-    write_archive(pages(spark, rows), archive, NOON, layout=SMALL)
-    assert sorted((archive / "bundles").iterdir()) == bundles and read_archive(spark, archive).count() == len(rows)
+
+
+def test_a_repeated_task_writes_the_same_bundles(spark, rows, archive, tmp_path):
+    write_archive(pages(spark, rows), tmp_path / "again", NOON, layout=SMALL)
+    first, second = ({file.name for file in (folder / "bundles").iterdir()} for folder in (archive, tmp_path / "again"))
+    assert first == second
 
 
 def test_a_bundle_that_was_cut_off_is_refused():
