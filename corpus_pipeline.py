@@ -5,6 +5,11 @@ Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the
 return the columns they were given, whatever else these hold. No rows in give no rows out.
 """
 
+import argparse
+import itertools
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,7 @@ from flowforest.llm.plans import training_encoder
 from flowforest.llm.quality import drop_rejected
 from flowforest.llm.simhash import drop_near_duplicates
 from flowforest.runtime import scratch_folder
+from flowforest.session import build_session
 from flowforest.sources import files
 from flowforest.sources.tables import read_table
 
@@ -65,9 +71,29 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     folder = folder or scratch_folder(spark, "corpus-pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        location = files.child(folder, name)
-        if not files.exists(spark, files.child(location, "_SUCCESS")):
-            files.require_replaceable(spark, location)
-            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(location)
-        docs = spark.read.parquet(location)
+        docs = _stored(spark, files.child(folder, name), partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def _stored(spark: SparkSession, location: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The finished table at ``location``, written now if need be. An unfinished one is left and passed over."""
+    for attempt in itertools.count(1):
+        table = location if attempt == 1 else f"{location}-{attempt}"
+        is_new = not files.exists(spark, table)
+        if is_new:
+            compute().write.parquet(table)
+        if is_new or files.exists(spark, files.child(table, "_SUCCESS")):
+            return spark.read.parquet(table)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the stages' results; name it again to resume")
+    args = parser.parse_args()
+    pieces = run(build_session(), args.data, args.output)
+    pieces.selectExpr("count_if(start = 0) AS documents", "sum(length) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
