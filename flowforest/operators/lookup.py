@@ -30,7 +30,5 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: st
 
 def _hot_values(rows: DataFrame, value: Column, parts: int) -> list[int]:
     """The values that more than one in ``parts`` rows share, of which there are fewer than ``parts``."""
-    counts = rows.select(value.alias("value")).rollup("value").count().where("count > 1")
-    largest = dict(counts.orderBy(F.desc("count")).take(parts))
-    total = largest.pop(None, 0)
-    return [found for found, count in largest.items() if count * parts > total]
+    counts = rows.groupBy(value).count()
+    return [found for found, _ in counts.where(F.col("count") * parts > counts.agg(F.sum("count")).scalar()).collect()]
