@@ -19,10 +19,11 @@ from xxhash import xxh64_intdigest
 
 from flowforest.errors import InputError
 from flowforest.llm.bk_trees import Trees, build_trees, search_trees
-from flowforest.llm.columns import document_key, only_documents, record, without_documents
+from flowforest.llm.columns import document_key, indices, only_documents, record, without_documents
 from flowforest.llm.words import LOWER_CASE, from_words, offsets_and_bytes, ranges
 from flowforest.operators.components import component_roots
-from flowforest.runtime import broadcast_if_small, checkpoint
+from flowforest.operators.lookup import look_up
+from flowforest.runtime import broadcast_if_small, checkpoint, shuffle_partitions
 
 _HASH_SEED = 42
 _BITS = 64
@@ -57,12 +58,13 @@ def near_duplicate_groups(
         documents.select(document_key(), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
     )
     links = hamming_links(hashed.select("fingerprint"), max_distance, shard_nodes)
-    roots = broadcast_if_small(component_roots(links).toDF("fingerprint", "root"))
-    grouped = hashed.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    roots = component_roots(links).toDF("fingerprint", "root")
+    linked = look_up(hashed, roots, ["fingerprint"], spread_by="document")
+    grouped = checkpoint(linked.withColumn("root", F.coalesce("root", "fingerprint")))
     rank = record(unnamed=F.col("document.doc_id").isNull(), document=F.col("document"))
-    firsts = grouped.groupBy("root").agg(F.min(rank)["document"].alias("first"), F.count("*").alias("members"))
-    first = F.coalesce("first", "document")
-    return grouped.join(broadcast_if_small(firsts.where("members > 1")), "root", "left").select(
+    firsts = grouped.groupBy("root").agg(F.min(rank)["document"].alias("first"))
+    first = F.col("first")
+    return look_up(grouped, firsts, ["root"], spread_by="document").select(
         "document.doc_id",
         "fingerprint",
         first["doc_id"].alias("component_id"),
@@ -77,35 +79,46 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     Of rows that tie in id and text, the one whose other columns have the lowest hash stays.
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    tallies = groups.groupBy("document", "is_first").count().where("count > 1 OR NOT is_first")
-    unsettled = checkpoint(tallies)
-    tied = only_documents(documents, unsettled.where("is_first"))
-    whole_rows = tied.select(document_key(), F.struct("*").alias("row"))
+    unsettled = checkpoint(groups.groupBy("document", "is_first").count().where("count > 1 OR NOT is_first"))
+    settled, tied = without_documents(documents, unsettled), unsettled.where("is_first")
+    if tied.isEmpty():
+        return settled
+    whole_rows = only_documents(documents, tied).select(document_key(), F.struct("*").alias("row"))
     one_each = whole_rows.groupBy("document").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
-    return without_documents(documents, unsettled).union(one_each.select("row.*"))
+    return settled.union(one_each.select("row.*"))
 
 
 def hamming_links(fingerprints: DataFrame, radius: int, shard_nodes: int = 2048) -> DataFrame:
     """Pairs of the values in ``fingerprint`` that connect all those at most ``radius`` bits apart.
 
-    Each search reports a spanning forest of what it found, not all pairs. A shard of more than
-    ``shard_nodes`` fingerprints is split into parts, and every part is searched by the queries of each
-    later part in a step of its own. Trees are broadcast to the queries as long as they are small enough.
+    Each search reports a spanning forest of what it found, not all pairs. A shard's fingerprints are its
+    queries too, so they search its trees in the task that built them. A shard of more than ``shard_nodes``
+    is split into parts, whose trees are also broadcast to the queries of the later parts, or shuffled to
+    them if they are too large for that. So no broadcast ever needs the fingerprints of the whole corpus.
     """
     if not 0 <= radius < _BITS // 2:
         raise InputError(f"the radius must be from 0 to {_BITS // 2 - 1} bits")
-    parts = checkpoint(_shard_parts(checkpoint(fingerprints.distinct()), radius, shard_nodes))
     arrays = "keys array<bigint>, nodes array<bigint>, edges array<bigint>"
-    trees = parts.select("shard", "part", F.arrow_udf(_build, arrays)("keys", "fingerprints").alias("trees"))
-    searches = parts.withColumn("part", F.explode(F.sequence(F.lit(0), "part"))).repartition("shard", "part")
+    parts = checkpoint(
+        _shard_parts(checkpoint(fingerprints.distinct()), radius, shard_nodes).withColumn(
+            "trees", F.arrow_udf(_build, arrays)("keys", "fingerprints")
+        )
+    )
+    shared_trees = broadcast_if_small(parts.where("parts > 1").select("shard", "part", "trees"))
+    visits = (
+        parts.where("part > 0")
+        .select("shard", F.explode(indices(F.col("part"))).alias("part"), "keys", "fingerprints")
+        .repartition(shuffle_partitions(parts.sparkSession), "shard", "part")
+        .join(shared_trees, ["shard", "part"])
+    )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [_spanning_links(*search, radius) for search in zip(*batch.columns, strict=True)]
             yield pa.record_batch(list(np.concatenate(found, axis=1)), ["one", "other"])
 
-    met = searches.join(broadcast_if_small(trees), ["shard", "part"])
-    return met.select("trees", "keys", "fingerprints").mapInArrow(link, "one bigint, other bigint")
+    search = ["trees", "keys", "fingerprints"]
+    return parts.select(*search).union(visits.select(*search)).mapInArrow(link, "one bigint, other bigint")
 
 
 def block_masks(radius: int, fingerprints: int) -> list[int]:
@@ -122,7 +135,7 @@ def block_masks(radius: int, fingerprints: int) -> list[int]:
 
 
 def _shard_parts(distinct: DataFrame, radius: int, shard_nodes: int) -> DataFrame:
-    """Rows of ``shard``, ``part``, and up to about ``shard_nodes`` tree ``keys`` with their ``fingerprints``."""
+    """Rows of ``shard``, ``part`` of ``parts``, and up to about ``shard_nodes`` tree ``keys`` and ``fingerprints``."""
     count = distinct.count()
     masks = block_masks(radius, count)
     # Shards are a quarter full on average, so only a crowded tree makes one overflow.
@@ -133,9 +146,9 @@ def _shard_parts(distinct: DataFrame, radius: int, shard_nodes: int) -> DataFram
     return (
         entries.join(broadcast_if_small(crowded), "shard", "left")
         .withColumn("part", F.pmod(F.xxhash64("fingerprint"), F.coalesce("parts", F.lit(1))))
-        .groupBy("shard", "part")
+        .groupBy("shard", "part", "parts")
         .agg(F.sort_array(F.collect_list(F.struct("key", "fingerprint"))).alias("entries"))
-        .selectExpr("shard", "part", "entries.key AS keys", "entries.fingerprint AS fingerprints")
+        .selectExpr("shard", "part", "parts", "entries.key AS keys", "entries.fingerprint AS fingerprints")
     )
 
 
