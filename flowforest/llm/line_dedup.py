@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowforest.errors import InputError
 from flowforest.llm.columns import NON_SPACE, document_key, indices, let, record, size_of, stretch, with_findings
+from flowforest.operators.lookup import look_up
 from flowforest.runtime import broadcast_if_small, checkpoint
 
 
@@ -42,7 +43,7 @@ def repeated_chunks(documents: DataFrame, min_lines: int = 2) -> DataFrame:
 
     ``kept_in`` is the id of the document with the first occurrence. Hashes are counted first, so only
     chunks whose hash repeats are stored and compared. Copies are reduced inside each task before they
-    are shuffled, so a chunk may stand in any share of the documents.
+    are shuffled and salted where they are joined, so a chunk may stand in any share of the documents.
     """
     if min_lines < 2:
         raise InputError("a chunk must have at least two lines")
@@ -56,7 +57,7 @@ def repeated_chunks(documents: DataFrame, min_lines: int = 2) -> DataFrame:
     place = F.struct("document", "first_line")
     firsts = suspects.groupBy("hash", "content").agg(F.min(place).alias("first"))
     return (
-        suspects.join(broadcast_if_small(firsts), ["hash", "content"])
+        look_up(suspects, firsts, ["hash", "content"], spread_by="document")
         .where(place != F.col("first"))
         .select("document", "first_line", "end_line", F.col("first.document.doc_id").alias("kept_in"))
     )

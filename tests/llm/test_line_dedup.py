@@ -47,10 +47,10 @@ def some_lines(generator, count: int) -> list[str]:
 
 def test_removal_matches_a_sequential_pass(spark, never_broadcast, generator):
     passages = [some_lines(generator, count) for count in (3, 8, 25)]
-    texts = [
-        "\n".join(some_lines(generator, n % 5) + generator.choice(passages) * (1 + n % 2) + some_lines(generator, n % 3))
-        for n in range(90)
-    ]
+    texts = []
+    for n in range(90):
+        before, after = some_lines(generator, n % 5), some_lines(generator, n % 3)
+        texts.append("\n".join(before + generator.choice(passages) * (1 + n % 2) + after))
     long = "\n".join(some_lines(generator, 10_000) * 2)
     rows = [*enumerate(texts), (7, texts[7]), (None, texts[50]), (500, long), *odd_rows(), *odd_rows(9100)]
     result = remove_repeated_chunks(documents(spark, rows))
@@ -81,7 +81,7 @@ def test_chunks_tile_a_text_and_are_never_too_short(spark, generator, min_lines)
 
 def test_chunks_that_only_share_a_hash_stay(spark, generator, monkeypatch):
     real_hash = F.xxhash64
-    monkeypatch.setattr(line_dedup.F, "xxhash64", lambda c: F.lit(0) if str(c) == "content" else real_hash(c))
+    monkeypatch.setattr(line_dedup.F, "xxhash64", lambda *of: F.lit(0) if str(of[0]) == "content" else real_hash(*of))
     rows = [(n, "\n".join(some_lines(generator, 9))) for n in range(5)]
     result = remove_repeated_chunks(documents(spark, [*rows, (5, rows[0][1])]))
     assert_rows(result.select("doc_id", "text"), [*rows, (5, "")])
