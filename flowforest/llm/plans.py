@@ -89,12 +89,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's basic measures, whether it is too short or repetitive, and whether it passes all rules."""
-    judged = quality.with_text_measures(quality.with_quality_verdict(_documents(spark, data_dir)))
+    """Each document's basic measures, whether it is too short or repetitive, and whether it passes all rules.
+
+    The measures settle the base rules for every document anyway, so the cascade runs only the further ones.
+    """
+    documents = _documents(spark, data_dir)
+    judged = quality.with_text_measures(quality.with_quality_verdict(documents, quality.FURTHER_RULES))
     n_words = F.col("n_words")
     base_failed = quality.too_few_words(n_words) | quality.too_repetitive(F.col("n_repeat_words"), n_words)
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
+    kept = F.col("kept") & ~base_failed
+    return judged.select("doc_id", *measures, base_failed.alias("base_failed"), kept.alias("kept"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,15 +41,18 @@ def too_repetitive(n_repeat_words: Column, n_words: Column) -> Column:
 
 
 # After Rae et al., "Scaling Language Models" (2021), appendix A, without the rules that suit only English.
-STANDARD_RULES = (
+BASE_RULES = (
     Rule("too_few_words", lambda text: too_few_words(text.n_words())),
     Rule("repeated_phrases", lambda text: too_repetitive(text.n_repeat_words(), text.n_words())),
+)
+FURTHER_RULES = (
     Rule("repeated_lines", lambda text: 100 * text.dup_line_chars() > 30 * text.n_chars()),
     Rule("many_symbols", lambda text: 100 * text.n_symbols() > 10 * text.n_words()),
     Rule("odd_word_length", lambda text: ~F.try_divide(text.word_chars(), text.n_words()).between(2, 15)),
     Rule("few_letters", lambda text: text.n_chars_of(r"[^\p{L}\p{M}\s]") > 0.5 * text.word_chars()),
     Rule("mostly_capitals", lambda text: text.n_chars_of(r"\p{Lu}") > 0.5 * text.word_chars()),
 )
+STANDARD_RULES = BASE_RULES + FURTHER_RULES
 
 
 def estimate_rules(
