@@ -5,7 +5,7 @@ both need a watermark. The jobs log what arrives by day instead, and work out an
 result that a batch can touch: that of its own keys, on and next to its own days.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowforest.functions.columns import DAY, period, seconds_later
@@ -47,7 +47,7 @@ class AlertIncidents(StreamingJob):
         if self.incidents.last_batch(spark, before=batch) is None:
             self.incidents.upsert(incidents(arrived), batch)
         elif days:
-            recent = self.incidents.read(spark, before=batch).where(_near(min(days), max(days)))
+            recent = self.incidents.read(spark, before=batch).where(_near(days))
             touched = checkpoint(_within_reach(recent, _spans(arrived)))
             spans = checkpoint(_spans(arrived.unionByName(_by_day(touched, 0), allowMissingColumns=True)))
             days = {day for (day,) in spans.select("day").distinct().collect()}
@@ -56,10 +56,13 @@ class AlertIncidents(StreamingJob):
             self.incidents.upsert(rebuilt, batch, remove=touched.join(rebuilt, _INCIDENT_KEY, "left_anti"))
 
 
-def _near(first_day: int, last_day: int) -> Column:
-    """Whether an incident comes within a pause of those days, as literal bounds that reach the Parquet scan."""
-    start, end = first_day * DAY - LONGEST_PAUSE, (last_day + 1) * DAY + LONGEST_PAUSE
-    return F.expr(f"last_alert >= timestamp_seconds({start}) AND first_alert <= timestamp_seconds({end})")
+def _near(days: set[int]) -> str:
+    """Whether an incident comes within a pause of one of ``days``, as literal bounds that reach the Parquet scan."""
+    return " OR ".join(
+        f"last_alert >= timestamp_seconds({day * DAY - LONGEST_PAUSE})"
+        f" AND first_alert <= timestamp_seconds({(day + 1) * DAY + LONGEST_PAUSE})"
+        for day in sorted(days)
+    )
 
 
 def _by_day(stored: DataFrame, margin: int) -> DataFrame:
