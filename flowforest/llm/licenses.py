@@ -2,11 +2,14 @@
 
 Overlapping windows of a text get MinHash signatures, whose bands are looked up among those of the
 templates' windows. Where one collides, the template's shingles are compared with those around the window.
+Equal minima come from a shared shingle, so a window that shares none with any template needs no signature.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +27,7 @@ from flowforest.llm.columns import (
     with_findings,
 )
 from flowforest.llm.license_templates import STANDARD_TEMPLATES, Template
-from flowforest.runtime import broadcast_if_small, small_table
+from flowforest.runtime import broadcast_if_small, checkpoint, small_table
 
 
 @dataclass(frozen=True)
@@ -73,30 +76,29 @@ def with_licenses(
     version of a license doesn't bring up its siblings. Words are runs of letters and digits, in any case;
     comment marks and line breaks don't matter. Null and empty texts get empty arrays.
     """
-    template_words = _words(F.col("text"))
+
+    def shingles_of(text: Column) -> Column:
+        return let(_words(text), lambda words: shingles(words, settings.shingle_words))
+
     catalog = small_table(
         documents.sparkSession,
         [(number, *template) for number, template in enumerate(templates)],
         "template int, license string, text string",
-    ).withColumn("shingles", shingles(template_words, settings.shingle_words))
-    lengths = [length for (length,) in catalog.select(F.size("shingles")).collect()]
-    if not lengths or not min(lengths):
+    ).withColumn("shingles", shingles_of(F.col("text")))
+    known = catalog.orderBy("template").select("license", "shingles").toArrow().to_pylist()
+    if not known or not all(template["shingles"] for template in known):
         raise InputError(f"there must be templates, each of at least {settings.shingle_words} words")
-    bands = settings.bands(min(map(settings.least_similarity, lengths)))
-
-    index = _band_keys(catalog, F.col("template"), settings, 1, bands).toDF("template", "offset", "key")
-    candidates = (
-        _band_keys(documents, document_key(), settings, settings.stride, bands)
-        .join(broadcast_if_small(index), "key")
-        .groupBy(F.col("owner").alias("document"), "template")
-        .agg(F.collect_set(F.col("start") - F.col("offset")).alias("starts"))
-        .join(broadcast_if_small(catalog.drop("text")), "template")
-    )
+    bands = settings.bands(min(settings.least_similarity(len(template["shingles"])) for template in known))
+    by_number = F.from_json(F.lit(json.dumps(known)), "array<struct<license: string, shingles: array<string>>>")
+    candidates = _retrieve(documents, catalog, settings, bands)
 
     def conclude(retrieved: Column) -> Column:
+        def best_passage(found: Column, own: Column) -> Column:
+            return _best_passage(F.get(by_number, found.template), found.starts, own, settings.window)
+
         passages = let(
-            shingles(_words(F.when(F.size(retrieved) > 0, F.col("text"))), settings.shingle_words),
-            lambda own: F.transform(retrieved, lambda template: _best_passage(template, own, settings.window)),
+            shingles_of(F.when(F.size(retrieved) > 0, F.col("text"))),
+            lambda own: F.transform(retrieved, lambda found: best_passage(found, own)),
         )
         verified = F.filter(passages, lambda passage: passage.match.containment >= settings.min_containment)
         return let(
@@ -111,34 +113,57 @@ def _words(text: Column) -> Column:
     return split_on(F.lower(text), r"[^\p{L}\p{N}]")
 
 
-def _band_keys(texts: DataFrame, owner: Column, settings: ScanSettings, stride: int, bands: int) -> DataFrame:
-    """A row of ``owner``, ``start`` and ``key`` for every band of every window of the column ``text``."""
-    members = [f"shingle_{offset}" for offset in range(settings.window)]
+def _retrieve(documents: DataFrame, catalog: DataFrame, settings: ScanSettings, bands: int) -> DataFrame:
+    """Per ``document`` and ``template`` with a colliding band, the ``starts`` at which the template would lie."""
+    template_windows = checkpoint(_windows(catalog, F.col("template"), settings, stride=1))
+    index = _band_keys(template_windows, settings, bands).toDF("template", "offset", "key")
+    template_shingles = template_windows.select(F.explode("shingles").alias("shingle")).distinct()
+    able_to_collide = (
+        _windows(documents, document_key(), settings, settings.stride)
+        .withColumn("shingle", F.explode("shingles"))
+        .join(broadcast_if_small(template_shingles), "shingle", "left_semi")
+        .drop("shingle")
+        .distinct()
+    )
+    return (
+        _band_keys(able_to_collide, settings, bands)
+        .join(broadcast_if_small(index), "key")
+        .groupBy(F.col("owner").alias("document"), "template")
+        .agg(F.collect_set(F.col("start") - F.col("offset")).alias("starts"))
+    )
+
+
+def _windows(texts: DataFrame, owner: Column, settings: ScanSettings, stride: int) -> DataFrame:
+    """A row of ``owner``, ``start`` and hashed ``shingles`` for every window of the column ``text``."""
 
     def windows(hashes: Column) -> Column:
         # The last window may reach past the end. Repeating the last shingle there leaves its set as it is.
         def window(start: Column) -> Column:
             places = (F.least(start + offset, F.size(hashes) - 1) for offset in range(settings.window))
-            return record(start=start, **{name: F.get(hashes, at) for name, at in zip(members, places, strict=True)})
+            return record(start=start, shingles=F.array(*(F.get(hashes, place) for place in places)))
 
         reach = F.greatest(F.size(hashes) - settings.window + stride, F.least(F.size(hashes), F.lit(1)))
         return F.transform(indices(reach, stride), window)
 
+    hashes = shingle_hashes(_words(F.col("text")), settings.shingle_words)
+    return texts.select(owner.alias("owner"), F.inline(let(hashes, windows)))
+
+
+def _band_keys(windows: DataFrame, settings: ScanSettings, bands: int) -> DataFrame:
+    """A row of ``owner``, ``start`` and ``key`` for every band of the signature of every window."""
+
     def min_hash(seed: str) -> Column:
-        return F.least(F.lit(2**63 - 1), *(F.xxhash64(F.col(name).bitwiseXOR(F.col(seed))) for name in members))
+        hashes = [F.xxhash64(F.get("shingles", place).bitwiseXOR(F.col(seed))) for place in range(settings.window)]
+        return reduce(F.least, hashes)
 
     seeds = [f"seed_{row}" for row in range(settings.rows_per_band)]
     band_seeds = [record(**{seed: F.xxhash64(F.lit(f"{band} {seed}")) for seed in seeds}) for band in range(bands)]
-    hashes = shingle_hashes(_words(F.col("text")), settings.shingle_words)
-    return (
-        texts.select(owner.alias("owner"), F.inline(let(hashes, windows)))
-        .select("*", F.inline(F.array(*band_seeds)))
-        .select("owner", "start", F.xxhash64(*map(min_hash, seeds)).alias("key"))
-    )
+    banded = windows.select("*", F.inline(F.array(*band_seeds)))
+    return banded.select("owner", "start", F.xxhash64(*map(min_hash, seeds)).alias("key"))
 
 
-def _best_passage(template: Column, own: Column, slack: int) -> Column:
-    """Compare a template with the text's ``own`` shingles at each of its starts; the earliest best fit wins."""
+def _best_passage(template: Column, starts: Column, own: Column, slack: int) -> Column:
+    """Compare a template with the text's ``own`` shingles at each of ``starts``; the earliest best fit wins."""
     wanted = F.size(F.array_distinct(template.shingles))
 
     def compare(begin: Column, passage: Column, shared: Column) -> Column:
@@ -164,7 +189,7 @@ def _best_passage(template: Column, own: Column, slack: int) -> Column:
             ),
         )
 
-    return F.array_max(F.transform(template.starts, at))
+    return F.array_max(F.transform(starts, at))
 
 
 def _unbeaten(passages: Column) -> Column:
