@@ -49,7 +49,7 @@ def classify_with_saved_model(records: DataFrame, model_folder: str, verdicts: C
     Features that the model learnt as categories may hold any name; all others must be finite numbers.
     """
     sessions = as_sessions(records, keep=_IDS)
-    scored = _judge(sessions, Detector.load(model_folder), _ids_in(sessions))
+    scored = _classify(sessions, Detector.load(model_folder), _ids_in(sessions))
     return verdicts.store(scored.drop(*FEATURES))
 
 
@@ -62,7 +62,7 @@ def classify_captures(
     categories never occurred in training, so the model had nothing to learn about it.
     """
     detector = Detector.load(model_folder)
-    scored = _judge(encode_categories(accepted_sessions(lines, fields), codes), detector, [*LINE_KEY, "label"])
+    scored = _classify(encode_categories(accepted_sessions(lines, fields), codes), detector, [*LINE_KEY, "label"])
     seen = F.array(F.lit(True), *(F.col(feature).isin(names) for feature, names in detector.categories.items()))
     unseen = F.array_contains(seen, False).alias("unseen_category")
     return verdicts.store(
@@ -70,7 +70,7 @@ def classify_captures(
     )
 
 
-def _judge(sessions: DataFrame, detector: Detector, keep: Sequence[str]) -> DataFrame:
+def _classify(sessions: DataFrame, detector: Detector, keep: Sequence[str]) -> DataFrame:
     numeric = [name for name in FEATURES if name not in detector.categories]
     return detector.verdicts(as_categories(scorable(sessions, numeric), detector.categories).select(*keep, *FEATURES))
 
