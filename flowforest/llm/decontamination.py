@@ -4,7 +4,8 @@ A window of a benchmark item is the set of its word shingles, each with its offs
 that holds k of a window's n shingles must hold one of any n - k + 1 of them. So only that prefix is joined,
 rarest in the corpus first (Chaudhuri et al., "A Primitive Operator for Similarity Joins", ICDE 2006). A
 hit fixes where the window would lie, and where that fits inside the document, all of the window's shingles
-are looked up, word for word. Texts are scanned once; only the shingles that the benchmark has go further.
+are looked up, word for word. Texts are scanned once; a Bloom filter of bounded size lets little else than
+the benchmark's own shingles go further, so the corpus is never shuffled even if the benchmark is large.
 """
 
 from dataclasses import dataclass
@@ -13,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowforest.errors import InputError
+from flowforest.llm.bloom import possibly_among
 from flowforest.llm.columns import document_key, indices, let, record, shingles, size_of, stretch, without_documents
 from flowforest.llm.words import LETTERS_AND_DIGITS, from_words
-from flowforest.runtime import broadcast_if_small, checkpoint
+from flowforest.runtime import broadcast_if_small, checkpoint, small_table
 
 
 @dataclass(frozen=True)
@@ -73,19 +75,17 @@ def _search(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tup
     windows = checkpoint(_windows(benchmark, overlap))
     members = windows.select("window_no", "length", "spare", F.posexplode("shingles").alias("offset", "shingle"))
     widths = [width for (width,) in windows.select("width").distinct().collect()] or [overlap.shingle_words]
-    numbers = broadcast_if_small(
-        members.select("shingle").distinct().withColumn("shingle_no", F.monotonically_increasing_id())
-    )
-    scanned = checkpoint(_scan(documents, numbers, widths))
-    hits, numbered = scanned.where("shingle_no IS NOT NULL"), members.join(numbers, "shingle").drop("shingle")
+    wanted = members.select("shingle").union(small_table(documents.sparkSession, [(None,)], "shingle string"))
+    scanned = checkpoint(possibly_among(_placed_shingles(documents, widths), wanted, "shingle"))
+    hits = scanned.where("shingle IS NOT NULL")
     span = record(first_word=F.col("start"), end_word=F.col("start") + F.col("length"))
     occurrences = (
-        _verified(_candidates(hits, _prefixes(numbered, hits)), numbered, hits)
+        _verified(_candidates(hits, _prefixes(members, hits)), members, hits)
         .groupBy("document", "window_no")
         .agg(F.collect_list(span).alias("spans"))
         .join(broadcast_if_small(windows.select("window_no", "item_ids")), "window_no")
     )
-    return scanned.where("shingle_no IS NULL").select("document", "n_words"), occurrences
+    return scanned.where("shingle IS NULL").select("document", "n_words"), occurrences
 
 
 def _words(text: Column) -> Column:
@@ -117,8 +117,8 @@ def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     )
 
 
-def _scan(documents: DataFrame, numbers: DataFrame, widths: list[int]) -> DataFrame:
-    """The ``position`` and ``shingle_no`` of each numbered shingle, and one row without a number per input row."""
+def _placed_shingles(documents: DataFrame, widths: list[int]) -> DataFrame:
+    """Every ``shingle`` with its ``position``, and a null one per input row that carries its ``n_words`` along."""
 
     def by_width(words: Column) -> Column:
         lists = [F.array(F.lit(None).cast("string")), *(shingles(words, width) for width in widths)]
@@ -128,9 +128,6 @@ def _scan(documents: DataFrame, numbers: DataFrame, widths: list[int]) -> DataFr
         documents.select(document_key(), _words(F.col("text")).alias("words"))
         .select("document", F.inline(by_width(F.col("words"))))
         .select("document", "n_words", F.posexplode("shingles").alias("position", "shingle"))
-        .join(numbers, "shingle", "left")
-        .where("shingle IS NULL OR shingle_no IS NOT NULL")
-        .drop("shingle")
     )
 
 
@@ -138,10 +135,10 @@ def _prefixes(members: DataFrame, hits: DataFrame) -> DataFrame:
     """The shingles of each window that are rarest in the corpus, one more than an occurrence may lack."""
     rarest_first = Window.partitionBy("window_no").orderBy(F.asc_nulls_first("count"), "offset")
     return (
-        members.join(broadcast_if_small(hits.groupBy("shingle_no").count()), "shingle_no", "left")
+        members.join(broadcast_if_small(hits.groupBy("shingle").count()), "shingle", "left")
         .withColumn("rank", F.row_number().over(rarest_first))
         .where("rank <= spare + 1")
-        .select("shingle_no", "window_no", "offset", "length")
+        .select("shingle", "window_no", "offset", "length")
     )
 
 
@@ -149,7 +146,7 @@ def _candidates(hits: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Each ``start`` in a ``document`` at which a window has a prefix shingle in place and room to lie."""
     start = F.col("position") - F.col("offset")
     return (
-        hits.join(broadcast_if_small(prefixes), "shingle_no")
+        hits.join(broadcast_if_small(prefixes), "shingle")
         .where((F.col("length") <= F.col("n_words")) & start.between(0, F.col("n_words") - F.col("length")))
         .select("document", "window_no", start.alias("start"))
         .distinct()
@@ -158,11 +155,11 @@ def _candidates(hits: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 def _verified(candidates: DataFrame, members: DataFrame, hits: DataFrame) -> DataFrame:
     """The candidates that lack no more of their window's shingles than it can spare."""
-    present = hits.select("document", "position", "shingle_no", F.lit(True).alias("present")).distinct()
+    present = hits.select("document", "position", "shingle", F.lit(True).alias("present")).distinct()
     return (
         candidates.join(broadcast_if_small(members), "window_no")
         .withColumn("position", F.col("start") + F.col("offset"))
-        .join(present, ["document", "position", "shingle_no"], "left")
+        .join(present, ["document", "position", "shingle"], "left")
         .groupBy("document", "window_no", "start", "length", "spare")
         .agg(F.count_if(F.col("present").isNull()).alias("lacking"))
         .where("lacking <= spare")

@@ -6,6 +6,7 @@ import pytest
 
 from flowforest.errors import InputError
 from flowforest.llm import decontamination
+from flowforest.llm.bloom import possibly_among
 from flowforest.llm.decontamination import Overlap, drop_contaminated, find_contamination
 from flowforest.runtime import small_table
 from tests.compare import assert_rows
@@ -28,11 +29,13 @@ def contamination(text: str | None, items: list[tuple], overlap: Overlap) -> tup
             wanted = runs_of(window, min(length, overlap.shingle_words))
             own = runs_of(words, min(length, overlap.shingle_words))
             for start in range(len(words) - length + 1):
-                if sum(run == own[start + at] for at, run in enumerate(wanted)) / len(wanted) >= overlap.min_containment:
+                in_place = sum(run == own[start + at] for at, run in enumerate(wanted))
+                if in_place / len(wanted) >= overlap.min_containment:
                     spans.add((start, start + length))
                     item_ids.add(item_id)
     listed = [{"first_word": first, "end_word": end} for first, end in sorted(spans)]
-    return len(words), listed, len({at for span in spans for at in range(*span)}), sorted(item_ids - {None}), bool(spans)
+    hit_words = {at for span in spans for at in range(*span)}
+    return len(words), listed, len(hit_words), sorted(item_ids - {None}), bool(spans)
 
 
 @pytest.mark.parametrize("overlap", [Overlap(), Overlap(window_words=None, shingle_words=2, min_containment=0.8)])
@@ -65,6 +68,12 @@ def test_a_common_opening_makes_no_candidates(spark, generator, monkeypatch):
     assert {row.document.doc_id for row in offered[0].collect()} == {7}
 
 
+def test_a_full_bloom_filter_keeps_all_members_and_few_others(spark):
+    values = spark.range(50_000).selectExpr("id", "nullif(string(id), '0') AS value")
+    passed = {row.id for row in possibly_among(values, values.where("id < 5000"), "value", max_words=1000).collect()}
+    assert passed >= set(range(5000)) and len(passed) - 5000 < 0.02 * 45_000
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
     assert_rows(found, [(1, 2, [], 0, [], False)])
