@@ -38,12 +38,16 @@ _ALPHABET = string.digits + string.ascii_uppercase + string.ascii_lowercase
 
 @dataclass(frozen=True)
 class Format:
-    """One way to write a ``kind`` of value. ``rewrite`` sees only matches of ``pattern`` that are valid."""
+    """One way to write a ``kind`` of value. ``rewrite`` sees only matches of ``pattern`` that are valid.
+
+    A match lies within one line and holds a match of ``clue``, which is much cheaper to look for.
+    """
 
     kind: str
     pattern: str
     rewrite: Callable[[Column, Permutation], Column]
     is_valid: Callable[[Column], Column] = lambda _: F.lit(True)
+    clue: str = "[0-9@]"
 
 
 def _alone(pattern: str, may_precede: str = "") -> str:

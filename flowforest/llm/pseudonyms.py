@@ -39,6 +39,7 @@ def _rewritten(text: Column, key: str, formats: Sequence[Format], backwards: boo
     if not key or not formats:
         raise InputError("pseudonyms need a key and at least one format")
     any_format = "|".join(f"(?:{form.pattern})" for form in formats)
+    any_clue = "|".join(sorted({form.clue for form in formats}))
 
     def replace(value: Column) -> Column:
         outcome = record(kind=F.lit(None).cast("string"), value=value)
@@ -49,10 +50,17 @@ def _rewritten(text: Column, key: str, formats: Sequence[Format], backwards: boo
             outcome = F.when(fits, record(kind=F.lit(form.kind), value=new_value)).otherwise(outcome)
         return outcome
 
-    def assemble(outcomes: Column) -> Column:
-        replaced = F.filter(outcomes, lambda outcome: outcome.kind.isNotNull())
-        new_text = F.when(F.size(replaced) > 0, refill(text, any_format, outcomes["value"])).otherwise(text)
-        return record(text=new_text, n_replaced=size_of(replaced), replacements=replaced)
+    def rewrite_line(line: Column) -> Column:
+        def assemble(outcomes: Column) -> Column:
+            replaced = F.filter(outcomes, lambda outcome: outcome.kind.isNotNull())
+            new_line = F.when(F.size(replaced) > 0, refill(line, any_format, outcomes["value"])).otherwise(line)
+            return record(text=new_line, replacements=replaced)
 
-    candidates = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(any_format), 0)
-    return let(F.transform(candidates, replace), assemble)
+        candidates = F.when(line.rlike(any_clue), F.regexp_extract_all(line, F.lit(any_format), 0)).otherwise(F.array())
+        return let(F.transform(candidates, replace), assemble)
+
+    def joined(lines: Column) -> Column:
+        replaced = F.coalesce(F.flatten(lines["replacements"]), F.array())
+        return record(text=F.array_join(lines["text"], "\n"), n_replaced=size_of(replaced), replacements=replaced)
+
+    return let(F.transform(F.split(text, "\n"), rewrite_line), joined)
