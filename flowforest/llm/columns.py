@@ -74,6 +74,15 @@ def document_key() -> Column:
     return record(doc_id=F.col("doc_id"), text_hash=F.xxhash64("text")).alias("document")
 
 
+def rows_from_text(texts: DataFrame, key: Column, items: Column) -> DataFrame:
+    """One row of ``key`` and fields for each struct in the array ``items``, both derived from the column ``text``.
+
+    The key is computed first. Beside the generator, it would take a copy of the text into every row.
+    """
+    keyed = texts.select(key, "text")
+    return keyed.select(keyed.columns[0], F.inline(items))
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing those of the same name.
 
@@ -81,7 +90,8 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """
     name = unused_name()
     computed = rows.withColumn(name, F.explode(F.array(fields)))
-    return computed.withColumns({field: F.col(name)[field] for field in computed.schema[name].dataType.names}).drop(name)
+    columns = {field: F.col(name)[field] for field in computed.schema[name].dataType.names}
+    return computed.withColumns(columns).drop(name)
 
 
 def with_findings(documents: DataFrame, findings: DataFrame, conclude: Callable[[Column], Column]) -> DataFrame:

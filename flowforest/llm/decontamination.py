@@ -19,6 +19,8 @@ from flowforest.llm.columns import document_key, indices, let, record, shingles,
 from flowforest.llm.words import LETTERS_AND_DIGITS, from_words
 from flowforest.runtime import broadcast_if_small, checkpoint, small_table
 
+_SLICE_BYTES = 2 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -49,9 +51,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Over
     an item without words never occurs, and one with a null id is found but not listed.
     """
     lengths, occurrences = _search(documents, benchmark, overlap)
-    found = occurrences.groupBy("document").agg(
-        *(F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in ("spans", "item_ids"))
-    )
+    found = occurrences.groupBy("document").agg(_sorted_union("spans"), _sorted_union("item_ids"))
     spans = F.coalesce("spans", F.array())
     hit_words = F.flatten(F.transform(spans, lambda span: F.sequence(span.first_word, span.end_word - 1)))
     return lengths.join(found, "document", "left").select(
@@ -88,8 +88,17 @@ def _search(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tup
     return scanned.where("shingle IS NULL").select("document", "n_words"), occurrences
 
 
+def _sorted_union(arrays: str) -> Column:
+    """The distinct elements of a group's arrays. On structs, ``array_distinct`` would take quadratic time."""
+
+    def without_repeats(items: Column) -> Column:
+        return F.filter(items, lambda item, place: ~item.eqNullSafe(F.get(items, place - 1)))
+
+    return let(F.sort_array(F.flatten(F.collect_set(arrays))), without_repeats).alias(arrays)
+
+
 def _words(text: Column) -> Column:
-    return from_words(text, LETTERS_AND_DIGITS, lambda word_lists: word_lists, "array<string>")
+    return from_words(text, LETTERS_AND_DIGITS, lambda word_lists: word_lists, "array<string>", _SLICE_BYTES)
 
 
 def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:

@@ -20,6 +20,7 @@ from flowforest.llm.columns import (
     indices,
     let,
     record,
+    rows_from_text,
     shingle_hashes,
     shingles,
     split_on,
@@ -146,7 +147,7 @@ def _windows(texts: DataFrame, owner: Column, settings: ScanSettings, stride: in
         return F.transform(indices(reach, stride), window)
 
     hashes = shingle_hashes(_words(F.col("text")), settings.shingle_words)
-    return texts.select(owner.alias("owner"), F.inline(let(hashes, windows)))
+    return rows_from_text(texts, owner.alias("owner"), let(hashes, windows))
 
 
 def _band_keys(windows: DataFrame, settings: ScanSettings, bands: int) -> DataFrame:

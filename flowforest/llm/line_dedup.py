@@ -9,7 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowforest.errors import InputError
-from flowforest.llm.columns import NON_SPACE, document_key, indices, let, record, size_of, stretch, with_findings
+from flowforest.llm.columns import (
+    NON_SPACE,
+    document_key,
+    indices,
+    let,
+    record,
+    rows_from_text,
+    size_of,
+    stretch,
+    with_findings,
+)
 from flowforest.operators.lookup import look_up
 from flowforest.runtime import broadcast_if_small, checkpoint
 
@@ -48,7 +58,7 @@ def repeated_chunks(documents: DataFrame, min_lines: int = 2) -> DataFrame:
     if min_lines < 2:
         raise InputError("a chunk must have at least two lines")
     chunks = (
-        documents.select(document_key(), F.inline(line_chunks(F.col("text"), min_lines)))
+        rows_from_text(documents, document_key(), line_chunks(F.col("text"), min_lines))
         .where(F.col("content").rlike(NON_SPACE))
         .withColumn("hash", F.xxhash64("content"))
     )

@@ -73,5 +73,5 @@ def _starts_of_repeats(sorted_runs: Column) -> Column:
 
 
 def _covered(sorted_starts: Column, width: int) -> Column:
-    added = F.transform(sorted_starts, lambda start, place: F.least(F.lit(width), start - F.get(sorted_starts, place - 1)))
-    return F.aggregate(added, F.lit(0), lambda total, words: total + words)
+    gaps = F.transform(sorted_starts, lambda start, place: start - F.get(sorted_starts, place - 1))
+    return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(width)))

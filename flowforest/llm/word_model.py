@@ -83,7 +83,8 @@ def _summarise(counts: DataFrame, frequent_words: int) -> tuple[int, int, pa.Tab
     magnitude = F.floor(F.log2("count"))
     classes = sorted(counts.groupBy(magnitude).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
     fitting = np.searchsorted(np.cumsum([tokens for _, tokens, _ in classes]), frequent_words, side="right")
-    is_frequent = magnitude.isin([row[0] for row in classes[:fitting]]) & (F.octet_length("token") <= _MAX_FREQUENT_BYTES)
+    is_short = F.octet_length("token") <= _MAX_FREQUENT_BYTES
+    is_frequent = magnitude.isin([row[0] for row in classes[:fitting]]) & is_short
     frequent = counts.where(is_frequent | (F.col("token") == END_TOKEN)).select("token", _gain().alias("gain"))
     return sum(row[2] for row in classes), sum(row[1] for row in classes), frequent.toArrow().combine_chunks()
 

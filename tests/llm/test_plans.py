@@ -1,6 +1,7 @@
 """The ready-made corpus queries against SQL, and all operators on empty tables and clashing columns."""
 
 import random
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -80,6 +81,27 @@ def test_empty_tables_give_an_empty_result_with_the_usual_columns(spark, small_d
     assert result.columns == COLUMNS[plan].split() and result.collect() == []
 
 
+@pytest.fixture(scope="module")
+def long_texts_dir(small_dir, tmp_path_factory) -> str:
+    generator = random.Random(2)
+    lines = "\n".join(prose(generator, 3) for _ in range(60_000))
+    texts = [f"{lines}\n{lines}", "a " * 100_000, "All rights reserved. 192.0.2.1 " * 2000, "日本語" * 10_000]
+    tables = {
+        "documents": [{"doc_id": number, "text": text} for number, text in enumerate(texts)],
+        "benchmark": [{"item_id": 1, "text": "a " * 12}],
+        "pages": [{"page_id": number, "html": text} for number, text in enumerate(texts)],
+    }
+    folder = tmp_path_factory.mktemp("long-texts")
+    return copy_tables(small_dir, folder, lambda name, table: pa.Table.from_pylist(tables[name], table.schema))
+
+
+@pytest.mark.parametrize("plan", COLUMNS)
+def test_megabytes_in_one_text_take_seconds_and_not_the_minutes_of_a_quadratic_step(spark, long_texts_dir, plan):
+    began = time.monotonic()
+    assert set(plan(spark, long_texts_dir).toArrow()[0].to_pylist()) == {0, 1, 2, 3}
+    assert time.monotonic() - began < 60
+
+
 @pytest.mark.parametrize("name", ADDING_OPERATORS)
 def test_other_columns_pass_through_whatever_their_names(spark, name):
     operator, replaced = ADDING_OPERATORS[name]

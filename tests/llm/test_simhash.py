@@ -65,7 +65,8 @@ def test_close_fingerprints_agree_under_some_mask_at_any_scale(fingerprints, mas
 
 def test_splitting_crowded_shards_loses_no_link_and_emits_no_clique(spark, never_broadcast):
     values = clustered_fingerprints(900, 3)
-    links = hamming_links(small_table(spark, zip(values.tolist()), "fingerprint bigint"), 4, shard_nodes=64).checkpoint()
+    table = small_table(spark, zip(values.tolist()), "fingerprint bigint")
+    links = hamming_links(table, 4, shard_nodes=64).checkpoint()
     roots = smallest_reachable(values, values, 4)
     assert_rows(component_roots(links), np.column_stack([values, roots])[values != roots].tolist())
     assert links.distinct().count() < (bk_trees.distance(values[:, None], values[None, :]) <= 4).sum() / 5
@@ -83,7 +84,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark, generator):
     fingerprints = np.array([simhash(text) for _, text in rows])
     smallest = smallest_reachable(fingerprints, np.array([10**6 if n is None else n for n, _ in rows]), 4).tolist()
     assert len(set(smallest)) < len(set(fingerprints)) - 20
-    expected = zip([n for n, _ in rows], fingerprints.tolist(), [None if n == 10**6 else n for n in smallest], strict=True)
+    components = [None if n == 10**6 else n for n in smallest]
+    expected = zip([n for n, _ in rows], fingerprints.tolist(), components, strict=True)
     assert_rows(near_duplicate_groups(documents(spark, rows)).select("doc_id", "fingerprint", "component_id"), expected)
 
 
