@@ -48,7 +48,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Over
     The columns are ``doc_id``, ``n_words``, ``hit_spans`` (``first_word`` from 0 and exclusive ``end_word`` of
     each occurrence), ``n_hit`` (words inside any), the sorted ``item_ids``, and ``contaminated``. A to Z are
     lower-cased, and every other ASCII character but letters and digits separates words. Null has no words,
-    an item without words never occurs, and one with a null id is found but not listed.
+    an item without words never occurs, and one with a null id is found but not listed. Long texts are searched
+    whole. Repeated rows get equal results, repeated items count once, no rows give none, an empty benchmark
+    leaves all clean, and other columns are ignored.
     """
     lengths, occurrences = _search(documents, benchmark, overlap)
     found = occurrences.groupBy("document").agg(_sorted_union("spans"), _sorted_union("item_ids"))

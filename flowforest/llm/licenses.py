@@ -75,7 +75,9 @@ def with_licenses(
     A match has ``first_word`` (from 0), an exclusive ``end_word``, ``license`` and ``containment``, for the best
     passage of a template. Where passages overlap, only the template that fits best is reported, so one
     version of a license doesn't bring up its siblings. Words are runs of letters and digits, in any case;
-    comment marks and line breaks don't matter. Null and empty texts get empty arrays.
+    comment marks and line breaks don't matter. Null and empty texts get empty arrays, and long ones are scanned
+    whole. Templates that fit equally well are all reported. Rows with null or repeated ids are scanned like any
+    other, no rows give none, and columns named like the new ones are replaced.
     """
 
     def shingles_of(text: Column) -> Column:

@@ -78,7 +78,9 @@ def remove_repeated_chunks(documents: DataFrame, min_lines: int = 2) -> DataFram
 
     Adds ``removed_chunks`` (``first_line``, ``end_line``, ``kept_in``) and ``n_removed_lines``. Only a
     line feed ends a line. Blank chunks, texts of fewer than ``min_lines`` lines and null texts stay as
-    they are. No row is dropped: a later copy of a whole document is left with an empty text.
+    they are. No row is dropped: a later copy of a whole document is left with an empty text. Rows that
+    agree in id and text are one document and don't remove each other; other ties in id go by a hash of the
+    text. Long texts are chunked whole, no rows give none, and columns named like the new ones are replaced.
     """
 
     def rewrite(removed: Column) -> Column:

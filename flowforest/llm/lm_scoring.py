@@ -88,6 +88,8 @@ class SubwordModel:
 def with_likelihood(documents: DataFrame, model: SubwordModel) -> DataFrame:
     """Add ``score``, the log10 probability of the whole text, summed over its segmentations, without a shuffle.
 
-    Any text can be spelt, in single bytes if need be, so the score is always finite. Null counts as empty.
+    Any text can be spelt, in single bytes if need be, so the score is always finite, however long the text; a
+    task needs about 100 bytes for each byte of its longest word. Null counts as empty. Rows don't depend on each
+    other or on their ids, so repeats stay and no rows give none. A column that is already named so is replaced.
     """
     return documents.withColumn("score", model.log10_probability(F.col("text")))

@@ -42,7 +42,9 @@ def pack_documents(
     ``shares`` gives sources their target share of every sequence, for as long as they last. The other sources
     divide the rest by their sizes, so by default each sequence mirrors the corpus. Those of them with less than
     ``min_turn`` in ``window`` of all tokens, and the null source, share one queue; that bounds the number of
-    queues and keeps pieces usable. A null or empty text is just the end id, and a repeated row is packed again.
+    queues and keeps pieces usable. A null or empty text is just the end id, and a long one spans as many
+    sequences as it needs. Every row is packed, even if its id is null or it repeats another. No rows give no
+    pieces, and other columns are ignored.
     """
     shares = dict(shares or {})
     if window < 1 or min_turn < 1 or min(shares.values(), default=0) < 0 or sum(shares.values()) > 1 + 1e-9:

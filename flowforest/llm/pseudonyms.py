@@ -23,7 +23,8 @@ def pseudonymise(documents: DataFrame, key: str, formats: Sequence[Format] = STA
     ``replacements`` lists the ``kind`` and new ``value`` of each, in order; the originals appear nowhere. The
     standard formats are e-mail addresses, IBANs, card, social security and phone numbers, IPv4 addresses and
     numeric dates from 1900 to 2099. What fails its checksum, range or calendar stays as it is, as do null and
-    empty texts. Every text keeps its length.
+    empty texts. Every text is rewritten whole and keeps its length. Rows don't depend on each other or on their
+    ids, so repeats stay and no rows give none. Columns named like the new ones are replaced.
 
     A digest of ``key`` becomes part of the query plan, so guard plans and event logs like the key itself.
     """

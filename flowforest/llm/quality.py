@@ -106,7 +106,9 @@ def with_quality_verdict(
     """Add ``kept``, and in ``rejected_by`` a rule that the text breaks. Nothing is shuffled.
 
     A null text is judged as an empty one, which the standard rules reject. ``sample_rows`` bounds only
-    the sample that orders the rules; all of every text is judged.
+    the sample that orders the rules; all of every text is measured, however long. Rows don't depend on each
+    other or on their ids, so repeats stay and no rows give none. Columns named like the new ones are replaced.
+    Drawing the sample takes one more scan; to save that, reuse an order with :func:`first_rejection`.
     """
     rejection = _ordered_cascade(documents, rules, sample_rows)
     return with_fields(documents, let(rejection, lambda name: record(kept=name.isNull(), rejected_by=name)))

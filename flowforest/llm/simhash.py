@@ -52,7 +52,9 @@ def near_duplicate_groups(
 
     Fingerprints at most ``max_distance`` bits apart are linked, so all texts without words form one group.
     ``component_id`` is the smallest id that links lead to, the document's own included, and null only if
-    all of them are. ``is_first`` marks one document per group, the one with that id.
+    all of them are. ``is_first`` marks one document per group, the one with that id; a tie goes to the lower
+    hash of the text, and repeated rows get equal results. Long texts are hashed whole, no rows give none, and
+    other columns are ignored.
     """
     hashed = checkpoint(
         documents.select(document_key(), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))

@@ -74,7 +74,9 @@ def with_token_counts(documents: DataFrame, pieces: Iterable[bytes]) -> DataFram
     """Add ``n_words``, ``n_tokens`` and ``n_unknown_words``, without a shuffle.
 
     Words lie between ASCII white space and may be of any length. One that the vocabulary can't spell is
-    unknown and counts as a single token. Null and blank texts count 0 of everything.
+    unknown and counts as a single token. Null and blank texts count 0 of everything, and long ones are counted
+    whole. Every row is counted on its own, whatever its id, so repeats stay and no rows give none. Other
+    columns pass through, except that those named like the new ones are replaced.
     """
     automaton = LongestMatchAutomaton(pieces)
 

@@ -42,7 +42,8 @@ def word_model_scores(documents: DataFrame, counts: DataFrame, frequent_words: i
 
     The score is the sum over a text's tokens of log10((c + 0.5) / (N + 0.5 * (V + 1))), where ``counts`` has V
     tokens, N in all (``train_tokens``), and this one c times; it is known if c > 0. Up to ``frequent_words``
-    short words go to every task, which takes the hot keys out of the join that looks up all the others.
+    short words go to every task, which takes the hot keys out of the join that looks up all the others. Every
+    row is scored on its own, repeats included. With empty ``counts``, no token is known and every score is 0.
     """
     total, distinct, frequent = _summarise(counts, frequent_words)
     row_no, own, joined = unused_name(), unused_name(), unused_name()

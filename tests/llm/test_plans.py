@@ -1,7 +1,9 @@
 """The ready-made corpus queries against SQL, and all operators on empty tables and clashing columns."""
 
 import random
+import struct
 import time
+import zlib
 from pathlib import Path
 
 import pyarrow as pa
@@ -110,6 +112,21 @@ def test_other_columns_pass_through_whatever_their_names(spark, name):
     assert {column for column in CLASHING_COLUMNS if set(found[column].to_pylist()) != {"own"}} == replaced
 
 
+def test_models_learn_only_from_the_documents_that_are_not_held_out(spark, tmp_path):
+    rows = [(None, "shared"), *((number, f"Shared own-{number}") for number in range(30))]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    held_out = [zlib.crc32(str(number).encode()) % 5 == 1 for number in range(30)]
+    total = 2 + 3 * held_out.count(False)
+    expected = [(None, False, 2, 2, total), *((number, out, 3, 3 - out, total) for number, out in enumerate(held_out))]
+    assert_rows(plans.language_model_scores(spark, str(tmp_path)).drop("base_score", "score"), expected)
+
+
+def test_a_piece_is_checksummed_as_little_endian_32_bit_ids(spark, tmp_path):
+    documents(spark, [(7, "World")]).write.parquet(str(tmp_path / "documents.parquet"))
+    checksum = zlib.crc32(struct.pack("<2I", 1002, 1))
+    assert_rows(plans.packed_pieces(spark, str(tmp_path)), [(7, 0, 2, checksum, 2, 0, 0, "web")])
+
+
 def test_fingerprints_are_written_as_sixteen_hex_digits(spark, tmp_path):
     documents(spark, [(1, None), (2, "A")]).write.parquet(str(tmp_path / "documents.parquet"))
     assert_rows(plans.simhash_groups(spark, str(tmp_path)), [(1, "0" * 16, 1), (2, "88e4fe59adf7b0cc", 2)])
