@@ -21,6 +21,7 @@ from flowforest.runtime import checkpoint, shuffle_partitions
 ID_TYPE = np.dtype("<u4")
 
 _BUCKETS_PER_PARTITION = 8
+_SLICE_BYTES = 4 * 1024 * 1024
 _DOCUMENT_FIELDS = ["doc_id", "source", "doc_tokens"]
 _PIECE_FIELDS = ["start", "length", "sequence_id", "offset"]
 
@@ -64,7 +65,7 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["ids"]):
+            for part in slices(batch["ids"], _SLICE_BYTES):
                 yield _pieces(batch[part], stored_type, schedule, window)
 
     layout = encoded.select(*_DOCUMENT_FIELDS, *(F.col("doc_tokens").alias(name) for name in _PIECE_FIELDS), "ids")

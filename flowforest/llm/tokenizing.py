@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,8 @@ from tokenizers import Tokenizer
 from flowforest.errors import InputError
 from flowforest.llm.words import AS_WRITTEN, DistinctWords, offsets_and_bytes, slices, split_words
 
-_SHARED_WORDS_BYTES = 32 * 1024 * 1024
+_INPUT_BYTES = 12 * 1024 * 1024
+_MEMO_BYTES = 32 * 1024 * 1024
 _OUTPUT_BYTES = 1024 * 1024
 _WORDS_PER_CALL = 256
 
@@ -41,10 +43,9 @@ class DocumentEncoder:
         """The ids as one binary value of ``id_type`` numbers. Null counts as empty."""
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer = self._load()
-            for texts in batches:
-                for ids, counts in self._encode(tokenizer, texts):
-                    yield as_binary(np.insert(ids, np.cumsum(counts), self._end_id), counts + 1)
+            bounded = (texts[part] for texts in batches for part in slices(texts, _INPUT_BYTES))
+            for ids, counts in self._encode(self._load(), bounded):
+                yield as_binary(np.insert(ids, np.cumsum(counts), self._end_id), counts + 1)
 
         return F.arrow_udf(encode, "binary")(text)
 
@@ -54,9 +55,9 @@ class DocumentEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode(self, tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Encoded]:
-        for part in slices(texts, _OUTPUT_BYTES):
-            encoded = [self._ids_of(tokenizer, text or "") for text in texts[part].to_pylist()]
+    def _encode(self, tokenizer: Tokenizer, batches: Iterator[pa.Array]) -> Iterator[_Encoded]:
+        for texts in batches:
+            encoded = [self._ids_of(tokenizer, text or "") for text in texts.to_pylist()]
             yield np.concatenate(encoded), np.array([len(ids) for ids in encoded])
 
     def _ids_of(self, tokenizer: Tokenizer, text: str) -> np.ndarray:
@@ -64,7 +65,7 @@ class DocumentEncoder:
 
 
 class WordwiseEncoder(DocumentEncoder):
-    """Gives the same ids several times faster, by encoding each distinct word of a batch only once.
+    """Gives the same ids several times faster, because a task remembers those of the words it has met.
 
     The tokenizer must drop white space, mark the ends of words, and keep letters and punctuation apart.
     """
@@ -78,25 +79,25 @@ class WordwiseEncoder(DocumentEncoder):
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
 
-    def _encode(self, tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Encoded]:
-        for sharing in (texts[part] for part in slices(texts, _SHARED_WORDS_BYTES)):
-            parts = list(slices(sharing, _OUTPUT_BYTES))
-            distinct = DistinctWords(pa.concat_arrays([split_words(sharing[part], AS_WRITTEN) for part in parts]))
-            ids_by_word = self._encode_words(tokenizer, distinct.words)
+    def _encode(self, tokenizer: Tokenizer, batches: Iterator[pa.Array]) -> Iterator[_Encoded]:
+        memo = _Memo(partial(self._encode_units, tokenizer))
+        for texts in batches:
+            parts = list(slices(texts, _OUTPUT_BYTES))
+            words = DistinctWords(pa.concat_arrays([split_words(texts[part], AS_WRITTEN) for part in parts]))
+            units = DistinctWords(_stems_and_punctuation(words.words))
+            ids_by_word = _as_lists(*_spell_out(units, memo.get(units.words), slice(0, len(words.words))))
             for part in parts:
-                yield _spell_out(distinct, ids_by_word, part)
+                yield _spell_out(words, ids_by_word, part)
 
-    def _encode_words(self, tokenizer: Tokenizer, words: pa.StringArray) -> pa.ListArray:
-        units = DistinctWords(_stems_and_punctuation(words))
-        is_stem = pc.match_substring_regex(units.words, _STEM).to_numpy(zero_copy_only=False)
+    def _encode_units(self, tokenizer: Tokenizer, units: pa.StringArray) -> pa.ListArray:
+        is_stem = pc.match_substring_regex(units, _STEM).to_numpy(zero_copy_only=False)
         encoded = [
             (np.empty(0, self.id_type), np.empty(0, int)),
-            *_in_calls(self._encode_stems, tokenizer, units.words.filter(is_stem)),
-            *_in_calls(self._encode_each, tokenizer, units.words.filter(~is_stem)),
+            *_in_calls(self._encode_stems, tokenizer, units.filter(is_stem)),
+            *_in_calls(self._encode_each, tokenizer, units.filter(~is_stem)),
         ]
         places = np.argsort(np.argsort(~is_stem, kind="stable"))
-        ids_by_unit = _as_lists(*map(np.concatenate, zip(*encoded, strict=True))).take(places)
-        return _as_lists(*_spell_out(units, ids_by_unit, slice(0, len(words))))
+        return _as_lists(*map(np.concatenate, zip(*encoded, strict=True))).take(places)
 
     def _encode_stems(self, tokenizer: Tokenizer, stems: list[str]) -> _Encoded:
         """Encode them as one text, which is twice as fast. If it has as many word ends as stems, each has one."""
@@ -109,6 +110,25 @@ class WordwiseEncoder(DocumentEncoder):
         return np.array(encoding.ids, self.id_type), np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
 
 
+class _Memo:
+    """Remembers what ``compute`` gave for each string, and starts afresh when that has grown too large."""
+
+    def __init__(self, compute: Callable[[pa.StringArray], pa.Array]):
+        self._compute = compute
+        self._keys = pa.array([], pa.string())
+        self._values = compute(self._keys)
+
+    def get(self, distinct: pa.StringArray) -> pa.Array:
+        if self._keys.nbytes + self._values.nbytes > _MEMO_BYTES:
+            self._keys, self._values = self._keys[:0], self._values[:0]
+        places = pc.index_in(distinct, self._keys).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._keys) + np.arange(len(new))
+        self._keys = pa.concat_arrays([self._keys, new])
+        self._values = pa.concat_arrays([self._values, self._compute(new)])
+        return self._values.take(places)
+
+
 def as_binary(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
     """The bytes of ``ids``, cut into values of ``counts`` ids."""
     offsets = pa.py_buffer(_offsets(counts * ids.itemsize))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Tables that map each byte of a text before it is split at ASCII white space. They leave other scripts alone.
@@ -18,12 +18,22 @@ LETTERS_AND_DIGITS = bytes(
 
 SLICE_BYTES = 16 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, have it send Python less at a time; both sides hold several copies."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
 
 def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut an array of strings into runs of about ``max_bytes``, which bounds the memory that work on them takes."""
     ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = (np.flatnonzero(np.diff(ends // max_bytes)) + 1).tolist()
-    return map(slice, [0, *cuts], [*cuts, len(values)])
+    yield from map(slice, [0, *cuts], [*cuts, len(values)])
+    # Workers outlive their tasks, and Arrow would hold on to the most memory that any of those ever took.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_and_bytes(values: pa.Array) -> tuple[np.ndarray, bytes]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flowforest.errors import InputError
+from flowforest.llm import tokenizing
 from flowforest.llm.packing import assemble_sequences, pack_documents
 from flowforest.llm.plans import TRAINING_TOKENIZER, training_encoder
 from flowforest.llm.round_robin import CREDIT_PER_TOKEN, DeficitRoundRobin
@@ -52,7 +53,8 @@ def assert_gapless_and_full(pieces: list, window: int) -> None:
     assert 0 < filled[len(filled) - 1] <= window
 
 
-def test_encoding_by_word_gives_the_tokenizers_own_ids_for_any_mix_of_characters(spark, like_a_cluster, generator):
+def test_encoding_by_word_gives_the_tokenizers_own_ids_for_any_text(spark, like_a_cluster, generator, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 20_000)
     parts = [*"abcéßİΣж日1.,!'<|\u0301\u00a0\x1c\u2028😀    \n", "'s", "<|endoftext|>", "ἰ", "ͅ", "ª", "ǅ"]
     texts = [*[None] * 120, *("".join(generator.choices(parts, k=n % 40)) for n in range(3000))]
     tokenizer = Tokenizer.from_file(tokenizer_file(TRAINING_TOKENIZER))
