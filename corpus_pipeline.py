@@ -19,6 +19,7 @@ from flowforest.llm.packing import pack_documents
 from flowforest.llm.plans import training_encoder
 from flowforest.llm.quality import drop_rejected
 from flowforest.llm.simhash import drop_near_duplicates
+from flowforest.llm.words import use_small_batches
 from flowforest.runtime import scratch_folder
 from flowforest.session import build_session
 from flowforest.sources import files
@@ -40,16 +41,19 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each group of near duplicates. Texts without words are one group."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat ten words of a benchmark item, or all of a shorter one. Null texts stay."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into the pieces, with their ids, of sequences of 2048 tokens; a null text is just the end id."""
+    use_small_batches(spark)
     return pack_documents(docs, training_encoder()).withColumn("ids_crc32", F.crc32("ids"))
 
 
