@@ -32,7 +32,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of lines that stand earlier in the corpus, and bring ``n_chars`` up to date.
+    """Cut runs of lines and paragraphs that stand earlier in the corpus, and bring ``n_chars`` up to date.
 
     Null texts stay null. Whole copies are left empty, which makes them duplicates for the next stage.
     """

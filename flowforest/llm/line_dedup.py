@@ -3,6 +3,9 @@
 Texts are cut into chunks of lines where a rolling hash over the hashes of their lines has a local
 minimum. A cut depends only on the two lines before it and the two after it, so a shared passage is
 cut at the same places wherever it stands, and its inner chunks are equal in all documents.
+
+Much text is not wrapped, and has on one line a paragraph that would otherwise fill several. Such a line
+is compared on its own as well, so it is found even between different neighbours.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from flowforest.errors import InputError
 from flowforest.llm.columns import (
     NON_SPACE,
+    SPACE,
     document_key,
     indices,
     let,
@@ -48,22 +52,32 @@ def line_chunks(text: Column, min_lines: int = 2) -> Column:
     return let(F.split(text, "\n"), chunks)
 
 
-def repeated_chunks(documents: DataFrame, min_lines: int = 2) -> DataFrame:
-    """The chunks whose bytes also stand earlier: ``document``, ``first_line``, ``end_line`` and ``kept_in``.
+def paragraphs(text: Column, paragraph_words: int = 50) -> Column:
+    """The lines of ``text`` with more than ``paragraph_words`` words, each in the form of a chunk."""
+    lines = F.transform(F.split(text, "\n"), lambda line, at: record(first_line=at, end_line=at + 1, content=line))
+    enough_words = f"^{SPACE}*+(?:{NON_SPACE}++{SPACE}++){{{paragraph_words}}}+{NON_SPACE}"
+    return F.filter(lines, lambda line: line.content.rlike(enough_words))
+
+
+def repeated_chunks(documents: DataFrame, min_lines: int = 2, paragraph_words: int | None = 50) -> DataFrame:
+    """Chunks and paragraphs whose bytes also stand earlier: ``document``, ``first_line``, ``end_line``, ``kept_in``.
 
     ``kept_in`` is the id of the document with the first occurrence. Hashes are counted first, so only
-    chunks whose hash repeats are stored and compared. Copies are reduced inside each task before they
-    are shuffled and salted where they are joined, so a chunk may stand in any share of the documents.
+    chunks whose hash repeats are cut out, stored and compared. Copies are reduced inside each task before
+    they are shuffled and salted where they are joined, so a chunk may stand in any share of the documents.
     """
-    if min_lines < 2:
-        raise InputError("a chunk must have at least two lines")
-    chunks = (
-        rows_from_text(documents, document_key(), line_chunks(F.col("text"), min_lines))
+    if min_lines < 2 or (paragraph_words or 0) < 0:
+        raise InputError("a chunk must have at least two lines, and a number of words can't be negative")
+    chunks = line_chunks(F.col("text"), min_lines)
+    if paragraph_words is not None:
+        chunks = F.concat(chunks, paragraphs(F.col("text"), paragraph_words))
+    hashed = checkpoint(
+        rows_from_text(documents, document_key(), chunks)
         .where(F.col("content").rlike(NON_SPACE))
-        .withColumn("hash", F.xxhash64("content"))
+        .select("document", "first_line", "end_line", F.xxhash64("content").alias("hash"))
     )
-    repeated_hashes = chunks.groupBy("hash").count().where("count > 1").select("hash")
-    suspects = checkpoint(chunks.join(broadcast_if_small(repeated_hashes), "hash", "left_semi"))
+    repeated_hashes = broadcast_if_small(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    suspects = checkpoint(_with_content(documents, hashed.join(repeated_hashes, "hash", "left_semi")))
     place = F.struct("document", "first_line")
     firsts = suspects.groupBy("hash", "content").agg(F.min(place).alias("first"))
     return (
@@ -73,28 +87,50 @@ def repeated_chunks(documents: DataFrame, min_lines: int = 2) -> DataFrame:
     )
 
 
-def remove_repeated_chunks(documents: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_chunks(documents: DataFrame, min_lines: int = 2, paragraph_words: int | None = 50) -> DataFrame:
     """Take out of ``text`` every chunk that also stands earlier, in the order of id (null first) and line.
 
-    Adds ``removed_chunks`` (``first_line``, ``end_line``, ``kept_in``) and ``n_removed_lines``. Only a
-    line feed ends a line. Blank chunks, texts of fewer than ``min_lines`` lines and null texts stay as
-    they are. No row is dropped: a later copy of a whole document is left with an empty text. Rows that
-    agree in id and text are one document and don't remove each other; other ties in id go by a hash of the
-    text. Long texts are chunked whole, no rows give none, and columns named like the new ones are replaced.
+    The same goes for single lines of more than ``paragraph_words`` words, unless that is ``None``. Adds
+    ``removed_chunks`` (``first_line``, ``end_line``, ``kept_in``), in ``removed_paragraphs`` the numbers of the long
+    lines that went besides, and ``n_removed_lines``. Only a line feed ends a line. Blank chunks, null texts and
+    the short lines of texts with fewer than ``min_lines`` stay as they are. No row is dropped: a later copy of a
+    whole document is left with an empty text. Rows that agree in id and text are one document and don't remove
+    each other; other ties in id go by a hash of the text. Long texts are chunked whole, no rows give none, and
+    columns named like the new ones are replaced.
     """
 
     def rewrite(removed: Column) -> Column:
-        return record(text=_text_without(removed), removed_chunks=removed, n_removed_lines=size_of(_lines_of(removed)))
+        chunks = F.filter(removed, lambda found: found.end_line - found.first_line > 1)
+        return record(
+            text=_text_without(removed),
+            removed_chunks=chunks,
+            removed_paragraphs=F.array_except(_lines_of(removed), _lines_of(chunks)),
+            n_removed_lines=size_of(F.array_distinct(_lines_of(removed))),
+        )
 
-    return with_findings(documents, repeated_chunks(documents, min_lines), rewrite)
+    return with_findings(documents, repeated_chunks(documents, min_lines, paragraph_words), rewrite)
 
 
-def without_repeated_chunks(documents: DataFrame, min_lines: int = 2) -> DataFrame:
+def without_repeated_chunks(documents: DataFrame, min_lines: int = 2, paragraph_words: int | None = 50) -> DataFrame:
     """Like :func:`remove_repeated_chunks`, but no column is added."""
-    repeats = repeated_chunks(documents, min_lines)
+    repeats = repeated_chunks(documents, min_lines, paragraph_words)
     return with_findings(documents, repeats, lambda removed: record(text=_text_without(removed)))
 
 
+def _with_content(documents: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Add to each of ``chunks`` the ``content`` of its lines."""
+
+    def cut_out(wanted: Column) -> Column:
+        def filled(chunk: Column, lines: Column) -> Column:
+            return chunk.withField("content", F.array_join(stretch(lines, chunk.first_line, chunk.end_line), "\n"))
+
+        all_lines = F.split(F.when(F.size(wanted) > 0, F.col("text")), "\n")
+        return record(chunks=let(all_lines, lambda lines: F.transform(wanted, lambda chunk: filled(chunk, lines))))
+
+    keyed = with_findings(documents.select("doc_id", "text"), chunks, cut_out).select(document_key(), "chunks")
+    return keyed.select("document", F.inline("chunks"))
+
+
 def _lines_of(chunks: Column) -> Column:
     return F.flatten(F.transform(chunks, lambda chunk: F.sequence(chunk.first_line, chunk.end_line - 1)))
 

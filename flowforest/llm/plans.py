@@ -42,9 +42,9 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of lines that stand earlier in the corpus, and what was removed."""
+    """Each text without the runs of lines and the paragraphs that stand earlier in the corpus, and what was removed."""
     shortened = remove_repeated_chunks(_documents(spark, data_dir))
-    return shortened.select("doc_id", "text", "n_removed_lines", "removed_chunks")
+    return shortened.select("doc_id", "text", "n_removed_lines", "removed_chunks", "removed_paragraphs")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

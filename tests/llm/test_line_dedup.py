@@ -70,6 +70,18 @@ def test_a_shared_passage_goes_wherever_it_stands_and_own_lines_stay(spark, gene
         assert not set(left) & set(passage[7:-7])
 
 
+def test_a_line_of_over_fifty_words_goes_whatever_its_neighbours(spark, never_broadcast, generator):
+    long, short = prose(generator, 51), f" {prose(generator, 50)} \r"
+    own = [some_lines(generator, 4) for _ in range(5)]
+    texts = ["\n".join([*lines[:n], long, *lines[n:], short, prose(generator, 3)]) for n, lines in enumerate(own)]
+    table = documents(spark, [*enumerate(texts), (8, long), (9, texts[0])])
+    expected = [(n, texts[n].replace(f"{long}\n", ""), [n], 1) for n in range(1, 5)]
+    found = remove_repeated_chunks(table).select("doc_id", "text", "removed_paragraphs", "n_removed_lines")
+    assert_rows(found, [(0, texts[0], [], 0), *expected, (8, "", [0], 1), (9, "", [], 7)])
+    chunks_only = remove_repeated_chunks(table, paragraph_words=None)
+    assert_rows(chunks_only.select("doc_id", "text"), [*enumerate(texts), (8, long), (9, "")])
+
+
 @pytest.mark.parametrize("min_lines", [2, 4])
 def test_chunks_tile_a_text_and_are_never_too_short(spark, generator, min_lines):
     text = "\n".join(some_lines(generator, 700))

@@ -22,7 +22,7 @@ from tests.llm.corpus import CLASHING_COLUMNS, documents, odd_rows, prose, with_
 
 COLUMNS = {
     plans.token_counts: "doc_id n_words n_tokens n_unknown_words",
-    plans.deduplicated_lines: "doc_id text n_removed_lines removed_chunks",
+    plans.deduplicated_lines: "doc_id text n_removed_lines removed_chunks removed_paragraphs",
     plans.packed_pieces: "doc_id start length ids_crc32 doc_tokens sequence_id offset source",
     plans.simhash_groups: "doc_id fingerprint component_id",
     plans.license_scan: "doc_id licenses license_matches",
