@@ -12,13 +12,16 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flowforest.llm.columns import let, refill
+from flowforest.llm.columns import indices, let, refill
 
 Permutation = Callable[[Column, Column], Column]
 
 # The 17 * 4297 days from 1900 to 2099.
 _FIRST_DAY, _LAST_DAY, _DAY_RADICES = date(1900, 1, 1), date(2099, 12, 31), [17, 4297]
 
+# Three steps in five land after the 12th of a month, so the chance that a walk needs more is below 1e-25.
+_WALK_STEPS = 64
+
 # Country codes by the length of their IBANs (ISO 13616).
 _IBAN_COUNTRIES = {
     15: "NO",
@@ -162,25 +165,36 @@ def _ip_address(value: Column, permute: Permutation) -> Column:
     return refill(value, r"\d+", octets)
 
 
-def _date_format(order: str, separator: str) -> Format:
-    """Dates with year, month and day in the given ``order``. A day has one pseudonym however it is written."""
+def _date_format(order: str, separators: str, from_day: int = 1) -> Format:
+    """Dates with year, month and day in the given ``order``. A day has one pseudonym however it is written.
+
+    The exception is an order that can be told from another only ``from_day`` of the month on. Its dates
+    are permuted again until they fall on such a day too, so that they are read back in the same order.
+    """
     widths = [4 if part == "y" else 2 for part in order]
 
     def parsed(value: Column) -> Column:
         parts = F.split(value, r"\D")
         return F.concat_ws("-", *(F.get(parts, order.index(part)) for part in "ymd")).try_cast("date")
 
-    def written(day: Column) -> Column:
-        parts = {"y": F.year(day), "m": F.month(day), "d": F.dayofmonth(day)}
-        return F.format_string(separator.join(f"%0{width}d" for width in widths), *map(parts.get, order))
+    def is_covered(day: Column) -> Column:
+        return day.between(_FIRST_DAY, _LAST_DAY) & (F.dayofmonth(day) >= from_day)
 
     def rewrite(value: Column, permute: Permutation) -> Column:
-        number, span = F.datediff(parsed(value), F.lit(_FIRST_DAY)), _DAY_RADICES[1]
-        moved = permute(F.array(F.floor(number / span).cast("int"), number % span), F.lit(_DAY_RADICES))
-        return let(moved, lambda digits: written(F.date_add(F.lit(_FIRST_DAY), digits[0] * span + digits[1])))
+        def walk(day: Column, step: Column) -> Column:
+            return F.when((step > 0) & is_covered(day), day).otherwise(_permute_day(day, permute))
+
+        parts = F.split(F.aggregate(indices(F.lit(_WALK_STEPS)), parsed(value), walk).cast("string"), "-")
+        return refill(value, r"\d+", let(parts, lambda ymd: F.array(*(ymd["ymd".index(part)] for part in order))))
+
+    spellings = (f"[{separator}]".join(rf"\d{{{width}}}" for width in widths) for separator in separators)
+    return Format("date", _alone("|".join(spellings), may_precede=r"T\d"), rewrite, lambda v: is_covered(parsed(v)))
+
 
-    pattern = _alone(f"[{separator}]".join(rf"\d{{{width}}}" for width in widths), may_precede=r"T\d")
-    return Format("date", pattern, rewrite, lambda value: parsed(value).between(_FIRST_DAY, _LAST_DAY))
+def _permute_day(day: Column, permute: Permutation) -> Column:
+    number, span = F.datediff(day, F.lit(_FIRST_DAY)), _DAY_RADICES[1]
+    moved = permute(F.array(F.floor(number / span).cast("int"), number % span), F.lit(_DAY_RADICES))
+    return let(moved, lambda digits: F.date_add(F.lit(_FIRST_DAY), digits[0] * span + digits[1]))
 
 
 _LOCAL_PART = r"[\p{L}\d._%+-]"
@@ -214,6 +228,7 @@ STANDARD_FORMATS = (
         lambda value: F.array_max(_numbers(value, r"\d+")) <= 255,
     ),
     _date_format("ymd", "-"),
-    _date_format("mdy", "/"),
+    _date_format("mdy", "/-"),
+    _date_format("dmy", "/-", from_day=13),
     _date_format("dmy", "."),
 )

@@ -26,6 +26,8 @@ def pseudonymise(documents: DataFrame, key: str, formats: Sequence[Format] = STA
     empty texts. Every text is rewritten whole and keeps its length. Rows don't depend on each other or on their
     ids, so repeats stay and no rows give none. Columns named like the new ones are replaced.
 
+    With slashes or hyphens, a date that ends in its year is read month first unless only day first is possible.
+
     A digest of ``key`` becomes part of the query plan, so guard plans and event logs like the key itself.
     """
     return with_fields(documents, _rewritten(F.col("text"), key, formats, backwards=False))

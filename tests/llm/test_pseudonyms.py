@@ -106,6 +106,18 @@ def test_equal_values_stay_linked_across_spellings_but_not_across_keys(spark):
     assert not set(found) & set(texts_after(spark, texts, "another made-up key"))
 
 
+@pytest.mark.parametrize("layout", ["%d/%m/%Y", "%d-%m-%Y"])
+def test_dates_that_can_only_be_read_day_first_become_other_such_dates(spark, layout):
+    year = (date(2000, 1, 1) + timedelta(number) for number in range(366))
+    days = [day.strftime(layout) for day in year if day.day > 12]
+    rows = [(1, " ".join([*days, "05-06-2000", "31/04/2000"]))]
+    hidden = pseudonymise(documents(spark, rows), KEY).checkpoint()
+    *found, ambiguous, impossible = hidden.first().text.split()
+    assert all(new != old and datetime.strptime(new, layout).day > 12 for old, new in zip(days, found, strict=True))
+    assert len(set(found)) == len(days) and ambiguous != "05-06-2000" and impossible == "31/04/2000"
+    assert_rows(restore(hidden, KEY).select("doc_id", "text"), rows)
+
+
 def test_any_text_is_restored_exactly(spark, generator):
     values = [value for examples, _ in VALID.values() for value in examples] + LOOKALIKES[:-3]
     values += [".".join(str(generator.randrange(256)) for _ in range(4)) for _ in range(40)]
