@@ -88,7 +88,7 @@ def with_licenses(
         [(number, *template) for number, template in enumerate(templates)],
         "template int, license string, text string",
     ).withColumn("shingles", shingles_of(F.col("text")))
-    known = catalog.orderBy("template").select("license", "shingles").toArrow().to_pylist()
+    known = [row.asDict() for row in catalog.orderBy("template").select("license", "shingles").collect()]
     if not known or not all(template["shingles"] for template in known):
         raise InputError(f"there must be templates, each of at least {settings.shingle_words} words")
     bands = settings.bands(min(settings.least_similarity(len(template["shingles"])) for template in known))
