@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from flowforest.errors import InputError
 from flowforest.llm.words import AS_WRITTEN, DistinctWords, offsets_and_bytes, slices, split_words
 
-_INPUT_BYTES = 12 * 1024 * 1024
+_INPUT_BYTES = 6 * 1024 * 1024
 _MEMO_BYTES = 32 * 1024 * 1024
 _OUTPUT_BYTES = 1024 * 1024
 _WORDS_PER_CALL = 256
@@ -111,22 +111,29 @@ class WordwiseEncoder(DocumentEncoder):
 
 
 class _Memo:
-    """Remembers what ``compute`` gave for each string, and starts afresh when that has grown too large."""
+    """Remembers what ``compute`` gave for each string, and starts afresh when that has grown too large.
+
+    The known strings are looked up among the wanted ones, so the hash table is as small as one request.
+    What is known stays in the pieces in which it came, and is never copied as a whole.
+    """
 
     def __init__(self, compute: Callable[[pa.StringArray], pa.Array]):
         self._compute = compute
-        self._keys = pa.array([], pa.string())
-        self._values = compute(self._keys)
+        self._known = self._computed(pa.array([], pa.string()))
 
     def get(self, distinct: pa.StringArray) -> pa.Array:
-        if self._keys.nbytes + self._values.nbytes > _MEMO_BYTES:
-            self._keys, self._values = self._keys[:0], self._values[:0]
-        places = pc.index_in(distinct, self._keys).fill_null(-1).to_numpy().copy()
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._keys) + np.arange(len(new))
-        self._keys = pa.concat_arrays([self._keys, new])
-        self._values = pa.concat_arrays([self._values, self._compute(new)])
-        return self._values.take(places)
+        if self._known.nbytes > _MEMO_BYTES:
+            self._known = self._computed(distinct[:0])
+        places = pc.index_in(self._known["key"], distinct)
+        known_places = places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(distinct)), known_places)
+        new = self._computed(distinct.take(new_places))
+        values = [*self._known["value"].filter(places.is_valid()).chunks, *new["value"].chunks]
+        self._known = pa.concat_tables([self._known, new])
+        return pa.concat_arrays(values).take(np.argsort(np.append(known_places, new_places)))
+
+    def _computed(self, keys: pa.StringArray) -> pa.Table:
+        return pa.table({"key": keys, "value": self._compute(keys)})
 
 
 def as_binary(ids: np.ndarray, counts: np.ndarray) -> pa.Array:

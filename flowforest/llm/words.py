@@ -24,7 +24,7 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 def use_small_batches(spark: SparkSession) -> None:
     """Unless the session has chosen a size, have it send Python less at a time; both sides hold several copies."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
 
 
 def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:

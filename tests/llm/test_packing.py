@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -65,6 +66,21 @@ def test_encoding_by_word_gives_the_tokenizers_own_ids_for_any_text(spark, like_
         WordwiseEncoder(tokenizer_file("byte_bpe_50k.json"), 1)
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.lists(st.text("abé", max_size=2), unique=True), max_size=6))
+def test_remembered_words_are_computed_once_and_come_back_in_the_order_asked(requests):
+    computed = []
+
+    def spell(words: pa.StringArray) -> pa.Array:
+        computed.extend(words.to_pylist())
+        return pa.array([list(word.encode()) for word in words.to_pylist()], pa.list_(pa.uint8()))
+
+    memo = tokenizing._Memo(spell)
+    for words in requests:
+        assert memo.get(pa.array(words, pa.string())).to_pylist() == [list(word.encode()) for word in words]
+    assert sorted(computed) == sorted(set().union(*requests))
+
+
 @pytest.mark.parametrize(
     ("file", "encoder_type"), [(TRAINING_TOKENIZER, WordwiseEncoder), ("byte_bpe_50k.json", DocumentEncoder)]
 )
