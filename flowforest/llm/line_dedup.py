@@ -4,8 +4,9 @@ Texts are cut into chunks of lines where a rolling hash over the hashes of their
 minimum. A cut depends only on the two lines before it and the two after it, so a shared passage is
 cut at the same places wherever it stands, and its inner chunks are equal in all documents.
 
-Much text is not wrapped, and has on one line a paragraph that would otherwise fill several. Such a line
-is compared on its own as well, so it is found even between different neighbours.
+A passage of a few lines has no inner chunk, and the ends of a longer one share theirs with its neighbours. So
+paragraphs are compared as well: the shortest runs of lines with enough words that begin or end at each line.
+Those inside a passage with enough words cover all its words, so it is found whole between any neighbours.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ from flowforest.llm.columns import (
     record,
     rows_from_text,
     size_of,
+    split_on,
     stretch,
     with_findings,
 )
@@ -53,54 +55,91 @@ def line_chunks(text: Column, min_lines: int = 2) -> Column:
 
 
 def paragraphs(text: Column, paragraph_words: int = 50) -> Column:
-    """The lines of ``text`` with more than ``paragraph_words`` words, each in the form of a chunk."""
-    lines = F.transform(F.split(text, "\n"), lambda line, at: record(first_line=at, end_line=at + 1, content=line))
-    enough_words = f"^{SPACE}*+(?:{NON_SPACE}++{SPACE}++){{{paragraph_words}}}+{NON_SPACE}"
-    return F.filter(lines, lambda line: line.content.rlike(enough_words))
+    """The shortest runs of lines with more than ``paragraph_words`` words: ``first_line``, ``end_line`` and ``hash``.
+
+    One begins and one ends at each line that isn't blank, as far as ``text`` has the words; none is listed twice.
+    As they overlap, they are hashed from the hashes of their lines and not cut out.
+    """
+
+    def runs(hashes: Column, worded: Column) -> Column:
+        def extend(run: Column, place: Column) -> Column:
+            line = F.get(worded, place)
+            longer = record(origin=run.origin, reached=line.number, words=run.words + line.words)
+            return F.when(run.words > paragraph_words, run).otherwise(longer)
+
+        def shortest(step: int) -> Column:
+            def starting_at(line: Column, place: Column) -> Column:
+                available = F.size(worded) - 1 - place if step > 0 else place
+                further = indices(F.least(available, paragraph_words + 1 - line.words))
+                alone = record(origin=line, reached=line.number, words=line.words)
+                return F.aggregate(further, alone, lambda run, taken: extend(run, place + step * (taken + 1)))
+
+            return F.filter(F.transform(worded, starting_at), lambda run: run.words > paragraph_words)
+
+        def hashed(run: Column) -> Column:
+            first, end = F.least(run.origin.number, run.reached), F.greatest(run.origin.number, run.reached) + 1
+            return record(first_line=first, end_line=end, hash=F.xxhash64(stretch(hashes, first, end)))
+
+        # A run that needs its last line is also the shortest from its first.
+        only_backwards = F.filter(shortest(-1), lambda run: run.words - run.origin.words > paragraph_words)
+        return F.transform(F.concat(shortest(1), only_backwards), hashed)
+
+    def of_lines(lines: Column) -> Column:
+        counted = F.transform(lines, lambda line, at: record(number=at, words=F.size(split_on(line, SPACE))))
+        return let(
+            F.transform(lines, lambda line: F.xxhash64(line)),
+            lambda hashes: let(F.filter(counted, lambda line: line.words > 0), lambda worded: runs(hashes, worded)),
+        )
+
+    return let(F.split(text, "\n"), of_lines)
 
 
 def repeated_chunks(documents: DataFrame, min_lines: int = 2, paragraph_words: int | None = 50) -> DataFrame:
     """Chunks and paragraphs whose bytes also stand earlier: ``document``, ``first_line``, ``end_line``, ``kept_in``.
 
-    ``kept_in`` is the id of the document with the first occurrence. Hashes are counted first, so only
-    chunks whose hash repeats are cut out, stored and compared. Copies are reduced inside each task before
-    they are shuffled and salted where they are joined, so a chunk may stand in any share of the documents.
+    ``is_chunk`` tells the two apart. ``kept_in`` is the id of the document with the first occurrence; what overlaps
+    that occurrence is no repeat of it. Hashes are counted first, so only chunks whose hash repeats are cut out,
+    stored and compared. Copies are reduced inside each task before they are shuffled and salted where they are
+    joined, so a chunk may stand in any share of the documents.
     """
     if min_lines < 2 or (paragraph_words or 0) < 0:
         raise InputError("a chunk must have at least two lines, and a number of words can't be negative")
-    chunks = line_chunks(F.col("text"), min_lines)
-    if paragraph_words is not None:
-        chunks = F.concat(chunks, paragraphs(F.col("text"), paragraph_words))
-    hashed = checkpoint(
-        rows_from_text(documents, document_key(), chunks)
+    runs = (
+        rows_from_text(documents, document_key(), line_chunks(F.col("text"), min_lines))
         .where(F.col("content").rlike(NON_SPACE))
         .select("document", "first_line", "end_line", F.xxhash64("content").alias("hash"))
+        .withColumn("is_chunk", F.lit(True))
     )
+    if paragraph_words is not None:
+        overlapping = rows_from_text(documents, document_key(), paragraphs(F.col("text"), paragraph_words))
+        runs = runs.unionByName(overlapping.withColumn("is_chunk", F.lit(False)))
+    hashed = checkpoint(runs)
     repeated_hashes = broadcast_if_small(hashed.groupBy("hash").count().where("count > 1").select("hash"))
     suspects = checkpoint(_with_content(documents, hashed.join(repeated_hashes, "hash", "left_semi")))
-    place = F.struct("document", "first_line")
-    firsts = suspects.groupBy("hash", "content").agg(F.min(place).alias("first"))
+    start, end = (record(document=F.col("document"), line=F.col(line)) for line in ("first_line", "end_line"))
+    same = ["hash", "is_chunk", "content"]
+    firsts = suspects.groupBy(*same).agg(F.min(end).alias("first_end"))
     return (
-        look_up(suspects, firsts, ["hash", "content"], spread_by="document")
-        .where(place != F.col("first"))
-        .select("document", "first_line", "end_line", F.col("first.document.doc_id").alias("kept_in"))
+        look_up(suspects, firsts, same, spread_by="document")
+        .where(start >= F.col("first_end"))
+        .select("document", "first_line", "end_line", F.col("first_end.document.doc_id").alias("kept_in"), "is_chunk")
     )
 
 
 def remove_repeated_chunks(documents: DataFrame, min_lines: int = 2, paragraph_words: int | None = 50) -> DataFrame:
     """Take out of ``text`` every chunk that also stands earlier, in the order of id (null first) and line.
 
-    The same goes for single lines of more than ``paragraph_words`` words, unless that is ``None``. Adds
-    ``removed_chunks`` (``first_line``, ``end_line``, ``kept_in``), in ``removed_paragraphs`` the numbers of the long
-    lines that went besides, and ``n_removed_lines``. Only a line feed ends a line. Blank chunks, null texts and
-    the short lines of texts with fewer than ``min_lines`` stay as they are. No row is dropped: a later copy of a
-    whole document is left with an empty text. Rows that agree in id and text are one document and don't remove
-    each other; other ties in id go by a hash of the text. Long texts are chunked whole, no rows give none, and
-    columns named like the new ones are replaced.
+    The same goes for every passage of one or more whole lines with more than ``paragraph_words`` words, unless that
+    is ``None``. Adds ``removed_chunks`` (``first_line``, ``end_line``, ``kept_in``), in ``removed_paragraphs`` the
+    numbers of the lines that went besides, and ``n_removed_lines``. Only a line feed ends a line. Blank lines go only
+    inside a chunk or paragraph with words, null texts stay, and texts with fewer than ``min_lines`` have no chunk.
+    No row is dropped: a later copy of a whole document is left with an empty text. Rows that agree in id and text
+    are one document and don't remove each other; other ties in id go by a hash of the text. Long texts are chunked
+    whole, no rows give none, and columns named like the new ones are replaced.
     """
 
     def rewrite(removed: Column) -> Column:
-        chunks = F.filter(removed, lambda found: found.end_line - found.first_line > 1)
+        chunks = F.transform(F.filter(removed, lambda run: run.is_chunk), lambda run: run.dropFields("is_chunk"))
         return record(
             text=_text_without(removed),
             removed_chunks=chunks,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from flowforest.llm import line_dedup
-from flowforest.llm.line_dedup import line_chunks, remove_repeated_chunks
+from flowforest.llm.line_dedup import line_chunks, paragraphs, remove_repeated_chunks, without_repeated_chunks
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 
@@ -23,11 +23,25 @@ def chunk_bounds(lines: list[str]) -> list[tuple[int, int]]:
     return list(pairwise([0, *cuts, len(lines)])) if len(lines) > 1 else []
 
 
+def long_passages(lines: list[str]) -> list[tuple[int, int]]:
+    """Every passage of over 50 words, except those that are two such passages in a row."""
+    counts, found = [len(words_of(line)) for line in lines], []
+    for first in (at for at, count in enumerate(counts) if count):
+        head = tail = 0
+        for last in range(first, len(lines)):
+            head, tail = (head, tail + counts[last]) if head > 50 else (head + counts[last], 0)
+            if tail > 50:
+                break
+            if head > 50 and counts[last]:
+                found.append((first, last + 1))
+    return found
+
+
 def deduplicated(rows: list[tuple]) -> list[tuple]:
     def order(row):
         return -1 if row[0] is None else row[0], signed(xxh64_intdigest((row[1] or "").encode(), 42))
 
-    first_seen, results = {}, {}
+    first_seen, first_ends, results = {}, {}, {}
     for doc_id, text in sorted(set(rows), key=order):
         lines, removed = (text or "").split("\n"), []
         for first, end in chunk_bounds(lines):
@@ -36,6 +50,9 @@ def deduplicated(rows: list[tuple]) -> list[tuple]:
                 removed.append({"first_line": first, "end_line": end, "kept_in": first_seen[content]})
             first_seen.setdefault(content, doc_id)
         gone = {line for chunk in removed for line in range(chunk["first_line"], chunk["end_line"])}
+        for first, end in long_passages(lines):
+            if first_ends.setdefault(tuple(lines[first:end]), (len(results), end)) <= (len(results), first):
+                gone.update(range(first, end))
         left = text and "\n".join(line for at, line in enumerate(lines) if at not in gone)
         results[doc_id, text] = (doc_id, left, removed, len(gone))
     return [results[row] for row in rows]
@@ -82,6 +99,36 @@ def test_a_line_of_over_fifty_words_goes_whatever_its_neighbours(spark, never_br
     assert_rows(chunks_only.select("doc_id", "text"), [*enumerate(texts), (8, long), (9, "")])
 
 
+def test_short_lines_of_over_fifty_words_together_go_whole_between_any_neighbours(spark, generator):
+    long = [(50, 1), (26, 25), (30, 30, 5), (2, 60, 2), (3, 40, 40, 3), (20, 0, 20, 0, 20), (9,) * 6, (1,) * 51]
+    rows, expected = [], []
+    for counts in [*long, (25, 25)]:
+        passage = [prose(generator, count) for count in counts]
+        for copy in range(4):
+            before, after = some_lines(generator, copy), some_lines(generator, 3 - copy)
+            rows.append((len(rows), "\n".join(before + passage + after)))
+            if counts in long:
+                expected.append((rows[-1][0], "\n".join(before + after), len(passage)) if copy else (*rows[-1], 0))
+    expected += [(doc_id, text, removed) for doc_id, text, _, removed in deduplicated(rows[-4:])]
+    assert_rows(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text", "n_removed_lines"), expected)
+    assert_rows(without_repeated_chunks(documents(spark, rows)).drop("source"), [row[:2] for row in expected])
+
+
+def test_a_passage_that_overlaps_its_own_repeat_is_kept_once_in_full(spark, generator):
+    line = prose(generator, 20)
+    found = remove_repeated_chunks(documents(spark, [(1, "\n".join([line] * 10))]))
+    assert found.first().text == "\n".join([line] * 3)
+
+
+def test_paragraphs_that_only_share_a_hash_stay(spark, generator, monkeypatch):
+    def colliding(*args):
+        return F.transform(paragraphs(*args), lambda found: found.withField("hash", F.lit(0)))
+
+    monkeypatch.setattr(line_dedup, "paragraphs", colliding)
+    rows = [(n, "\n".join(some_lines(generator, 12))) for n in range(5)]
+    assert_rows(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text"), rows)
+
+
 @pytest.mark.parametrize("min_lines", [2, 4])
 def test_chunks_tile_a_text_and_are_never_too_short(spark, generator, min_lines):
     text = "\n".join(some_lines(generator, 700))
