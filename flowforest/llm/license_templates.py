@@ -25,7 +25,10 @@ STANDARD_TEMPLATES = (
     Template("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     Template("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
     Template("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    Template("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
     Template("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    Template("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    Template("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
     Template("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     Template(

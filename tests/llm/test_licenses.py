@@ -31,6 +31,20 @@ def test_every_standard_notice_is_found_at_every_offset_and_brings_up_no_sibling
     assert_rows(with_licenses(documents(spark, rows)).select("doc_id", "licenses", "license_matches"), expected)
 
 
+def test_the_long_notice_of_each_creative_commons_license_names_just_that_license(spark):
+    names = {
+        "CC-BY-4.0": "Attribution",
+        "CC-BY-SA-4.0": "Attribution-ShareAlike",
+        "CC-BY-ND-4.0": "Attribution-NoDerivatives",
+        "CC-BY-NC-4.0": "Attribution-NonCommercial",
+        "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike",
+        "CC-BY-NC-ND-4.0": "Attribution-NonCommercial-NoDerivatives",
+    }
+    notice = "This work is licensed under a Creative Commons {} 4.0 International License."
+    found = with_licenses(documents(spark, enumerate(map(notice.format, names.values()))))
+    assert_rows(found.select("doc_id", "licenses"), [(n, [identifier]) for n, identifier in enumerate(names)])
+
+
 @pytest.mark.parametrize("settings", [ScanSettings(), ScanSettings(window=12, stride=6, rows_per_band=3)])
 def test_edited_notices_match_just_if_enough_of_them_is_left(spark, never_broadcast, generator, settings):
     # The licenses are made up for the test.
