@@ -19,8 +19,8 @@ Permutation = Callable[[Column, Column], Column]
 # The 17 * 4297 days from 1900 to 2099.
 _FIRST_DAY, _LAST_DAY, _DAY_RADICES = date(1900, 1, 1), date(2099, 12, 31), [17, 4297]
 
-# Three steps in five land after the 12th of a month, so the chance that a walk needs more is below 1e-25.
-_WALK_STEPS = 64
+# Even a one-digit day and month fit 22% of the steps, so the chance that a walk needs more is below 1e-25.
+_WALK_STEPS = 232
 
 # Country codes by the length of their IBANs (ISO 13616).
 _IBAN_COUNTRIES = {
@@ -168,10 +168,10 @@ def _ip_address(value: Column, permute: Permutation) -> Column:
 def _date_format(order: str, separators: str, from_day: int = 1) -> Format:
     """Dates with year, month and day in the given ``order``. A day has one pseudonym however it is written.
 
-    The exception is an order that can be told from another only ``from_day`` of the month on. Its dates
-    are permuted again until they fall on such a day too, so that they are read back in the same order.
+    The exceptions are spellings that fit only some days: a day or month of one digit, and an order that can be
+    told from another only ``from_day`` of the month on. Their dates are permuted again until they fall on such
+    a day too, so that they keep their length and are read back in the same order.
     """
-    widths = [4 if part == "y" else 2 for part in order]
 
     def parsed(value: Column) -> Column:
         parts = F.split(value, r"\D")
@@ -180,14 +180,22 @@ def _date_format(order: str, separators: str, from_day: int = 1) -> Format:
     def is_covered(day: Column) -> Column:
         return day.between(_FIRST_DAY, _LAST_DAY) & (F.dayofmonth(day) >= from_day)
 
-    def rewrite(value: Column, permute: Permutation) -> Column:
+    def moved(original: Column, widths: Column, permute: Permutation) -> Column:
+        width = {part: widths[place] for place, part in enumerate(order)}
+
         def walk(day: Column, step: Column) -> Column:
-            return F.when((step > 0) & is_covered(day), day).otherwise(_permute_day(day, permute))
+            fits = ((width["m"] > 1) | (F.month(day) < 10)) & ((width["d"] > 1) | (F.dayofmonth(day) < 10))
+            return F.when((step > 0) & is_covered(day) & fits, day).otherwise(_permute_day(day, permute))
 
-        parts = F.split(F.aggregate(indices(F.lit(_WALK_STEPS)), parsed(value), walk).cast("string"), "-")
-        return refill(value, r"\d+", let(parts, lambda ymd: F.array(*(ymd["ymd".index(part)] for part in order))))
+        parts = F.split(F.aggregate(indices(F.lit(_WALK_STEPS)), original, walk).cast("string"), "-")
+        return let(parts, lambda ymd: F.array(*(F.substr(ymd["ymd".index(part)], -width[part]) for part in order)))
+
+    def rewrite(value: Column, permute: Permutation) -> Column:
+        widths = F.transform(F.split(value, r"\D"), lambda part: F.length(part))
+        return refill(value, r"\d+", let(widths, lambda bound: moved(parsed(value), bound, permute)))
 
-    spellings = (f"[{separator}]".join(rf"\d{{{width}}}" for width in widths) for separator in separators)
+    fields = [r"(?:19|20)\d\d" if part == "y" else r"\d\d?" for part in order]
+    spellings = (f"[{separator}]".join(fields) for separator in separators)
     return Format("date", _alone("|".join(spellings), may_precede=r"T\d"), rewrite, lambda v: is_covered(parsed(v)))
 
 
@@ -227,7 +235,7 @@ STANDARD_FORMATS = (
         _ip_address,
         lambda value: F.array_max(_numbers(value, r"\d+")) <= 255,
     ),
-    _date_format("ymd", "-"),
+    _date_format("ymd", "-/."),
     _date_format("mdy", "/-"),
     _date_format("dmy", "/-", from_day=13),
     _date_format("dmy", "."),

@@ -27,6 +27,7 @@ def pseudonymise(documents: DataFrame, key: str, formats: Sequence[Format] = STA
     ids, so repeats stay and no rows give none. Columns named like the new ones are replaced.
 
     With slashes or hyphens, a date that ends in its year is read month first unless only day first is possible.
+    With dots it is read day first. Years have four digits; days and months have one or two, and keep that number.
 
     A digest of ``key`` becomes part of the query plan, so guard plans and event logs like the key itself.
     """

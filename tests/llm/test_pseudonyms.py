@@ -118,6 +118,26 @@ def test_dates_that_can_only_be_read_day_first_become_other_such_dates(spark, la
     assert_rows(restore(hidden, KEY).select("doc_id", "text"), rows)
 
 
+def test_dates_with_single_digits_or_the_year_first_become_other_dates_of_their_shape(spark):
+    year = [date(2000, 1, 1) + timedelta(number) for number in range(366)]
+    spellings = [("Ymd", "-/.", 1), ("mdY", "/-", 1), ("dmY", "/-", 13), ("dmY", ".", 1)]
+    layouts = {}
+    for (order, separators, from_day), day, month_width, day_width in product(spellings, year, (1, 2), (1, 2)):
+        parts = {"Y": str(day.year), "m": f"{day.month:0{month_width}}", "d": f"{day.day:0{day_width}}"}
+        for separator in separators if day.day >= from_day else "":
+            layouts[separator.join(map(parts.get, order))] = separator.join(f"%{part}" for part in order)
+    rows = list(enumerate([*layouts, "2/30/2000 0.1.1990 2020/13/4 1.2.1850 1.2.1990.4 2020/3-4"]))
+    hidden = pseudonymise(documents(spark, rows), KEY).checkpoint()
+    *found, impossible = (row.text for row in sorted(hidden.collect()))
+    for (old, layout), new in zip(layouts.items(), found, strict=True):
+        assert new != old and shape(new) == shape(old) and 1900 <= datetime.strptime(new, layout).year <= 2099
+    assert len(set(found)) == len(layouts) and impossible == rows[-1][1]
+    pseudonyms = dict(zip(layouts, found, strict=True))
+    assert pseudonyms["2000/03/04"].split("/") == pseudonyms["2000-03-04"].split("-")
+    assert pseudonyms["2000-3-4"].split("-") == pseudonyms["4.3.2000"].split(".")[::-1]
+    assert_rows(restore(hidden, KEY).select("doc_id", "text"), rows)
+
+
 def test_any_text_is_restored_exactly(spark, generator):
     values = [value for examples, _ in VALID.values() for value in examples] + LOOKALIKES[:-3]
     values += [".".join(str(generator.randrange(256)) for _ in range(4)) for _ in range(40)]
