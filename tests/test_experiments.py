@@ -36,6 +36,18 @@ def standardised(values: np.ndarray) -> np.ndarray:
     return (values - values.mean(axis=0)) / spread
 
 
+def filters_on_a_model(table) -> bool:
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    return any("Filter" in line and "UDF" in line for line in plan.splitlines())
+
+
+def test_tuning_applies_no_forest_just_to_filter_rows(examples, monkeypatch):
+    first, evaluated = type(examples).first, []
+    monkeypatch.setattr(type(examples), "first", lambda table: evaluated.append(table) or first(table))
+    experiments.tune(examples, depths=(1,), tree_counts=(2,))
+    assert evaluated and not any(map(filters_on_a_model, evaluated))
+
+
 def test_variants_are_tested_on_the_same_sessions(examples):
     found = experiments.compare_variants(examples, QUICK).toPandas().set_index("variant")
     assert sorted(found.index) == ["selected", "unweighted", "weighted"] and set(found.prepared_rows) == {1500}
