@@ -48,6 +48,13 @@ def test_tuning_applies_no_forest_just_to_filter_rows(examples, monkeypatch):
     assert evaluated and not any(map(filters_on_a_model, evaluated))
 
 
+def test_elimination_applies_no_forest_just_to_filter_rows(examples, monkeypatch):
+    first, evaluated = type(examples).first, []
+    monkeypatch.setattr(type(examples), "first", lambda table: evaluated.append(table) or first(table))
+    experiments.eliminate_features(examples, (4,), QUICK)
+    assert evaluated and not any(map(filters_on_a_model, evaluated))
+
+
 def test_variants_are_tested_on_the_same_sessions(examples):
     found = experiments.compare_variants(examples, QUICK).toPandas().set_index("variant")
     assert sorted(found.index) == ["selected", "unweighted", "weighted"] and set(found.prepared_rows) == {1500}
