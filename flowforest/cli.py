@@ -289,7 +289,7 @@ _FLAGS = {
     "top-features": _number_flag(TrainingOptions.top_features, "features that the second forest keeps"),
     "test-share": _number_flag(TrainingOptions.test_share, "share of the sessions held out"),
     "seed": _number_flag(TrainingOptions.split_seed, "seed of the split"),
-    "partitions": {"type": int, "metavar": "N", "help": "partitions to train on (default: as for shuffles)"},
+    "partitions": {"type": int, "metavar": "N", "help": "partitions to train on (default: grows with the input)"},
     "categorical": {"nargs": "+", "default": (), "metavar": "FEATURE", "help": "features that may hold names"},
     "ignore": {"nargs": "+", "default": (), "metavar": "COLUMN", "help": "columns to drop before cleaning"},
     "single-file": {"action": "store_true", "help": "write the CSV export as one file"},
