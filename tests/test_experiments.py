@@ -59,6 +59,10 @@ def test_leaving_out_categories_applies_no_forest_just_to_filter_rows(examples):
     assert not filters_on_a_model(experiments.leave_out_categories(examples, ForestSettings(trees=2, depth=1)))
 
 
+def test_comparing_variants_applies_no_forest_just_to_filter_rows(examples):
+    assert not filters_on_a_model(experiments.compare_variants(examples, ForestSettings(trees=2, depth=1)))
+
+
 def test_variants_are_tested_on_the_same_sessions(examples):
     found = experiments.compare_variants(examples, QUICK).toPandas().set_index("variant")
     assert sorted(found.index) == ["selected", "unweighted", "weighted"] and set(found.prepared_rows) == {1500}
