@@ -23,7 +23,10 @@ from flowforest.schema import FEATURES
 
 _MEETING = ["cell", "query_block", "candidate_block"]
 _MATCH_SCHEMA = "session_id bigint, neighbour_id bigint, neighbour_label int, distance double"
-_ROWS_AT_ONCE = 512
+_ITERATIONS = 5
+
+# So few that their distances to all targets stay in the processor's cache.
+_ROWS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -87,9 +90,29 @@ def _centres(labelled: DataFrame, count: int, index: IndexSettings) -> np.ndarra
     if cells < 2:
         return single
     sample = checkpoint(labelled.where(uniform_draw("session_id", SPLIT_SEED) < cells * index.sample_per_cell / total))
-    model = KMeans(k=cells, maxIter=5, initMode="random", seed=SPLIT_SEED).fit(sample)
-    filled = [centre for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size >= count]
-    return np.array(filled) if filled else single
+    centres = np.array(KMeans(k=cells, maxIter=0, initMode="random", seed=SPLIT_SEED).fit(sample).clusterCenters())
+    for _ in range(_ITERATIONS):
+        centres, _ = _cell_means(sample, centres)
+    _, sizes = _cell_means(sample, centres)
+    return centres[sizes >= count] if sizes.max() >= count else single
+
+
+def _cell_means(sample: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One step of k-means: the mean and the size of each cell. An empty cell keeps its centre.
+
+    MLlib measures one distance at a time, which for thousands of centres is far slower than a matrix product.
+    """
+    mean = F.expr(f"array({', '.join(f'avg(features[{at}])' for at in range(len(FEATURES)))})")
+    cells = (
+        sample.select(vector_to_array("features").alias("features"))
+        .withColumn("cell", _nearest_cells(centres, 1)[0])
+        .groupBy("cell")
+        .agg(mean.alias("mean"), F.count("*").alias("size"))
+        .toArrow()
+    )
+    means, sizes, filled = centres.copy(), np.zeros(len(centres), np.int64), cells["cell"].to_numpy()
+    means[filled], sizes[filled] = _matrix(cells["mean"].combine_chunks()), cells["size"].to_numpy()
+    return means, sizes
 
 
 def _nearest_cells(centres: np.ndarray, count: int) -> Column:
@@ -119,8 +142,15 @@ def _nearest(points: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
     """For each point, the positions of its ``count`` nearest targets, in no order."""
     if count >= len(targets):
         return np.tile(np.arange(len(targets)), (len(points), 1))
-    norms, parts = (targets**2).sum(axis=1), np.array_split(points, 1 + len(points) // _ROWS_AT_ONCE)
-    return np.concatenate([np.argpartition(norms - 2 * part @ targets.T, count)[:, :count].copy() for part in parts])
+    # One product gives |t|^2 - 2 p.t, which orders the targets t as their distances from the point p do.
+    extended = np.column_stack([points, np.ones(len(points))])
+    weights = np.vstack([-2 * targets.T, (targets**2).sum(axis=1)])
+    nearest = np.empty((len(points), count), np.intp)
+    for start in range(0, len(points), _ROWS_AT_ONCE):
+        part = slice(start, start + _ROWS_AT_ONCE)
+        order = extended[part] @ weights
+        nearest[part] = order.argmin(axis=1, keepdims=True) if count == 1 else order.argpartition(count)[:, :count]
+    return nearest
 
 
 def _matrix(features: pa.ListArray) -> np.ndarray:

@@ -2,9 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 
-from flowforest.models.neighbours import IndexSettings, similar_labelled
+from flowforest.functions.arrays import pack
+from flowforest.models.neighbours import IndexSettings, _centres, similar_labelled
 from flowforest.operators.cleaning import scorable
+from flowforest.operators.sampling import SPLIT_SEED
 from flowforest.schema import FEATURES
 from flowforest.sources.tables import read_sessions
 from tests.builders import feature_table
@@ -43,3 +47,13 @@ def test_a_crowded_cell_is_searched_whole_in_blocks(spark, like_a_cluster):
 @pytest.mark.parametrize(("labels", "rows"), [([None, None, 0, 1], 4), ([None, None], 0), ([0, 1], 0)])
 def test_with_few_labelled_sessions_all_are_neighbours(spark, labels, rows):
     assert similar_labelled(feature_table(spark, np.ones((len(labels), len(FEATURES))), labels)).count() == rows
+
+
+def test_the_centres_are_those_of_mllib_without_its_search_by_single_distances(spark, monkeypatch):
+    values = np.random.default_rng(2).normal(size=(600, len(FEATURES)))
+    points = feature_table(spark, values).select("session_id", array_to_vector(pack()).alias("features")).checkpoint()
+    expected = KMeans(k=6, maxIter=5, initMode="random", seed=SPLIT_SEED).fit(points).clusterCenters()
+    fit, iterations = KMeans.fit, []
+    monkeypatch.setattr(KMeans, "fit", lambda means, rows: iterations.append(means.getMaxIter()) or fit(means, rows))
+    np.testing.assert_allclose(_centres(points, 1, IndexSettings(cell_rows=100)), expected, atol=1e-12)
+    assert not any(iterations)
