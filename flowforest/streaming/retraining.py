@@ -120,7 +120,8 @@ class AdaptiveDetector(StreamingJob):
 
         def train() -> None:
             spark.sparkContext.setLocalProperty("spark.scheduler.pool", "retraining")
-            examples = balance(frozen(_latest(self._lessons(spark, batch))))
+            lessons = self._lessons(spark, batch)
+            examples = balance(frozen(_latest(lessons), source=lessons))
             self.forests.append(node_table(spark, fit_forest(examples, settings=self._policy.forest)), batch)
 
         if self._training is None or self._training.done():
