@@ -29,6 +29,7 @@ def test_partitions_are_added_as_rows_grow_unless_their_number_is_given(spark):
         training.baseline_forest_job,
         training.boosted_trees_detector,
         training.categorical_forest_job,
+        training.forest_feature_ranking,
     ],
 )
 def test_no_training_task_gets_more_than_its_share_of_rows(spark, medium_dir, monkeypatch, plan):
