@@ -30,6 +30,7 @@ def test_partitions_are_added_as_rows_grow_unless_their_number_is_given(spark):
         training.boosted_trees_detector,
         training.categorical_forest_job,
         training.forest_feature_ranking,
+        training.selected_forest_job,
     ],
 )
 def test_no_training_task_gets_more_than_its_share_of_rows(spark, medium_dir, monkeypatch, plan):
