@@ -124,6 +124,20 @@ def test_the_backtest_is_blind_to_later_weeks(examples):
     assert_rows(experiments.backtest_weekly(other_future, QUICK).drop("label"), unchanged)
 
 
+def test_each_week_trains_on_as_many_partitions_as_its_own_history_needs(spark, monkeypatch):
+    partitions = []
+
+    def fit(history, settings):
+        partitions.append(history.rdd.getNumPartitions())
+        return fit_forest(history, settings=settings)
+
+    monkeypatch.setattr("flowforest.models.examples.ROWS_PER_PARTITION", 150, raising=False)
+    monkeypatch.setattr(experiments, "fit_forest", fit)
+    week = F.expr("date_add(DATE '2025-03-17', 7 * int(session_id DIV 500)) AS week_start")
+    experiments.backtest_weekly(training_examples(planted_sessions(spark), week), ForestSettings(trees=2, depth=1))
+    assert sorted(partitions) == [4, 8]
+
+
 def test_the_backtest_waits_for_both_classes(examples):
     assert experiments.backtest_weekly(examples.where("label = 0 OR week_start > '2025-04-06'"), QUICK).isEmpty()
 
